@@ -7,8 +7,14 @@ returns a DataFrame; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from roadfeed.functions import json as J
+from roadfeed.functions.time import utc_hour
+from roadfeed.operators import incident_analytics as A
 from roadfeed.operators import incidents as I
+from roadfeed.operators.graph import connected_components
+from roadfeed.operators.spatial import boxes_with_bounds
 from roadfeed.sources import tables
 
 
@@ -59,3 +65,158 @@ def kept_incidents(spark: SparkSession, root: str) -> DataFrame:
 def incident_rows(spark: SparkSession, root: str) -> DataFrame:
     """The published incident columns of every kept snapshot (the flagship query)."""
     return I.incident_rows(kept_incidents(spark, root))
+
+
+# ---------------------------------------------------------------- analytics
+
+
+def rows_and_kept(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    parsed = parsed_incidents(spark, root)
+    return I.incident_rows(I.kept_envelopes(parsed)), I.replace_by_key(parsed)
+
+
+def incident_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    return A.lifecycle(incident_rows(spark, root))
+
+
+def daily_region_incident_counts(spark: SparkSession, root: str) -> DataFrame:
+    rows, kept = rows_and_kept(spark, root)
+    return A.daily_region_counts(rows, kept)
+
+
+def category_mix_hourly(spark: SparkSession, root: str) -> DataFrame:
+    return A.category_mix_hourly(incident_rows(spark, root))
+
+
+def road_delay_daily(spark: SparkSession, root: str) -> DataFrame:
+    return A.road_delay_daily(incident_rows(spark, root))
+
+
+def top_roads_by_delay(spark: SparkSession, root: str) -> DataFrame:
+    return A.top_roads_by_delay(A.road_delay_daily(incident_rows(spark, root)))
+
+
+def incident_grid_density(spark: SparkSession, root: str) -> DataFrame:
+    return A.grid_density(incident_rows(spark, root))
+
+
+def duplicate_incidents_in_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return A.duplicates_in_snapshot(incident_rows(spark, root))
+
+
+def snapshot_coverage(spark: SparkSession, root: str) -> DataFrame:
+    parsed = parsed_incidents(spark, root)
+    return A.coverage(I.replace_by_key(parsed), tables.incident_envelopes(spark, root))
+
+
+def snapshot_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return A.gaps(I.replace_by_key(parsed_incidents(spark, root)))
+
+
+def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
+    rows, kept = rows_and_kept(spark, root)
+    return A.snapshot_diff(rows, kept)
+
+
+def incident_state(spark: SparkSession, root: str) -> DataFrame:
+    rows, kept = rows_and_kept(spark, root)
+    return A.current_state(rows, kept)
+
+
+def eta_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    return A.eta_accuracy(incident_state(spark, root))
+
+
+def incident_history_scd2(spark: SparkSession, root: str) -> DataFrame:
+    rows, kept = rows_and_kept(spark, root)
+    return A.history_versions(rows, A.current_state(rows, kept))
+
+
+def incident_outside_box(spark: SparkSession, root: str) -> DataFrame:
+    inc = I.incidents(I.accepted_once(parsed_incidents(spark, root)))
+    pts = inc.select(
+        "region",
+        "envelope_id",
+        J.text(J.node(F.col("inc"), "$.id")).alias("incident_id"),
+        J.number(J.node(F.col("inc"), "$.p.x")).alias("x"),
+        J.number(J.node(F.col("inc"), "$.p.y")).alias("y"),
+    ).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    b = boxes_with_bounds(tables.boxes(spark, root))
+    outside = (F.col("y") < F.col("min_lat")) | (F.col("y") > F.col("max_lat")) | (
+        F.col("x") < F.col("min_lon")
+    ) | (F.col("x") > F.col("max_lon"))
+    return (
+        pts.join(b, "region")
+        .where(outside)
+        .groupBy("region", "incident_id", "x", "y")
+        .agg(F.countDistinct("envelope_id").alias("n_envelopes"))
+    )
+
+
+def street_components(spark: SparkSession, root: str) -> DataFrame:
+    rows = incident_rows(spark, root).where(
+        F.col("from_street").isNotNull() & F.col("to_street").isNotNull()
+    )
+    edges = rows.select(F.col("from_street").alias("src"), F.col("to_street").alias("dst")).distinct()
+    vertices = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id")))
+    comp = connected_components(vertices, edges)
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return comp.join(sizes, "component").select(F.col("id").alias("street"), "component", "size")
+
+
+def congestion_cell_components(spark: SparkSession, root: str) -> DataFrame:
+    rows = incident_rows(spark, root)
+    lon, lat = F.col("location.coordinates")[0], F.col("location.coordinates")[1]
+    hot = (
+        rows.where(
+            (F.col("category") == "Jam") & (F.col("delay") >= 300) & lon.isNotNull() & lat.isNotNull()
+        )
+        .select(
+            utc_hour(F.col("date")).alias("hour"),
+            F.floor(lon * F.lit(100.0)).cast("int").alias("cell_x"),
+            F.floor(lat * F.lit(100.0)).cast("int").alias("cell_y"),
+        )
+        .distinct()
+    )
+    vid = F.struct("hour", "cell_x", "cell_y")
+    offs = F.array(*[F.lit(d) for d in (-1, 0, 1)])
+    neighbours = hot.select(
+        "hour", "cell_x", "cell_y", F.explode(offs).alias("dx")
+    ).select("*", F.explode(offs).alias("dy"))
+    edges = (
+        neighbours.select(
+            vid.alias("src"),
+            "hour",
+            (F.col("cell_x") + F.col("dx")).alias("cell_x"),
+            (F.col("cell_y") + F.col("dy")).alias("cell_y"),
+        )
+        .join(hot, ["hour", "cell_x", "cell_y"])
+        .select("src", vid.alias("dst"))
+    )
+    comp = connected_components(hot.select(vid.alias("id")), edges)
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("n_cells"))
+    return comp.join(sizes, "component").select(
+        F.col("id.hour").alias("hour"),
+        F.col("id.cell_x").alias("cell_x"),
+        F.col("id.cell_y").alias("cell_y"),
+        F.concat_ws(":", F.col("component.cell_x").cast("string"), F.col("component.cell_y").cast("string"))
+        .alias("component"),
+        "n_cells",
+    )
+
+
+def delay_length_regression(spark: SparkSession, root: str) -> DataFrame:
+    return A.delay_length_regression(incident_rows(spark, root))
+
+
+def approx_distinct_incidents(spark: SparkSession, root: str) -> DataFrame:
+    rows, kept = rows_and_kept(spark, root)
+    return A.approx_distinct_incidents(rows, kept)
+
+
+def approx_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return A.approx_delay_quantiles(incident_rows(spark, root))
+
+
+def approx_top_roads(spark: SparkSession, root: str) -> DataFrame:
+    return A.top_roads_by_rows(incident_rows(spark, root))

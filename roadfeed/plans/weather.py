@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from roadfeed.operators import cities as C
 from roadfeed.operators import weather as W
+from roadfeed.operators import weather_analytics as WA
+from roadfeed.plans.incidents import incident_rows, rows_and_kept
 from roadfeed.sources import tables
 
 
@@ -56,3 +60,52 @@ def alert_expiry(spark: SparkSession, root: str) -> DataFrame:
     return W.alerts(kept_forecasts(spark, root)).select(
         "city", "minute", "alert_pos", "expires_epoch", "expires"
     )
+
+
+# ---------------------------------------------------------------- analytics
+
+
+def weather_hourly_city(spark: SparkSession, root: str) -> DataFrame:
+    return WA.hourly_city(weather_current(spark, root))
+
+
+def weather_daily_local(spark: SparkSession, root: str) -> DataFrame:
+    return WA.daily_local(weather_current(spark, root))
+
+
+def temperature_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return WA.temperature_anomalies(weather_current(spark, root))
+
+
+def weather_rolling_24h(spark: SparkSession, root: str) -> DataFrame:
+    return WA.rolling_24h(weather_current(spark, root))
+
+
+def weather_hourly_fill(spark: SparkSession, root: str) -> DataFrame:
+    return WA.hourly_fill(weather_current(spark, root))
+
+
+def alerts_dedup(spark: SparkSession, root: str) -> DataFrame:
+    return WA.alerts_dedup(W.alerts(kept_forecasts(spark, root)))
+
+
+def alert_active_intervals(spark: SparkSession, root: str) -> DataFrame:
+    return WA.active_intervals(WA.alerts_dedup(W.alerts(kept_forecasts(spark, root))))
+
+
+def forecast_freshness(spark: SparkSession, root: str) -> DataFrame:
+    return WA.freshness(W.accepted_once(parsed_forecasts(spark, root)))
+
+
+def incident_weather_asof(spark: SparkSession, root: str) -> DataFrame:
+    sites = C.valid_cities(tables.cities(spark, root)).select(
+        F.col("city_name").alias("name"), "lon", "lat"
+    )
+    return WA.weather_asof(incident_rows(spark, root), sites, weather_current(spark, root))
+
+
+def incidents_under_rain(spark: SparkSession, root: str) -> DataFrame:
+    rows, kept = rows_and_kept(spark, root)
+    return WA.under_rain(
+        rows, kept, weather_current(spark, root), tables.cities(spark, root), tables.boxes(spark, root)
+    )
