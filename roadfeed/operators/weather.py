@@ -208,6 +208,33 @@ def _present(x: Column) -> Column:
     return x.isNotNull() & ~J.is_json_null(x)
 
 
+def alert_fields(a: Column, top_lon: Column, top_lat: Column) -> dict[str, Column]:
+    """The published alert fields of one alert object; the point falls back to
+    the forecast's own coordinates unless the alert has both of its own."""
+
+    def f(k: str) -> Column:
+        return J.node(a, f"$.{k}")
+
+    own = _present(f("longitude")) & _present(f("latitude"))
+    lon = F.when(own, J.number(f("longitude"))).otherwise(top_lon)
+    lat = F.when(own, J.number(f("latitude"))).otherwise(top_lat)
+    expires_epoch = J.integral(f("expires"))
+    return {
+        "location": point(lon, lat),
+        "ts": J.integral(f("time")),
+        "expires_epoch": expires_epoch,
+        "expires": F.timestamp_seconds(expires_epoch),
+        "title": J.text(f("title")),
+        "description": J.text(f("description")),
+        "uri": J.text(f("uri")),
+    }
+
+
+def live_alerts(v: Column) -> Column:
+    """The non-null alerts of a forecast body, in position order."""
+    return F.filter(alert_array(J.node(v, "$.alerts")), lambda x: ~J.is_json_null(x))
+
+
 def alerts(kept: DataFrame) -> DataFrame:
     """One row per alert of each kept forecast (JSON null array elements skipped)."""
     exploded = kept.select(
@@ -216,24 +243,12 @@ def alerts(kept: DataFrame) -> DataFrame:
         J.number(_top("latitude")).alias("__lat"),
         F.posexplode(alert_array(_alerts_node())).alias("alert_pos", "a"),
     ).where(~J.is_json_null(F.col("a")))
-
-    def f(k: str) -> Column:
-        return J.node(F.col("a"), f"$.{k}")
-
-    own = _present(f("longitude")) & _present(f("latitude"))
-    lon = F.when(own, J.number(f("longitude"))).otherwise(F.col("__lon"))
-    lat = F.when(own, J.number(f("latitude"))).otherwise(F.col("__lat"))
-    expires_epoch = J.integral(f("expires"))
+    fields = alert_fields(F.col("a"), F.col("__lon"), F.col("__lat"))
     return exploded.select(
         "envelope_id",
         "city",
         "minute",
         F.col("alert_pos").cast("int").alias("alert_pos"),
-        point(lon, lat).alias("location"),
-        J.integral(f("time")).alias("ts"),
-        expires_epoch.alias("expires_epoch"),
-        F.timestamp_seconds(expires_epoch).alias("expires"),
-        J.text(f("title")).alias("title"),
-        J.text(f("description")).alias("description"),
-        J.text(f("uri")).alias("uri"),
+        *[fields[k].alias(k) for k in
+          ["location", "ts", "expires_epoch", "expires", "title", "description", "uri"]],
     )
