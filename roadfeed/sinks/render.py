@@ -92,3 +92,27 @@ def alert_lines(v: Column) -> Column:
         )
 
     return F.transform(W.live_alerts(v), line)
+
+
+def incident_records(v: Column, snapshot: Column, region: Column) -> Column:
+    """The published rows of a kept response as an array of structs, in
+    (cluster_pos, incident_pos) order -- a whole snapshot in one row."""
+    model = J.text(J.node(v, '$.tm["@id"]'))
+    poi = J.as_array(J.node(v, "$.tm.poi"))
+
+    def record(i: Column, cp: Column, ip: Column) -> Column:
+        cols = I.incident_columns(i)
+        return F.struct(
+            region.alias("region"), model.alias("traffic_model_id"), cols["incedent_id"].alias("incedent_id"),
+            snapshot.alias("date"), *[cols[k].alias(k) for k in I.INCIDENT_COLUMNS[3:]],
+            cp.cast("int").alias("cluster_pos"), ip.cast("int").alias("incident_pos"),
+        )
+
+    per_cluster = F.transform(
+        poi,
+        lambda e, cp: F.when(
+            J.has(e, "$.cpoi"),
+            F.transform(J.as_array(J.node(e, "$.cpoi")), lambda i, ip: record(i, cp, ip)),
+        ),
+    )
+    return F.flatten(F.filter(per_cluster, lambda a: a.isNotNull()))

@@ -1,0 +1,111 @@
+"""Keyed "latest wins" state tables maintained from micro-batches.
+
+A state table holds one row per key (for example (region, snapshot minute))
+with the ordering columns of the response that currently wins the key and
+its derived content.  Merging a batch:
+
+1. keep, per key, the batch's best candidate;
+2. keep only candidates that beat the stored winner, by (fetched_at,
+   envelope_id) -- so replaying a batch, or receiving a late response that
+   lost, changes nothing;
+3. rewrite only the day partitions those winners fall in.
+
+The result after any split of the input into batches, in any order, equals
+the one-shot result.  Rows of a rewritten partition are checkpointed into the
+session's checkpoint folder first, which cuts the lineage back to the table
+being overwritten.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from roadfeed.sinks.tables import path_exists, replace_partitions
+
+ORDER = ["fetched_at", "envelope_id"]
+
+
+def best_per_key(candidates: DataFrame, keys: list[str]) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in ORDER])
+    return candidates.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
+
+
+def new_winners(spark: SparkSession, candidates: DataFrame, keys: list[str], state_path: str) -> DataFrame:
+    """Candidates (one per key) that beat the stored winner of their key."""
+    if not path_exists(spark, state_path):
+        return candidates
+    stored = (
+        spark.read.parquet(state_path)
+        .select(*keys, F.col("fetched_at").alias("__sf"), F.col("envelope_id").alias("__se"))
+        .join(candidates.select(*keys), keys, "left_semi")
+    )
+    f, e = F.col("fetched_at"), F.col("envelope_id")
+    beats = F.col("__sf").isNull() | (f > F.col("__sf")) | ((f == F.col("__sf")) & (e > F.col("__se")))
+    return candidates.join(stored, keys, "left").where(beats).drop("__sf", "__se")
+
+
+def stored_rows(spark: SparkSession, keys_df: DataFrame, keys: list[str], state_path: str) -> DataFrame | None:
+    """Current state rows of the given keys (None before the table exists)."""
+    if not path_exists(spark, state_path):
+        return None
+    return spark.read.parquet(state_path).join(keys_df, keys, "left_semi")
+
+
+def merge(spark: SparkSession, winners: DataFrame, keys: list[str], state_path: str, day_col: str = "day") -> None:
+    """Replace the winners' keys in the state table, touching only their days."""
+    if path_exists(spark, state_path):
+        days = winners.select(day_col).distinct()
+        kept_old = (
+            spark.read.parquet(state_path)
+            .join(days, day_col, "left_semi")
+            .join(winners.select(*keys), keys, "left_anti")
+        )
+        rows = kept_old.unionByName(winners.select(*kept_old.columns))
+    else:
+        rows = winners
+    replace_partitions(rows.checkpoint(), state_path, [day_col])
+
+
+BUCKETS = 64
+
+
+def upsert(spark: SparkSession, updates: DataFrame, keys: list[str], path: str, buckets: int = BUCKETS) -> None:
+    """Replace the rows of ``updates``' keys in a table hash-partitioned into
+    ``buckets`` folders; only the buckets the updates touch are rewritten."""
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+    updates = updates.withColumn("bucket", bucket)
+    if path_exists(spark, path):
+        touched = updates.select("bucket").distinct()
+        old = (
+            spark.read.parquet(path)
+            .join(touched, "bucket", "left_semi")
+            .join(updates.select(*keys), keys, "left_anti")
+        )
+        updates = old.unionByName(updates.select(*old.columns))
+    replace_partitions(updates.checkpoint(), path, ["bucket"])
+
+
+def delete_and_insert(
+    spark: SparkSession, replaced_keys: DataFrame, rows: DataFrame, keys: list[str], path: str,
+    buckets: int = BUCKETS,
+) -> None:
+    """Drop every row whose ``keys`` are in ``replaced_keys`` and insert ``rows``
+    (which may hold several rows per key), rewriting only touched buckets."""
+
+    def with_bucket(df: DataFrame) -> DataFrame:
+        return df.withColumn("bucket", F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
+
+    rows = with_bucket(rows)
+    touched = with_bucket(replaced_keys.select(*keys)).select("bucket").unionByName(rows.select("bucket")).distinct()
+    if path_exists(spark, path):
+        old = (
+            spark.read.parquet(path)
+            .join(touched, "bucket", "left_semi")
+            .join(replaced_keys.select(*keys).distinct(), keys, "left_anti")
+        )
+        rows = old.unionByName(rows.select(*old.columns))
+    out = rows.checkpoint()
+    if out.limit(1).count() > 0:
+        replace_partitions(out, path, ["bucket"])
