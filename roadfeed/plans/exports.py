@@ -21,8 +21,9 @@ from roadfeed.operators import cities as C
 from roadfeed.operators import envelopes as E
 from roadfeed.operators import incidents as I
 from roadfeed.operators import weather as W
+from roadfeed.plans.incidents import rows_and_kept
 from roadfeed.session import job_folder, run_folder
-from roadfeed.sinks import objects, render
+from roadfeed.sinks import merge, objects, render
 from roadfeed.sinks.tables import path_exists, quarantine, replace_partitions, strict
 from roadfeed.sources import tables
 
@@ -275,3 +276,22 @@ def envelope_ingest(spark: SparkSession, root: str) -> DataFrame:
     table_path = job_folder(spark, f"bronze/{_digest(root)}")
     out = ingest(spark, bronze_rows(spark, root), table_path)
     return out.select("feed", "envelope_id", "target", "fetched_at", "status", "accepted", "body_bytes", "error")
+
+
+# --------------------------------------------------------------- keyed tables
+
+
+def incident_current_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Merge every kept snapshot into a fresh keyed incident table and return it."""
+    table = run_folder(spark, "incident_table")
+    rows, kept = rows_and_kept(spark, root)
+    merge.merge_incidents(spark, rows, kept, table)
+    return merge.incident_table(spark, table)
+
+
+def weather_latest_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Merge every kept observation into a fresh latest-per-city table and return it."""
+    table = run_folder(spark, "latest_weather")
+    kept = W.kept_forecasts(W.parse_forecasts(tables.forecast_envelopes(spark, root)))
+    merge.merge_latest_weather(spark, W.current(kept), table)
+    return merge.latest_weather_table(spark, table)
