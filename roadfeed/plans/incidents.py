@@ -14,6 +14,7 @@ from roadfeed.functions.time import utc_hour
 from roadfeed.operators import incident_analytics as A
 from roadfeed.operators import incidents as I
 from roadfeed.operators.graph import connected_components
+from roadfeed.operators.ml import kmeans_per_group
 from roadfeed.operators.spatial import boxes_with_bounds
 from roadfeed.sources import tables
 
@@ -220,3 +221,16 @@ def approx_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_roads(spark: SparkSession, root: str) -> DataFrame:
     return A.top_roads_by_rows(incident_rows(spark, root))
+
+
+def incident_hotspot_kmeans(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """k hotspot centres per region from the distinct incidents' positions."""
+    rows = incident_rows(spark, root)
+    lon, lat = F.col("location.coordinates")[0], F.col("location.coordinates")[1]
+    pts = (
+        rows.where(F.col("incedent_id").isNotNull() & lon.isNotNull() & lat.isNotNull())
+        .groupBy("region", F.col("incedent_id").alias("pid"))
+        .agg(F.min(F.struct("date", lon.alias("lon"), lat.alias("lat"))).alias("p"))
+        .select("region", "pid", "p.lon", "p.lat")
+    )
+    return kmeans_per_group(pts, "region", k=k)

@@ -109,3 +109,38 @@ def incidents_under_rain(spark: SparkSession, root: str) -> DataFrame:
     return WA.under_rain(
         rows, kept, weather_current(spark, root), tables.cities(spark, root), tables.boxes(spark, root)
     )
+
+
+def clearance_time_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train and evaluate a model of how long an incident lasts, from what is
+    known when it is first seen (category, magnitude, road, position, time of
+    day and week, first delay, and the nearest city's weather then)."""
+    from roadfeed.operators import incident_analytics as A
+    from roadfeed.operators.ml import clearance_model
+
+    rows, kept = rows_and_kept(spark, root)
+    state = A.current_state(rows, kept).where(F.col("state") == "cleared")
+    first = (
+        rows.where(F.col("incedent_id").isNotNull())
+        .groupBy("region", "incedent_id")
+        .agg(F.min(F.struct("date", "cluster_pos", "incident_pos", "category", "magnitude", "road",
+                            F.col("location.coordinates")[0].alias("lon"),
+                            F.col("location.coordinates")[1].alias("lat"), "delay")).alias("f"))
+    )
+    sites = C.valid_cities(tables.cities(spark, root)).select(F.col("city_name").alias("name"), "lon", "lat")
+    wx = WA.weather_asof(rows, sites, weather_current(spark, root)).select(
+        "region", "date", "cluster_pos", "incident_pos", "temp", "precip_intensity"
+    )
+    ex = (
+        first.join(state.select("region", "incedent_id", "first_seen", "cleared_at"), ["region", "incedent_id"])
+        .select(
+            "region", "incedent_id", F.col("f.date").alias("date"), F.col("f.cluster_pos").alias("cluster_pos"),
+            F.col("f.incident_pos").alias("incident_pos"), "f.category", "f.magnitude", "f.road", "f.lon", "f.lat",
+            F.col("f.delay").cast("double").alias("first_delay"),
+            F.hour(F.col("f.date")).cast("double").alias("hour_of_day"),
+            F.dayofweek(F.col("f.date")).cast("double").alias("day_of_week"),
+            ((F.unix_seconds("cleared_at") - F.unix_seconds("first_seen")) / 60.0).alias("duration_minutes"),
+        )
+        .join(wx, ["region", "date", "cluster_pos", "incident_pos"], "left")
+    )
+    return clearance_model(ex)
