@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from roadfeed.functions import json as J
+from roadfeed.functions.text import incident_object_key, weather_object_key
 from roadfeed.operators import envelopes as E
 from roadfeed.operators import health as H
 from roadfeed.operators import incidents as I
@@ -45,3 +48,30 @@ def body_type_warnings(spark: SparkSession, root: str) -> DataFrame:
     inc = I.incidents(I.accepted_once(parsed_incidents(spark, root)))
     fc = W.accepted_once(parsed_forecasts(spark, root))
     return H.incident_type_warnings(inc).unionByName(H.forecast_type_warnings(fc))
+
+
+def object_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Storage object names of every kept incident snapshot and kept weather record."""
+    inc = I.replace_by_key(parsed_incidents(spark, root)).select(
+        F.lit("incident").alias("feed"),
+        F.col("region").alias("owner"),
+        F.lit("incidents").alias("kind"),
+        F.col("snapshot").alias("minute"),
+        incident_object_key(F.col("region"), F.col("snapshot")).alias("object_key"),
+    )
+    kept = W.kept_forecasts(parsed_forecasts(spark, root))
+    kinds = kept.select(
+        "city", "minute",
+        F.explode(
+            F.when(W.alert_count(J.node(F.col("v"), "$.alerts")) > 0, F.array(F.lit("current"), F.lit("alerts")))
+            .otherwise(F.array(F.lit("current")))
+        ).alias("kind"),
+    )
+    fc = kinds.select(
+        F.lit("forecast").alias("feed"),
+        F.col("city").alias("owner"),
+        "kind",
+        "minute",
+        weather_object_key(F.col("city"), F.col("kind"), F.col("minute")).alias("object_key"),
+    )
+    return inc.unionByName(fc)
