@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadfeed.functions import json as J
 from roadfeed.functions.time import utc_day
+from roadfeed.operators.incidents import field
 
 
 def status_summary(parsed: DataFrame, feed: str, target: str) -> DataFrame:
@@ -63,17 +64,18 @@ FORECAST_FIELD_TYPES = [
 ]
 
 
-def _wrong_fields(obj: Column, fields: list[tuple[str, str]]) -> Column:
-    return F.array_compact(
-        F.array(*[F.when(_wrong(J.node(obj, f"$.{p}"), k), F.lit(p)) for p, k in fields])
-    )
+def _wrong_fields(get, fields: list[tuple[str, str]]) -> Column:
+    return F.array_compact(F.array(*[F.when(_wrong(get(p), k), F.lit(p)) for p, k in fields]))
 
 
 def incident_type_warnings(incident_rows_raw: DataFrame) -> DataFrame:
-    """``incident_rows_raw`` has ``envelope_id`` and the raw element ``inc``."""
+    """``incident_rows_raw`` has ``envelope_id`` and the cast element ``inc``."""
+    def get(path: str) -> Column:
+        return field(F.col("inc"), path)
+
     return (
         incident_rows_raw.select(
-            "envelope_id", F.explode(_wrong_fields(F.col("inc"), INCIDENT_FIELD_TYPES)).alias("field")
+            "envelope_id", F.explode(_wrong_fields(get, INCIDENT_FIELD_TYPES)).alias("field")
         )
         .groupBy("envelope_id", "field")
         .agg(F.count(F.lit(1)).alias("n_values"))
@@ -84,7 +86,8 @@ def incident_type_warnings(incident_rows_raw: DataFrame) -> DataFrame:
 def forecast_type_warnings(accepted: DataFrame) -> DataFrame:
     return (
         accepted.select(
-            "envelope_id", F.explode(_wrong_fields(F.col("v"), FORECAST_FIELD_TYPES)).alias("field")
+            "envelope_id",
+            F.explode(_wrong_fields(lambda p: J.node(F.col("v"), f"$.{p}"), FORECAST_FIELD_TYPES)).alias("field"),
         )
         .groupBy("envelope_id", "field")
         .agg(F.count(F.lit(1)).alias("n_values"))

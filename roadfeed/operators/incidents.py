@@ -37,35 +37,65 @@ INCIDENT_COLUMNS = [
 
 REJECT_REASONS = ["status", "not_json", "no_tm", "no_poi", "null_cpoi", "missing_key", "bad_date"]
 
-
-def _cpoi(entry: Column) -> Column:
-    return J.as_array(J.node(entry, "$.cpoi"))
+# One incident (a ``cpoi`` element) cast in a single pass to a struct of its
+# keys.  Absent keys are SQL NULL, keys holding JSON null are variant nulls,
+# and a non-object element becomes a NULL struct.
+INCIDENT_STRUCT = (
+    "struct<id:variant,p:struct<x:variant,y:variant>,ic:variant,ty:variant,d:variant,ed:variant,"
+    "c:variant,f:variant,t:variant,l:variant,dl:variant,r:variant>"
+)
+POI_ENTRIES = "array<struct<id:variant,cpoi:variant>>"
+
+
+def field(inc: Column, path: str) -> Column:
+    """A key of a cast incident struct, e.g. ``field(inc, "p.x")``."""
+    c = inc
+    for part in path.split("."):
+        c = c.getField(part)
+    return c
+
+
+def decompose(v: Column) -> Column:
+    """The clusters of a parsed body, each entry of ``tm.poi`` once:
+    ``struct<id, has_cpoi, incs>`` where ``incs`` holds the cast incidents
+    (NULL when ``cpoi`` is not an array).  Every byte of the body is copied
+    out of the variant a bounded number of times, whatever is asked later."""
+    entries = F.try_variant_get(v, "$.tm.poi", POI_ENTRIES)
+    return F.transform(
+        entries,
+        lambda e: F.struct(
+            e.getField("id").alias("id"),
+            (e.isNotNull() & e.getField("cpoi").isNotNull()).alias("has_cpoi"),
+            F.try_variant_get(e.getField("cpoi"), "$", f"array<{INCIDENT_STRUCT}>").alias("incs"),
+        ),
+    )
 
 
 def _incident_has_required_keys(i: Column) -> Column:
     return (
-        J.has(i, "$.id") & J.has(i, "$.p") & J.has(i, "$.ic") & J.has(i, "$.ty")
-        & J.has(i, "$.p.x") & J.has(i, "$.p.y")
+        i.isNotNull() & field(i, "id").isNotNull() & field(i, "ic").isNotNull()
+        & field(i, "ty").isNotNull() & field(i, "p.x").isNotNull() & field(i, "p.y").isNotNull()
     )
 
 
-def reject_reason(v: Column, body: Column, status: Column, date_text: Column) -> Column:
+def reject_reason(
+    v: Column, body: Column, status: Column, date_text: Column, clusters: Column, tm: Column
+) -> Column:
     """First failing check of an incident response, NULL when it is accepted.
 
     A key holding JSON null counts as present; wrong value types, unknown
     keys, out-of-range codes and empty arrays never reject.
     """
-    tm = J.node(v, "$.tm")
-    poi = J.as_array(J.node(tm, "$.poi"))
-    cpoi_arrays = F.forall(poi, lambda e: ~J.has(e, "$.cpoi") | _cpoi(e).isNotNull())
+    cpoi_arrays = F.forall(clusters, lambda c: ~c.getField("has_cpoi") | c.getField("incs").isNotNull())
     keys_present = F.forall(
-        poi, lambda e: F.coalesce(F.forall(_cpoi(e), _incident_has_required_keys), F.lit(True))
+        clusters,
+        lambda c: F.coalesce(F.forall(c.getField("incs"), _incident_has_required_keys), F.lit(True)),
     )
     return (
         F.when(~F.coalesce(status == 200, F.lit(False)), F.lit("status"))
         .when(~(complete_json(body, v) & J.is_object(v)), F.lit("not_json"))
-        .when(~J.is_object(tm), F.lit("no_tm"))
-        .when(~(J.has(tm, '$["@id"]') & poi.isNotNull()), F.lit("no_poi"))
+        .when(tm.isNull(), F.lit("no_tm"))
+        .when(tm.getField("@id").isNull() | clusters.isNull(), F.lit("no_poi"))
         .when(~cpoi_arrays, F.lit("null_cpoi"))
         .when(~keys_present, F.lit("missing_key"))
         .when(http_date(date_text).isNull(), F.lit("bad_date"))
@@ -73,14 +103,22 @@ def reject_reason(v: Column, body: Column, status: Column, date_text: Column) ->
 
 
 def parse_incidents(env: DataFrame) -> DataFrame:
-    """Adds ``v`` (parsed body), ``reason``, ``accepted`` and ``snapshot``; drops the text body."""
-    v = J.parse(F.col("body"))
+    """Adds ``clusters`` (decomposed body), ``traffic_model_id``, ``reason``,
+    ``accepted`` and ``snapshot``; drops the text body."""
+    staged = (
+        env.withColumn("v", J.parse(F.col("body")))
+        .withColumn("tm", F.try_variant_get(F.col("v"), "$.tm", "struct<`@id`:variant>"))
+        .withColumn("clusters", decompose(F.col("v")))
+    )
     return (
-        env.withColumn("v", v)
-        .withColumn("reason", reject_reason(F.col("v"), F.col("body"), F.col("status"), F.col("http_date")))
+        staged.withColumn(
+            "reason",
+            reject_reason(F.col("v"), F.col("body"), F.col("status"), F.col("http_date"), F.col("clusters"), F.col("tm")),
+        )
         .withColumn("accepted", F.col("reason").isNull())
         .withColumn("snapshot", http_date_minute(F.col("http_date")))
-        .drop("body")
+        .withColumn("traffic_model_id", J.text(F.col("tm").getField("@id")))
+        .drop("body", "v", "tm")
     )
 
 
@@ -90,8 +128,14 @@ def rejects(parsed: DataFrame) -> DataFrame:
 
 
 def accepted_once(parsed: DataFrame) -> DataFrame:
-    """Accepted envelopes, each envelope_id once (repeated landings removed)."""
-    return parsed.where("accepted").dropDuplicates(["envelope_id"])
+    """Accepted envelopes, each envelope_id once (repeated landings removed).
+
+    The acceptance filter is applied after deduplication on purpose: a filter
+    on a column derived from the parsed body, placed below a shuffle, would be
+    pushed through the projections and re-evaluate the parse once per
+    reference.  Above the aggregate it stays a plain column filter.
+    """
+    return parsed.dropDuplicates(["envelope_id"]).where("accepted")
 
 
 def replace_by_key(parsed: DataFrame) -> DataFrame:
@@ -100,13 +144,14 @@ def replace_by_key(parsed: DataFrame) -> DataFrame:
     Aggregates only key columns: partial aggregation map-side, one narrow
     shuffle.  The winner is the latest fetched_at, then the larger id.
     """
+    ok = F.col("accepted")
     return (
-        parsed.where("accepted")
-        .groupBy("region", "snapshot")
+        parsed.groupBy("region", "snapshot")
         .agg(
-            F.max(F.struct("fetched_at", "envelope_id")).alias("k"),
-            F.size(F.collect_set("envelope_id")).cast("bigint").alias("n_candidates"),
+            F.max(F.when(ok, F.struct("fetched_at", "envelope_id"))).alias("k"),
+            F.size(F.collect_set(F.when(ok, F.col("envelope_id")))).cast("bigint").alias("n_candidates"),
         )
+        .where(F.col("k").isNotNull())
         .select("region", "snapshot", "k.envelope_id", "k.fetched_at", "n_candidates")
     )
 
@@ -114,27 +159,20 @@ def replace_by_key(parsed: DataFrame) -> DataFrame:
 def kept_envelopes(parsed: DataFrame) -> DataFrame:
     """Full rows (with parsed body) of the envelopes chosen by :func:`replace_by_key`."""
     w = Window.partitionBy("region", "snapshot").orderBy(
-        F.col("fetched_at").desc(), F.col("envelope_id").desc()
+        F.col("accepted").desc(), F.col("fetched_at").desc(), F.col("envelope_id").desc()
     )
     return (
-        parsed.where("accepted")
-        .withColumn("__rn", F.row_number().over(w))
-        .where("__rn = 1")
+        parsed.withColumn("__rn", F.row_number().over(w))
+        .where((F.col("__rn") == 1) & F.col("accepted"))
         .drop("__rn")
     )
 
 
 def clusters(envs: DataFrame) -> DataFrame:
     """One row per ``poi`` entry that has key ``cpoi``; ``cluster_pos`` counts every entry."""
-    poi = J.as_array(J.node(F.col("v"), "$.tm.poi"))
-    keep = [c for c in envs.columns if c != "v"]
-    return (
-        envs.select(
-            *keep,
-            J.text(J.node(F.col("v"), '$.tm["@id"]')).alias("traffic_model_id"),
-            F.posexplode(poi).alias("cluster_pos", "cluster"),
-        )
-        .where(J.has(F.col("cluster"), "$.cpoi"))
+    keep = [c for c in envs.columns if c != "clusters"]
+    return envs.select(*keep, F.posexplode("clusters").alias("cluster_pos", "cluster")).where(
+        F.col("cluster.has_cpoi")
     )
 
 
@@ -142,30 +180,30 @@ def cluster_rows(envs: DataFrame) -> DataFrame:
     return clusters(envs).select(
         "envelope_id",
         "cluster_pos",
-        J.text(J.node(F.col("cluster"), "$.id")).alias("cluster_id"),
-        F.coalesce(F.size(_cpoi(F.col("cluster"))), F.lit(0)).cast("int").alias("n_incidents"),
+        J.text(F.col("cluster.id")).alias("cluster_id"),
+        F.coalesce(F.size("cluster.incs"), F.lit(0)).cast("int").alias("n_incidents"),
     )
 
 
 def incidents(envs: DataFrame) -> DataFrame:
-    """One row per element of every cluster's ``cpoi``: column ``inc`` holds the element."""
+    """One row per element of every cluster's ``cpoi``: column ``inc`` holds the cast element."""
     c = clusters(envs)
     keep = [x for x in c.columns if x != "cluster"]
-    return c.select(*keep, F.posexplode(_cpoi(F.col("cluster"))).alias("incident_pos", "inc"))
+    return c.select(*keep, F.posexplode("cluster.incs").alias("incident_pos", "inc"))
 
 
 def _field(name: str) -> Column:
-    return J.node(F.col("inc"), f"$.{name}")
+    return field(F.col("inc"), name)
 
 
 def incident_location(inc: Column) -> Column:
-    return point(J.number(J.node(inc, "$.p.x")), J.number(J.node(inc, "$.p.y")))
+    return point(J.number(field(inc, "p.x")), J.number(field(inc, "p.y")))
 
 
 def incident_columns(inc: Column) -> dict[str, Column]:
-    """The published incident columns computed from one ``cpoi`` element."""
+    """The published incident columns computed from one cast ``cpoi`` element."""
     def f(k: str) -> Column:
-        return J.node(inc, f"$.{k}")
+        return field(inc, k)
 
     return {
         "incedent_id": J.text(f("id")),

@@ -84,31 +84,34 @@ def rejects(parsed: DataFrame) -> DataFrame:
 
 
 def accepted_once(parsed: DataFrame) -> DataFrame:
-    return parsed.where("accepted").dropDuplicates(["envelope_id"])
+    """Accepted forecasts, each envelope_id once; filtered after the dedup so
+    the parse is not pushed below the shuffle (see the incident flow)."""
+    return parsed.dropDuplicates(["envelope_id"]).where("accepted")
 
 
 def replace_by_key(parsed: DataFrame) -> DataFrame:
     """The accepted forecast each (city, minute) object finally holds; narrow aggregation."""
+    ok = F.col("accepted") & F.col("ts").isNotNull()
     return (
-        parsed.where(F.col("accepted") & F.col("ts").isNotNull())
-        .groupBy("city", "minute")
+        parsed.groupBy("city", "minute")
         .agg(
-            F.max(F.struct("fetched_at", "envelope_id")).alias("k"),
-            F.size(F.collect_set("envelope_id")).cast("bigint").alias("n_candidates"),
+            F.max(F.when(ok, F.struct("fetched_at", "envelope_id"))).alias("k"),
+            F.size(F.collect_set(F.when(ok, F.col("envelope_id")))).cast("bigint").alias("n_candidates"),
         )
+        .where(F.col("k").isNotNull())
         .select("city", "minute", "k.envelope_id", "k.fetched_at", "n_candidates")
     )
 
 
 def kept_forecasts(parsed: DataFrame) -> DataFrame:
     """Full parsed rows of the forecasts chosen by :func:`replace_by_key`."""
+    ok = F.col("accepted") & F.col("ts").isNotNull()
     w = Window.partitionBy("city", "minute").orderBy(
-        F.col("fetched_at").desc(), F.col("envelope_id").desc()
+        ok.desc(), F.col("fetched_at").desc(), F.col("envelope_id").desc()
     )
     return (
-        parsed.where(F.col("accepted") & F.col("ts").isNotNull())
-        .withColumn("__rn", F.row_number().over(w))
-        .where("__rn = 1")
+        parsed.withColumn("__rn", F.row_number().over(w))
+        .where((F.col("__rn") == 1) & ok)
         .drop("__rn")
     )
 

@@ -57,7 +57,7 @@ def _ts(text: str) -> datetime:
 
 def export_incident_snapshots(kept: DataFrame, out_root: str, report_path: str) -> DataFrame:
     """One gzip CSV object per kept snapshot, header-only when it holds no incidents."""
-    lines = render.incident_lines(F.col("v"), F.col("snapshot"))
+    lines = render.incident_lines(F.col("clusters"), F.col("traffic_model_id"), F.col("snapshot"))
     df = kept.select(
         "region",
         "snapshot",

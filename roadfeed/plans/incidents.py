@@ -138,9 +138,9 @@ def incident_outside_box(spark: SparkSession, root: str) -> DataFrame:
     pts = inc.select(
         "region",
         "envelope_id",
-        J.text(J.node(F.col("inc"), "$.id")).alias("incident_id"),
-        J.number(J.node(F.col("inc"), "$.p.x")).alias("x"),
-        J.number(J.node(F.col("inc"), "$.p.y")).alias("y"),
+        J.text(I.field(F.col("inc"), "id")).alias("incident_id"),
+        J.number(I.field(F.col("inc"), "p.x")).alias("x"),
+        J.number(I.field(F.col("inc"), "p.y")).alias("y"),
     ).where(F.col("x").isNotNull() & F.col("y").isNotNull())
     b = boxes_with_bounds(tables.boxes(spark, root))
     outside = (F.col("y") < F.col("min_lat")) | (F.col("y") > F.col("max_lat")) | (

@@ -41,16 +41,13 @@ def incident_line(inc: Column, model: Column, date_text: Column) -> Column:
     return F.concat_ws(",", *[csv_field(f) for f in fields])
 
 
-def incident_lines(v: Column, snapshot: Column) -> Column:
+def incident_lines(clusters: Column, model: Column, snapshot: Column) -> Column:
     """CSV records of every incident of a kept response, in (cluster, incident) order."""
-    model = J.text(J.node(v, '$.tm["@id"]'))
     date_text = utc_text(snapshot)
-    poi = J.as_array(J.node(v, "$.tm.poi"))
-    clusters = F.filter(poi, lambda e: J.has(e, "$.cpoi"))
+    with_cpoi = F.filter(clusters, lambda c: c.getField("has_cpoi"))
     return F.flatten(
         F.transform(
-            clusters,
-            lambda e: F.transform(J.as_array(J.node(e, "$.cpoi")), lambda i: incident_line(i, model, date_text)),
+            with_cpoi, lambda c: F.transform(c.getField("incs"), lambda i: incident_line(i, model, date_text))
         )
     )
 
@@ -94,11 +91,9 @@ def alert_lines(v: Column) -> Column:
     return F.transform(W.live_alerts(v), line)
 
 
-def incident_records(v: Column, snapshot: Column, region: Column) -> Column:
+def incident_records(clusters: Column, model: Column, snapshot: Column, region: Column) -> Column:
     """The published rows of a kept response as an array of structs, in
     (cluster_pos, incident_pos) order -- a whole snapshot in one row."""
-    model = J.text(J.node(v, '$.tm["@id"]'))
-    poi = J.as_array(J.node(v, "$.tm.poi"))
 
     def record(i: Column, cp: Column, ip: Column) -> Column:
         cols = I.incident_columns(i)
@@ -109,10 +104,10 @@ def incident_records(v: Column, snapshot: Column, region: Column) -> Column:
         )
 
     per_cluster = F.transform(
-        poi,
-        lambda e, cp: F.when(
-            J.has(e, "$.cpoi"),
-            F.transform(J.as_array(J.node(e, "$.cpoi")), lambda i, ip: record(i, cp, ip)),
+        clusters,
+        lambda c, cp: F.when(
+            c.getField("has_cpoi"),
+            F.transform(c.getField("incs"), lambda i, ip: record(i, cp, ip)),
         ),
     )
     return F.flatten(F.filter(per_cluster, lambda a: a.isNotNull()))

@@ -21,8 +21,7 @@ def quarantine(parsed: DataFrame, feed: str, target: str, path: str) -> DataFram
     """Write rejected envelopes with their reason (API keys removed from error
     text), partitioned by fetch day; rewriting a day replaces only that day."""
     rejected = (
-        parsed.where(~F.col("accepted"))
-        .select(
+        parsed.select(
             "envelope_id",
             F.col(target).alias("target"),
             "fetched_at",
@@ -32,6 +31,7 @@ def quarantine(parsed: DataFrame, feed: str, target: str, path: str) -> DataFram
             utc_day(F.col("fetched_at")).alias("day"),
         )
         .dropDuplicates(["envelope_id"])
+        .where(F.col("reason").isNotNull())
     )
     (
         rejected.write.mode("overwrite")

@@ -77,9 +77,10 @@ def _upsert_batches(path: str, keys: list[str]):
 
 def first_sightings(spark: SparkSession, source: str, work: str, once: bool = True):
     parsed = I.parse_incidents(envelope_stream(spark, source, tables.INCIDENT_ENVELOPE_SCHEMA))
-    flat = I.incidents(parsed.where("accepted")).select(
+    # Rejected envelopes contribute no clusters (no filter below the explode).
+    flat = I.incidents(parsed.withColumn("clusters", F.when(F.col("accepted"), F.col("clusters")))).select(
         "region", "envelope_id", "snapshot",
-        J.text(J.node(F.col("inc"), "$.id")).alias("incident_id"),
+        J.text(I.field(F.col("inc"), "id")).alias("incident_id"),
     ).where(F.col("incident_id").isNotNull())
     agg = flat.groupBy("region", "incident_id").agg(
         F.min(F.struct("snapshot", (-F.col("envelope_id")).alias("neg_id"))).alias("m")
@@ -103,7 +104,8 @@ def stream_new_incidents(spark: SparkSession, root: str) -> DataFrame:
 
 def first_alerts(spark: SparkSession, source: str, work: str, once: bool = True):
     parsed = W.parse_forecasts(envelope_stream(spark, source, tables.FORECAST_ENVELOPE_SCHEMA))
-    alerts = W.alerts(parsed.where(F.col("accepted") & F.col("ts").isNotNull())).where(F.col("uri").isNotNull())
+    ok = F.col("accepted") & F.col("ts").isNotNull()
+    alerts = W.alerts(parsed.withColumn("v", F.when(ok, F.col("v")))).where(F.col("uri").isNotNull())
     agg = alerts.groupBy("city", "uri").agg(
         F.min(F.struct("minute", "envelope_id", "alert_pos", "title", "expires")).alias("m")
     ).select("city", "uri", "m.title", "m.expires", F.col("m.minute").alias("first_seen"))

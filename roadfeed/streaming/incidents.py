@@ -43,14 +43,16 @@ def envelope_stream(spark: SparkSession, source: str, schema: str, files_per_tri
 def snapshot_candidates(parsed: DataFrame) -> DataFrame:
     """The batch's best accepted response per key, with its rows and object content."""
     kept = I.kept_envelopes(parsed)
-    lines = render.incident_lines(F.col("v"), F.col("snapshot"))
+    lines = render.incident_lines(F.col("clusters"), F.col("traffic_model_id"), F.col("snapshot"))
     return kept.select(
         "region",
         "snapshot",
         utc_day(F.col("snapshot")).alias("day"),
         "fetched_at",
         "envelope_id",
-        render.incident_records(F.col("v"), F.col("snapshot"), F.col("region")).alias("rows"),
+        render.incident_records(
+            F.col("clusters"), F.col("traffic_model_id"), F.col("snapshot"), F.col("region")
+        ).alias("rows"),
         incident_object_key(F.col("region"), F.col("snapshot")).alias("object_key"),
         render.incident_csv(lines).alias("content"),
         F.size(lines).cast("bigint").alias("n_rows"),
@@ -69,11 +71,11 @@ class IncidentSnapshotSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         parsed = I.parse_incidents(batch)
-        rejected = parsed.where(~F.col("accepted")).select(
+        rejected = parsed.select(
             "envelope_id", "region", "fetched_at", "status", "reason",
             E.redacted_error(E.INCIDENT, F.col("error")).alias("error"),
             F.lit(batch_id).alias("batch_id"),
-        )
+        ).dropDuplicates(["envelope_id"]).where(F.col("reason").isNotNull())
         replace_partitions(rejected, self.rejects_path, ["batch_id"])
         winners = state.new_winners(spark, snapshot_candidates(parsed), KEYS, self.state_path).checkpoint()
         objects.export(

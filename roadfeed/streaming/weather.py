@@ -54,11 +54,11 @@ class WeatherSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         parsed = W.parse_forecasts(batch)
-        rejected = parsed.where(~F.col("accepted")).select(
+        rejected = parsed.select(
             "envelope_id", "city", "fetched_at", "status", "reason",
             E.redacted_error(E.FORECAST, F.col("error")).alias("error"),
             F.lit(batch_id).alias("batch_id"),
-        )
+        ).dropDuplicates(["envelope_id"]).where(F.col("reason").isNotNull())
         replace_partitions(rejected, self.rejects_path, ["batch_id"])
         if self.cities is not None:
             fan = C.fanout(W.accepted_once(parsed), self.cities).withColumn("batch_id", F.lit(batch_id))
