@@ -57,13 +57,12 @@ def _ts(text: str) -> datetime:
 
 def export_incident_snapshots(kept: DataFrame, out_root: str, report_path: str) -> DataFrame:
     """One gzip CSV object per kept snapshot, header-only when it holds no incidents."""
-    lines = render.incident_lines(F.col("clusters"), F.col("traffic_model_id"), F.col("snapshot"))
-    df = kept.select(
+    df = render.incident_csv_objects(kept).select(
         "region",
         "snapshot",
         incident_object_key(F.col("region"), F.col("snapshot")).alias("object_key"),
-        render.incident_csv(lines).alias("content"),
-        F.size(lines).cast("bigint").alias("n_rows"),
+        "content",
+        "n_rows",
     )
     return objects.export(df, out_root, report_path).select("region", "snapshot", "object_key", "n_rows")
 

@@ -8,7 +8,7 @@ shuffle is needed to regroup rows per object.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadfeed.functions import json as J
@@ -27,36 +27,103 @@ def csv_field(c: Column) -> Column:
     """One CSV field: NULL is empty; a field holding a comma, quote or line break
     is quoted with inner quotes doubled; everything else is written as is."""
     s = c.cast("string")
+    special = s.contains(",") | s.contains('"') | s.contains("\n") | s.contains("\r")
     return (
         F.when(s.isNull(), F.lit(""))
-        .when(s.rlike('[",\\r\\n]'), F.concat(F.lit('"'), F.replace(s, F.lit('"'), F.lit('""')), F.lit('"')))
+        .when(special, F.concat(F.lit('"'), F.replace(s, F.lit('"'), F.lit('""')), F.lit('"')))
         .otherwise(s)
     )
 
 
-def incident_line(inc: Column, model: Column, date_text: Column) -> Column:
-    cols = I.incident_columns(inc)
-    fields = [model, cols["incedent_id"], date_text, point_json(cols["location"])]
-    fields += [cols[k] for k in I.INCIDENT_COLUMNS[4:]]
-    return F.concat_ws(",", *[csv_field(f) for f in fields])
+def flat_incidents(clusters: Column) -> Column:
+    """All cast incidents of a response with their positions, in order:
+    ``array<struct<cluster_pos, incident_pos, inc>>`` (a restructuring only;
+    no field is evaluated here)."""
+    per_cluster = F.transform(
+        clusters,
+        lambda c, cp: F.when(
+            c.getField("has_cpoi"),
+            F.transform(
+                c.getField("incs"),
+                lambda i, ip: F.struct(cp.alias("cluster_pos"), ip.alias("incident_pos"), i.alias("inc")),
+            ),
+        ),
+    )
+    return F.flatten(F.filter(per_cluster, lambda a: a.isNotNull()))
 
 
-def incident_lines(clusters: Column, model: Column, snapshot: Column) -> Column:
-    """CSV records of every incident of a kept response, in (cluster, incident) order."""
-    date_text = utc_text(snapshot)
-    with_cpoi = F.filter(clusters, lambda c: c.getField("has_cpoi"))
-    return F.flatten(
+def _incident_rows_outer(kept: DataFrame) -> DataFrame:
+    """One row per incident of each kept response, plus one row with NULL
+    ``k`` for a response without incidents (so empty snapshots survive)."""
+    return kept.select(
+        "region", "snapshot", "traffic_model_id",
+        F.posexplode_outer(flat_incidents(F.col("clusters"))).alias("k", "x"),
+    ).select(
+        "region", "snapshot", "traffic_model_id", "k",
+        F.col("x.cluster_pos").cast("int").alias("cluster_pos"),
+        F.col("x.incident_pos").cast("int").alias("incident_pos"),
+        F.col("x.inc").alias("inc"),
+    )
+
+
+def _regroup(rows: DataFrame, value: Column, name: str) -> DataFrame:
+    """Per (region, snapshot), the non-NULL ``value``s ordered by ``k``.
+
+    ``rows`` come from kept responses, already partitioned by (region,
+    snapshot), so the aggregation needs no further shuffle; one group is one
+    API response, so its size is bounded.
+    """
+    return rows.groupBy("region", "snapshot").agg(
         F.transform(
-            with_cpoi, lambda c: F.transform(c.getField("incs"), lambda i: incident_line(i, model, date_text))
-        )
+            F.array_sort(F.collect_list(F.when(F.col("k").isNotNull(), F.struct(F.col("k"), value.alias("v"))))),
+            lambda x: x.getField("v"),
+        ).alias(name)
+    )
+
+
+def incident_csv_objects(kept: DataFrame) -> DataFrame:
+    """``region, snapshot, content, n_rows``: the CSV object of every kept response.
+
+    Fields are computed in one projection and quoted from those columns in
+    the next (whole-stage code generation, each field evaluated once).
+    """
+    rows = _incident_rows_outer(kept)
+    cols = I.incident_columns(F.col("inc"))
+    fields = [
+        F.col("traffic_model_id"),
+        cols["incedent_id"],
+        utc_text(F.col("snapshot")),
+        point_json(cols["location"]),
+        *[cols[k] for k in I.INCIDENT_COLUMNS[4:]],
+    ]
+    staged = rows.select("region", "snapshot", "k", *[f.cast("string").alias(f"f{i}") for i, f in enumerate(fields)])
+    line = F.concat_ws(",", *[csv_field(F.col(f"f{i}")) for i in range(len(fields))])
+    grouped = _regroup(staged, line, "lines")
+    return grouped.select(
+        "region",
+        "snapshot",
+        F.concat(
+            F.lit(INCIDENT_HEADER + CRLF),
+            F.array_join(F.transform("lines", lambda x: F.concat(x, F.lit(CRLF))), ""),
+        ).alias("content"),
+        F.size("lines").cast("bigint").alias("n_rows"),
     )
 
 
-def incident_csv(lines: Column) -> Column:
-    """Header plus records, every line ending in CRLF."""
-    return F.concat(
-        F.lit(INCIDENT_HEADER + CRLF), F.array_join(F.transform(lines, lambda x: F.concat(x, F.lit(CRLF))), "")
+def incident_snapshot_records(kept: DataFrame) -> DataFrame:
+    """``region, snapshot, rows``: the published rows of each kept response,
+    nested as one array per snapshot (empty for an empty snapshot)."""
+    rows = _incident_rows_outer(kept)
+    cols = I.incident_columns(F.col("inc"))
+    staged = rows.select(
+        "region", "snapshot", "k",
+        F.struct(
+            F.col("region"), F.col("traffic_model_id"), cols["incedent_id"].alias("incedent_id"),
+            F.col("snapshot").alias("date"), *[cols[k].alias(k) for k in I.INCIDENT_COLUMNS[3:]],
+            F.col("cluster_pos"), F.col("incident_pos"),
+        ).alias("r"),
     )
+    return _regroup(staged, F.col("r"), "rows")
 
 
 def current_json(v: Column, ts: Column) -> Column:
@@ -89,25 +156,3 @@ def alert_lines(v: Column) -> Column:
         )
 
     return F.transform(W.live_alerts(v), line)
-
-
-def incident_records(clusters: Column, model: Column, snapshot: Column, region: Column) -> Column:
-    """The published rows of a kept response as an array of structs, in
-    (cluster_pos, incident_pos) order -- a whole snapshot in one row."""
-
-    def record(i: Column, cp: Column, ip: Column) -> Column:
-        cols = I.incident_columns(i)
-        return F.struct(
-            region.alias("region"), model.alias("traffic_model_id"), cols["incedent_id"].alias("incedent_id"),
-            snapshot.alias("date"), *[cols[k].alias(k) for k in I.INCIDENT_COLUMNS[3:]],
-            cp.cast("int").alias("cluster_pos"), ip.cast("int").alias("incident_pos"),
-        )
-
-    per_cluster = F.transform(
-        clusters,
-        lambda c, cp: F.when(
-            c.getField("has_cpoi"),
-            F.transform(c.getField("incs"), lambda i, ip: record(i, cp, ip)),
-        ),
-    )
-    return F.flatten(F.filter(per_cluster, lambda a: a.isNotNull()))

@@ -43,19 +43,22 @@ def envelope_stream(spark: SparkSession, source: str, schema: str, files_per_tri
 def snapshot_candidates(parsed: DataFrame) -> DataFrame:
     """The batch's best accepted response per key, with its rows and object content."""
     kept = I.kept_envelopes(parsed)
-    lines = render.incident_lines(F.col("clusters"), F.col("traffic_model_id"), F.col("snapshot"))
-    return kept.select(
-        "region",
-        "snapshot",
-        utc_day(F.col("snapshot")).alias("day"),
-        "fetched_at",
-        "envelope_id",
-        render.incident_records(
-            F.col("clusters"), F.col("traffic_model_id"), F.col("snapshot"), F.col("region")
-        ).alias("rows"),
-        incident_object_key(F.col("region"), F.col("snapshot")).alias("object_key"),
-        render.incident_csv(lines).alias("content"),
-        F.size(lines).cast("bigint").alias("n_rows"),
+    keys = ["region", "snapshot"]
+    return (
+        kept.select("region", "snapshot", "fetched_at", "envelope_id")
+        .join(render.incident_snapshot_records(kept), keys)
+        .join(render.incident_csv_objects(kept), keys)
+        .select(
+            "region",
+            "snapshot",
+            utc_day(F.col("snapshot")).alias("day"),
+            "fetched_at",
+            "envelope_id",
+            "rows",
+            incident_object_key(F.col("region"), F.col("snapshot")).alias("object_key"),
+            "content",
+            "n_rows",
+        )
     )
 
 
