@@ -40,7 +40,7 @@ def write_object(root: str, key: str, content: str) -> int:
     fs.create_dir(parent, recursive=True)
     data = gzip.compress(content.encode("utf-8"), compresslevel=9, mtime=0)
     tmp = f"{parent}/.{uuid.uuid4().hex}.tmp"
-    with fs.open_output_stream(tmp) as out:
+    with fs.open_output_stream(tmp, compression=None) as out:
         out.write(data)
     fs.move(tmp, path)
     return len(data)
@@ -48,7 +48,7 @@ def write_object(root: str, key: str, content: str) -> int:
 
 def read_object(root: str, key: str) -> str:
     fs, base = _filesystem(root)
-    with fs.open_input_stream(f"{base.rstrip('/')}/{key}") as f:
+    with fs.open_input_stream(f"{base.rstrip('/')}/{key}", compression=None) as f:
         return gzip.decompress(f.read()).decode("utf-8")
 
 

@@ -53,9 +53,10 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> N
 
 
 def path_exists(spark, path: str) -> bool:
-    from roadfeed.sinks.objects import _filesystem
-
+    """True when ``path`` holds a committed table (a Spark write left ``_SUCCESS``)."""
     from pyarrow import fs as pafs
 
+    from roadfeed.sinks.objects import _filesystem
+
     fs, base = _filesystem(path)
-    return fs.get_file_info(base).type != pafs.FileType.NotFound
+    return fs.get_file_info(f"{base.rstrip('/')}/_SUCCESS").type != pafs.FileType.NotFound
