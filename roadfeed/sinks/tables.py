@@ -53,10 +53,12 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> N
 
 
 def path_exists(spark, path: str) -> bool:
-    """True when ``path`` holds a committed table (a Spark write left ``_SUCCESS``)."""
+    """True when ``path`` holds a readable table: data files or partition
+    folders (a dynamic partition overwrite leaves no root ``_SUCCESS``)."""
     from pyarrow import fs as pafs
 
     from roadfeed.sinks.objects import _filesystem
 
     fs, base = _filesystem(path)
-    return fs.get_file_info(f"{base.rstrip('/')}/_SUCCESS").type != pafs.FileType.NotFound
+    sel = pafs.FileSelector(base.rstrip("/"), recursive=False, allow_not_found=True)
+    return any(not i.base_name.startswith((".", "_")) for i in fs.get_file_info(sel))
