@@ -28,7 +28,7 @@ def _py_float(x: Column) -> Column:
 
 
 def point_python_text(lon: Column, lat: Column) -> Column:
-    """The original single-quoted rendering ``{'type': 'Point', 'coordinates': [x, y]}``."""
+    """The earlier single-quoted rendering ``{'type': 'Point', 'coordinates': [x, y]}``."""
     return F.format_string(
         "{'type': 'Point', 'coordinates': [%s, %s]}",
         _py_float(lon.cast("double")),
@@ -37,7 +37,7 @@ def point_python_text(lon: Column, lat: Column) -> Column:
 
 
 def latitude_first_json(lat: Column, lon: Column) -> Column:
-    """The original weather point text: sorted keys, coordinates ``[lat, lon]``."""
+    """The earlier weather point text: sorted keys, coordinates ``[lat, lon]``."""
     return F.to_json(
         F.struct(
             F.array(lat.cast("double"), lon.cast("double")).alias("coordinates"),

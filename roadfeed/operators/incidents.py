@@ -133,7 +133,7 @@ def accepted_once(parsed: DataFrame) -> DataFrame:
     The acceptance filter is applied after deduplication on purpose: a filter
     on a column derived from the parsed body, placed below a shuffle, would be
     pushed through the projections and re-evaluate the parse once per
-    reference.  Above the aggregate it stays a plain column filter.
+    use.  Above the aggregate it stays a plain column filter.
     """
     return parsed.dropDuplicates(["envelope_id"]).where("accepted")
 

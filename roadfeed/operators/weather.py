@@ -131,7 +131,7 @@ def body_point() -> Column:
 def current(kept: DataFrame, compat: bool = False) -> DataFrame:
     """The observation fields of every kept forecast.
 
-    ``compat`` reproduces the original output: ``precip_type`` and
+    ``compat`` produces the earlier published format: ``precip_type`` and
     ``precip_intensity_error`` always null and the point as latitude-first
     JSON text.
     """
