@@ -18,7 +18,6 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from roadfeed.functions.geo import EARTH_RADIUS_KM, haversine_km
 
@@ -87,8 +86,16 @@ def nearest(
 
     ``sites`` has ``name``, ``lon``, ``lat`` (valid coordinates).  Returns
     ``lon, lat, name, distance_km``; ties go to the smallest name.
+
+    Probing happens per distinct point *cell*: each cell lists the sites in
+    the square of cells around it, and every point is compared only with its
+    cell's candidates.  A point is settled when its best distance beats the
+    lower bound for anything outside the square; the others retry with twice
+    the radius.
     """
-    pts = points.select("lon", "lat").distinct()
+    pts = points.select("lon", "lat").distinct().select(
+        "lon", "lat", F.floor(F.col("lon") / cell).alias("pcx"), F.floor(F.col("lat") / cell).alias("pcy")
+    )
     site_cells = sites.select(
         "name", F.col("lon").alias("s_lon"), F.col("lat").alias("s_lat"),
         F.floor(F.col("lon") / cell).alias("cx"), F.floor(F.col("lat") / cell).alias("cy"),
@@ -100,24 +107,26 @@ def nearest(
     while True:
         exhaustive = (2 * r + 1) * cell >= 360.0
         offsets = F.sequence(F.lit(-r), F.lit(r))
-        probe = pending.select(
-            "lon", "lat",
-            F.explode(offsets).alias("dx"),
-        ).select("lon", "lat", "dx", F.explode(offsets).alias("dy"))
-        probe = probe.select(
-            "lon", "lat",
-            F.pmod(F.floor(F.col("lon") / cell) + F.col("dx") + F.lit(n_cols // 2), F.lit(n_cols))
-            .alias("__cx_wrapped"),
-            (F.floor(F.col("lat") / cell) + F.col("dy")).alias("cy"),
-        ).select(
-            "lon", "lat", "cy", (F.col("__cx_wrapped") - F.lit(n_cols // 2)).alias("cx")
-        ).distinct()
-        cand = probe.join(site_cells, ["cx", "cy"]).select(
-            "lon", "lat", "name",
+        probe = (
+            pending.select("pcx", "pcy").distinct()
+            .select("pcx", "pcy", F.explode(offsets).alias("dx"))
+            .select("pcx", "pcy", "dx", F.explode(offsets).alias("dy"))
+            .select(
+                "pcx", "pcy",
+                (F.pmod(F.col("pcx") + F.col("dx") + F.lit(n_cols // 2), F.lit(n_cols)) - F.lit(n_cols // 2))
+                .alias("cx"),
+                (F.col("pcy") + F.col("dy")).alias("cy"),
+            )
+            .distinct()
+        )
+        candidates = probe.join(site_cells, ["cx", "cy"]).select("pcx", "pcy", "name", "s_lon", "s_lat")
+        cand = pending.join(candidates, ["pcx", "pcy"]).select(
+            "lon", "lat", "pcx", "pcy", "name",
             haversine_km(F.col("lon"), F.col("lat"), F.col("s_lon"), F.col("s_lat")).alias("distance_km"),
         )
-        w = Window.partitionBy("lon", "lat").orderBy("distance_km", "name")
-        best = cand.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
+        best = cand.groupBy("lon", "lat").agg(F.min(F.struct("distance_km", "name")).alias("b")).select(
+            "lon", "lat", F.col("b.name").alias("name"), F.col("b.distance_km").alias("distance_km")
+        )
         bound = _lower_bound_km(F.col("lon"), F.col("lat"), cell, r)
         done = best.where((F.col("distance_km") < bound) | F.lit(exhaustive))
         settled = done if settled is None else settled.unionByName(done)
