@@ -294,3 +294,13 @@ def weather_latest_upsert(spark: SparkSession, root: str) -> DataFrame:
     kept = W.kept_forecasts(W.parse_forecasts(tables.forecast_envelopes(spark, root)))
     merge.merge_latest_weather(spark, W.current(kept), table)
     return merge.latest_weather_table(spark, table)
+
+
+def incident_history_scd2(spark: SparkSession, root: str) -> DataFrame:
+    """Merge every kept snapshot into a fresh version history and return the versions."""
+    table = run_folder(spark, "incident_history")
+    rows, kept = rows_and_kept(spark, root)
+    merge.merge_history(spark, rows, kept, table)
+    return merge.history_table(spark, table).select(
+        "region", "incedent_id", "valid_from", "valid_to", "category", "magnitude", "description", "road"
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from roadfeed.functions.time import utc_day
+from roadfeed.operators import incident_analytics as A
 from roadfeed.sinks.tables import path_exists, replace_partitions
 from roadfeed.streaming import state
 
@@ -97,3 +98,78 @@ def merge_latest_weather(spark: SparkSession, current: DataFrame, table: str) ->
 
 def latest_weather_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).select("city", *[F.col(f"r.{c}").alias(c) for c in LATEST_FIELDS])
+
+
+HISTORY_ATTRS = ["category", "magnitude", "description", "road"]
+
+
+def merge_history(spark: SparkSession, rows: DataFrame, kept: DataFrame, table: str) -> None:
+    """Merge a batch of kept snapshots into the version history at ``table``.
+
+    The table keeps one point per (region, incedent_id, snapshot) partitioned
+    by day, the regions' snapshot index, and the versions.  A batch replaces
+    the points of its snapshots, then recomputes the versions of exactly the
+    incidents it can affect -- those in the batch, those whose points it
+    replaced, and those of its regions whose clearing time a new snapshot may
+    move -- and swaps them into the version table.  Any batch order gives the
+    same history as one merge of everything.
+    """
+    points_path, snaps_path, versions_path = f"{table}/points", f"{table}/snapshots", f"{table}/versions"
+    new_points = A.one_per_snapshot(rows).select(
+        "region", "incedent_id", "date", *HISTORY_ATTRS, utc_day(F.col("date")).alias("day")
+    )
+    batch_snaps = kept.select("region", F.col("snapshot").alias("date"), utc_day(F.col("snapshot")).alias("day"))
+    replaced = None
+    if path_exists(spark, points_path):
+        old_days = spark.read.parquet(points_path).join(batch_snaps.select("day").distinct(), "day", "left_semi")
+        replaced = old_days.join(batch_snaps, ["region", "date", "day"], "left_semi").select(
+            "region", "incedent_id"
+        ).checkpoint()
+        kept_old = old_days.join(batch_snaps, ["region", "date", "day"], "left_anti")
+        new_points = kept_old.unionByName(new_points.select(*kept_old.columns))
+    replace_partitions(new_points.checkpoint(), points_path, ["day"])
+
+    snaps = batch_snaps.select("region", F.col("date").alias("snapshot"), "day")
+    had_snaps = path_exists(spark, snaps_path)
+    old_next = None
+    if had_snaps:
+        old_index = spark.read.parquet(snaps_path)
+        old_next = A.snapshot_sequence(old_index.select("region", "snapshot")).select(
+            "region", F.col("date").alias("last_seen"), F.col("next_date").alias("old_next")
+        ).checkpoint()
+        old = old_index.join(snaps.select("day").distinct(), "day", "left_semi")
+        snaps = old.unionByName(snaps.select(*old.columns))
+    replace_partitions(snaps.distinct().checkpoint(), snaps_path, ["day"])
+
+    points = spark.read.parquet(points_path)
+    all_snaps = spark.read.parquet(snaps_path)
+    seq = A.snapshot_sequence(all_snaps.select("region", "snapshot"))
+    touched = rows.where(F.col("incedent_id").isNotNull()).select("region", "incedent_id")
+    if replaced is not None:
+        touched = touched.unionByName(replaced)
+    if old_next is not None:
+        # incidents whose clearing snapshot (the region's first snapshot after
+        # their last sighting) differs between the old and the new index
+        last = points.groupBy("region", "incedent_id").agg(F.max("date").alias("last_seen"))
+        new_next = seq.select("region", F.col("date").alias("last_seen"), F.col("next_date").alias("new_next"))
+        moved = (
+            last.join(old_next, ["region", "last_seen"], "left")
+            .join(new_next, ["region", "last_seen"], "left")
+            .where(~F.col("old_next").eqNullSafe(F.col("new_next")))
+        )
+        touched = touched.unionByName(moved.select("region", "incedent_id"))
+    touched = touched.distinct().checkpoint()
+
+    their_points = points.join(touched, ["region", "incedent_id"], "left_semi").withColumn(
+        "cluster_pos", F.lit(0)).withColumn("incident_pos", F.lit(0))
+    clearing = (
+        their_points.groupBy("region", "incedent_id").agg(F.max("date").alias("last_seen"))
+        .join(seq.select("region", F.col("date").alias("last_seen"), F.col("next_date").alias("cleared_at")),
+              ["region", "last_seen"], "left")
+    )
+    versions = A.history_versions(their_points, clearing)
+    state.delete_and_insert(spark, touched, versions, ["region", "incedent_id"], versions_path)
+
+
+def history_table(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.parquet(f"{table}/versions").drop("bucket")

@@ -30,3 +30,20 @@ def test_latest_weather_never_goes_back(spark, medium, scratch):
     got = {r.city: r.minute for r in merge.latest_weather_table(spark, scratch).collect()}
     exp = {r.city: r.m for r in cur.groupBy("city").agg(F.max("minute").alias("m")).collect()}
     assert got == exp
+
+
+def test_history_merge_any_order_equals_batch(spark, medium, scratch):
+    rows, kept = PI.rows_and_kept(spark, medium)
+    cuts = [F.lit(d).cast("timestamp") for d in ("2026-10-24", "2026-11-01")]
+    parts = [
+        (rows.where(F.col("date") >= cuts[1]), kept.where(F.col("snapshot") >= cuts[1])),
+        (rows.where(F.col("date") < cuts[0]), kept.where(F.col("snapshot") < cuts[0])),
+        (rows.where((F.col("date") >= cuts[0]) & (F.col("date") < cuts[1])),
+         kept.where((F.col("snapshot") >= cuts[0]) & (F.col("snapshot") < cuts[1]))),
+    ]
+    for r, k in parts + parts[:1]:
+        merge.merge_history(spark, r, k, scratch)
+    got = merge.history_table(spark, scratch).toPandas()
+    exp = A.history_versions(rows, A.current_state(rows, kept)).toPandas()[list(got.columns)]
+    key = ["region", "incedent_id", "valid_from"]
+    assert got.sort_values(key).reset_index(drop=True).equals(exp.sort_values(key).reset_index(drop=True))
