@@ -197,3 +197,107 @@ SELECT envelope_id, CAST(cluster_pos AS INTEGER) AS cluster_pos, CAST(incident_p
 """.format(code=_CODE.format(
     k="ty", hi=4, invalid="Invalid Magnitude",
     labels="['Unknown', 'Minor', 'Moderate', 'Major', 'Undefined']"))
+
+_NUMBER = ("CASE WHEN json_type({j}, '{p}') IN ('UBIGINT', 'BIGINT', 'DOUBLE') "
+           "THEN CAST(json_extract({j}, '{p}') AS DOUBLE) END")
+_INTEGRAL = ("CASE WHEN json_type({j}, '{p}') IN ('UBIGINT', 'BIGINT') THEN CAST(json_extract({j}, '{p}') AS BIGINT) "
+             "WHEN json_type({j}, '{p}') = 'DOUBLE' AND CAST(json_extract({j}, '{p}') AS DOUBLE) "
+             "= floor(CAST(json_extract({j}, '{p}') AS DOUBLE)) THEN CAST(CAST(json_extract({j}, '{p}') AS DOUBLE) AS BIGINT) END")
+
+_KEPT_ROWS_CTE = _ACCEPTED_INCIDENT_CTE + f"""
+, kr AS (
+  SELECT *, row_number() OVER (PARTITION BY region, snapshot ORDER BY fetched_at DESC, envelope_id DESC) AS rn
+  FROM r WHERE reason IS NULL
+),
+kept AS (SELECT region, snapshot, envelope_id, js FROM kr WHERE rn = 1),
+c AS (
+  SELECT region, snapshot, js, unnest(json_extract(js, '$.tm.poi[*]')) AS p,
+         generate_subscripts(json_extract(js, '$.tm.poi[*]'), 1) - 1 AS cluster_pos
+  FROM kept
+),
+i AS (
+  SELECT region, snapshot, js, cluster_pos, unnest(json_extract(p, '$.cpoi[*]')) AS inc,
+         generate_subscripts(json_extract(p, '$.cpoi[*]'), 1) - 1 AS incident_pos
+  FROM c WHERE json_exists(p, '$.cpoi')
+),
+rows AS (
+  SELECT region,
+    {_TEXT.format(j='js', p='$.tm."@id"')} AS traffic_model_id,
+    {_TEXT.format(j='inc', p='$.id')} AS incedent_id,
+    snapshot AS date,
+    {_NUMBER.format(j='inc', p='$.p.x')} AS x,
+    {_NUMBER.format(j='inc', p='$.p.y')} AS y,
+    {_CODE.format(k='ic', hi=12, invalid='Invalid Category', labels="['Unknown', 'Accident', 'Fog', 'Dangerous Conditions', 'Rain', 'Ice', 'Jam', 'Lane Closed', 'Road Closed', 'Road Works', 'Wind', 'Flooding', 'Detour']")} AS category,
+    {_CODE.format(k='ty', hi=4, invalid='Invalid Magnitude', labels="['Unknown', 'Minor', 'Moderate', 'Major', 'Undefined']")} AS magnitude,
+    {_TEXT.format(j='inc', p='$.d')} AS description,
+    {_TEXT.format(j='inc', p='$.ed')} AS estimated_end,
+    {_TEXT.format(j='inc', p='$.c')} AS cause,
+    {_TEXT.format(j='inc', p='$.f')} AS from_street,
+    {_TEXT.format(j='inc', p='$.t')} AS to_street,
+    {_INTEGRAL.format(j='inc', p='$.l')} AS length,
+    {_INTEGRAL.format(j='inc', p='$.dl')} AS delay,
+    {_TEXT.format(j='inc', p='$.r')} AS road,
+    CAST(cluster_pos AS INTEGER) AS cluster_pos, CAST(incident_pos AS INTEGER) AS incident_pos
+  FROM i
+)
+"""
+
+INCIDENT_ROWS_SQL = _KEPT_ROWS_CTE + """
+SELECT region, traffic_model_id, incedent_id, date,
+  struct_pack(type := 'Point', coordinates := [x, y]) AS location,
+  category, magnitude, description, estimated_end, cause, from_street, to_street, length, delay, road,
+  cluster_pos, incident_pos
+FROM rows
+"""
+
+DAILY_REGION_COUNTS_SQL = _KEPT_ROWS_CTE + """
+, s AS (SELECT region, CAST(snapshot AS DATE) AS day, count(*) AS n_snapshots FROM kept GROUP BY ALL),
+d AS (SELECT region, CAST(date AS DATE) AS day, count(*) AS n_rows, count(DISTINCT incedent_id) AS n_incidents
+      FROM rows GROUP BY ALL)
+SELECT s.region, s.day, s.n_snapshots, coalesce(d.n_rows, 0) AS n_rows, coalesce(d.n_incidents, 0) AS n_incidents
+FROM s LEFT JOIN d USING (region, day)
+"""
+
+CATEGORY_MIX_HOURLY_SQL = _KEPT_ROWS_CTE + """
+SELECT region, date_trunc('hour', date) AS hour, category, count(DISTINCT incedent_id) AS n_incidents
+FROM rows GROUP BY ALL
+"""
+
+ROAD_DELAY_DAILY_SQL = _KEPT_ROWS_CTE + """
+SELECT road, CAST(date AS DATE) AS day, count(DISTINCT incedent_id) AS n_incidents, count(*) AS n_rows,
+  avg(delay) AS avg_delay, max(delay) AS max_delay
+FROM rows WHERE road IS NOT NULL GROUP BY ALL
+"""
+
+TOP_ROADS_BY_DELAY_SQL = _KEPT_ROWS_CTE + """
+, daily AS (SELECT road, CAST(date AS DATE) AS day, max(delay) AS max_delay FROM rows
+            WHERE road IS NOT NULL GROUP BY ALL)
+SELECT day, CAST(rank AS INTEGER) AS rank, road, max_delay FROM (
+  SELECT day, road, max_delay,
+    row_number() OVER (PARTITION BY day ORDER BY max_delay DESC, road ASC) AS rank
+  FROM daily WHERE max_delay IS NOT NULL
+) WHERE rank <= 10
+"""
+
+GRID_DENSITY_SQL = _KEPT_ROWS_CTE + """
+SELECT CAST(floor(x * 10.0) AS INTEGER) AS cell_x, CAST(floor(y * 10.0) AS INTEGER) AS cell_y,
+  CAST(date AS DATE) AS day, count(DISTINCT (region, incedent_id)) FILTER (WHERE incedent_id IS NOT NULL) AS n_incidents
+FROM rows WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY ALL
+"""
+
+INCIDENT_LIFECYCLE_SQL = _KEPT_ROWS_CTE + """
+SELECT region, incedent_id, min(date) AS first_seen, max(date) AS last_seen,
+  count(DISTINCT date) AS n_snapshots, max(delay) AS max_delay,
+  arg_max(category, (date, -cluster_pos, -incident_pos)) AS category,
+  arg_max(magnitude, (date, -cluster_pos, -incident_pos)) AS magnitude
+FROM rows WHERE incedent_id IS NOT NULL GROUP BY ALL
+"""
+
+SNAPSHOT_COVERAGE_SQL = _KEPT_ROWS_CTE + """
+, days AS (SELECT DISTINCT region, CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS day FROM incident_envelopes),
+cov AS (SELECT region, CAST(slot AS DATE) AS day, count(*) AS n_covered FROM (
+          SELECT DISTINCT region, time_bucket(INTERVAL 5 MINUTE, snapshot) AS slot FROM kept) GROUP BY ALL)
+SELECT days.region, days.day, CAST(coalesce(n_covered, 0) AS INTEGER) AS n_covered,
+  coalesce(n_covered, 0) / 288.0 AS coverage
+FROM days LEFT JOIN cov USING (region, day)
+"""

@@ -38,6 +38,10 @@ def norm(v):
         return v.isoformat()
     if hasattr(v, "asDict"):
         return tuple(norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(norm(x) for x in v.values())
+    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+        return norm(v.item())
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     return v

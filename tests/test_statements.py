@@ -25,6 +25,14 @@ PAIRS = [
     (PI.incident_flatten, S.FLAT_INCIDENTS_SQL),
     (PI.category_decode, S.CATEGORY_LABELS_SQL),
     (PI.magnitude_decode, S.MAGNITUDE_LABELS_SQL),
+    (PI.incident_rows, S.INCIDENT_ROWS_SQL),
+    (PI.daily_region_incident_counts, S.DAILY_REGION_COUNTS_SQL),
+    (PI.category_mix_hourly, S.CATEGORY_MIX_HOURLY_SQL),
+    (PI.road_delay_daily, S.ROAD_DELAY_DAILY_SQL),
+    (PI.top_roads_by_delay, S.TOP_ROADS_BY_DELAY_SQL),
+    (PI.incident_grid_density, S.GRID_DENSITY_SQL),
+    (PI.incident_lifecycle, S.INCIDENT_LIFECYCLE_SQL),
+    (PI.snapshot_coverage, S.SNAPSHOT_COVERAGE_SQL),
 ]
 
 
