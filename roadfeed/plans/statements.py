@@ -301,3 +301,79 @@ SELECT days.region, days.day, CAST(coalesce(n_covered, 0) AS INTEGER) AS n_cover
   coalesce(n_covered, 0) / 288.0 AS coverage
 FROM days LEFT JOIN cov USING (region, day)
 """
+
+_STRING = "CASE WHEN json_type({j}, '{p}') = 'VARCHAR' THEN json_extract_string({j}, '{p}') END"
+
+_KEPT_FORECASTS_CTE = f"""
+WITH e AS (SELECT DISTINCT envelope_id, city, fetched_at, status, body FROM forecast_envelopes),
+j AS (SELECT *, CASE WHEN json_valid(body) THEN body END AS js FROM e),
+r AS (
+  SELECT envelope_id, city, fetched_at, js,
+    CASE WHEN status IS NULL OR status <> 200 THEN 'status'
+         WHEN js IS NULL OR json_type(js) <> 'OBJECT' THEN 'not_json'
+         WHEN NOT (json_exists(js, '$.latitude') AND json_exists(js, '$.longitude')
+                   AND json_exists(js, '$.timezone')
+                   AND coalesce(json_type(js, '$.currently'), '') = 'OBJECT') THEN 'missing_key'
+         WHEN NOT ({" AND ".join(f"json_exists(js, '$.currently.{k}')" for k in _FORECAST_CURRENT_KEYS)})
+              THEN 'missing_key'
+    END AS reason,
+    CASE WHEN js IS NOT NULL AND json_type(js) = 'OBJECT' THEN {_INTEGRAL.format(j='js', p='$.currently.time')} END AS ts
+  FROM j
+),
+acc AS (SELECT *, to_timestamp(ts - ts % 60) AS minute FROM r WHERE reason IS NULL AND ts IS NOT NULL),
+kf AS (
+  SELECT *, row_number() OVER (PARTITION BY city, minute ORDER BY fetched_at DESC, envelope_id DESC) AS rn,
+    count(*) OVER (PARTITION BY city, minute) AS n_candidates
+  FROM acc
+),
+kept AS (SELECT * FROM kf WHERE rn = 1),
+cur AS (
+  SELECT city, minute, ts,
+    {_STRING.format(j='js', p='$.timezone')} AS timezone,
+    {_NUMBER.format(j='js', p='$.longitude')} AS lon,
+    {_NUMBER.format(j='js', p='$.latitude')} AS lat,
+    {_STRING.format(j='js', p='$.currently.summary')} AS summary,
+    {_NUMBER.format(j='js', p='$.currently.nearestStormDistance')} AS nearest_storm_distance,
+    {_NUMBER.format(j='js', p='$.currently.visibility')} AS visibility,
+    {_NUMBER.format(j='js', p='$.currently.temperature')} AS temp,
+    {_NUMBER.format(j='js', p='$.currently.apparentTemperature')} AS apparent_temp,
+    {_NUMBER.format(j='js', p='$.currently.windSpeed')} AS wind_speed,
+    {_NUMBER.format(j='js', p='$.currently.windGust')} AS wind_gust,
+    {_INTEGRAL.format(j='js', p='$.currently.uvIndex')} AS uv_index,
+    {_NUMBER.format(j='js', p='$.currently.cloudCover')} AS cloud_cover,
+    {_STRING.format(j='js', p='$.currently.precipType')} AS precip_type,
+    {_NUMBER.format(j='js', p='$.currently.precipProbability')} AS precip_prob,
+    {_NUMBER.format(j='js', p='$.currently.precipIntensity')} AS precip_intensity,
+    {_NUMBER.format(j='js', p='$.currently.precipIntensityError')} AS precip_intensity_error
+  FROM kept
+)
+"""
+
+KEPT_FORECASTS_SQL = _KEPT_FORECASTS_CTE + """
+SELECT city, minute, envelope_id, fetched_at, n_candidates FROM kept
+"""
+
+CURRENT_CONDITIONS_SQL = _KEPT_FORECASTS_CTE + """
+SELECT city, minute, ts, timezone, struct_pack(type := 'Point', coordinates := [lon, lat]) AS location,
+  summary, nearest_storm_distance, visibility, temp, apparent_temp, wind_speed, wind_gust, uv_index,
+  cloud_cover, precip_type, precip_prob, precip_intensity, precip_intensity_error
+FROM cur
+"""
+
+HOURLY_CITY_WEATHER_SQL = _KEPT_FORECASTS_CTE + """
+SELECT city, date_trunc('hour', minute) AS hour, count(*) AS n_obs, avg(temp) AS avg_temp,
+  min(temp) AS min_temp, max(temp) AS max_temp, avg(wind_speed) AS avg_wind, max(wind_gust) AS max_gust,
+  max(precip_intensity) AS max_precip
+FROM cur GROUP BY ALL
+"""
+
+FORECAST_FRESHNESS_SQL = _KEPT_FORECASTS_CTE + """
+, fresh AS (
+  SELECT city, CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS day,
+    CAST(floor(epoch_us(fetched_at) / 1000000) AS BIGINT) - ts AS lag
+  FROM acc
+)
+SELECT city, day, count(*) AS n, avg(lag) AS avg_lag_seconds, max(lag) AS max_lag_seconds,
+  min(lag) AS min_lag_seconds
+FROM fresh GROUP BY ALL
+"""

@@ -33,6 +33,10 @@ PAIRS = [
     (PI.incident_grid_density, S.GRID_DENSITY_SQL),
     (PI.incident_lifecycle, S.INCIDENT_LIFECYCLE_SQL),
     (PI.snapshot_coverage, S.SNAPSHOT_COVERAGE_SQL),
+    (PW.forecast_replace_by_key, S.KEPT_FORECASTS_SQL),
+    (PW.weather_current, S.CURRENT_CONDITIONS_SQL),
+    (PW.weather_hourly_city, S.HOURLY_CITY_WEATHER_SQL),
+    (PW.forecast_freshness, S.FORECAST_FRESHNESS_SQL),
 ]
 
 
