@@ -7,6 +7,7 @@ with an unexpected column type fails fast instead of silently re-typing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 INCIDENT_ENVELOPE_SCHEMA = (
     "envelope_id bigint, region string, fetched_at timestamp, status int, "
@@ -41,3 +42,11 @@ def cities(spark: SparkSession, root: str) -> DataFrame:
 
 def boxes(spark: SparkSession, root: str) -> DataFrame:
     return _read(spark, root, "boxes", BOX_SCHEMA)
+
+
+def cities_jdbc(spark: SparkSession, url: str, table: str = "cities", properties: dict | None = None) -> DataFrame:
+    """The city list from a relational database: the three columns the weather
+    fan-out needs, read over JDBC (the projection is pushed to the database)."""
+    return spark.read.jdbc(url, table, properties=properties or {}).select(
+        "city_name", F.col("lon").cast("double"), F.col("lat").cast("double")
+    )

@@ -102,3 +102,23 @@ def test_compaction_replaces_only_its_day(spark, medium):
     assert day1 == again and day1 > 0 and day2 > 0
     rows = brute.incident_rows(medium)
     assert day1 == sum(1 for r in rows if r["date"].strftime("%Y-%m-%d") == "2026-10-25")
+
+
+def test_quarantine_and_strict_mode(spark, scratch):
+    import pytest
+
+    from roadfeed.operators import incidents as I
+    from roadfeed.sinks.tables import quarantine, strict
+
+    # made-up envelopes: one good, one failed request whose error text holds a made-up key
+    env = spark.createDataFrame(
+        [(1, "r", E.T0, 200, None, E.WORKED_DATE, json.dumps(E.WORKED_INCIDENT_BODY)),
+         (2, "r", E.T0, 503, "503 Server Error for url: https://h/x?key=abc123", None, None)],
+        "envelope_id bigint, region string, fetched_at timestamp, status int, error string, http_date string, body string",
+    )
+    parsed = I.parse_incidents(env)
+    q = quarantine(parsed, "incident", "region", f"{scratch}/rejects").collect()
+    assert [(r.envelope_id, r.reason) for r in q] == [(2, "status")]
+    assert "abc123" not in q[0].error and "REDACTED" in q[0].error
+    with pytest.raises(Exception, match="rejected envelope 2"):
+        strict(parsed).count()
