@@ -88,7 +88,7 @@ class IncidentSnapshotSink:
         )
         replaced = None
         if self.on_change is not None:
-            replaced = state.stored_rows(spark, winners.select(*KEYS), KEYS, self.state_path)
+            replaced = state.stored_rows(spark, winners.select(*KEYS, "day"), KEYS, self.state_path)
             replaced = replaced.checkpoint() if replaced is not None else None
         state.merge(spark, winners.drop("object_key", "content"), KEYS, self.state_path)
         if self.on_change is not None:

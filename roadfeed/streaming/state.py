@@ -36,9 +36,12 @@ def new_winners(spark: SparkSession, candidates: DataFrame, keys: list[str], sta
     """Candidates (one per key) that beat the stored winner of their key."""
     if not path_exists(spark, state_path):
         return candidates
+    table = spark.read.parquet(state_path)
+    if "day" in candidates.columns:
+        # only the day partitions the batch touches are read (partition pruning)
+        table = table.join(candidates.select("day").distinct(), "day", "left_semi")
     stored = (
-        spark.read.parquet(state_path)
-        .select(*keys, F.col("fetched_at").alias("__sf"), F.col("envelope_id").alias("__se"))
+        table.select(*keys, F.col("fetched_at").alias("__sf"), F.col("envelope_id").alias("__se"))
         .join(candidates.select(*keys), keys, "left_semi")
     )
     f, e = F.col("fetched_at"), F.col("envelope_id")
@@ -50,7 +53,10 @@ def stored_rows(spark: SparkSession, keys_df: DataFrame, keys: list[str], state_
     """Current state rows of the given keys (None before the table exists)."""
     if not path_exists(spark, state_path):
         return None
-    return spark.read.parquet(state_path).join(keys_df, keys, "left_semi")
+    table = spark.read.parquet(state_path)
+    if "day" in keys_df.columns:
+        table = table.join(keys_df.select("day").distinct(), "day", "left_semi")
+    return table.join(keys_df.select(*keys), keys, "left_semi")
 
 
 def merge(spark: SparkSession, winners: DataFrame, keys: list[str], state_path: str, day_col: str = "day") -> None:
