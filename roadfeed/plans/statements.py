@@ -112,7 +112,7 @@ _ACCEPTED_INCIDENT_CTE = f"""
 WITH e AS (SELECT DISTINCT envelope_id, region, fetched_at, status, http_date, body FROM incident_envelopes),
 j AS (SELECT *, CASE WHEN json_valid(body) THEN body END AS js FROM e),
 r AS (
-  SELECT envelope_id, region, fetched_at, js,
+  SELECT envelope_id, region, fetched_at, status, js,
     date_trunc('minute', {_HTTP_DATE.format(c='http_date')}) AS snapshot,
     CASE WHEN status IS NULL OR status <> 200 THEN 'status'
          WHEN js IS NULL OR json_type(js) <> 'OBJECT' THEN 'not_json'
@@ -308,7 +308,7 @@ _KEPT_FORECASTS_CTE = f"""
 WITH e AS (SELECT DISTINCT envelope_id, city, fetched_at, status, body FROM forecast_envelopes),
 j AS (SELECT *, CASE WHEN json_valid(body) THEN body END AS js FROM e),
 r AS (
-  SELECT envelope_id, city, fetched_at, js,
+  SELECT envelope_id, city, fetched_at, status, js,
     CASE WHEN status IS NULL OR status <> 200 THEN 'status'
          WHEN js IS NULL OR json_type(js) <> 'OBJECT' THEN 'not_json'
          WHEN NOT (json_exists(js, '$.latitude') AND json_exists(js, '$.longitude')
@@ -377,3 +377,146 @@ SELECT city, day, count(*) AS n, avg(lag) AS avg_lag_seconds, max(lag) AS max_la
   min(lag) AS min_lag_seconds
 FROM fresh GROUP BY ALL
 """
+
+_OPTIONAL_KEYS = ["d", "ed", "c", "f", "t", "l", "dl", "r"]
+
+OPTIONAL_FIELD_PROFILE_SQL = _CLUSTERS_CTE + ",\nprof AS (\n" + "\n  UNION ALL\n".join(
+    f"""  SELECT '{k}' AS field,
+    count(*) FILTER (WHERE NOT json_exists(inc, '$.{k}')) AS n_absent,
+    count(*) FILTER (WHERE json_type(inc, '$.{k}') = 'NULL') AS n_null,
+    count(*) FILTER (WHERE json_type(inc, '$.{k}') = 'VARCHAR' AND json_extract_string(inc, '$.{k}') = '') AS n_empty,
+    count(*) AS n_total
+  FROM i""" for k in _OPTIONAL_KEYS) + """
+)
+SELECT field, n_absent, n_null, n_empty, n_total - n_absent - n_null - n_empty AS n_value FROM prof
+"""
+
+IN_SNAPSHOT_DUPLICATES_SQL = _KEPT_ROWS_CTE + """
+SELECT region, date, incedent_id, count(*) AS n_copies,
+  count(DISTINCT (traffic_model_id, x, y, category, magnitude, description, estimated_end, cause,
+                  from_street, to_street, length, delay, road)) = 1 AS identical
+FROM rows WHERE incedent_id IS NOT NULL GROUP BY ALL HAVING count(*) > 1
+"""
+
+SNAPSHOT_GAPS_SQL = _KEPT_ROWS_CTE + """
+, slots AS (SELECT DISTINCT region, time_bucket(INTERVAL 5 MINUTE, snapshot) AS slot FROM kept),
+seq AS (SELECT region, slot, lead(slot) OVER (PARTITION BY region ORDER BY slot) AS nxt FROM slots)
+SELECT region, slot + INTERVAL 5 MINUTE AS gap_start, nxt AS gap_end,
+  CAST((epoch(nxt) - epoch(slot)) / 300 - 1 AS INTEGER) AS n_missing
+FROM seq WHERE nxt IS NOT NULL AND epoch(nxt) - epoch(slot) > 300
+"""
+
+_ONE_PER_SNAPSHOT = """
+, one AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY region, date, incedent_id ORDER BY cluster_pos, incident_pos) AS k
+    FROM rows WHERE incedent_id IS NOT NULL
+  ) WHERE k = 1
+),
+sq AS (
+  SELECT region, snapshot AS date, lag(snapshot) OVER w AS prev_date, lead(snapshot) OVER w AS next_date
+  FROM kept WINDOW w AS (PARTITION BY region ORDER BY snapshot)
+)
+"""
+
+SNAPSHOT_CHANGES_SQL = _KEPT_ROWS_CTE + _ONE_PER_SNAPSHOT + """
+, now AS (SELECT o.*, sq.prev_date FROM one o JOIN sq USING (region, date)),
+bef AS (SELECT sq.region, sq.date, sq.prev_date, o.incedent_id, o.category, o.magnitude, o.delay,
+               o.description, o.road
+        FROM one o JOIN sq ON o.region = sq.region AND o.date = sq.prev_date)
+SELECT coalesce(now.region, bef.region) AS region, coalesce(now.date, bef.date) AS date,
+  coalesce(now.prev_date, bef.prev_date) AS prev_date, coalesce(now.incedent_id, bef.incedent_id) AS incedent_id,
+  CASE WHEN bef.incedent_id IS NULL THEN 'added' WHEN now.incedent_id IS NULL THEN 'removed' ELSE 'changed' END
+    AS change
+FROM now FULL OUTER JOIN bef
+  ON now.region = bef.region AND now.date = bef.date AND now.incedent_id = bef.incedent_id
+WHERE bef.incedent_id IS NULL OR now.incedent_id IS NULL
+   OR now.category IS DISTINCT FROM bef.category OR now.magnitude IS DISTINCT FROM bef.magnitude
+   OR now.delay IS DISTINCT FROM bef.delay OR now.description IS DISTINCT FROM bef.description
+   OR now.road IS DISTINCT FROM bef.road
+"""
+
+_INCIDENT_STATE = _KEPT_ROWS_CTE + _ONE_PER_SNAPSHOT + """
+, agg AS (
+  SELECT region, incedent_id, min(date) AS first_seen, max(date) AS last_seen,
+    arg_max(category, (date, -cluster_pos, -incident_pos)) AS category,
+    arg_max(magnitude, (date, -cluster_pos, -incident_pos)) AS magnitude,
+    arg_max(delay, (date, -cluster_pos, -incident_pos)) AS delay,
+    arg_max(estimated_end, (date, -cluster_pos, -incident_pos)) AS estimated_end
+  FROM rows WHERE incedent_id IS NOT NULL GROUP BY ALL
+),
+st AS (
+  SELECT agg.*, sq.next_date AS cleared_at,
+    CASE WHEN sq.next_date IS NULL THEN 'active' ELSE 'cleared' END AS state
+  FROM agg JOIN sq ON agg.region = sq.region AND agg.last_seen = sq.date
+)
+"""
+
+INCIDENT_STATE_SQL = _INCIDENT_STATE + """
+SELECT region, incedent_id, state, first_seen, last_seen, cleared_at, category, magnitude, delay FROM st
+"""
+
+ETA_ERRORS_SQL = _INCIDENT_STATE + """
+SELECT region, incedent_id, est AS estimated_end, last_seen,
+  CAST(epoch(est) - epoch(last_seen) AS BIGINT) AS error_seconds
+FROM (SELECT *, try_strptime(estimated_end, '%Y-%m-%dT%H:%M:%S') AS est FROM st WHERE state = 'cleared')
+WHERE est IS NOT NULL
+"""
+
+TEMPERATURE_OUTLIERS_SQL = _KEPT_FORECASTS_CTE + """
+, s AS (SELECT city, avg(temp) AS mean, stddev_pop(temp) AS sd FROM cur WHERE temp IS NOT NULL GROUP BY city)
+SELECT city, minute, temp, (temp - mean) / sd AS z
+FROM cur JOIN s USING (city) WHERE temp IS NOT NULL AND sd > 0 AND abs((temp - mean) / sd) > 3
+"""
+
+ROLLING_DAY_TEMPERATURE_SQL = _KEPT_FORECASTS_CTE + """
+SELECT city, minute,
+  avg(temp) OVER w AS avg_temp_24h, count(temp) OVER w AS n_obs_24h
+FROM cur
+WINDOW w AS (PARTITION BY city ORDER BY epoch(minute) RANGE BETWEEN 86399 PRECEDING AND CURRENT ROW)
+"""
+
+OBSERVATION_MINUTES_SQL = _KEPT_FORECASTS_CTE + """
+SELECT envelope_id, ts, minute AS minute_utc, strftime(minute, '%Y-%m-%dT%H:%M:%S') AS minute_text FROM kept
+"""
+
+ALERT_ROUTES_SQL = _KEPT_FORECASTS_CTE + """
+SELECT city, minute, CAST(n AS INTEGER) AS n_alerts, n > 0 AS has_alerts,
+  CASE WHEN n > 0 THEN 'current,alerts' ELSE 'current' END AS kinds
+FROM (
+  SELECT city, minute,
+    CASE json_type(js, '$.alerts') WHEN 'OBJECT' THEN 1 WHEN 'ARRAY' THEN json_array_length(js, '$.alerts')
+         ELSE 0 END AS n
+  FROM kept
+)
+"""
+
+FANOUT_SQL = _KEPT_FORECASTS_CTE + f"""
+, c AS (SELECT DISTINCT city_name, lon, lat FROM cities),
+a AS (
+  SELECT envelope_id, city, {_NUMBER.format(j='js', p='$.latitude')} AS b_lat,
+    {_NUMBER.format(j='js', p='$.longitude')} AS b_lon
+  FROM r WHERE reason IS NULL
+)
+SELECT a.envelope_id, a.city, c.lon AS city_lon, c.lat AS city_lat,
+  CASE WHEN b_lat IS NULL OR b_lon IS NULL OR c.lat IS NULL OR c.lon IS NULL THEN NULL
+       ELSE b_lat = c.lat AND b_lon = c.lon END AS coord_match
+FROM a LEFT JOIN c ON a.city = c.city_name
+"""
+
+STATUS_SUMMARY_SQL = f"""
+SELECT feed, target, CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n_requests,
+  count(*) FILTER (WHERE status = 200) AS n_ok,
+  count(*) FILTER (WHERE status BETWEEN 400 AND 499) AS n_client_error,
+  count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS n_server_error,
+  count(*) FILTER (WHERE status IS NULL) AS n_timeout,
+  count(*) FILTER (WHERE status = 200 AND reason IS NOT NULL) AS n_rejected
+FROM (
+  ({_ACCEPTED_INCIDENT_CTE}
+   SELECT 'incident' AS feed, envelope_id, region AS target, fetched_at, status, reason FROM r)
+  UNION ALL
+  ({_KEPT_FORECASTS_CTE}
+   SELECT 'forecast' AS feed, envelope_id, city AS target, fetched_at, status, reason FROM r)
+) f
+GROUP BY ALL
+"""

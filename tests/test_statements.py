@@ -4,6 +4,7 @@ import pytest
 
 import sqlcheck
 from roadfeed.plans import cities as PC
+from roadfeed.plans import exports as X
 from roadfeed.plans import feeds as PF
 from roadfeed.plans import incidents as PI
 from roadfeed.plans import statements as S
@@ -37,6 +38,18 @@ PAIRS = [
     (PW.weather_current, S.CURRENT_CONDITIONS_SQL),
     (PW.weather_hourly_city, S.HOURLY_CITY_WEATHER_SQL),
     (PW.forecast_freshness, S.FORECAST_FRESHNESS_SQL),
+    (PI.incident_optional_fields, S.OPTIONAL_FIELD_PROFILE_SQL),
+    (PI.duplicate_incidents_in_snapshot, S.IN_SNAPSHOT_DUPLICATES_SQL),
+    (PI.snapshot_gaps, S.SNAPSHOT_GAPS_SQL),
+    (PI.snapshot_diff, S.SNAPSHOT_CHANGES_SQL),
+    (PI.eta_accuracy, S.ETA_ERRORS_SQL),
+    (X.incident_current_upsert, S.INCIDENT_STATE_SQL),
+    (PW.temperature_anomalies, S.TEMPERATURE_OUTLIERS_SQL),
+    (PW.weather_rolling_24h, S.ROLLING_DAY_TEMPERATURE_SQL),
+    (PW.epoch_minute, S.OBSERVATION_MINUTES_SQL),
+    (PW.alert_routing, S.ALERT_ROUTES_SQL),
+    (PC.city_fanout, S.FANOUT_SQL),
+    (PF.fetch_status_summary, S.STATUS_SUMMARY_SQL),
 ]
 
 
