@@ -520,3 +520,89 @@ FROM (
 ) f
 GROUP BY ALL
 """
+
+# Written-object reports: one object per kept snapshot, named by region and minute.
+SNAPSHOT_OBJECTS_SQL = _KEPT_ROWS_CTE + """
+SELECT kept.region, kept.snapshot,
+  kept.region || '/traffic/incident_details/' || strftime(kept.snapshot, '%Y-%m-%dT%H:%M:%S') || '.csv.gz' AS object_key,
+  count(rows.region) AS n_rows
+FROM kept LEFT JOIN rows ON kept.region = rows.region AND kept.snapshot = rows.date
+GROUP BY ALL
+"""
+
+BACKFILL_SNAPSHOTS_SQL = _KEPT_ROWS_CTE + """
+SELECT kept.region, kept.snapshot, count(rows.region) AS n_rows
+FROM kept LEFT JOIN rows ON kept.region = rows.region AND kept.snapshot = rows.date
+WHERE kept.snapshot >= TIMESTAMP '2026-10-25 00:00:00' AND kept.snapshot < TIMESTAMP '2026-10-26 00:00:00'
+GROUP BY ALL
+"""
+
+LOADED_ROW_COUNT_SQL = _KEPT_ROWS_CTE + """
+SELECT (SELECT count(*) FROM rows) AS rows_loaded, (SELECT count(*) FROM kept) AS files_loaded
+"""
+
+_WEATHER_OBJECTS = _KEPT_FORECASTS_CTE + """
+, alerts AS (
+  SELECT city, minute,
+    CASE json_type(js, '$.alerts') WHEN 'OBJECT' THEN 1 WHEN 'ARRAY' THEN json_array_length(js, '$.alerts')
+         ELSE 0 END AS n_alerts,
+    CASE json_type(js, '$.alerts') WHEN 'OBJECT' THEN 1
+         WHEN 'ARRAY' THEN len(list_filter(json_extract(js, '$.alerts[*]'), lambda a: json_type(a) <> 'NULL'))
+         ELSE 0 END AS n_lines
+  FROM kept
+),
+objs AS (
+  SELECT city, 'current' AS kind, minute, 1 AS n_records FROM kept
+  UNION ALL
+  SELECT city, 'alerts', minute, n_lines FROM alerts WHERE n_alerts > 0
+)
+"""
+
+WEATHER_OBJECTS_SQL = _WEATHER_OBJECTS + """
+SELECT city, kind, minute,
+  'traffic/weather/' || replace(city, ' ', '_') || '/' || kind || '/' || strftime(minute, '%Y-%m-%dT%H:%M:%S')
+    || '.json.gz' AS object_key,
+  CAST(n_records AS INTEGER) AS n_records
+FROM objs
+"""
+
+WEATHER_BACKFILL_SQL = _WEATHER_OBJECTS + """
+SELECT city, kind, minute, CAST(n_records AS INTEGER) AS n_records FROM objs
+WHERE minute >= TIMESTAMPTZ '2026-10-25 00:00:00+00' AND minute < TIMESTAMPTZ '2026-10-26 00:00:00+00'
+"""
+
+LANDED_ONCE_SQL = """
+SELECT DISTINCT 'incident' AS feed, envelope_id, region AS target, fetched_at, status FROM incident_envelopes
+UNION ALL
+SELECT DISTINCT 'forecast', envelope_id, city, fetched_at, status FROM forecast_envelopes
+"""
+
+CATEGORY_WINDOWS_SQL = _KEPT_ROWS_CTE + """
+SELECT time_bucket(INTERVAL 15 MINUTE, date) AS window_start,
+  time_bucket(INTERVAL 15 MINUTE, date) + INTERVAL 15 MINUTE AS window_end, category,
+  count(DISTINCT (region, incedent_id)) FILTER (WHERE incedent_id IS NOT NULL) AS n_incidents
+FROM rows GROUP BY ALL
+"""
+
+ROAD_SESSIONS_SQL = _KEPT_ROWS_CTE + """
+, ev AS (SELECT road, date, max(delay) AS max_delay FROM rows WHERE road IS NOT NULL AND delay > 0 GROUP BY ALL),
+mk AS (
+  SELECT *, CASE WHEN lag(date) OVER w IS NULL OR epoch(date) - epoch(lag(date) OVER w) > 1800 THEN 1 ELSE 0 END
+    AS new_session
+  FROM ev WINDOW w AS (PARTITION BY road ORDER BY date)
+),
+sid AS (SELECT *, sum(new_session) OVER (PARTITION BY road ORDER BY date) AS s FROM mk)
+SELECT road, min(date) AS session_start, max(date) AS session_end, count(*) AS n_snapshots,
+  max(max_delay) AS max_delay
+FROM sid GROUP BY road, s
+"""
+
+FIRST_SIGHTINGS_SQL = _CLUSTERS_CTE + f"""
+, fs AS (
+  SELECT r.region, {_TEXT.format(j='i.inc', p='$.id')} AS incident_id, r.snapshot, i.envelope_id
+  FROM i JOIN r USING (envelope_id)
+)
+SELECT region, incident_id, min(snapshot) AS first_seen,
+  arg_max(envelope_id, (-epoch(snapshot), envelope_id)) AS first_envelope_id
+FROM fs WHERE incident_id IS NOT NULL GROUP BY ALL
+"""

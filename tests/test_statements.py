@@ -9,6 +9,7 @@ from roadfeed.plans import feeds as PF
 from roadfeed.plans import incidents as PI
 from roadfeed.plans import statements as S
 from roadfeed.plans import weather as PW
+from roadfeed.streaming import derived as D
 
 PAIRS = [
     (PC.city_scan, S.CITY_ROWS_SQL),
@@ -50,6 +51,15 @@ PAIRS = [
     (PW.alert_routing, S.ALERT_ROUTES_SQL),
     (PC.city_fanout, S.FANOUT_SQL),
     (PF.fetch_status_summary, S.STATUS_SUMMARY_SQL),
+    (X.incident_csv_export, S.SNAPSHOT_OBJECTS_SQL),
+    (X.incident_backfill, S.BACKFILL_SNAPSHOTS_SQL),
+    (X.load_row_count, S.LOADED_ROW_COUNT_SQL),
+    (X.weather_json_export, S.WEATHER_OBJECTS_SQL),
+    (X.weather_backfill, S.WEATHER_BACKFILL_SQL),
+    (D.stream_envelope_dedup, S.LANDED_ONCE_SQL),
+    (D.stream_category_windows, S.CATEGORY_WINDOWS_SQL),
+    (D.stream_road_sessions, S.ROAD_SESSIONS_SQL),
+    (D.stream_new_incidents, S.FIRST_SIGHTINGS_SQL),
 ]
 
 
