@@ -606,3 +606,104 @@ SELECT region, incident_id, min(snapshot) AS first_seen,
   arg_max(envelope_id, (-epoch(snapshot), envelope_id)) AS first_envelope_id
 FROM fs WHERE incident_id IS NOT NULL GROUP BY ALL
 """
+
+_ALERTS_FROM = """
+, al AS (
+  SELECT envelope_id, city, minute, js, unnest(lst) AS a, generate_subscripts(lst, 1) - 1 AS alert_pos
+  FROM (
+    SELECT envelope_id, city, minute, js,
+      CASE json_type(js, '$.alerts') WHEN 'OBJECT' THEN [json_extract(js, '$.alerts')]
+           WHEN 'ARRAY' THEN json_extract(js, '$.alerts[*]') END AS lst
+    FROM {src}
+  )
+),
+alerts AS (
+  SELECT envelope_id, city, minute, CAST(alert_pos AS INTEGER) AS alert_pos,
+    CASE WHEN coalesce(json_type(a, '$.longitude'), 'NULL') <> 'NULL'
+          AND coalesce(json_type(a, '$.latitude'), 'NULL') <> 'NULL'
+         THEN {own_lon} ELSE {top_lon} END AS lon,
+    CASE WHEN coalesce(json_type(a, '$.longitude'), 'NULL') <> 'NULL'
+          AND coalesce(json_type(a, '$.latitude'), 'NULL') <> 'NULL'
+         THEN {own_lat} ELSE {top_lat} END AS lat,
+    {ts} AS ts, {exp} AS expires_epoch, to_timestamp({exp}) AS expires,
+    {title} AS title, {descr} AS description, {uri} AS uri
+  FROM al WHERE json_type(a) <> 'NULL'
+)
+"""
+
+
+def _alerts_cte(src: str) -> str:
+    return _ALERTS_FROM.format(
+        src=src,
+        own_lon=_NUMBER.format(j="a", p="$.longitude"), own_lat=_NUMBER.format(j="a", p="$.latitude"),
+        top_lon=_NUMBER.format(j="js", p="$.longitude"), top_lat=_NUMBER.format(j="js", p="$.latitude"),
+        ts=_INTEGRAL.format(j="a", p="$.time"), exp=_INTEGRAL.format(j="a", p="$.expires"),
+        title=_TEXT.format(j="a", p="$.title"), descr=_TEXT.format(j="a", p="$.description"),
+        uri=_TEXT.format(j="a", p="$.uri"),
+    )
+
+
+KEPT_ALERTS_SQL = _KEPT_FORECASTS_CTE + _alerts_cte("kept") + """
+SELECT city, minute, alert_pos, struct_pack(type := 'Point', coordinates := [lon, lat]) AS location,
+  ts, expires, title, description, uri
+FROM alerts
+"""
+
+ALERT_EXPIRIES_SQL = _KEPT_FORECASTS_CTE + _alerts_cte("kept") + """
+SELECT city, minute, alert_pos, expires_epoch, expires FROM alerts
+"""
+
+_ALERTS_ONCE = _KEPT_FORECASTS_CTE + _alerts_cte("kept") + """
+, dd AS (
+  SELECT city, uri,
+    arg_max(title, (minute, -alert_pos)) AS title, arg_max(ts, (minute, -alert_pos)) AS ts,
+    arg_max(expires, (minute, -alert_pos)) AS expires,
+    min(minute) AS first_seen, max(minute) AS last_seen, count(DISTINCT minute) AS n_forecasts
+  FROM alerts WHERE uri IS NOT NULL GROUP BY ALL
+)
+"""
+
+ALERTS_ONCE_SQL = _ALERTS_ONCE + """
+SELECT city, uri, title, ts, expires, first_seen, last_seen, n_forecasts FROM dd
+"""
+
+ALERT_PERIODS_SQL = _ALERTS_ONCE + """
+, iv AS (SELECT city, to_timestamp(ts) AS s, expires AS e FROM dd
+         WHERE ts IS NOT NULL AND expires IS NOT NULL AND expires > to_timestamp(ts)),
+mk AS (
+  SELECT *, CASE WHEN max(e) OVER (PARTITION BY city ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                      >= s THEN 0 ELSE 1 END AS new_island
+  FROM iv
+),
+isl AS (SELECT *, sum(new_island) OVER (PARTITION BY city ORDER BY s, e ROWS UNBOUNDED PRECEDING) AS k FROM mk)
+SELECT city, min(s) AS start, max(e) AS "end", count(*) AS n_alerts FROM isl GROUP BY city, k
+"""
+
+FIRST_ALERTS_SQL = _KEPT_FORECASTS_CTE.replace(
+    "kept AS (SELECT * FROM kf WHERE rn = 1)", "kept AS (SELECT * FROM acc)") + _alerts_cte("kept") + """
+SELECT city, uri, arg_min(title, (minute, envelope_id, alert_pos)) AS title,
+  arg_min(expires, (minute, envelope_id, alert_pos)) AS expires, min(minute) AS first_seen
+FROM alerts WHERE uri IS NOT NULL GROUP BY ALL
+"""
+
+LATEST_OBSERVATIONS_SQL = _KEPT_FORECASTS_CTE + """
+SELECT city, max(minute) AS minute, arg_max(ts, minute) AS ts, arg_max(summary, minute) AS summary,
+  arg_max(temp, minute) AS temp, arg_max(wind_speed, minute) AS wind_speed,
+  arg_max(precip_intensity, minute) AS precip_intensity
+FROM cur GROUP BY city
+"""
+
+OBJECT_NAMES_SQL = f"""
+SELECT * FROM (
+  ({_KEPT_ROWS_CTE}
+   SELECT 'incident' AS feed, region AS owner, 'incidents' AS kind, snapshot AS minute,
+     region || '/traffic/incident_details/' || strftime(snapshot, '%Y-%m-%dT%H:%M:%S') || '.csv.gz' AS object_key
+   FROM kept)
+  UNION ALL
+  ({_WEATHER_OBJECTS}
+   SELECT 'forecast' AS feed, city AS owner, kind, minute,
+     'traffic/weather/' || replace(city, ' ', '_') || '/' || kind || '/' || strftime(minute, '%Y-%m-%dT%H:%M:%S')
+       || '.json.gz' AS object_key
+   FROM objs)
+)
+"""

@@ -60,6 +60,13 @@ PAIRS = [
     (D.stream_category_windows, S.CATEGORY_WINDOWS_SQL),
     (D.stream_road_sessions, S.ROAD_SESSIONS_SQL),
     (D.stream_new_incidents, S.FIRST_SIGHTINGS_SQL),
+    (PW.weather_alerts, S.KEPT_ALERTS_SQL),
+    (PW.alert_expiry, S.ALERT_EXPIRIES_SQL),
+    (PW.alerts_dedup, S.ALERTS_ONCE_SQL),
+    (PW.alert_active_intervals, S.ALERT_PERIODS_SQL),
+    (D.stream_alert_dedup, S.FIRST_ALERTS_SQL),
+    (X.weather_latest_upsert, S.LATEST_OBSERVATIONS_SQL),
+    (PF.object_keys, S.OBJECT_NAMES_SQL),
 ]
 
 
