@@ -707,3 +707,94 @@ SELECT * FROM (
    FROM objs)
 )
 """
+
+VERSION_HISTORY_SQL = _INCIDENT_STATE + """
+, ch AS (
+  SELECT o.region, o.incedent_id, o.date, o.category, o.magnitude, o.description, o.road,
+    CASE WHEN lag(o.date) OVER w IS NULL THEN true
+         WHEN o.category IS DISTINCT FROM lag(o.category) OVER w OR o.magnitude IS DISTINCT FROM lag(o.magnitude) OVER w
+           OR o.description IS DISTINCT FROM lag(o.description) OVER w OR o.road IS DISTINCT FROM lag(o.road) OVER w
+         THEN true ELSE false END AS starts
+  FROM one o WINDOW w AS (PARTITION BY o.region, o.incedent_id ORDER BY o.date)
+),
+v AS (SELECT *, lead(date) OVER (PARTITION BY region, incedent_id ORDER BY date) AS nxt FROM ch WHERE starts)
+SELECT v.region, v.incedent_id, v.date AS valid_from, coalesce(v.nxt, st.cleared_at) AS valid_to,
+  v.category, v.magnitude, v.description, v.road
+FROM v JOIN st USING (region, incedent_id)
+"""
+
+HOURLY_FILLED_WEATHER_SQL = _KEPT_FORECASTS_CTE + """
+, ph AS (SELECT city, date_trunc('hour', minute) AS hour, arg_max(minute, minute) AS om,
+           arg_max(temp, minute) AS t, arg_max(summary, minute) AS sm FROM cur GROUP BY ALL),
+sp AS (SELECT city, min(hour) AS h0, max(hour) AS h1 FROM ph GROUP BY city),
+hrs AS (SELECT city, unnest(generate_series(h0, h1, INTERVAL 1 HOUR)) AS hour FROM sp),
+filled AS (
+  SELECT hrs.city, hrs.hour, ph.om IS NULL AS filled,
+    last_value(ph.om IGNORE NULLS) OVER w AS obs_minute,
+    last_value(CASE WHEN ph.om IS NOT NULL THEN struct_pack(t := ph.t, sm := ph.sm) END IGNORE NULLS) OVER w AS o
+  FROM hrs LEFT JOIN ph USING (city, hour)
+  WINDOW w AS (PARTITION BY hrs.city ORDER BY hrs.hour ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT city, hour, obs_minute, o.t AS temp, o.sm AS summary, filled FROM filled
+"""
+
+OUTSIDE_BOX_SQL = _CLUSTERS_CTE + f"""
+, b AS (
+  SELECT region, CAST(split_part(bbox, ',', 1) AS DOUBLE) AS min_lat, CAST(split_part(bbox, ',', 2) AS DOUBLE) AS min_lon,
+    CAST(split_part(bbox, ',', 3) AS DOUBLE) AS max_lat, CAST(split_part(bbox, ',', 4) AS DOUBLE) AS max_lon
+  FROM boxes
+),
+p AS (
+  SELECT r.region, i.envelope_id, {_TEXT.format(j='i.inc', p='$.id')} AS incident_id,
+    {_NUMBER.format(j='i.inc', p='$.p.x')} AS x, {_NUMBER.format(j='i.inc', p='$.p.y')} AS y
+  FROM i JOIN r USING (envelope_id)
+)
+SELECT p.region, incident_id, x, y, count(DISTINCT envelope_id) AS n_envelopes
+FROM p JOIN b USING (region)
+WHERE x IS NOT NULL AND y IS NOT NULL AND (y < min_lat OR y > max_lat OR x < min_lon OR x > max_lon)
+GROUP BY ALL
+"""
+
+REQUESTS_SQL = """
+SELECT 'incident' AS feed, region AS target,
+  'https://traffic.example/traffic/services/4/incidentDetails/s3/' || bbox || '/7/-1/json' AS path,
+  'projection=EPSG4326&expandCluster=true&key={KEY}' AS params
+FROM boxes
+UNION ALL
+SELECT DISTINCT 'forecast', city_name, 'https://forecast.example/forecast/{KEY}/' || CAST(lat AS VARCHAR) || ','
+  || CAST(lon AS VARCHAR), CAST(NULL AS VARCHAR)
+FROM cities WHERE lon IS NOT NULL AND lat IS NOT NULL
+"""
+
+BRONZE_ROWS_SQL = f"""
+SELECT * FROM (
+  ({_ACCEPTED_INCIDENT_CTE}
+   SELECT DISTINCT 'incident' AS feed, r.envelope_id, r.region AS target, r.fetched_at, r.status,
+     r.reason IS NULL AS accepted, CAST(octet_length(encode(e2.body)) AS BIGINT) AS body_bytes,
+     regexp_replace(e2.error, '([?&]key=)[^&\\s]*', '\\1REDACTED', 'g') AS error
+   FROM r JOIN (SELECT DISTINCT envelope_id, body, error FROM incident_envelopes) e2 USING (envelope_id))
+  UNION ALL
+  ({_KEPT_FORECASTS_CTE}
+   SELECT DISTINCT 'forecast', r.envelope_id, r.city, r.fetched_at, r.status, r.reason IS NULL,
+     CAST(octet_length(encode(e2.body)) AS BIGINT),
+     regexp_replace(e2.error, '(/forecast/)[^/]*', '\\1REDACTED', 'g')
+   FROM r JOIN (SELECT DISTINCT envelope_id, body, error FROM forecast_envelopes) e2 USING (envelope_id))
+)
+"""
+
+WAREHOUSE_ROWS_SQL = _KEPT_ROWS_CTE + """
+SELECT region, traffic_model_id, nullif(incedent_id, '') AS incedent_id, date,
+  to_json(struct_pack(type := 'Point', coordinates := [x, y]))::VARCHAR AS location,
+  nullif(category, '') AS category, nullif(magnitude, '') AS magnitude, nullif(description, '') AS description,
+  nullif(estimated_end, '') AS estimated_end, nullif(cause, '') AS cause, nullif(from_street, '') AS from_street,
+  nullif(to_street, '') AS to_street, length, delay, nullif(road, '') AS road
+FROM rows
+"""
+
+DAY_PARTITION_SQL = _KEPT_ROWS_CTE + """
+SELECT region, CAST(date AS DATE) AS day, date, nullif(incedent_id, '') AS incedent_id,
+  nullif(category, '') AS category, nullif(magnitude, '') AS magnitude,
+  to_json(struct_pack(type := 'Point', coordinates := [x, y]))::VARCHAR AS location,
+  nullif(description, '') AS description, delay, length, nullif(road, '') AS road
+FROM rows WHERE CAST(date AS DATE) = DATE '2026-10-25'
+"""

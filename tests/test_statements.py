@@ -67,6 +67,13 @@ PAIRS = [
     (D.stream_alert_dedup, S.FIRST_ALERTS_SQL),
     (X.weather_latest_upsert, S.LATEST_OBSERVATIONS_SQL),
     (PF.object_keys, S.OBJECT_NAMES_SQL),
+    (X.incident_history_scd2, S.VERSION_HISTORY_SQL),
+    (PW.weather_hourly_fill, S.HOURLY_FILLED_WEATHER_SQL),
+    (PI.incident_outside_box, S.OUTSIDE_BOX_SQL),
+    (PC.request_columns, S.REQUESTS_SQL),
+    (X.envelope_ingest, S.BRONZE_ROWS_SQL),
+    (X.incident_warehouse_load, S.WAREHOUSE_ROWS_SQL),
+    (X.snapshot_compaction, S.DAY_PARTITION_SQL),
 ]
 
 
