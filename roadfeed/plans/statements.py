@@ -798,3 +798,140 @@ SELECT region, CAST(date AS DATE) AS day, date, nullif(incedent_id, '') AS inced
   nullif(description, '') AS description, delay, length, nullif(road, '') AS road
 FROM rows WHERE CAST(date AS DATE) = DATE '2026-10-25'
 """
+
+INCIDENT_POINTS_SQL = _CLUSTERS_CTE + f"""
+, pt AS (
+  SELECT envelope_id, CAST(cluster_pos AS INTEGER) AS cluster_pos, CAST(incident_pos AS INTEGER) AS incident_pos,
+    struct_pack(type := 'Point', coordinates := [{_NUMBER.format(j='inc', p='$.p.x')},
+                                                 {_NUMBER.format(j='inc', p='$.p.y')}]) AS location
+  FROM i
+)
+SELECT envelope_id, cluster_pos, incident_pos, location, to_json(location)::VARCHAR AS location_json FROM pt
+"""
+
+FORECAST_POINTS_SQL = _KEPT_FORECASTS_CTE + """
+SELECT k.envelope_id, struct_pack(type := 'Point', coordinates := [c.lon, c.lat]) AS location,
+  to_json(struct_pack(coordinates := [c.lat, c.lon], type := 'Point'))::VARCHAR AS compat_text
+FROM kept k JOIN cur c USING (city, minute)
+"""
+
+CURRENT_CONDITIONS_COMPAT_SQL = _KEPT_FORECASTS_CTE + """
+SELECT city, minute, ts, timezone,
+  to_json(struct_pack(coordinates := [lat, lon], type := 'Point'))::VARCHAR AS location,
+  summary, nearest_storm_distance, visibility, temp, apparent_temp, wind_speed, wind_gust, uv_index,
+  cloud_cover, CAST(NULL AS VARCHAR) AS precip_type, precip_prob, precip_intensity,
+  CAST(NULL AS DOUBLE) AS precip_intensity_error
+FROM cur
+"""
+
+LOCAL_DAY_TEMPERATURES_SQL = _KEPT_FORECASTS_CTE + """
+SELECT city, CAST(timezone(timezone, to_timestamp(ts)) AS DATE) AS local_day, min(temp) AS min_temp,
+  max(temp) AS max_temp, count(*) AS n_obs
+FROM cur
+WHERE temp IS NOT NULL AND timezone IN (SELECT name FROM pg_timezone_names())
+GROUP BY ALL
+"""
+
+RAIN_BY_REGION_HOUR_SQL = _KEPT_ROWS_CTE + """
+, b AS (
+  SELECT region, CAST(split_part(bbox, ',', 1) AS DOUBLE) AS min_lat, CAST(split_part(bbox, ',', 2) AS DOUBLE) AS min_lon,
+    CAST(split_part(bbox, ',', 3) AS DOUBLE) AS max_lat, CAST(split_part(bbox, ',', 4) AS DOUBLE) AS max_lon
+  FROM boxes
+),
+inside AS (
+  SELECT DISTINCT b.region, c.city_name AS city FROM b JOIN cities c
+    ON c.lon BETWEEN b.min_lon AND b.max_lon AND c.lat BETWEEN b.min_lat AND b.max_lat
+),
+hrs AS (SELECT DISTINCT region, date_trunc('hour', snapshot) AS hour FROM kept),
+inc AS (SELECT region, date_trunc('hour', date) AS hour, count(DISTINCT incedent_id) AS n_incidents
+        FROM rows GROUP BY ALL),
+wx AS (
+  SELECT * FROM (
+""" + "\n".join("    " + line for line in _KEPT_FORECASTS_CTE.strip().splitlines()) + """
+    SELECT inside.region, date_trunc('hour', cur.minute) AS hour, count(*) AS n_obs,
+      bool_or(coalesce(cur.precip_intensity > 0, false)) AS any_rain
+    FROM cur JOIN inside USING (city) GROUP BY ALL
+  )
+)
+SELECT hrs.region, hrs.hour, coalesce(n_incidents, 0) AS n_incidents, coalesce(n_obs, 0) AS n_obs,
+  CASE WHEN coalesce(n_obs, 0) > 0 THEN any_rain END AS rain
+FROM hrs LEFT JOIN inc USING (region, hour) LEFT JOIN wx USING (region, hour)
+"""
+
+NEAREST_CITY_WEATHER_SQL = _KEPT_ROWS_CTE + """
+, sites AS (
+  SELECT city_name AS name, arg_min(lon, (lon, lat)) AS slon, arg_min(lat, (lon, lat)) AS slat FROM cities
+  WHERE lon IS NOT NULL AND lat IS NOT NULL AND NOT isnan(lon) AND NOT isnan(lat)
+    AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180
+  GROUP BY city_name
+),
+pts AS (SELECT DISTINCT x, y FROM rows WHERE x IS NOT NULL AND y IS NOT NULL),
+d AS (
+  SELECT x, y, name, 12742.0 * asin(least(1.0, sqrt(
+      pow(sin((radians(slat) - radians(y)) / 2), 2)
+      + cos(radians(y)) * cos(radians(slat)) * pow(sin((radians(slon) - radians(x)) / 2), 2)))) AS dist
+  FROM pts CROSS JOIN sites
+),
+near AS (SELECT x, y, arg_min(name, (dist, name)) AS city, min(dist) AS distance_km FROM d GROUP BY x, y),
+wx AS (
+  SELECT * FROM (
+""" + "\n".join("    " + line for line in _KEPT_FORECASTS_CTE.strip().splitlines()) + """
+    SELECT city, minute, temp, summary, precip_intensity FROM cur
+  )
+),
+m AS (SELECT r.region, r.date, r.cluster_pos, r.incident_pos, n.city, n.distance_km
+      FROM rows r JOIN near n USING (x, y)),
+o AS (
+  SELECT m.region, m.date, m.cluster_pos, m.incident_pos, max(wx.minute) AS obs_minute,
+    arg_max(wx.temp, wx.minute) AS temp, arg_max(wx.summary, wx.minute) AS summary,
+    arg_max(wx.precip_intensity, wx.minute) AS precip_intensity
+  FROM m JOIN wx ON wx.city = m.city AND wx.minute <= m.date AND wx.minute >= m.date - INTERVAL 90 MINUTE
+  GROUP BY ALL
+)
+SELECT m.region, m.date, m.cluster_pos, m.incident_pos, m.city, m.distance_km, o.obs_minute, o.temp, o.summary,
+  o.precip_intensity
+FROM m LEFT JOIN o USING (region, date, cluster_pos, incident_pos)
+"""
+
+
+def _wrong_type(j: str, path: str, kind: str) -> str:
+    t = f"json_type({j}, '{path}')"
+    present = f"{t} IS NOT NULL AND {t} <> 'NULL'"
+    if kind == "text":
+        ok = f"{t} = 'VARCHAR'"
+    elif kind == "number":
+        ok = f"{t} IN ('UBIGINT', 'BIGINT', 'DOUBLE')"
+    else:
+        v = f"CAST(json_extract({j}, '{path}') AS DOUBLE)"
+        ok = f"({t} IN ('UBIGINT', 'BIGINT') OR ({t} = 'DOUBLE' AND {v} = floor({v})))"
+    return f"({present} AND NOT {ok})"
+
+
+# JSON types each field should have: incident keys, then forecast keys.
+_INCIDENT_FIELD_KINDS = [
+    ("id", "text"), ("d", "text"), ("ed", "text"), ("c", "text"), ("f", "text"), ("t", "text"), ("r", "text"),
+    ("p.x", "number"), ("p.y", "number"), ("ic", "number"), ("ty", "number"), ("l", "integral"), ("dl", "integral"),
+]
+_FORECAST_FIELD_KINDS = [
+    ("timezone", "text"), ("currently.summary", "text"), ("currently.precipType", "text"),
+    ("latitude", "number"), ("longitude", "number"), ("currently.nearestStormDistance", "number"),
+    ("currently.visibility", "number"), ("currently.temperature", "number"),
+    ("currently.apparentTemperature", "number"), ("currently.windSpeed", "number"),
+    ("currently.windGust", "number"), ("currently.cloudCover", "number"),
+    ("currently.precipProbability", "number"), ("currently.precipIntensity", "number"),
+    ("currently.time", "integral"), ("currently.uvIndex", "integral"),
+]
+
+TYPE_WARNINGS_SQL = f"""
+SELECT * FROM (
+  ({_CLUSTERS_CTE}
+   SELECT 'incident' AS feed, envelope_id, field, count(*) AS n_values FROM (
+{chr(10).join(("     UNION ALL " if n else "     ") + f"SELECT envelope_id, '{p}' AS field FROM i WHERE {_wrong_type('inc', '$.' + p, k)}" for n, (p, k) in enumerate(_INCIDENT_FIELD_KINDS))}
+   ) GROUP BY ALL)
+  UNION ALL
+  ({_KEPT_FORECASTS_CTE}
+   SELECT 'forecast' AS feed, envelope_id, field, count(*) AS n_values FROM (
+{chr(10).join(("     UNION ALL " if n else "     ") + f"SELECT envelope_id, '{p}' AS field FROM r WHERE reason IS NULL AND {_wrong_type('js', '$.' + p, k)}" for n, (p, k) in enumerate(_FORECAST_FIELD_KINDS))}
+   ) GROUP BY ALL)
+)
+"""

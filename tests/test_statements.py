@@ -74,6 +74,13 @@ PAIRS = [
     (X.envelope_ingest, S.BRONZE_ROWS_SQL),
     (X.incident_warehouse_load, S.WAREHOUSE_ROWS_SQL),
     (X.snapshot_compaction, S.DAY_PARTITION_SQL),
+    (PI.incident_point, S.INCIDENT_POINTS_SQL),
+    (PW.weather_point, S.FORECAST_POINTS_SQL),
+    (PW.weather_current_compat, S.CURRENT_CONDITIONS_COMPAT_SQL),
+    (PW.weather_daily_local, S.LOCAL_DAY_TEMPERATURES_SQL),
+    (PW.incidents_under_rain, S.RAIN_BY_REGION_HOUR_SQL),
+    (PW.incident_weather_asof, S.NEAREST_CITY_WEATHER_SQL),
+    (PF.body_type_warnings, S.TYPE_WARNINGS_SQL),
 ]
 
 
