@@ -935,3 +935,44 @@ SELECT * FROM (
    ) GROUP BY ALL)
 )
 """
+
+STREET_GROUPS_SQL = _KEPT_ROWS_CTE.replace("WITH e AS", "WITH RECURSIVE e AS", 1) + """
+, links AS (
+  SELECT from_street AS a, to_street AS b FROM rows WHERE from_street IS NOT NULL AND to_street IS NOT NULL
+  UNION SELECT to_street, from_street FROM rows WHERE from_street IS NOT NULL AND to_street IS NOT NULL
+),
+reach(s, t) AS (
+  SELECT a, a FROM links
+  UNION SELECT reach.s, links.b FROM reach JOIN links ON reach.t = links.a
+)
+SELECT s AS street, min(t) AS component, count(DISTINCT t) AS size FROM reach GROUP BY s
+"""
+
+HOT_CELL_AREAS_SQL = _KEPT_ROWS_CTE.replace("WITH e AS", "WITH RECURSIVE e AS", 1) + """
+, hot AS (
+  SELECT DISTINCT date_trunc('hour', date) AS hour, CAST(floor(x * 100.0) AS INTEGER) AS cx,
+    CAST(floor(y * 100.0) AS INTEGER) AS cy
+  FROM rows WHERE category = 'Jam' AND delay >= 300 AND x IS NOT NULL AND y IS NOT NULL
+),
+links AS (
+  SELECT h1.hour, h1.cx AS ax, h1.cy AS ay, h2.cx AS bx, h2.cy AS by_ FROM hot h1 JOIN hot h2
+    ON h1.hour = h2.hour AND abs(h1.cx - h2.cx) <= 1 AND abs(h1.cy - h2.cy) <= 1
+),
+reach(hour, sx, sy, tx, ty) AS (
+  SELECT hour, cx, cy, cx, cy FROM hot
+  UNION SELECT reach.hour, reach.sx, reach.sy, links.bx, links.by_ FROM reach
+    JOIN links ON reach.hour = links.hour AND reach.tx = links.ax AND reach.ty = links.ay
+)
+SELECT hour, cell_x, cell_y, m.tx || ':' || m.ty AS component, n_cells FROM (
+  SELECT hour, sx AS cell_x, sy AS cell_y, min(struct_pack(tx := tx, ty := ty)) AS m,
+    count(DISTINCT (tx, ty)) AS n_cells
+  FROM reach GROUP BY hour, sx, sy
+)
+"""
+
+LENGTH_DELAY_FIT_SQL = _KEPT_ROWS_CTE + """
+SELECT category, count(*) AS n, regr_intercept(delay, length) AS intercept, regr_slope(delay, length) AS slope,
+  CASE WHEN var_pop(delay) > 0 THEN regr_r2(delay, length) END AS r2
+FROM rows WHERE length IS NOT NULL AND delay IS NOT NULL
+GROUP BY category HAVING count(*) >= 2 AND var_pop(length) > 0
+"""

@@ -81,6 +81,9 @@ PAIRS = [
     (PW.incidents_under_rain, S.RAIN_BY_REGION_HOUR_SQL),
     (PW.incident_weather_asof, S.NEAREST_CITY_WEATHER_SQL),
     (PF.body_type_warnings, S.TYPE_WARNINGS_SQL),
+    (PI.street_components, S.STREET_GROUPS_SQL),
+    (PI.congestion_cell_components, S.HOT_CELL_AREAS_SQL),
+    (PI.delay_length_regression, S.LENGTH_DELAY_FIT_SQL),
 ]
 
 
