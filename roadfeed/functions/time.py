@@ -72,10 +72,6 @@ def http_date_minute(text: Column) -> Column:
     return utc_minute(http_date(text))
 
 
-def epoch_to_timestamp(seconds: Column) -> Column:
-    return F.timestamp_seconds(seconds)
-
-
 def epoch_minute(seconds: Column) -> Column:
     return F.timestamp_seconds(epoch_floor(seconds, 60))
 

@@ -56,10 +56,6 @@ def decode_bodies(env: DataFrame, feed: str) -> DataFrame:
     )
 
 
-def target_column(feed: str) -> str:
-    return "region" if feed == INCIDENT else "city"
-
-
 def envelope_duplicates(env: DataFrame, feed: str) -> DataFrame:
     """Envelope ids landed more than once, and whether all copies are equal.
 

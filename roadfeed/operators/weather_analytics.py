@@ -109,17 +109,6 @@ def hourly_fill(current: DataFrame) -> DataFrame:
     )
 
 
-LATEST_COLUMNS = ["city", "minute", "ts", "summary", "temp", "wind_speed", "precip_intensity"]
-
-
-def latest_per_city(current: DataFrame) -> DataFrame:
-    """The newest observation of each city (an order-independent reduction)."""
-    cols = [c for c in LATEST_COLUMNS if c != "city"]
-    return current.groupBy("city").agg(F.max(F.struct(*cols)).alias("r")).select(
-        "city", *[F.col(f"r.{c}").alias(c) for c in cols]
-    )
-
-
 def alerts_dedup(alerts: DataFrame) -> DataFrame:
     return (
         alerts.where(F.col("uri").isNotNull())

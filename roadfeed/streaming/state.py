@@ -20,18 +20,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from roadfeed.sinks.tables import path_exists, replace_partitions
 
 ORDER = ["fetched_at", "envelope_id"]
 
 
-def best_per_key(candidates: DataFrame, keys: list[str]) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in ORDER])
-    return candidates.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
-
-
 def new_winners(spark: SparkSession, candidates: DataFrame, keys: list[str], state_path: str) -> DataFrame:
     """Candidates (one per key) that beat the stored winner of their key."""
     if not path_exists(spark, state_path):
