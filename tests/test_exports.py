@@ -122,3 +122,12 @@ def test_quarantine_and_strict_mode(spark, scratch):
     assert "abc123" not in q[0].error and "REDACTED" in q[0].error
     with pytest.raises(Exception, match="rejected envelope 2"):
         strict(parsed).count()
+
+
+def test_bronze_ingest_is_idempotent(spark, odd, scratch):
+    rows = X.bronze_rows(spark, odd)
+    first = X.ingest(spark, rows, f"{scratch}/bronze").count()
+    second = X.ingest(spark, rows, f"{scratch}/bronze").count()
+    ids = X.ingest(spark, X.bronze_rows(spark, odd), f"{scratch}/bronze")
+    assert first == second == ids.count() == ids.select("feed", "envelope_id").distinct().count()
+    assert ids.where(F.col("error").contains("key=") & ~F.col("error").contains("key=REDACTED")).count() == 0

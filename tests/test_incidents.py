@@ -121,3 +121,13 @@ def test_one_shuffle_and_one_parse(spark, small):
     assert plan.count("parseJson") == 1
     scan = df._jdf.queryExecution().sparkPlan().toString()
     assert "error" not in scan.split("ReadSchema")[-1].split("\n")[0]
+
+
+def test_rendering_reuses_the_snapshot_partitioning(spark, small):
+    from roadfeed.sinks import render
+
+    kept = I.kept_envelopes(P.parsed_incidents(spark, small))
+    for df in (render.incident_csv_objects(kept), render.incident_snapshot_records(kept)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1
+        assert plan.count("parseJson") == 1
