@@ -15,18 +15,22 @@ FORECAST_SERVICE_ROOT = "https://forecast.example/forecast"
 
 
 def city_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The city list as stored: every row, the three columns, nothing filtered or trimmed."""
     return C.scan(tables.cities(spark, root))
 
 
 def city_slug(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct city name with the path segment used in weather object names."""
     return C.slugs(tables.cities(spark, root))
 
 
 def city_coordinate_check(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct city rows whose coordinates cannot be requested, with the first problem found."""
     return C.coordinate_problems(tables.cities(spark, root))
 
 
 def city_name_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of city rows whose names differ only in case, white space or Unicode form."""
     return C.name_duplicates(tables.cities(spark, root))
 
 
@@ -36,8 +40,10 @@ def request_columns(
     base_t: str = INCIDENT_SERVICE_ROOT,
     base_f: str = FORECAST_SERVICE_ROOT,
 ) -> DataFrame:
+    """The request each polling region and each requestable city sends, key left as a placeholder."""
     return C.requests(tables.boxes(spark, root), tables.cities(spark, root), base_t, base_f)
 
 
 def city_fanout(spark: SparkSession, root: str) -> DataFrame:
+    """Each accepted forecast paired with the city rows it was requested for, with a coordinate check."""
     return C.fanout(W.accepted_once(parsed_forecasts(spark, root)), tables.cities(spark, root))

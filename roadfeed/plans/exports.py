@@ -45,6 +45,7 @@ def _digest(root: str) -> str:
 
 
 def objects_root(spark: SparkSession, root: str) -> str:
+    """The stable object folder of a given input folder under the session's work root."""
     return job_folder(spark, f"objects/{_digest(root)}")
 
 
@@ -68,6 +69,7 @@ def export_incident_snapshots(kept: DataFrame, out_root: str, report_path: str)
 
 
 def incident_csv_export(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write one gzip CSV object per kept snapshot and return one report row per object."""
     kept = I.kept_envelopes(I.parse_incidents(tables.incident_envelopes(spark, root)))
     return export_incident_snapshots(
         kept, out_root or objects_root(spark, root), run_folder(spark, "incident_export_report")
@@ -144,12 +146,14 @@ def _load_run(spark: SparkSession, root: str) -> tuple[DataFrame, dict]:
 
 
 def incident_warehouse_load(spark: SparkSession, root: str) -> DataFrame:
+    """Write the snapshot objects, load them into a fresh catalog table and return its rows."""
     table, _ = _load_run(spark, root)
     cols = ["region"] + [c.split()[0] for c in INCIDENT_CSV_SCHEMA.split(", ")]
     return table.select(*cols)
 
 
 def load_row_count(spark: SparkSession, root: str) -> DataFrame:
+    """Write and load the snapshot objects, and report rows appended and objects read."""
     _, report = _load_run(spark, root)
     return spark.createDataFrame([(report["rows_loaded"], report["files_loaded"])], "rows_loaded bigint, files_loaded bigint")
 
@@ -202,6 +206,7 @@ def export_weather_objects(kept: DataFrame, out_root: str, report_path: str) ->
 
 
 def weather_json_export(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write current and alert objects for every kept forecast and return one report row per object."""
     kept = W.kept_forecasts(W.parse_forecasts(tables.forecast_envelopes(spark, root)))
     return export_weather_objects(
         kept, out_root or objects_root(spark, root), run_folder(spark, "weather_export_report")
@@ -232,6 +237,7 @@ def weather_backfill(
     spark: SparkSession, root: str, start: str = DEFAULT_FROM, end: str = DEFAULT_TO,
     out_root: str | None = None,
 ) -> DataFrame:
+    """Rewrite exactly the weather objects whose minute lies in [start, end) and report them."""
     kept = W.kept_forecasts(W.parse_forecasts(tables.forecast_envelopes(spark, root)))
     in_range = kept.where((F.col("minute") >= F.lit(_ts(start))) & (F.col("minute") < F.lit(_ts(end))))
     rep = export_weather_objects(
@@ -244,6 +250,7 @@ def weather_backfill(
 
 
 def bronze_rows(spark: SparkSession, root: str) -> DataFrame:
+    """One bronze row per feed and envelope id: target, fetch facts, acceptance, body size, redacted error."""
     inc = I.parse_incidents(tables.incident_envelopes(spark, root).withColumn("__bytes", F.octet_length("body")))
     fc = W.parse_forecasts(tables.forecast_envelopes(spark, root).withColumn("__bytes", F.octet_length("body")))
 
@@ -272,6 +279,7 @@ def ingest(spark: SparkSession, new_rows: DataFrame, table_path: str) -> DataFra
 
 
 def envelope_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Append envelopes not yet in the bronze table of this input and return the table."""
     table_path = job_folder(spark, f"bronze/{_digest(root)}")
     out = ingest(spark, bronze_rows(spark, root), table_path)
     return out.select("feed", "envelope_id", "target", "fetched_at", "status", "accepted", "body_bytes", "error")

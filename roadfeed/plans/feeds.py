@@ -23,28 +23,34 @@ def _both(spark: SparkSession, root: str, fn) -> DataFrame:
 
 
 def response_decode(spark: SparkSession, root: str) -> DataFrame:
+    """Classify every landed body of both feeds: null, not JSON, object or other."""
     return _both(spark, root, E.decode_bodies)
 
 
 def envelope_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Envelope ids landed more than once per feed, and whether the copies agree."""
     return _both(spark, root, E.envelope_duplicates)
 
 
 def error_text_redaction(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored error message with the API key replaced."""
     return _both(spark, root, E.error_redaction)
 
 
 def late_envelopes(spark: SparkSession, root: str) -> DataFrame:
+    """Envelopes that landed more than an hour behind a newer fetch landed before them."""
     return _both(spark, root, E.late_envelopes)
 
 
 def fetch_status_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Requests and outcomes per feed, target and UTC day."""
     return H.status_summary(parsed_incidents(spark, root), E.INCIDENT, "region").unionByName(
         H.status_summary(parsed_forecasts(spark, root), E.FORECAST, "city")
     )
 
 
 def body_type_warnings(spark: SparkSession, root: str) -> DataFrame:
+    """Per accepted envelope and field, values of the wrong JSON type."""
     inc = I.incidents(I.accepted_once(parsed_incidents(spark, root)))
     fc = W.accepted_once(parsed_forecasts(spark, root))
     return H.incident_type_warnings(inc).unionByName(H.forecast_type_warnings(fc))

@@ -20,46 +20,57 @@ from roadfeed.sources import tables
 
 
 def parsed_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Incident envelopes with decomposed bodies, reject reasons and snapshot minutes."""
     return I.parse_incidents(tables.incident_envelopes(spark, root))
 
 
 def incident_envelope_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct incident envelope with its acceptance and first failing reason."""
     return I.rejects(parsed_incidents(spark, root))
 
 
 def http_date_minute(spark: SparkSession, root: str) -> DataFrame:
+    """The snapshot minute named by each envelope's Date header."""
     return I.snapshot_minutes(tables.incident_envelopes(spark, root))
 
 
 def incident_replace_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """The accepted response each (region, snapshot minute) object finally holds."""
     return I.replace_by_key(parsed_incidents(spark, root))
 
 
 def cluster_filter(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster entries of accepted responses with their incident counts."""
     return I.cluster_rows(I.accepted_once(parsed_incidents(spark, root)))
 
 
 def incident_flatten(spark: SparkSession, root: str) -> DataFrame:
+    """One row per incident of every cluster of every accepted response."""
     return I.flatten(I.accepted_once(parsed_incidents(spark, root)))
 
 
 def category_decode(spark: SparkSession, root: str) -> DataFrame:
+    """The category label of every flattened incident."""
     return I.decoded(I.accepted_once(parsed_incidents(spark, root)), "category")
 
 
 def magnitude_decode(spark: SparkSession, root: str) -> DataFrame:
+    """The magnitude label of every flattened incident."""
     return I.decoded(I.accepted_once(parsed_incidents(spark, root)), "magnitude")
 
 
 def incident_point(spark: SparkSession, root: str) -> DataFrame:
+    """The GeoJSON-shaped point of every flattened incident, as a struct and as JSON text."""
     return I.points(I.accepted_once(parsed_incidents(spark, root)))
 
 
 def incident_optional_fields(spark: SparkSession, root: str) -> DataFrame:
+    """How often each optional incident key is absent, null, empty or a value."""
     return I.optional_field_profile(I.accepted_once(parsed_incidents(spark, root)))
 
 
 def kept_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """The parsed responses kept per (region, snapshot minute)."""
     return I.kept_envelopes(parsed_incidents(spark, root))
 
 
@@ -72,59 +83,72 @@ def incident_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rows_and_kept(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The published rows and the kept snapshot keys, sharing one parse."""
     parsed = parsed_incidents(spark, root)
     return I.incident_rows(I.kept_envelopes(parsed)), I.replace_by_key(parsed)
 
 
 def incident_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """Per incident: first and last sighting, sightings, worst delay and latest labels."""
     return A.lifecycle(incident_rows(spark, root))
 
 
 def daily_region_incident_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshots, rows and distinct incidents per region and UTC day."""
     rows, kept = rows_and_kept(spark, root)
     return A.daily_region_counts(rows, kept)
 
 
 def category_mix_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct incidents per region, hour and category."""
     return A.category_mix_hourly(incident_rows(spark, root))
 
 
 def road_delay_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents, rows, mean and worst delay per road and day."""
     return A.road_delay_daily(incident_rows(spark, root))
 
 
 def top_roads_by_delay(spark: SparkSession, root: str) -> DataFrame:
+    """The ten roads with the worst delay on each day."""
     return A.top_roads_by_delay(A.road_delay_daily(incident_rows(spark, root)))
 
 
 def incident_grid_density(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct incidents per 0.1-degree cell and day."""
     return A.grid_density(incident_rows(spark, root))
 
 
 def duplicate_incidents_in_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents listed more than once in one snapshot, and whether the copies agree."""
     return A.duplicates_in_snapshot(incident_rows(spark, root))
 
 
 def snapshot_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Covered five-minute slots per region and day."""
     parsed = parsed_incidents(spark, root)
     return A.coverage(I.replace_by_key(parsed), tables.incident_envelopes(spark, root))
 
 
 def snapshot_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of uncovered five-minute slots per region."""
     return A.gaps(I.replace_by_key(parsed_incidents(spark, root)))
 
 
 def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents added, removed or changed between consecutive kept snapshots of a region."""
     rows, kept = rows_and_kept(spark, root)
     return A.snapshot_diff(rows, kept)
 
 
 def incident_state(spark: SparkSession, root: str) -> DataFrame:
+    """The final state of every incident after all kept snapshots (batch form)."""
     rows, kept = rows_and_kept(spark, root)
     return A.current_state(rows, kept)
 
 
 def eta_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """For cleared incidents, the last estimated end against the last sighting."""
     return A.eta_accuracy(incident_state(spark, root))
 
 
@@ -134,6 +158,7 @@ def incident_history_scd2(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incident_outside_box(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents whose position lies outside their region's bounding box."""
     inc = I.incidents(I.accepted_once(parsed_incidents(spark, root)))
     pts = inc.select(
         "region",
@@ -155,6 +180,7 @@ def incident_outside_box(spark: SparkSession, root: str) -> DataFrame:
 
 
 def street_components(spark: SparkSession, root: str) -> DataFrame:
+    """Connected groups of streets linked by incidents running from one to another."""
     rows = incident_rows(spark, root).where(
         F.col("from_street").isNotNull() & F.col("to_street").isNotNull()
     )
@@ -166,6 +192,7 @@ def street_components(spark: SparkSession, root: str) -> DataFrame:
 
 
 def congestion_cell_components(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour, connected areas of adjacent cells holding heavy jams."""
     rows = incident_rows(spark, root)
     lon, lat = F.col("location.coordinates")[0], F.col("location.coordinates")[1]
     hot = (
@@ -207,19 +234,23 @@ def congestion_cell_components(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delay_length_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Per category, the least-squares line of delay against queue length."""
     return A.delay_length_regression(incident_rows(spark, root))
 
 
 def approx_distinct_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct incidents per region and day from mergeable HLL sketches."""
     rows, kept = rows_and_kept(spark, root)
     return A.approx_distinct_incidents(rows, kept)
 
 
 def approx_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median, 90th and 99th percentile of delay per category (bounded rank error)."""
     return A.approx_delay_quantiles(incident_rows(spark, root))
 
 
 def approx_top_roads(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty roads with most incident rows."""
     return A.top_roads_by_rows(incident_rows(spark, root))
 
 

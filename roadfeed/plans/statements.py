@@ -6,6 +6,12 @@ with the Spark jobs; tests compare the two.  Each constant is named for what
 it computes.
 """
 
+from roadfeed.functions.codes import CATEGORY_LABELS, MAGNITUDE_LABELS
+
+# The code tables as DuckDB list literals (index = code + 1).
+_CATEGORY_LIST = "[" + ", ".join(f"'{v}'" for _, v in sorted(CATEGORY_LABELS.items())) + "]"
+_MAGNITUDE_LIST = "[" + ", ".join(f"'{v}'" for _, v in sorted(MAGNITUDE_LABELS.items())) + "]"
+
 # A Date header "Ddd, DD Mon YYYY HH:MM:SS GMT|UTC" read in UTC; NULL otherwise.
 _HTTP_DATE = (
     "try_strptime(regexp_extract({c}, '^[A-Za-z]{{3}}, (\\d{{2}} [A-Za-z]{{3}} \\d{{4}} "
@@ -188,15 +194,14 @@ SELECT envelope_id, CAST(cluster_pos AS INTEGER) AS cluster_pos, CAST(incident_p
   {code} AS category FROM i
 """.format(code=_CODE.format(
     k="ic", hi=12, invalid="Invalid Category",
-    labels="['Unknown', 'Accident', 'Fog', 'Dangerous Conditions', 'Rain', 'Ice', 'Jam', 'Lane Closed', "
-           "'Road Closed', 'Road Works', 'Wind', 'Flooding', 'Detour']"))
+    labels=_CATEGORY_LIST))
 
 MAGNITUDE_LABELS_SQL = _CLUSTERS_CTE + """
 SELECT envelope_id, CAST(cluster_pos AS INTEGER) AS cluster_pos, CAST(incident_pos AS INTEGER) AS incident_pos,
   {code} AS magnitude FROM i
 """.format(code=_CODE.format(
     k="ty", hi=4, invalid="Invalid Magnitude",
-    labels="['Unknown', 'Minor', 'Moderate', 'Major', 'Undefined']"))
+    labels=_MAGNITUDE_LIST))
 
 _NUMBER = ("CASE WHEN json_type({j}, '{p}') IN ('UBIGINT', 'BIGINT', 'DOUBLE') "
            "THEN CAST(json_extract({j}, '{p}') AS DOUBLE) END")
@@ -227,8 +232,8 @@ rows AS (
     snapshot AS date,
     {_NUMBER.format(j='inc', p='$.p.x')} AS x,
     {_NUMBER.format(j='inc', p='$.p.y')} AS y,
-    {_CODE.format(k='ic', hi=12, invalid='Invalid Category', labels="['Unknown', 'Accident', 'Fog', 'Dangerous Conditions', 'Rain', 'Ice', 'Jam', 'Lane Closed', 'Road Closed', 'Road Works', 'Wind', 'Flooding', 'Detour']")} AS category,
-    {_CODE.format(k='ty', hi=4, invalid='Invalid Magnitude', labels="['Unknown', 'Minor', 'Moderate', 'Major', 'Undefined']")} AS magnitude,
+    {_CODE.format(k='ic', hi=12, invalid='Invalid Category', labels=_CATEGORY_LIST)} AS category,
+    {_CODE.format(k='ty', hi=4, invalid='Invalid Magnitude', labels=_MAGNITUDE_LIST)} AS magnitude,
     {_TEXT.format(j='inc', p='$.d')} AS description,
     {_TEXT.format(j='inc', p='$.ed')} AS estimated_end,
     {_TEXT.format(j='inc', p='$.c')} AS cause,

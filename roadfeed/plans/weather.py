@@ -13,50 +13,62 @@ from roadfeed.sources import tables
 
 
 def parsed_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast envelopes with parsed bodies, reject reasons and observation minutes."""
     return W.parse_forecasts(tables.forecast_envelopes(spark, root))
 
 
 def kept_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """The parsed forecasts kept per (city, minute)."""
     return W.kept_forecasts(parsed_forecasts(spark, root))
 
 
 def forecast_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct forecast envelope with its acceptance and first failing reason."""
     return W.rejects(parsed_forecasts(spark, root))
 
 
 def forecast_replace_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """The accepted forecast each (city, minute) object finally holds."""
     return W.replace_by_key(parsed_forecasts(spark, root))
 
 
 def weather_current(spark: SparkSession, root: str) -> DataFrame:
+    """The sixteen observation fields of every kept forecast, plus city and minute."""
     return W.current(kept_forecasts(spark, root))
 
 
 def weather_current_compat(spark: SparkSession, root: str) -> DataFrame:
+    """The observation fields in the earlier published format."""
     return W.current(kept_forecasts(spark, root), compat=True)
 
 
 def weather_point(spark: SparkSession, root: str) -> DataFrame:
+    """The point of every kept forecast, corrected and in the earlier text form."""
     return W.points(kept_forecasts(spark, root))
 
 
 def epoch_minute(spark: SparkSession, root: str, tz: str = "UTC") -> DataFrame:
+    """Each kept observation's minute, in UTC and as wall-clock text in a chosen zone."""
     return W.epoch_minutes(kept_forecasts(spark, root), tz)
 
 
 def json_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The alerts of each kept forecast as JSON Lines in position order."""
     return W.json_lines(kept_forecasts(spark, root))
 
 
 def alert_routing(spark: SparkSession, root: str) -> DataFrame:
+    """Which records each kept forecast yields: current, and alerts when it has any."""
     return W.routing(kept_forecasts(spark, root))
 
 
 def weather_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """The published fields of every alert of every kept forecast."""
     return W.alerts(kept_forecasts(spark, root)).drop("envelope_id", "expires_epoch")
 
 
 def alert_expiry(spark: SparkSession, root: str) -> DataFrame:
+    """Each alert's expiry as epoch seconds and as a timestamp."""
     return W.alerts(kept_forecasts(spark, root)).select(
         "city", "minute", "alert_pos", "expires_epoch", "expires"
     )
@@ -66,38 +78,47 @@ def alert_expiry(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weather_hourly_city(spark: SparkSession, root: str) -> DataFrame:
+    """Temperature, wind and precipitation figures per city and hour."""
     return WA.hourly_city(weather_current(spark, root))
 
 
 def weather_daily_local(spark: SparkSession, root: str) -> DataFrame:
+    """Daily temperature extremes per city by its own local calendar day."""
     return WA.daily_local(weather_current(spark, root))
 
 
 def temperature_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Observations more than three standard deviations from their city's mean."""
     return WA.temperature_anomalies(weather_current(spark, root))
 
 
 def weather_rolling_24h(spark: SparkSession, root: str) -> DataFrame:
+    """The trailing 24-hour mean temperature of every observation."""
     return WA.rolling_24h(weather_current(spark, root))
 
 
 def weather_hourly_fill(spark: SparkSession, root: str) -> DataFrame:
+    """One value per city and hour, the last observation carried forward."""
     return WA.hourly_fill(weather_current(spark, root))
 
 
 def alerts_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """One row per city and alert, with first and last forecast carrying it."""
     return WA.alerts_dedup(W.alerts(kept_forecasts(spark, root)))
 
 
 def alert_active_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Per city, maximal intervals during which at least one alert was in force."""
     return WA.active_intervals(WA.alerts_dedup(W.alerts(kept_forecasts(spark, root))))
 
 
 def forecast_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """How old the reported conditions are when fetched, per city and day."""
     return WA.freshness(W.accepted_once(parsed_forecasts(spark, root)))
 
 
 def incident_weather_asof(spark: SparkSession, root: str) -> DataFrame:
+    """Each incident row with the latest weather of its nearest city within 90 minutes."""
     sites = C.valid_cities(tables.cities(spark, root)).select(
         F.col("city_name").alias("name"), "lon", "lat"
     )
@@ -105,6 +126,7 @@ def incident_weather_asof(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incidents_under_rain(spark: SparkSession, root: str) -> DataFrame:
+    """Per region and hour, incidents and whether any city inside the box reported rain."""
     rows, kept = rows_and_kept(spark, root)
     return WA.under_rain(
         rows, kept, weather_current(spark, root), tables.cities(spark, root), tables.boxes(spark, root)

@@ -41,6 +41,7 @@ def _start(query_writer, once: bool = True):
 
 
 def dedup_envelopes(spark: SparkSession, incident_source: str, forecast_source: str, work: str, once: bool = True):
+    """Start (or resume) the stream passing each envelope id of both feeds once."""
     inc = envelope_stream(spark, incident_source, tables.INCIDENT_ENVELOPE_SCHEMA).select(
         F.lit("incident").alias("feed"), "envelope_id", F.col("region").alias("target"), "fetched_at", "status"
     )
@@ -58,6 +59,7 @@ def dedup_envelopes(spark: SparkSession, incident_source: str, forecast_source:
 
 
 def stream_envelope_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """One streamed run of envelope deduplication; returns the deduplicated envelopes."""
     work = run_folder(spark, "envelope_dedup")
     dedup_envelopes(
         spark, tables.table_path(root, "incident_envelopes"), tables.table_path(root, "forecast_envelopes"), work
@@ -76,6 +78,7 @@ def _upsert_batches(path: str, keys: list[str]):
 
 
 def first_sightings(spark: SparkSession, source: str, work: str, once: bool = True):
+    """Start (or resume) the stream recording each incident's first sighting."""
     parsed = I.parse_incidents(envelope_stream(spark, source, tables.INCIDENT_ENVELOPE_SCHEMA))
     # Rejected envelopes contribute no clusters (no filter below the explode).
     flat = I.incidents(parsed.withColumn("clusters", F.when(F.col("accepted"), F.col("clusters")))).select(
@@ -97,12 +100,14 @@ def first_sightings(spark: SparkSession, source: str, work: str, once: bool = Tr
 
 
 def stream_new_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """One streamed run of first sightings; returns one row per incident."""
     work = run_folder(spark, "new_incidents")
     first_sightings(spark, tables.table_path(root, "incident_envelopes"), work)
     return spark.read.parquet(f"{work}/first_seen").drop("bucket")
 
 
 def first_alerts(spark: SparkSession, source: str, work: str, once: bool = True):
+    """Start (or resume) the stream recording each city's alerts once."""
     parsed = W.parse_forecasts(envelope_stream(spark, source, tables.FORECAST_ENVELOPE_SCHEMA))
     ok = F.col("accepted") & F.col("ts").isNotNull()
     alerts = W.alerts(parsed.withColumn("v", F.when(ok, F.col("v")))).where(F.col("uri").isNotNull())
@@ -118,6 +123,7 @@ def first_alerts(spark: SparkSession, source: str, work: str, once: bool = True)
 
 
 def stream_alert_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """One streamed run of alert deduplication; returns one row per city and alert."""
     work = run_folder(spark, "alert_dedup")
     first_alerts(spark, tables.table_path(root, "forecast_envelopes"), work)
     return spark.read.parquet(f"{work}/alerts").drop("bucket")
@@ -132,6 +138,7 @@ def _days(winners: DataFrame, replaced: DataFrame | None) -> DataFrame:
 
 
 def category_windows_for(rows: DataFrame) -> DataFrame:
+    """Distinct incidents per 15-minute window and category of the given rows."""
     start = utc_floor(F.col("date"), WINDOW_SECONDS)
     return (
         rows.withColumn("window_start", start)
@@ -162,6 +169,7 @@ def category_window_updater(out_path: str):
 
 
 def stream_category_windows(spark: SparkSession, root: str) -> DataFrame:
+    """One streamed run of category windows; returns the windows."""
     work = run_folder(spark, "category_windows")
     run_incident_stream(
         spark, tables.table_path(root, "incident_envelopes"), work, f"{work}/objects",
@@ -209,6 +217,7 @@ def road_session_updater(out_path: str):
 
 
 def stream_road_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """One streamed run of road congestion sessions; returns the sessions."""
     work = run_folder(spark, "road_sessions")
     run_incident_stream(
         spark, tables.table_path(root, "incident_envelopes"), work, f"{work}/objects",

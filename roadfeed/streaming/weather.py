@@ -27,6 +27,7 @@ KEYS = ["city", "minute"]
 
 
 def forecast_candidates(parsed: DataFrame) -> DataFrame:
+    """The batch's best accepted forecast per (city, minute) with its objects' contents."""
     kept = W.kept_forecasts(parsed)
     cur = W.current(kept)
     lines = render.alert_lines(F.col("v"))
@@ -81,6 +82,7 @@ class WeatherSink:
 
 
 def current_of(state_table: DataFrame) -> DataFrame:
+    """Current observations of a kept-forecast state table."""
     return state_table.select("city", "minute", "current.*")
 
 
@@ -88,6 +90,7 @@ def run_weather_stream(
     spark: SparkSession, source: str, cities: DataFrame | None, work: str, out_root: str,
     files_per_trigger: int | None = None, once: bool = True,
 ):
+    """Start (or resume) the weather stream; ``once`` processes everything available and stops."""
     stream = envelope_stream(spark, source, tables.FORECAST_ENVELOPE_SCHEMA, files_per_trigger)
     sink = WeatherSink(out_root, f"{work}/kept_forecasts", f"{work}/rejects", cities)
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", f"{work}/checkpoint")
@@ -99,6 +102,7 @@ def run_weather_stream(
 
 
 def weather_stream(spark: SparkSession, root: str) -> DataFrame:
+    """One streamed run over all landed forecast envelopes; returns the current observations."""
     from roadfeed.session import run_folder
 
     work = run_folder(spark, "weather_stream")
