@@ -73,7 +73,10 @@ def integral(x: Column) -> Column:
 
 
 def text(x: Column) -> Column:
-    """JSON strings as is, other JSON values as their JSON text, NULL for JSON null or absence."""
+    """JSON strings as is, other JSON values as their JSON text, NULL for JSON null or absence.
+
+    Numbers are written in canonical form (a parsed ``6.0`` is written ``6``).
+    """
     return (
         F.when(x.isNull() | is_json_null(x), F.lit(None).cast("string"))
         .when(is_text(x), F.try_variant_get(x, "$", "string"))

@@ -88,12 +88,24 @@ def incident_reason(r):
     return None
 
 
+def canonical(x):
+    """A JSON value with integral floats written as integers (6.0 as 6), the
+    canonical number form of a parsed value."""
+    if isinstance(x, float) and x.is_integer() and abs(x) < 1e18:
+        return int(x)
+    if isinstance(x, list):
+        return [canonical(v) for v in x]
+    if isinstance(x, dict):
+        return {k: canonical(v) for k, v in x.items()}
+    return x
+
+
 def text(x):
     if x is _ABSENT or x is None:
         return None
     if isinstance(x, str):
         return x
-    return json.dumps(x)
+    return json.dumps(canonical(x), separators=(",", ":"))
 
 
 def integral(x):
