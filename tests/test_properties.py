@@ -87,3 +87,61 @@ def test_random_bodies_follow_the_rules(spark):
             None if x is None or (isinstance(x, float) and math.isnan(x)) else x,
         )
     assert got == exp
+
+
+FORECAST_KEYS = ["time", "summary", "nearestStormDistance", "visibility", "temperature", "apparentTemperature",
+                 "windSpeed", "windGust", "uvIndex", "cloudCover", "precipType", "precipProbability",
+                 "precipIntensity", "precipIntensityError"]
+
+
+def _forecast(rng, n):
+    cur = {}
+    for k in FORECAST_KEYS:
+        if rng.random() < 0.93:
+            cur[k] = _value(rng)
+    if rng.random() < 0.9:
+        cur["time"] = 1792368000 + 60 * n + rng.choice([0, 59, 0.0, 30])
+    body = {"currently": cur}
+    for k in ["latitude", "longitude", "timezone"]:
+        if rng.random() < 0.95:
+            body[k] = rng.choice([41.5, -87.25, "UTC", None, 3])
+    if rng.random() < 0.3:
+        body["alerts"] = rng.choice([None, [], {"title": "t", "uri": "u"}, [{"uri": "a"}, None, 5]])
+    return body
+
+
+def test_random_forecasts_follow_the_rules(spark):
+    from roadfeed.operators import weather as W
+    from roadfeed.sources.tables import FORECAST_ENVELOPE_SCHEMA
+
+    rng = random.Random(11)
+    t0 = dt.datetime(2026, 10, 19, 12, 0, tzinfo=dt.timezone.utc)
+    rows = [(n, f"c{n % 4}", t0 + dt.timedelta(seconds=n), 200, None, json.dumps(_forecast(rng, n // 2)))
+            for n in range(400)]
+    env = spark.createDataFrame(rows, FORECAST_ENVELOPE_SCHEMA)
+    py = [dict(zip(["envelope_id", "city", "fetched_at", "status", "error", "body"], r)) for r in rows]
+    parsed = W.parse_forecasts(env)
+    assert {r.envelope_id: r.reason for r in W.rejects(parsed).collect()} == {
+        r["envelope_id"]: brute.forecast_reason(r) for r in py}
+
+    best = {}
+    for r in py:
+        if brute.forecast_reason(r) is not None:
+            continue
+        o = json.loads(r["body"])
+        t = brute.integral(o["currently"]["time"])
+        if t is None:
+            continue
+        key = (r["city"], t - t % 60)
+        if key not in best or (r["fetched_at"], r["envelope_id"]) > (best[key]["fetched_at"], best[key]["envelope_id"]):
+            best[key] = r
+    got = {(g.city, int(g.minute.timestamp())): g for g in W.current(W.kept_forecasts(parsed)).collect()}
+    assert set(got) == set(best)
+    for key, r in best.items():
+        c = json.loads(r["body"])["currently"]
+        g = got[key]
+        assert g.temp == brute.number(c["temperature"])
+        assert g.uv_index == brute.integral(c["uvIndex"])
+        assert g.summary == (c["summary"] if isinstance(c["summary"], str) else None)
+        assert g.precip_type == (c.get("precipType") if isinstance(c.get("precipType"), str) else None)
+        assert g.precip_intensity_error == brute.number(c.get("precipIntensityError"))
