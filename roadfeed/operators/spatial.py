@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadfeed.functions.geo import EARTH_RADIUS_KM, haversine_km
+from roadfeed.session import work_root
 
 BOX_CELL_DEGREES = 1.0
 
@@ -93,8 +94,11 @@ def nearest(
     lower bound for anything outside the square; the others retry with twice
     the radius.
     """
-    pts = points.select("lon", "lat").distinct().select(
-        "lon", "lat", F.floor(F.col("lon") / cell).alias("pcx"), F.floor(F.col("lat") / cell).alias("pcy")
+    work_root(points.sparkSession)
+    pts = (
+        points.select("lon", "lat").distinct()
+        .select("lon", "lat", F.floor(F.col("lon") / cell).alias("pcx"), F.floor(F.col("lat") / cell).alias("pcy"))
+        .checkpoint()
     )
     site_cells = sites.select(
         "name", F.col("lon").alias("s_lon"), F.col("lat").alias("s_lat"),

@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 
 from roadfeed.functions.time import utc_day, utc_hour, wall_clock, whole_seconds
 from roadfeed.operators.spatial import nearest, points_in_boxes
+from roadfeed.session import work_root
 
 DAY = 86400
 HOUR = 3600
@@ -162,8 +163,12 @@ def weather_asof(rows: DataFrame, sites: DataFrame, current: DataFrame, window_m
     """
     lon = F.col("location.coordinates")[0]
     lat = F.col("location.coordinates")[1]
-    base = rows.where(lon.isNotNull() & lat.isNotNull()).select(
-        "region", "date", "cluster_pos", "incident_pos", lon.alias("lon"), lat.alias("lat")
+    # The narrow point table is landed once: the nearest-site rounds, the
+    # final union and the join back would otherwise each recompute the rows.
+    base = (
+        rows.where(lon.isNotNull() & lat.isNotNull())
+        .select("region", "date", "cluster_pos", "incident_pos", lon.alias("lon"), lat.alias("lat"))
+        .checkpoint()
     )
     near = nearest(base, sites).withColumnRenamed("name", "city")
     with_city = base.join(near, ["lon", "lat"])

@@ -22,7 +22,7 @@ from roadfeed.operators import envelopes as E
 from roadfeed.operators import incidents as I
 from roadfeed.operators import weather as W
 from roadfeed.plans.incidents import rows_and_kept
-from roadfeed.session import job_folder, run_folder
+from roadfeed.session import job_folder, run_folder, work_root
 from roadfeed.sinks import merge, objects, render
 from roadfeed.sinks.tables import path_exists, quarantine, replace_partitions, strict
 from roadfeed.sources import tables
@@ -83,6 +83,7 @@ def incident_snapshot_job(
     rejects, keep the last accepted response per (region, minute), write one
     CSV object per kept snapshot, and return the published rows."""
     out_root = out_root or objects_root(spark, root)
+    work_root(spark)
     parsed = I.parse_incidents(tables.incident_envelopes(spark, root))
     if strict_mode:
         parsed = strict(parsed)
@@ -221,6 +222,7 @@ def weather_snapshot_job(
     the last forecast per (city, minute), write current and alert objects and
     return the current observations."""
     out_root = out_root or objects_root(spark, root)
+    work_root(spark)
     parsed = W.parse_forecasts(tables.forecast_envelopes(spark, root))
     if strict_mode:
         parsed = strict(parsed)

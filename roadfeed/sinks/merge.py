@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 
 from roadfeed.functions.time import utc_day
 from roadfeed.operators import incident_analytics as A
+from roadfeed.session import work_root
 from roadfeed.sinks.tables import path_exists, replace_partitions
 from roadfeed.streaming import state
 
@@ -33,6 +34,7 @@ def merge_incidents(spark: SparkSession, rows: DataFrame, kept: DataFrame, table
     """Merge a batch of kept snapshots (``kept``) and their rows into the
     incident table at ``table`` (two parts: incidents and the region's
     snapshot index)."""
+    work_root(spark)
     batch = (
         rows.where(F.col("incedent_id").isNotNull())
         .groupBy(*INCIDENT_KEYS)
@@ -114,6 +116,7 @@ def merge_history(spark: SparkSession, rows: DataFrame, kept: DataFrame, table:
     move -- and swaps them into the version table.  Any batch order gives the
     same history as one merge of everything.
     """
+    work_root(spark)
     points_path, snaps_path, versions_path = f"{table}/points", f"{table}/snapshots", f"{table}/versions"
     new_points = A.one_per_snapshot(rows).select(
         "region", "incedent_id", "date", *HISTORY_ATTRS, utc_day(F.col("date")).alias("day")

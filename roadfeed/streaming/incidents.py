@@ -21,6 +21,7 @@ from roadfeed.operators import envelopes as E
 from roadfeed.operators import incidents as I
 from roadfeed.sinks import objects, render
 from roadfeed.sinks.tables import replace_partitions
+from roadfeed.session import work_root
 from roadfeed.sources.tables import INCIDENT_ENVELOPE_SCHEMA, table_path
 from roadfeed.streaming import state
 
@@ -111,6 +112,7 @@ def run_incident_stream(
 ):
     """Start (or resume) the stream.  ``once`` processes everything available
     and stops; otherwise micro-batches run every five minutes."""
+    work_root(spark)
     stream = envelope_stream(spark, source, INCIDENT_ENVELOPE_SCHEMA, files_per_trigger)
     sink = IncidentSnapshotSink(out_root, f"{work}/kept_snapshots", f"{work}/rejects", on_change)
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", f"{work}/checkpoint")

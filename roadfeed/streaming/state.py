@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadfeed.session import work_root
 from roadfeed.sinks.tables import path_exists, replace_partitions
 
 ORDER = ["fetched_at", "envelope_id"]
@@ -55,6 +56,7 @@ def stored_rows(spark: SparkSession, keys_df: DataFrame, keys: list[str], state_
 
 def merge(spark: SparkSession, winners: DataFrame, keys: list[str], state_path: str, day_col: str = "day") -> None:
     """Replace the winners' keys in the state table, touching only their days."""
+    work_root(spark)
     if path_exists(spark, state_path):
         days = winners.select(day_col).distinct()
         kept_old = (
@@ -74,6 +76,7 @@ BUCKETS = 64
 def upsert(spark: SparkSession, updates: DataFrame, keys: list[str], path: str, buckets: int = BUCKETS) -> None:
     """Replace the rows of ``updates``' keys in a table hash-partitioned into
     ``buckets`` folders; only the buckets the updates touch are rewritten."""
+    work_root(spark)
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
     updates = updates.withColumn("bucket", bucket)
     if path_exists(spark, path):
@@ -93,6 +96,7 @@ def delete_and_insert(
 ) -> None:
     """Drop every row whose ``keys`` are in ``replaced_keys`` and insert ``rows``
     (which may hold several rows per key), rewriting only touched buckets."""
+    work_root(spark)
 
     def with_bucket(df: DataFrame) -> DataFrame:
         return df.withColumn("bucket", F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))

@@ -19,6 +19,7 @@ from roadfeed.operators import envelopes as E
 from roadfeed.operators import weather as W
 from roadfeed.sinks import objects, render
 from roadfeed.sinks.tables import replace_partitions
+from roadfeed.session import work_root
 from roadfeed.sources import tables
 from roadfeed.streaming import state
 from roadfeed.streaming.incidents import envelope_stream
@@ -91,6 +92,7 @@ def run_weather_stream(
     files_per_trigger: int | None = None, once: bool = True,
 ):
     """Start (or resume) the weather stream; ``once`` processes everything available and stops."""
+    work_root(spark)
     stream = envelope_stream(spark, source, tables.FORECAST_ENVELOPE_SCHEMA, files_per_trigger)
     sink = WeatherSink(out_root, f"{work}/kept_forecasts", f"{work}/rejects", cities)
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", f"{work}/checkpoint")
