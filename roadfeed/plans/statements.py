@@ -981,3 +981,20 @@ SELECT category, count(*) AS n, regr_intercept(delay, length) AS intercept, regr
 FROM rows WHERE length IS NOT NULL AND delay IS NOT NULL
 GROUP BY category HAVING count(*) >= 2 AND var_pop(length) > 0
 """
+
+# The characters Python's str.split() treats as white space, as an RE2 class.
+_WHITE_SPACE = (
+    r"[\t\n\x{0b}\x{0c}\r\x{1c}-\x{1f} \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}"
+    r"\x{202f}\x{205f}\x{3000}]+"
+)
+
+CITY_NAME_GROUPS_SQL = f"""
+WITH n AS (
+  SELECT city_name, lon, lat,
+    trim(regexp_replace(lower(nfc_normalize(city_name)), '{_WHITE_SPACE}', ' ', 'g')) AS norm_name
+  FROM cities
+)
+SELECT norm_name, count(*) AS n_rows, count(DISTINCT city_name) AS n_variants,
+  count(DISTINCT (lon, lat)) FILTER (WHERE lon IS NOT NULL AND lat IS NOT NULL) AS n_coords
+FROM n GROUP BY norm_name HAVING count(*) > 1
+"""

@@ -84,6 +84,7 @@ PAIRS = [
     (PI.street_components, S.STREET_GROUPS_SQL),
     (PI.congestion_cell_components, S.HOT_CELL_AREAS_SQL),
     (PI.delay_length_regression, S.LENGTH_DELAY_FIT_SQL),
+    (PC.city_name_duplicates, S.CITY_NAME_GROUPS_SQL),
 ]
 
 
