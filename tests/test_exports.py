@@ -131,3 +131,27 @@ def test_bronze_ingest_is_idempotent(spark, odd, scratch):
     ids = X.ingest(spark, X.bronze_rows(spark, odd), f"{scratch}/bronze")
     assert first == second == ids.count() == ids.select("feed", "envelope_id").distinct().count()
     assert ids.where(F.col("error").contains("key=") & ~F.col("error").contains("key=REDACTED")).count() == 0
+
+
+def test_backfills_rerun_identically_and_leave_the_rest(spark, medium, scratch):
+    X.weather_json_export(spark, medium, scratch)
+    X.incident_csv_export(spark, medium, scratch)
+    keys = objects.list_objects(spark, scratch, "")
+    keys = [k for k in keys if k.endswith(".gz")]
+
+    def snapshot():
+        return {k: (os.stat(os.path.join(scratch, k)).st_mtime_ns, open(os.path.join(scratch, k), "rb").read())
+                for k in keys}
+
+    before = snapshot()
+    X.weather_backfill(spark, medium, "2026-10-25T00:00:00", "2026-10-26T00:00:00", scratch).count()
+    X.incident_backfill(spark, medium, "2026-10-25T00:00:00", "2026-10-26T00:00:00", scratch).count()
+    once = snapshot()
+    X.weather_backfill(spark, medium, "2026-10-25T00:00:00", "2026-10-26T00:00:00", scratch).count()
+    X.incident_backfill(spark, medium, "2026-10-25T00:00:00", "2026-10-26T00:00:00", scratch).count()
+    twice = snapshot()
+    for k in keys:
+        in_range = "/2026-10-25T" in k
+        assert once[k][1] == before[k][1] == twice[k][1]
+        if not in_range:
+            assert before[k][0] == once[k][0] == twice[k][0]
