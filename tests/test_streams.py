@@ -84,3 +84,18 @@ def test_envelope_dedup_stream(spark, odd):
     n = tables.incident_envelopes(spark, odd).select("envelope_id").distinct().count() + \
         tables.forecast_envelopes(spark, odd).select("envelope_id").distinct().count()
     assert got.count() == n
+
+
+def test_relanded_file_changes_nothing(spark, odd, scratch):
+    parts = _split(odd, "incident_envelopes", scratch, 2)
+    landing, work = f"{scratch}/landing", f"{scratch}/work"
+    _land(parts, landing)
+    SI.run_incident_stream(spark, landing, work, f"{work}/objects")
+    before = SI.rows_of(spark.read.parquet(f"{work}/kept_snapshots")).toPandas()
+    # the same envelopes land again under a new file name
+    shutil.copy(parts[0], os.path.join(landing, "part-again.parquet"))
+    SI.run_incident_stream(spark, landing, work, f"{work}/objects")
+    after = SI.rows_of(spark.read.parquet(f"{work}/kept_snapshots")).toPandas()
+    key = ["region", "date", "cluster_pos", "incident_pos"]
+    assert len(before) == len(after) == len(PI.incident_rows(spark, odd).collect())
+    assert _sorted(before, key).drop(columns=["location"]).equals(_sorted(after, key).drop(columns=["location"]))
