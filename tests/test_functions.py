@@ -112,3 +112,21 @@ def test_csv_quoting(spark):
 def test_haversine(spark):
     d = spark.range(1).select(geo.haversine_km(F.lit(0.0), F.lit(0.0), F.lit(0.0), F.lit(1.0))).first()[0]
     assert abs(d - 111.19492664455873) < 1e-6
+
+
+def test_prefix_scan_across_ranges(spark):
+    import random
+
+    from roadfeed.operators.scan import running_max_before
+
+    rng = random.Random(3)
+    ids = rng.sample(range(10**12, 10**12 + 10**6), 500)
+    rows = [(i, rng.randint(0, 10**6)) for i in ids]
+    df = spark.createDataFrame(rows, "id long, v long")
+    for ranges in (1, 3, 7, 1024):
+        got = {r.id: r.best for r in running_max_before(df, "id", "v", "best", ranges=ranges).collect()}
+        best, exp = None, {}
+        for i, v in sorted(rows):
+            exp[i] = best
+            best = v if best is None else max(best, v)
+        assert got == exp, ranges
