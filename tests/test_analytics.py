@@ -170,3 +170,21 @@ def test_weather_rolling_and_fill(spark, medium):
     fill = PW.weather_hourly_fill(spark, medium).toPandas()
     assert fill.groupby(["city", "hour"]).size().max() == 1
     assert (fill.obs_minute < fill.hour + np.timedelta64(1, "h")).all()
+
+
+def test_components_on_long_chains(spark):
+    import random
+
+    from roadfeed.operators.graph import connected_components
+
+    rng = random.Random(5)
+    names = [f"s{i:04d}" for i in range(300)]
+    order = names[:]
+    rng.shuffle(order)
+    edges = [(order[i], order[i + 1]) for i in range(149)]          # one long chain
+    edges += [(rng.choice(names[150:]), rng.choice(names[150:])) for _ in range(60)]
+    exp = _components(edges + [(n, n) for n in names])
+    vertices = spark.createDataFrame([(n,) for n in names], "id string")
+    got = {r.id: r.component for r in connected_components(
+        vertices, spark.createDataFrame(edges, "src string, dst string")).collect()}
+    assert got == {n: exp[n][0] for n in names}
