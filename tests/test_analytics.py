@@ -188,3 +188,21 @@ def test_components_on_long_chains(spark):
     got = {r.id: r.component for r in connected_components(
         vertices, spark.createDataFrame(edges, "src string, dst string")).collect()}
     assert got == {n: exp[n][0] for n in names}
+
+
+def test_hotspots_cover_every_incident_once(spark, medium):
+    exp = defaultdict(set)
+    for r in _rows(medium):
+        if r["incedent_id"] is not None and r["x"] is not None and r["y"] is not None:
+            exp[r["region"]].add(r["incedent_id"])
+    got = defaultdict(int)
+    for c in PI.incident_hotspot_kmeans(spark, medium).collect():
+        got[c.region] += c.n_points
+        assert 1 <= c.iterations <= 50
+    assert dict(got) == {k: len(v) for k, v in exp.items()}
+
+
+def test_clearance_model_beats_the_mean(spark, medium):
+    m = PW.clearance_time_model(spark, medium).first()
+    assert m.n_train > 0 and m.n_test > 0
+    assert m.rmse_minutes < m.baseline_rmse_minutes
