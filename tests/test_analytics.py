@@ -206,3 +206,20 @@ def test_clearance_model_beats_the_mean(spark, medium):
     m = PW.clearance_time_model(spark, medium).first()
     assert m.n_train > 0 and m.n_test > 0
     assert m.rmse_minutes < m.baseline_rmse_minutes
+
+
+def test_top_roads_within_bounds(spark, medium):
+    counts = defaultdict(int)
+    for r in _rows(medium):
+        if r["road"] is not None:
+            counts[r["road"]] += 1
+    n = sum(counts.values())
+    kth = sorted(counts.values(), reverse=True)[min(19, len(counts) - 1)]
+    got = {r.road: r.count_est for r in PI.approx_top_roads(spark, medium).collect()}
+    assert len(got) <= 20
+    for road, est in got.items():
+        assert abs(est - counts[road]) <= 0.001 * n
+        assert counts[road] >= kth - 0.002 * n
+    for road, c in counts.items():
+        if c > kth + 0.002 * n:
+            assert road in got
