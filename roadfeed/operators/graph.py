@@ -1,15 +1,15 @@
 """Connected components over DataFrame edge lists.
 
-Min-label propagation: every vertex starts with its own id as label; each
-round a vertex takes the smallest label among itself and its neighbours, then
-jumps to its label's label (pointer jumping), which shortens long chains.
-Each round is a join plus a grouped min, all distributed; the driver only
-counts changed labels.  The label table is checkpointed into the session's
-checkpoint folder each round, so lineage stays short and a lost executor
-recomputes at most one round.
+Alternates two contractions until no edge changes: a *large star* hangs every
+larger neighbour of a vertex on the smallest vertex it sees, a *small star*
+does the same for its smaller neighbours.  Components end as stars around
+their smallest id.  Distances shrink geometrically, so a chain of n vertices
+needs about log(n) rounds, and the loop has no round limit: it ends only when
+the edges stand still.
 
-Vertex ids may be any orderable type (strings, structs); the component label
-is the smallest id of the component.
+Each round is grouped minima and joins, all distributed; the driver sees one
+count and one checksum.  Edges are checkpointed every round, so a lost
+executor recomputes at most one round.  Vertex ids may be any orderable type.
 """
 
 from __future__ import annotations
@@ -19,46 +19,49 @@ from pyspark.sql import functions as F
 
 from roadfeed.session import work_root
 
-MAX_ROUNDS = 200
 
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.unionByName(links.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
+    smallest = both.groupBy("hi").agg(F.min("lo").alias("near"))
+    return (
+        both.join(smallest, "hi")
+        .where(F.col("lo") > F.col("hi"))
+        .select(F.col("lo").alias("hi"), F.least("hi", "near").alias("lo"))
+        .distinct()
+    )
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    smallest = links.groupBy("hi").agg(F.min("lo").alias("near"))
+    moved = links.join(smallest, "hi").where(F.col("lo") != F.col("near"))
+    return smallest.select("hi", F.col("near").alias("lo")).unionByName(
+        moved.select(F.col("lo").alias("hi"), F.col("near").alias("lo"))
+    ).distinct()
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+
+def _state(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("hi", "lo"))).first())
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex id of its component.
 
     ``vertices`` has column ``id``; ``edges`` has ``src`` and ``dst`` (no
-    direction).  Returns ``id, component``.
+    direction; loops and nulls are ignored).  Returns ``id, component``.
     """
-    spark = vertices.sparkSession
-    work_root(spark)
-    undirected = (
-        edges.select("src", "dst")
-        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .where(F.col("src") != F.col("dst"))
+    work_root(vertices.sparkSession)
+    links = (
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
         .distinct()
         .checkpoint()
     )
-    labels = vertices.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
-    for _ in range(max_rounds):
-        # smallest label among the vertex and its neighbours
-        from_neighbours = undirected.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), "label"
-        )
-        stepped = labels.unionByName(from_neighbours).groupBy("id").agg(F.min("label").alias("label"))
-        # pointer jumping: take the label of the label when smaller
-        jumped = (
-            stepped.join(
-                stepped.select(F.col("id").alias("label"), F.col("label").alias("label2")), "label", "left"
-            )
-            .select("id", F.least("label", F.coalesce("label2", "label")).alias("label"))
-            .checkpoint()
-        )
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "id")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.select("id", F.col("label").alias("component"))
+    before, now = None, _state(links)
+    while now != before and now[0]:
+        links = _small_star(_large_star(links)).checkpoint()
+        before, now = now, _state(links)
+    return (
+        vertices.select("id").distinct()
+        .join(links.withColumnRenamed("hi", "id"), "id", "left")
+        .select("id", F.coalesce("lo", "id").alias("component"))
+    )

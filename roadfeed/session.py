@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -33,15 +33,19 @@ def local_session(cores: int = 8, app: str = "roadfeed") -> SparkSession:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for written tables and stream checkpoints.
 
-    Uses the cluster's ``spark.checkpoint.dir``; only when that is unset (a
-    bare local session) a fresh temporary folder is made and registered.
+    Taken from the session's ``spark.checkpoint.dir`` (or a folder already
+    given to ``setCheckpointDir``).  A session on a ``local`` master, whose
+    tasks all share this machine's disk, gets a fresh temporary folder when
+    neither is set; on a cluster the setting is required.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
     if not root:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="roadfeed-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -53,3 +57,14 @@ def run_folder(spark: SparkSession, name: str) -> str:
 def job_folder(spark: SparkSession, name: str) -> str:
     """A stable folder under the work root for a job whose objects are replaced in place."""
     return f"{work_root(spark)}/roadfeed/{name}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new folder under the work root and read back.
+
+    Cuts the lineage like a checkpoint, but in columnar files whose size Spark
+    knows, so later joins broadcast the table only when it is small.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -172,6 +172,17 @@ def test_weather_rolling_and_fill(spark, medium):
     assert (fill.obs_minute < fill.hour + np.timedelta64(1, "h")).all()
 
 
+def test_components_join_a_zigzag_chain(spark):
+    """0-n-1-(n-1)-2-...: the order in which a smallest label travels slowest."""
+    from roadfeed.operators.graph import connected_components
+
+    n = 600
+    order = [x for i in range(n // 2) for x in (i, n - 1 - i)]
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "src long, dst long")
+    got = connected_components(spark.range(n + 1), edges).groupBy("component").count().collect()
+    assert {(r.component, r["count"]) for r in got} == {(0, n), (n, 1)}
+
+
 def test_components_on_long_chains(spark):
     import random
 
