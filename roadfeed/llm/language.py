@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from roadfeed.session import written
 
-SAMPLE_ROWS = 2_000  # labelled rows that the text model is fitted on
+SAMPLE_ROWS = 2_000  # labelled rows, about, that the text model is fitted on
 SAMPLE_CHARS = 20_000  # characters of each that it reads
 BUCKETS = 1 << 16
 TEMPER = 0.1
@@ -55,7 +55,8 @@ def _buckets(text: bytes) -> np.ndarray:
 def fit(docs: DataFrame, text_col: str = "text", label_col: str = "lang", sample_rows: int = SAMPLE_ROWS) -> TextModel:
     """Trigram frequencies by language over a bounded sample of labelled rows."""
     labelled = docs.select(F.col(f"`{label_col}`").alias("label"), F.substring(F.col(f"`{text_col}`"), 1, SAMPLE_CHARS).alias("text"))
-    sample = labelled.dropna().orderBy(F.xxhash64("text"), "label").limit(sample_rows).toPandas()
+    share = min(1.0, sample_rows / max(1, docs.count()))
+    sample = labelled.dropna().sample(share, seed=1).limit(2 * sample_rows).toPandas()
     languages = sorted(set(sample["label"]))
     counts = np.full((BUCKETS, len(languages) + 1), 0.5)
     for label, text in zip(sample["label"], sample["text"]):

@@ -2,8 +2,9 @@
 
 Pages of one host come from one template.  Their trees are aligned by simple tree
 matching and merged into the host's *wrapper*, which remembers for every node the
-smallest and largest hash of its text: where both are equal the node is constant and
-belongs to the template, everywhere else it is a slot whose text is content.  A page's
+smallest and largest hash of its text and how many pages have it: a node with the same
+text on several pages is constant and belongs to the template, every other one is a slot
+whose text is content.  A page's
 text is then what stands in the content slots of its aligned tree.
 
 Markup that states its purpose goes first: an ``article`` or ``main`` element is the
@@ -20,9 +21,9 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from html import unescape
-from itertools import accumulate
+from operator import add
 from typing import NamedTuple
 
 import pandas as pd
@@ -189,11 +190,12 @@ def match_trees(a: Node, b: Node) -> list[tuple[Node, Node]]:
 
 
 class Wrapper(NamedTuple):
-    """A host's tree, with the smallest and largest text hash of each node."""
+    """A host's tree, with the smallest and largest text hash of each node and its number of pages."""
 
     shape: str
     low: list[int]
     high: list[int]
+    pages: list[int]
 
 
 def page_wrapper(page: Page) -> Wrapper:
@@ -202,21 +204,21 @@ def page_wrapper(page: Page) -> Wrapper:
     for number, text in page.blocks:
         texts[number].append(text)
     hashes = [xxhash.xxh64_intdigest(" ".join(texts[i])) >> 1 if i in texts else 0 for i in range(page.shape.count("\n") + 1)]
-    return Wrapper(page.shape, hashes, hashes)
+    return Wrapper(page.shape, hashes, hashes, [1] * len(hashes))
 
 
 def merge_wrappers(a: Wrapper, b: Wrapper) -> Wrapper:
     """One wrapper for the pages of both."""
     if a.shape == b.shape:
-        return Wrapper(a.shape, list(map(min, a.low, b.low)), list(map(max, a.high, b.high)))
+        return Wrapper(a.shape, list(map(min, a.low, b.low)), list(map(max, a.high, b.high)), list(map(add, a.pages, b.pages)))
     first, second = tree(a.shape), tree(b.shape)
     partner = {y: x for x, y in match_trees(first, second)}
-    values = {x: (a.low[x.number], a.high[x.number]) for x in _walk(first)}
+    values = {x: (a.low[x.number], a.high[x.number], a.pages[x.number]) for x in _walk(first)}
     for y in _walk(second):
-        low, high = b.low[y.number], b.high[y.number]
+        low, high, pages = b.low[y.number], b.high[y.number], b.pages[y.number]
         if y in partner:
             x = partner[y]
-            values[x] = min(values[x][0], low), max(values[x][1], high)
+            values[x] = min(values[x][0], low), max(values[x][1], high), values[x][2] + pages
             after = 0
             for child in y.children:  # nodes that only the second tree has go behind their aligned neighbour
                 if child in partner:
@@ -225,15 +227,14 @@ def merge_wrappers(a: Wrapper, b: Wrapper) -> Wrapper:
                     x.children.insert(after, child)
                     after += 1
         else:
-            values[y] = low, high
-    lines, low, high, stack = [], [], [], [(first, 0)]
+            values[y] = low, high, pages
+    lines, kept, stack = [], [], [(first, 0)]
     while stack:
         node, depth = stack.pop()
         lines.append(f"{depth} {node.label}")
-        low.append(values[node][0])
-        high.append(values[node][1])
+        kept.append(values[node])
         stack += [(c, depth + 1) for c in reversed(node.children)]
-    return Wrapper("\n".join(lines), low, high)
+    return Wrapper("\n".join(lines), *map(list, zip(*kept)))
 
 
 def _walk(node: Node) -> list[Node]:
@@ -244,9 +245,9 @@ def _walk(node: Node) -> list[Node]:
     return out
 
 
-def content_nodes(shape: str, wrapper: Wrapper) -> set[int]:
-    """The nodes of a page's tree whose text is content."""
-    varies = {a.number: wrapper.low[b.number] != wrapper.high[b.number] for a, b in match_trees(tree(shape), tree(wrapper.shape))}
+def content_nodes(shape: str, wrapper: str, constant: Sequence[bool]) -> set[int]:
+    """The nodes of a page's tree whose text is content, given the host's tree and its constant nodes."""
+    fixed = {a.number for a, b in match_trees(tree(shape), tree(wrapper)) if constant[b.number]}
     place: dict[int, str] = {}
     stack = [(tree(shape), "")]
     while stack:
@@ -256,7 +257,7 @@ def content_nodes(shape: str, wrapper: Wrapper) -> set[int]:
         stack += [(c, place[node.number]) for c in node.children]
     declared = {n for n, p in place.items() if p == "c"}
     free = {n for n, p in place.items() if p == ""}
-    return declared or {n for n in free if varies.get(n, True)} or free
+    return declared or (free - fixed) or free
 
 
 def _host(url: str | None) -> str:
@@ -264,18 +265,18 @@ def _host(url: str | None) -> str:
     return found[1].lower() if found else ""
 
 
-WRAPPER = "host string, salt int, shape string, low array<long>, high array<long>"
+WRAPPER = "host string, salt int, shape string, low array<long>, high array<long>, pages array<long>"
 
 
 def _merged(rows: Iterator[tuple], salt: int = 0) -> pd.DataFrame:
     wrappers: dict[str, Wrapper] = {}
     for host, wrapper in rows:
         wrappers[host] = merge_wrappers(wrappers[host], wrapper) if host in wrappers else wrapper
-    return pd.DataFrame([(h, salt, *w) for h, w in wrappers.items()], columns=["host", "salt", "shape", "low", "high"])
+    return pd.DataFrame([(h, salt, *w) for h, w in wrappers.items()], columns=["host", "salt", "shape", "low", "high", "pages"])
 
 
 def induce_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """One wrapper per host of ``pages``: ``host, shape, low, high``."""
+    """One wrapper per host of ``pages``: ``host, shape, low, high, pages``."""
 
     def by_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for n, batch in enumerate(batches):
@@ -285,7 +286,8 @@ def induce_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "htm
             yield out
 
     def together(group: pd.DataFrame) -> pd.DataFrame:
-        return _merged((h, Wrapper(s, list(low), list(high))) for h, s, low, high in zip(group["host"], group["shape"], group["low"], group["high"]))
+        columns = (group[c] for c in ("host", "shape", "low", "high", "pages"))
+        return _merged((host, Wrapper(shape, *map(list, counts))) for host, shape, *counts in zip(*columns))
 
     rows = pages.select(F.col(f"`{url_col}`").alias("url"), F.col(f"`{html_col}`").alias("html")).mapInPandas(by_batch, WRAPPER)
     return rows.groupBy("host", "salt").applyInPandas(together, WRAPPER).groupBy("host").applyInPandas(together, WRAPPER).drop("salt")
@@ -300,22 +302,23 @@ def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") ->
     wrappers = written(induce_wrappers(pages, url_col, html_col), "page_wrappers")
 
     @F.pandas_udf("string")
-    def extract(htmls: pd.Series, shapes: pd.Series, lows: pd.Series, highs: pd.Series) -> pd.Series:
-        known: dict[tuple[str, str], set[int]] = {}
+    def extract(htmls: pd.Series, shapes: pd.Series, constants: pd.Series) -> pd.Series:
+        known: dict[tuple[str, str, bytes], set[int]] = {}
         out = []
-        for html, shape, low, high in zip(htmls, shapes, lows, highs):
+        for html, shape, constant in zip(htmls, shapes, constants):
             page = parse_page(html or "")
-            # Wrappers of two hosts with one shape may still differ in what varies.
-            key = page.shape, f"{shape}{(low != high).tolist()}"
+            key = page.shape, shape, constant.tobytes()
             if key not in known:
-                known[key] = content_nodes(page.shape, Wrapper(shape, low, high))
+                known[key] = content_nodes(page.shape, shape, constant)
             out.append(" ".join(text for number, text in page.blocks if number in known[key]))
         return pd.Series(out, dtype=object)
 
     kept = [F.col(f"`{c}`") for c in pages.columns if c != html_col]
     host = F.lower(F.regexp_extract(F.coalesce(F.col(f"`{url_col}`"), F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1))
     rows = pages.select(F.struct(*kept).alias("row"), F.col(f"`{html_col}`").alias("html"), host.alias("host"))
-    return rows.join(wrappers, "host", "left").select("row", extract("html", "shape", "low", "high").alias("text"))
+    constant = F.transform("pages", lambda n, i: (n > 1) & (F.get("low", i) == F.get("high", i)))
+    known = wrappers.select("host", "shape", constant.alias("constant"))
+    return rows.join(known, "host", "left").select("row", extract("html", "shape", "constant").alias("text"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
