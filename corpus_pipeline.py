@@ -37,7 +37,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token sequences of power-of-two lengths."""
-    pieces = packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    pieces = packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     return pieces.withColumnRenamed("id", "doc_id")
 
 

@@ -9,46 +9,28 @@ one bucket at a time and gets equal lengths.
 
 from __future__ import annotations
 
+import base64
 import os
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
-CACHED = 400_000  # distinct text pieces whose ids a worker remembers
-
 # How the vocabulary's published rules split text before merging bytes.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-
-
-class Encoder:
-    """Token ids of texts as little-endian unsigned 32-bit numbers.
-
-    Merges never cross the pieces, so each distinct piece is encoded once and
-    then looked up; the ids equal those of encoding whole texts.
-    """
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-    def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker on each core
-        self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}
+def load_encoding(ranks_file: str):
+    """The byte-level vocabulary of a file of base64 tokens and their ranks."""
+    import tiktoken
 
-    def __call__(self, text: str) -> bytes:
-        pieces = PIECES.findall(text)
-        new = list(set(pieces).difference(self._known))
-        if len(self._known) + len(new) > CACHED:
-            self._known, new = {}, list(set(pieces))
-        for piece, ids in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._known[piece] = np.array(ids.ids, "<u4").tobytes()
-        return b"".join(map(self._known.__getitem__, pieces))
+    with open(ranks_file, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
 def piece_lengths(tokens: int, longest: int = SEQUENCE_TOKENS) -> list[int]:
@@ -57,7 +39,7 @@ def piece_lengths(tokens: int, longest: int = SEQUENCE_TOKENS) -> list[int]:
     return [longest] * (tokens // longest) + [1 << b for b in reversed(range(rest.bit_length())) if rest >> b & 1]
 
 
-def pack(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
+def pack(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text",
          sequence_tokens: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
     """One row per piece: ``id, start, length, ids, doc_tokens, bucket, sequence_id, offset``.
 
@@ -67,11 +49,11 @@ def pack(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col:
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, end = Encoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        encoding, end = load_encoding(ranks_file), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
             for doc, text in zip(batch["id"], batch["text"]):
-                ids, start = encode(text or "") + end, 0
+                ids, start = encoding.encode_to_numpy(text or "").astype("<u4").tobytes() + end, 0
                 for length in piece_lengths(len(ids) // 4, sequence_tokens):
                     rows.append((doc, start, length, ids[4 * start : 4 * (start + length)], len(ids) // 4, length.bit_length() - 1))
                     start += length
@@ -86,7 +68,7 @@ def pack(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col:
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed, with a checksum of each piece's ids; the vocabulary lies in ``$TOKENIZER_DIR``."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    pieces = pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    pieces = pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     return pieces.select(
         F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "bucket"
     )
