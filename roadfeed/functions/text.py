@@ -47,11 +47,18 @@ def incident_request_path(base: str, bbox: Column) -> Column:
 INCIDENT_REQUEST_PARAMS = "projection=EPSG4326&expandCluster=true&key=" + KEY_PLACEHOLDER
 
 
+def plain_number(x: Column) -> Column:
+    """Shortest decimal text that gives the number back, never with an exponent."""
+    text = x.cast("string")
+    spelled = F.regexp_replace(text.cast("decimal(38,20)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(text.contains("E"), spelled).otherwise(text)
+
+
 def forecast_request_path(base: str, lat: Column, lon: Column) -> Column:
     """Forecast request: ``{base}/{KEY}/{lat},{lon}``, latitude first."""
     return F.concat(
         F.lit(base), F.lit("/" + KEY_PLACEHOLDER + "/"),
-        lat.cast("string"), F.lit(","), lon.cast("string"),
+        plain_number(lat), F.lit(","), plain_number(lon),
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # "Mon, 19 Oct 2026 14:35:42 GMT": the weekday is skipped, the zone must be GMT or UTC.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
 HTTP_DATE_PATTERN = r"^[A-Za-z]{3}, (\d{2} [A-Za-z]{3} \d{4} \d{2}:\d{2}:\d{2}) (?:GMT|UTC)$"
 
 
@@ -72,8 +73,13 @@ def http_date_minute(text: Column) -> Column:
     return utc_minute(http_date(text))
 
 
+def epoch_timestamp(seconds: Column) -> Column:
+    """Timestamp of whole epoch seconds; NULL outside the years 1 to 9999."""
+    return F.timestamp_seconds(F.when(seconds.between(FIRST_SECOND, LAST_SECOND), seconds))
+
+
 def epoch_minute(seconds: Column) -> Column:
-    return F.timestamp_seconds(epoch_floor(seconds, 60))
+    return epoch_timestamp(epoch_floor(seconds, 60))
 
 
 def whole_seconds(ts: Column) -> Column:

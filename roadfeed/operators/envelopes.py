@@ -18,13 +18,24 @@ from roadfeed.operators.scan import running_max_before
 INCIDENT = "incident"
 FORECAST = "forecast"
 
+# A JSON number, literal or string with nothing around it but white space.
+SCALAR = r'^\s*(?:-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?|true|false|null|"(?:[^"\\]|\\.)*")\s*$'
+
 
 def complete_json(body: Column, v: Column) -> Column:
-    """The body is one complete JSON value: it parsed, and an object or array is
-    not followed by stray text (the parser stops after the first value)."""
+    """The body is one complete JSON value.
+
+    The parser stops after the first value.  A scalar must therefore fill the body;
+    text behind an object or array shows either at the body's end or as a bracket
+    followed by neither a comma nor another closing bracket.  Such a bracket may
+    also stand inside a string, so only those bodies are parsed again, as the one
+    element of an array.
+    """
+    alone = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
     return v.isNotNull() & (
-        F.when(J.is_object(v), body.rlike(r"\}\s*$"))
-        .when(J.as_array(v).isNotNull(), body.rlike(r"\]\s*$"))
+        F.when(~body.rlike(r"^\s*[{\[]"), body.rlike(SCALAR))
+        .when(~body.rlike(r"[}\]]\s*$"), F.lit(False))
+        .when(body.rlike(r"[}\]]\s*[^\s,}\]]"), J.has(alone, "$[0]") & ~J.has(alone, "$[1]"))
         .otherwise(F.lit(True))
     )
 
@@ -60,10 +71,10 @@ def envelope_duplicates(env: DataFrame, feed: str) -> DataFrame:
     """Envelope ids landed more than once, and whether all copies are equal.
 
     Copies are compared through a hash of the whole row, computed map-side,
-    so only (id, hash) pairs are shuffled.  ``xxhash64`` over the columns
-    treats two NULLs as equal.
+    so only (id, hash) pairs are shuffled.  Hashes pass over NULLs, so each
+    column goes in with a flag; two NULLs are equal.
     """
-    cols = [F.col(c) for c in env.columns]
+    cols = [c for name in env.columns for c in (F.col(name), F.col(name).isNull())]
     return (
         env.select("envelope_id", F.xxhash64(*cols).alias("h"), F.hash(*cols).alias("h2"))
         .groupBy("envelope_id")

@@ -117,7 +117,7 @@ def grid_density(rows: DataFrame, cells_per_degree: int = 10) -> DataFrame:
 
 def _row_hash(cols: list[str]) -> list[Column]:
     """Two independent 64-bit hashes of the columns (NULL-aware), computed map-side."""
-    c = [F.col(x) for x in cols]
+    c = [y for x in cols for y in (F.col(x), F.col(x).isNull())]  # hashes pass over NULLs
     return [F.xxhash64(*c).alias("__h1"), F.hash(*c).alias("__h2")]
 
 

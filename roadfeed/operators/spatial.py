@@ -100,11 +100,12 @@ def nearest(
         .select("lon", "lat", F.floor(F.col("lon") / cell).alias("pcx"), F.floor(F.col("lat") / cell).alias("pcy"))
         .checkpoint()
     )
+    n_cols = int(math.ceil(360.0 / cell))
     site_cells = sites.select(
         "name", F.col("lon").alias("s_lon"), F.col("lat").alias("s_lat"),
-        F.floor(F.col("lon") / cell).alias("cx"), F.floor(F.col("lat") / cell).alias("cy"),
+        (F.pmod(F.floor(F.col("lon") / cell) + F.lit(n_cols // 2), F.lit(n_cols)) - F.lit(n_cols // 2)).alias("cx"),
+        F.floor(F.col("lat") / cell).alias("cy"),
     )
-    n_cols = int(math.ceil(360.0 / cell))
     settled: DataFrame | None = None
     r = start_radius
     pending = pts

@@ -20,7 +20,7 @@ from pyspark.sql.window import Window
 
 from roadfeed.functions import json as J
 from roadfeed.functions.geo import latitude_first_json, point
-from roadfeed.functions.time import epoch_minute, utc_text, wall_clock
+from roadfeed.functions.time import epoch_minute, epoch_timestamp, utc_text, wall_clock
 from roadfeed.operators.envelopes import complete_json
 
 TOP_REQUIRED = ["latitude", "longitude", "timezone"]
@@ -164,7 +164,7 @@ def points(kept: DataFrame) -> DataFrame:
 
 
 def epoch_minutes(kept: DataFrame, tz: str = "UTC") -> DataFrame:
-    ts = F.timestamp_seconds(F.col("ts"))
+    ts = epoch_timestamp(F.col("ts"))
     return kept.select(
         "envelope_id",
         "ts",
@@ -226,7 +226,7 @@ def alert_fields(a: Column, top_lon: Column, top_lat: Column) -> dict[str, Colum
         "location": point(lon, lat),
         "ts": J.integral(f("time")),
         "expires_epoch": expires_epoch,
-        "expires": F.timestamp_seconds(expires_epoch),
+        "expires": epoch_timestamp(expires_epoch),
         "title": J.text(f("title")),
         "description": J.text(f("description")),
         "uri": J.text(f("uri")),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from roadfeed.functions.time import utc_day, utc_hour, wall_clock, whole_seconds
+from roadfeed.functions.time import epoch_timestamp, utc_day, utc_hour, wall_clock, whole_seconds
 from roadfeed.operators.spatial import nearest, points_in_boxes
 from roadfeed.session import work_root
 
@@ -36,14 +36,14 @@ def hourly_city(current: DataFrame) -> DataFrame:
 
 def known_zones(spark) -> DataFrame:
     """IANA zone names (a few hundred rows: a proven bound, safe to broadcast)."""
-    names = sorted(z for z in zoneinfo.available_timezones() if "/" in z or z in ("UTC", "GMT"))
+    names = sorted(zoneinfo.available_timezones() & set(spark._jvm.java.time.ZoneId.getAvailableZoneIds()))
     return spark.createDataFrame([(z,) for z in names], "timezone string")
 
 
 def daily_local(current: DataFrame) -> DataFrame:
     zones = F.broadcast(known_zones(current.sparkSession))
     valid = current.where(F.col("temp").isNotNull()).join(zones, "timezone", "left_semi")
-    local = wall_clock(F.timestamp_seconds(F.col("ts")), F.col("timezone"))
+    local = wall_clock(epoch_timestamp(F.col("ts")), F.col("timezone"))
     return valid.groupBy("city", utc_day(local).alias("local_day")).agg(
         F.min("temp").alias("min_temp"), F.max("temp").alias("max_temp"), F.count(F.lit(1)).alias("n_obs")
     )
@@ -128,8 +128,8 @@ def active_intervals(dedup: DataFrame) -> DataFrame:
     """Merge each city's overlapping or touching alert periods [ts, expires)."""
     iv = dedup.where(
         F.col("ts").isNotNull() & F.col("expires").isNotNull()
-        & (F.col("expires") > F.timestamp_seconds(F.col("ts")))
-    ).select("city", F.timestamp_seconds(F.col("ts")).alias("start"), F.col("expires").alias("end"))
+        & (F.col("expires") > epoch_timestamp(F.col("ts")))
+    ).select("city", epoch_timestamp(F.col("ts")).alias("start"), F.col("expires").alias("end"))
     w = Window.partitionBy("city").orderBy("start", "end")
     prev_end = F.max("end").over(w.rowsBetween(Window.unboundedPreceding, -1))
     islands = iv.withColumn("__new", F.when(prev_end.isNull() | (F.col("start") > prev_end), 1).otherwise(0))

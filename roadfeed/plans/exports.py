@@ -171,7 +171,7 @@ def snapshot_compaction(spark: SparkSession, root: str, day: str = DEFAULT_DAY)
     ).where(F.col("day") == F.lit(day).cast("date"))
     table_path = job_folder(spark, f"compacted/{_digest(root)}")
     replace_partitions(rows, table_path, ["region", "day"])
-    out = spark.read.parquet(table_path).where(F.col("day") == F.lit(day).cast("date"))
+    out = spark.read.schema(rows.schema).parquet(table_path).where(F.col("day") == F.lit(day).cast("date"))
     return out.select(
         "region", "day", "date", "incedent_id", "category", "magnitude", "location", "description",
         "delay", "length", "road",

@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 from roadfeed.functions.time import utc_day
 from roadfeed.operators import incident_analytics as A
 from roadfeed.session import work_root
-from roadfeed.sinks.tables import path_exists, replace_partitions
+from roadfeed.sinks import versions
 from roadfeed.streaming import state
 
 
@@ -45,8 +45,9 @@ def merge_incidents(spark: SparkSession, rows: DataFrame, kept: DataFrame, table
         )
     )
     inc_path = f"{table}/incidents"
-    if path_exists(spark, inc_path):
-        old = spark.read.parquet(inc_path).drop("bucket").join(batch.select(*INCIDENT_KEYS), INCIDENT_KEYS, "left_semi")
+    table_rows = versions.read(spark, inc_path)
+    if table_rows is not None:
+        old = table_rows.drop("bucket").join(batch.select(*INCIDENT_KEYS), INCIDENT_KEYS, "left_semi")
         batch = (
             old.unionByName(batch)
             .groupBy(*INCIDENT_KEYS)
@@ -57,21 +58,22 @@ def merge_incidents(spark: SparkSession, rows: DataFrame, kept: DataFrame, table
 
     snaps = kept.select("region", "snapshot", utc_day(F.col("snapshot")).alias("day"))
     snap_path = f"{table}/snapshots"
-    if path_exists(spark, snap_path):
-        old = spark.read.parquet(snap_path).join(snaps.select("day").distinct(), "day", "left_semi")
-        snaps = old.unionByName(snaps.select(*old.columns))
-    replace_partitions(snaps.distinct().checkpoint(), snap_path, ["day"])
+    days = versions.values(snaps, "day")
+    old = versions.read(spark, snap_path, days)
+    if old is not None:
+        snaps = old.unionByName(snaps)
+    versions.replace(snaps.distinct(), snap_path, "day", days)
 
 
 def incident_table(spark: SparkSession, table: str) -> DataFrame:
     """The incident table: state 'active' when the incident is in its region's
     latest snapshot, else 'cleared' at the region's next snapshot after it."""
-    snaps = spark.read.parquet(f"{table}/snapshots")
+    snaps = versions.read(spark, f"{table}/snapshots")
     w = Window.partitionBy("region").orderBy("snapshot")
     nxt = snaps.select(
         "region", F.col("snapshot").alias("last_seen"), F.lead("snapshot").over(w).alias("cleared_at")
     )
-    inc = spark.read.parquet(f"{table}/incidents").drop("bucket")
+    inc = versions.read(spark, f"{table}/incidents").drop("bucket")
     return inc.join(nxt, ["region", "last_seen"], "left").select(
         "region",
         "incedent_id",
@@ -92,14 +94,15 @@ def merge_latest_weather(spark: SparkSession, current: DataFrame, table: str) ->
     """Keep per city the observation with the greatest minute; older
     observations arriving later never overwrite a newer one."""
     batch = current.groupBy("city").agg(F.max(F.struct(*LATEST_FIELDS)).alias("r"))
-    if path_exists(spark, table):
-        old = spark.read.parquet(table).drop("bucket").join(batch.select("city"), "city", "left_semi")
+    table_rows = versions.read(spark, table)
+    if table_rows is not None:
+        old = table_rows.drop("bucket").join(batch.select("city"), "city", "left_semi")
         batch = old.unionByName(batch).groupBy("city").agg(F.max("r").alias("r"))
     state.upsert(spark, batch, ["city"], table)
 
 
 def latest_weather_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select("city", *[F.col(f"r.{c}").alias(c) for c in LATEST_FIELDS])
+    return versions.read(spark, table).select("city", *[F.col(f"r.{c}").alias(c) for c in LATEST_FIELDS])
 
 
 HISTORY_ATTRS = ["category", "magnitude", "description", "road"]
@@ -123,29 +126,28 @@ def merge_history(spark: SparkSession, rows: DataFrame, kept: DataFrame, table:
     )
     batch_snaps = kept.select("region", F.col("snapshot").alias("date"), utc_day(F.col("snapshot")).alias("day"))
     replaced = None
-    if path_exists(spark, points_path):
-        old_days = spark.read.parquet(points_path).join(batch_snaps.select("day").distinct(), "day", "left_semi")
+    days = versions.values(batch_snaps, "day")
+    old_days = versions.read(spark, points_path, days)
+    if old_days is not None:
         replaced = old_days.join(batch_snaps, ["region", "date", "day"], "left_semi").select(
             "region", "incedent_id"
         ).checkpoint()
         kept_old = old_days.join(batch_snaps, ["region", "date", "day"], "left_anti")
         new_points = kept_old.unionByName(new_points.select(*kept_old.columns))
-    replace_partitions(new_points.checkpoint(), points_path, ["day"])
+    versions.replace(new_points, points_path, "day", days)
 
     snaps = batch_snaps.select("region", F.col("date").alias("snapshot"), "day")
-    had_snaps = path_exists(spark, snaps_path)
+    old_index = versions.read(spark, snaps_path)
     old_next = None
-    if had_snaps:
-        old_index = spark.read.parquet(snaps_path)
+    if old_index is not None:
         old_next = A.snapshot_sequence(old_index.select("region", "snapshot")).select(
             "region", F.col("date").alias("last_seen"), F.col("next_date").alias("old_next")
         ).checkpoint()
-        old = old_index.join(snaps.select("day").distinct(), "day", "left_semi")
-        snaps = old.unionByName(snaps.select(*old.columns))
-    replace_partitions(snaps.distinct().checkpoint(), snaps_path, ["day"])
+        snaps = versions.read(spark, snaps_path, days).unionByName(snaps)
+    versions.replace(snaps.distinct(), snaps_path, "day", days)
 
-    points = spark.read.parquet(points_path)
-    all_snaps = spark.read.parquet(snaps_path)
+    points = versions.read(spark, points_path)
+    all_snaps = versions.read(spark, snaps_path)
     seq = A.snapshot_sequence(all_snaps.select("region", "snapshot"))
     touched = rows.where(F.col("incedent_id").isNotNull()).select("region", "incedent_id")
     if replaced is not None:
@@ -170,9 +172,9 @@ def merge_history(spark: SparkSession, rows: DataFrame, kept: DataFrame, table:
         .join(seq.select("region", F.col("date").alias("last_seen"), F.col("next_date").alias("cleared_at")),
               ["region", "last_seen"], "left")
     )
-    versions = A.history_versions(their_points, clearing)
-    state.delete_and_insert(spark, touched, versions, ["region", "incedent_id"], versions_path)
+    history = A.history_versions(their_points, clearing)
+    state.delete_and_insert(spark, touched, history, ["region", "incedent_id"], versions_path)
 
 
 def history_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(f"{table}/versions").drop("bucket")
+    return versions.read(spark, f"{table}/versions").drop("bucket")

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import gzip
 import os
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -28,7 +29,10 @@ REPORT_SCHEMA_SUFFIX = "object_key string, n_bytes bigint"
 def _filesystem(root: str):
     from pyarrow import fs as pafs
 
-    uri = root if "://" in root else "file://" + os.path.abspath(root)
+    # Spark names S3 s3a:// (or s3n://); a path without a scheme, or file:/..., is a local one.
+    uri = re.sub(r"^s3[an]://", "s3://", root)
+    if "://" not in uri:
+        uri = "file://" + os.path.abspath(uri.removeprefix("file:"))
     return pafs.FileSystem.from_uri(uri)
 
 

@@ -53,12 +53,6 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> N
 
 
 def path_exists(spark, path: str) -> bool:
-    """True when ``path`` holds a readable table: data files or partition
-    folders (a dynamic partition overwrite leaves no root ``_SUCCESS``)."""
-    from pyarrow import fs as pafs
-
-    from roadfeed.sinks.objects import _filesystem
-
-    fs, base = _filesystem(path)
-    sel = pafs.FileSelector(base.rstrip("/"), recursive=False, allow_not_found=True)
-    return any(not i.base_name.startswith((".", "_")) for i in fs.get_file_info(sel))
+    """True when ``path`` exists in the storage that Spark reads it from."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)

@@ -1,0 +1,84 @@
+"""Tables that change by whole partitions, one atomic version at a time.
+
+A change writes the new rows of its partitions to a folder of their own, then
+publishes a small version file that says which folder holds which partition.
+Readers take the newest version file, so they see a change whole or not at all, a
+stop at any point leaves the previous version in place, and a partition may become
+empty.  Only the partitions asked for are read.
+
+Folders of older versions are left for readers still using them; remove them by age.
+All access to storage goes through Spark's own file systems.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _storage(spark: SparkSession, path: str):
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def _names(spark: SparkSession, folder: str) -> list[str]:
+    fs, target = _storage(spark, folder)
+    return sorted(s.getPath().getName() for s in fs.listStatus(target)) if fs.exists(target) else []
+
+
+def _current(spark: SparkSession, path: str) -> dict | None:
+    """The newest version: its number, the table's schema and the folder of each partition."""
+    numbers = [n for n in _names(spark, f"{path}/_versions") if n.isdigit()]
+    if not numbers:
+        return None
+    fs, target = _storage(spark, f"{path}/_versions/{numbers[-1]}")
+    stream = fs.open(target)
+    try:
+        return json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def _publish(spark: SparkSession, path: str, version: dict) -> None:
+    """Put the version file in place with one rename; fails if another writer was first."""
+    fs, draft = _storage(spark, f"{path}/_versions/_{uuid.uuid4().hex}")
+    stream = fs.create(draft, False)
+    stream.write(bytearray(json.dumps(version).encode()))
+    stream.close()
+    _, target = _storage(spark, f"{path}/_versions/{version['number']:012d}")
+    if fs.exists(target) or not fs.rename(draft, target):
+        raise RuntimeError(f"another writer changed {path} at the same time")
+
+
+def values(df: DataFrame, column: str) -> list[str | None]:
+    """The distinct partitions in ``df``: a few days or buckets per change."""
+    return [r[0] for r in df.select(F.col(column).cast("string")).distinct().collect()]
+
+
+def read(spark: SparkSession, path: str, parts: list[str | None] | None = None) -> DataFrame | None:
+    """The table, or only its partitions ``parts``; None before its first version."""
+    version = _current(spark, path)
+    if version is None:
+        return None
+    schema = StructType.fromJson(version["schema"])
+    wanted = version["parts"].keys() if parts is None else {NULL_PARTITION if p is None else p for p in parts}
+    folders = [f"{path}/{folder}" for part, folder in sorted(version["parts"].items()) if part in wanted]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def replace(df: DataFrame, path: str, column: str, parts: list[str | None]) -> None:
+    """Make ``df`` the content of the partitions ``parts`` and of those it has rows for."""
+    spark = df.sparkSession
+    version = _current(spark, path) or {"number": 0, "parts": {}}
+    data = f"data-{uuid.uuid4().hex}"
+    df.withColumn("_part", F.col(column).cast("string")).write.partitionBy("_part").parquet(f"{path}/{data}")
+    gone = {NULL_PARTITION if p is None else p for p in parts}
+    kept = {p: folder for p, folder in version["parts"].items() if p not in gone}
+    new = {n.partition("=")[2]: f"{data}/{n}" for n in _names(spark, f"{path}/{data}") if n.startswith("_part=")}
+    _publish(spark, path, {"number": version["number"] + 1, "schema": df.schema.jsonValue(), "parts": kept | new})

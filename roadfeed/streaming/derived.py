@@ -21,7 +21,7 @@ from roadfeed.functions.time import utc_floor
 from roadfeed.operators import incidents as I
 from roadfeed.operators import weather as W
 from roadfeed.session import run_folder
-from roadfeed.sinks.tables import path_exists, replace_partitions
+from roadfeed.sinks import versions
 from roadfeed.sources import tables
 from roadfeed.streaming import state
 from roadfeed.streaming.incidents import envelope_stream, rows_of, run_incident_stream
@@ -103,7 +103,7 @@ def stream_new_incidents(spark: SparkSession, root: str) -> DataFrame:
     """One streamed run of first sightings; returns one row per incident."""
     work = run_folder(spark, "new_incidents")
     first_sightings(spark, tables.table_path(root, "incident_envelopes"), work)
-    return spark.read.parquet(f"{work}/first_seen").drop("bucket")
+    return versions.read(spark, f"{work}/first_seen").drop("bucket")
 
 
 def first_alerts(spark: SparkSession, source: str, work: str, once: bool = True):
@@ -126,14 +126,14 @@ def stream_alert_dedup(spark: SparkSession, root: str) -> DataFrame:
     """One streamed run of alert deduplication; returns one row per city and alert."""
     work = run_folder(spark, "alert_dedup")
     first_alerts(spark, tables.table_path(root, "forecast_envelopes"), work)
-    return spark.read.parquet(f"{work}/alerts").drop("bucket")
+    return versions.read(spark, f"{work}/alerts").drop("bucket")
 
 
 # ------------------------------------------- outputs over kept snapshots
 
 
-def _days(winners: DataFrame, replaced: DataFrame | None) -> DataFrame:
-    d = winners.select("day")
+def _days(candidates: DataFrame, replaced: DataFrame | None) -> DataFrame:
+    d = candidates.select("day")
     return (d.unionByName(replaced.select("day")) if replaced is not None else d).distinct()
 
 
@@ -156,14 +156,13 @@ def category_windows_for(rows: DataFrame) -> DataFrame:
 def category_window_updater(out_path: str):
     """Recompute the windows of every day whose kept snapshots changed."""
 
-    def update(spark: SparkSession, winners: DataFrame, replaced: DataFrame | None, state_path: str) -> None:
-        days = _days(winners, replaced)
-        snaps = spark.read.parquet(state_path).join(days, "day", "left_semi")
-        rows = rows_of(snaps)
+    def update(spark: SparkSession, candidates: DataFrame, replaced: DataFrame | None, state_path: str) -> None:
+        days = versions.values(_days(candidates, replaced), "day")
+        rows = rows_of(versions.read(spark, state_path, days))
         out = category_windows_for(rows).withColumn(
             "day", F.date_from_unix_date(F.floor(F.unix_seconds("window_start") / 86400).cast("int"))
         )
-        replace_partitions(out.checkpoint(), out_path, ["day"])
+        versions.replace(out, out_path, "day", days)
 
     return update
 
@@ -175,11 +174,12 @@ def stream_category_windows(spark: SparkSession, root: str) -> DataFrame:
         spark, tables.table_path(root, "incident_envelopes"), work, f"{work}/objects",
         on_change=category_window_updater(f"{work}/windows"),
     )
-    if not path_exists(spark, f"{work}/windows"):
+    windows = versions.read(spark, f"{work}/windows")
+    if windows is None:
         return spark.createDataFrame(
             [], "window_start timestamp, window_end timestamp, category string, n_incidents bigint"
         )
-    return spark.read.parquet(f"{work}/windows").drop("day")
+    return windows.drop("day")
 
 
 def sessions_for(rows: DataFrame) -> DataFrame:
@@ -205,12 +205,12 @@ def sessions_for(rows: DataFrame) -> DataFrame:
 def road_session_updater(out_path: str):
     """Recompute the sessions of every road whose events may have changed."""
 
-    def update(spark: SparkSession, winners: DataFrame, replaced: DataFrame | None, state_path: str) -> None:
-        touched = winners.select(F.explode("rows.road").alias("road"))
+    def update(spark: SparkSession, candidates: DataFrame, replaced: DataFrame | None, state_path: str) -> None:
+        touched = candidates.select(F.explode("rows.road").alias("road"))
         if replaced is not None:
             touched = touched.unionByName(replaced.select(F.explode("rows.road").alias("road")))
         roads = touched.where(F.col("road").isNotNull()).distinct().checkpoint()
-        rows = rows_of(spark.read.parquet(state_path)).join(roads, "road", "left_semi")
+        rows = rows_of(versions.read(spark, state_path)).join(roads, "road", "left_semi")
         state.delete_and_insert(spark, roads, sessions_for(rows), ["road"], out_path)
 
     return update
@@ -223,8 +223,9 @@ def stream_road_sessions(spark: SparkSession, root: str) -> DataFrame:
         spark, tables.table_path(root, "incident_envelopes"), work, f"{work}/objects",
         on_change=road_session_updater(f"{work}/sessions"),
     )
-    if not path_exists(spark, f"{work}/sessions"):
+    sessions = versions.read(spark, f"{work}/sessions")
+    if sessions is None:
         return spark.createDataFrame(
             [], "road string, session_start timestamp, session_end timestamp, n_snapshots bigint, max_delay bigint"
         )
-    return spark.read.parquet(f"{work}/sessions").drop("bucket")
+    return sessions.drop("bucket")

@@ -7,7 +7,7 @@ state table (see :mod:`roadfeed.streaming.state`).  Only keys whose winner
 changed get their object rewritten, so a late response replaces an object
 exactly when it is the latest by (fetched_at, envelope_id).  Progress lives
 in the query checkpoint; after a stop, the next run resumes where it left
-off, and a replayed batch is a no-op.
+off; a replayed batch changes no state but redoes what depends on it.
 """
 
 from __future__ import annotations
@@ -19,8 +19,7 @@ from roadfeed.functions.text import incident_object_key
 from roadfeed.functions.time import utc_day
 from roadfeed.operators import envelopes as E
 from roadfeed.operators import incidents as I
-from roadfeed.sinks import objects, render
-from roadfeed.sinks.tables import replace_partitions
+from roadfeed.sinks import objects, render, versions
 from roadfeed.session import work_root
 from roadfeed.sources.tables import INCIDENT_ENVELOPE_SCHEMA, table_path
 from roadfeed.streaming import state
@@ -80,8 +79,9 @@ class IncidentSnapshotSink:
             E.redacted_error(E.INCIDENT, F.col("error")).alias("error"),
             F.lit(batch_id).alias("batch_id"),
         ).dropDuplicates(["envelope_id"]).where(F.col("reason").isNotNull())
-        replace_partitions(rejected, self.rejects_path, ["batch_id"])
-        winners = state.new_winners(spark, snapshot_candidates(parsed), KEYS, self.state_path).checkpoint()
+        versions.replace(rejected, self.rejects_path, "batch_id", [str(batch_id)])
+        candidates = snapshot_candidates(parsed).checkpoint()
+        winners = state.new_winners(spark, candidates, KEYS, self.state_path).checkpoint()
         objects.export(
             winners.select("region", "snapshot", "object_key", "content"),
             self.out_root,
@@ -89,11 +89,25 @@ class IncidentSnapshotSink:
         )
         replaced = None
         if self.on_change is not None:
-            replaced = state.stored_rows(spark, winners.select(*KEYS, "day"), KEYS, self.state_path)
-            replaced = replaced.checkpoint() if replaced is not None else None
+            replaced = self._replaced(spark, candidates, batch_id)
         state.merge(spark, winners.drop("object_key", "content"), KEYS, self.state_path)
         if self.on_change is not None:
-            self.on_change(spark, winners.drop("object_key", "content"), replaced, self.state_path)
+            self.on_change(spark, candidates.drop("object_key", "content"), replaced, self.state_path)
+
+    def _replaced(self, spark: SparkSession, candidates: DataFrame, batch_id: int) -> DataFrame | None:
+        """The stored snapshots that the batch may replace.
+
+        They are written down before the state changes: when a batch is replayed after a
+        stop, what depends on them is still brought up to date.
+        """
+        stored = state.stored_rows(spark, candidates.select(*KEYS, "day"), KEYS, self.state_path)
+        if stored is None:
+            return None
+        path, part = f"{self.state_path}_replaced", [str(batch_id)]
+        stored = stored.withColumn("batch_id", F.lit(batch_id))
+        earlier = versions.read(spark, path, part)
+        versions.replace(stored if earlier is None else earlier.unionByName(stored), path, "batch_id", part)
+        return versions.read(spark, path, part)
 
 
 def rows_of(state_table: DataFrame) -> DataFrame:
@@ -129,4 +143,4 @@ def incident_stream(spark: SparkSession, root: str) -> DataFrame:
 
     work = run_folder(spark, "incident_stream")
     run_incident_stream(spark, table_path(root, "incident_envelopes"), work, f"{work}/objects")
-    return rows_of(spark.read.parquet(f"{work}/kept_snapshots"))
+    return rows_of(versions.read(spark, f"{work}/kept_snapshots"))

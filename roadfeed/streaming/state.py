@@ -8,37 +8,30 @@ its derived content.  Merging a batch:
 2. keep only candidates that beat the stored winner, by (fetched_at,
    envelope_id) -- so replaying a batch, or receiving a late response that
    lost, changes nothing;
-3. rewrite only the day partitions those winners fall in.
+3. write a new version of only the day partitions those winners fall in.
 
 The result after any split of the input into batches, in any order, equals
-the one-shot result.  Rows of a rewritten partition are checkpointed into the
-session's checkpoint folder first, which cuts the lineage back to the table
-being overwritten.
+the one-shot result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadfeed.session import work_root
-from roadfeed.sinks.tables import path_exists, replace_partitions
+from roadfeed.sinks import versions
 
 ORDER = ["fetched_at", "envelope_id"]
+BUCKETS = 64
 
 
 def new_winners(spark: SparkSession, candidates: DataFrame, keys: list[str], state_path: str) -> DataFrame:
     """Candidates (one per key) that beat the stored winner of their key."""
-    if not path_exists(spark, state_path):
+    table = versions.read(spark, state_path, versions.values(candidates, "day"))
+    if table is None:
         return candidates
-    table = spark.read.parquet(state_path)
-    if "day" in candidates.columns:
-        # only the day partitions the batch touches are read (partition pruning)
-        table = table.join(candidates.select("day").distinct(), "day", "left_semi")
-    stored = (
-        table.select(*keys, F.col("fetched_at").alias("__sf"), F.col("envelope_id").alias("__se"))
-        .join(candidates.select(*keys), keys, "left_semi")
-    )
+    stored = table.select(*keys, F.col("fetched_at").alias("__sf"), F.col("envelope_id").alias("__se"))
     f, e = F.col("fetched_at"), F.col("envelope_id")
     beats = F.col("__sf").isNull() | (f > F.col("__sf")) | ((f == F.col("__sf")) & (e > F.col("__se")))
     return candidates.join(stored, keys, "left").where(beats).drop("__sf", "__se")
@@ -46,48 +39,27 @@ def new_winners(spark: SparkSession, candidates: DataFrame, keys: list[str], sta
 
 def stored_rows(spark: SparkSession, keys_df: DataFrame, keys: list[str], state_path: str) -> DataFrame | None:
     """Current state rows of the given keys (None before the table exists)."""
-    if not path_exists(spark, state_path):
-        return None
-    table = spark.read.parquet(state_path)
-    if "day" in keys_df.columns:
-        table = table.join(keys_df.select("day").distinct(), "day", "left_semi")
-    return table.join(keys_df.select(*keys), keys, "left_semi")
+    table = versions.read(spark, state_path, versions.values(keys_df, "day"))
+    return None if table is None else table.join(keys_df.select(*keys), keys, "left_semi")
 
 
 def merge(spark: SparkSession, winners: DataFrame, keys: list[str], state_path: str, day_col: str = "day") -> None:
     """Replace the winners' keys in the state table, touching only their days."""
-    work_root(spark)
-    if path_exists(spark, state_path):
-        days = winners.select(day_col).distinct()
-        kept_old = (
-            spark.read.parquet(state_path)
-            .join(days, day_col, "left_semi")
-            .join(winners.select(*keys), keys, "left_anti")
-        )
-        rows = kept_old.unionByName(winners.select(*kept_old.columns))
-    else:
-        rows = winners
-    replace_partitions(rows.checkpoint(), state_path, [day_col])
+    days = versions.values(winners, day_col)
+    old = versions.read(spark, state_path, days)
+    if old is not None:
+        winners = old.join(winners.select(*keys), keys, "left_anti").unionByName(winners)
+    versions.replace(winners, state_path, day_col, days)
 
 
-BUCKETS = 64
+def _bucket(keys: list[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
 def upsert(spark: SparkSession, updates: DataFrame, keys: list[str], path: str, buckets: int = BUCKETS) -> None:
     """Replace the rows of ``updates``' keys in a table hash-partitioned into
-    ``buckets`` folders; only the buckets the updates touch are rewritten."""
-    work_root(spark)
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-    updates = updates.withColumn("bucket", bucket)
-    if path_exists(spark, path):
-        touched = updates.select("bucket").distinct()
-        old = (
-            spark.read.parquet(path)
-            .join(touched, "bucket", "left_semi")
-            .join(updates.select(*keys), keys, "left_anti")
-        )
-        updates = old.unionByName(updates.select(*old.columns))
-    replace_partitions(updates.checkpoint(), path, ["bucket"])
+    ``buckets`` parts; only the parts the updates touch are rewritten."""
+    delete_and_insert(spark, updates.select(*keys), updates, keys, path, buckets)
 
 
 def delete_and_insert(
@@ -97,19 +69,10 @@ def delete_and_insert(
     """Drop every row whose ``keys`` are in ``replaced_keys`` and insert ``rows``
     (which may hold several rows per key), rewriting only touched buckets."""
     work_root(spark)
-
-    def with_bucket(df: DataFrame) -> DataFrame:
-        return df.withColumn("bucket", F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
-
-    rows = with_bucket(rows)
-    touched = with_bucket(replaced_keys.select(*keys)).select("bucket").unionByName(rows.select("bucket")).distinct()
-    if path_exists(spark, path):
-        old = (
-            spark.read.parquet(path)
-            .join(touched, "bucket", "left_semi")
-            .join(replaced_keys.select(*keys).distinct(), keys, "left_anti")
-        )
-        rows = old.unionByName(rows.select(*old.columns))
-    out = rows.checkpoint()
-    if out.limit(1).count() > 0:
-        replace_partitions(out, path, ["bucket"])
+    rows = rows.withColumn("bucket", _bucket(keys, buckets)).checkpoint()
+    gone = replaced_keys.select(*keys).distinct().withColumn("bucket", _bucket(keys, buckets)).checkpoint()
+    touched = versions.values(gone.select("bucket").unionByName(rows.select("bucket")), "bucket")
+    old = versions.read(spark, path, touched)
+    if old is not None:
+        rows = old.join(gone.select(*keys), keys, "left_anti").unionByName(rows)
+    versions.replace(rows, path, "bucket", touched)

@@ -17,8 +17,7 @@ from roadfeed.functions.time import utc_day
 from roadfeed.operators import cities as C
 from roadfeed.operators import envelopes as E
 from roadfeed.operators import weather as W
-from roadfeed.sinks import objects, render
-from roadfeed.sinks.tables import replace_partitions
+from roadfeed.sinks import objects, render, versions
 from roadfeed.session import work_root
 from roadfeed.sources import tables
 from roadfeed.streaming import state
@@ -61,11 +60,11 @@ class WeatherSink:
             E.redacted_error(E.FORECAST, F.col("error")).alias("error"),
             F.lit(batch_id).alias("batch_id"),
         ).dropDuplicates(["envelope_id"]).where(F.col("reason").isNotNull())
-        replace_partitions(rejected, self.rejects_path, ["batch_id"])
+        versions.replace(rejected, self.rejects_path, "batch_id", [str(batch_id)])
         if self.cities is not None:
             fan = C.fanout(W.accepted_once(parsed), self.cities).withColumn("batch_id", F.lit(batch_id))
-            replace_partitions(fan, f"{self.state_path}_fanout", ["batch_id"])
-        winners = state.new_winners(spark, forecast_candidates(parsed), KEYS, self.state_path).checkpoint()
+            versions.replace(fan, f"{self.state_path}_fanout", "batch_id", [str(batch_id)])
+        winners = state.new_winners(spark, forecast_candidates(parsed).checkpoint(), KEYS, self.state_path).checkpoint()
         current = winners.select(
             "city", "minute", F.lit("current").alias("kind"), F.col("current_content").alias("content")
         )
@@ -111,4 +110,4 @@ def weather_stream(spark: SparkSession, root: str) -> DataFrame:
     run_weather_stream(
         spark, tables.table_path(root, "forecast_envelopes"), tables.cities(spark, root), work, f"{work}/objects"
     )
-    return current_of(spark.read.parquet(f"{work}/kept_forecasts"))
+    return current_of(versions.read(spark, f"{work}/kept_forecasts"))

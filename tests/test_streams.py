@@ -5,6 +5,7 @@ import shutil
 
 import pyarrow.parquet as pq
 
+from roadfeed.sinks import versions
 from roadfeed.plans import incidents as PI
 from roadfeed.plans import weather as PW
 from roadfeed.sources import tables
@@ -46,7 +47,7 @@ def test_incident_stream_with_restart_equals_batch(spark, medium, scratch):
     SI.run_incident_stream(spark, landing, work, f"{work}/objects", files_per_trigger=1, on_change=note)
     _land(parts[2:], landing)
     SI.run_incident_stream(spark, landing, work, f"{work}/objects", files_per_trigger=2, on_change=note)
-    got = SI.rows_of(spark.read.parquet(f"{work}/kept_snapshots")).toPandas()
+    got = SI.rows_of(versions.read(spark, f"{work}/kept_snapshots")).toPandas()
     exp = PI.incident_rows(spark, medium).toPandas()
     key = ["region", "date", "cluster_pos", "incident_pos"]
     assert len(changes) == 4
@@ -61,7 +62,7 @@ def test_weather_stream_equals_batch(spark, medium, scratch):
     landing, work = f"{scratch}/landing", f"{scratch}/work"
     _land(parts, landing)
     SW.run_weather_stream(spark, landing, tables.cities(spark, medium), work, f"{work}/objects", files_per_trigger=1)
-    got = SW.current_of(spark.read.parquet(f"{work}/kept_forecasts")).toPandas()
+    got = SW.current_of(versions.read(spark, f"{work}/kept_forecasts")).toPandas()
     exp = PW.weather_current(spark, medium).toPandas()
     key = ["city", "minute"]
     assert _sorted(got, key).drop(columns=["location"]).equals(_sorted(exp, key).drop(columns=["location"]))
@@ -91,11 +92,11 @@ def test_relanded_file_changes_nothing(spark, odd, scratch):
     landing, work = f"{scratch}/landing", f"{scratch}/work"
     _land(parts, landing)
     SI.run_incident_stream(spark, landing, work, f"{work}/objects")
-    before = SI.rows_of(spark.read.parquet(f"{work}/kept_snapshots")).toPandas()
+    before = SI.rows_of(versions.read(spark, f"{work}/kept_snapshots")).toPandas()
     # the same envelopes land again under a new file name
     shutil.copy(parts[0], os.path.join(landing, "part-again.parquet"))
     SI.run_incident_stream(spark, landing, work, f"{work}/objects")
-    after = SI.rows_of(spark.read.parquet(f"{work}/kept_snapshots")).toPandas()
+    after = SI.rows_of(versions.read(spark, f"{work}/kept_snapshots")).toPandas()
     key = ["region", "date", "cluster_pos", "incident_pos"]
     assert len(before) == len(after) == len(PI.incident_rows(spark, odd).collect())
     assert _sorted(before, key).drop(columns=["location"]).equals(_sorted(after, key).drop(columns=["location"]))

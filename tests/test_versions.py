@@ -1,0 +1,43 @@
+"""Versioned tables and what the streams keep in them."""
+
+import pytest
+
+from roadfeed.sinks import versions
+from roadfeed.sinks.objects import _filesystem
+
+
+def _rows(df):
+    return sorted(map(tuple, df.collect()))
+
+
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_partitions_are_replaced_emptied_and_pruned(spark, scratch, scheme):
+    path = f"{scheme}{scratch}/table"
+    make = lambda *rows: spark.createDataFrame(rows, "day string, n int")
+    assert versions.read(spark, path) is None
+    versions.replace(make(("007", 1), ("b", 2), (None, 3)), path, "day", [])
+    versions.replace(make(("b", 4)), path, "day", ["b", "007"])
+    assert _rows(versions.read(spark, path, ["b"])) == [("b", 4)]
+    assert {r.n for r in versions.read(spark, path).collect()} == {3, 4}
+    versions.replace(make(("x", 0)).limit(0), path, "day", ["b", None])
+    assert versions.read(spark, path).count() == 0
+
+
+def test_unfinished_change_is_not_seen(spark, scratch, monkeypatch):
+    path = f"{scratch}/table"
+    versions.replace(spark.createDataFrame([("a", 1)], "day string, n int"), path, "day", [])
+    monkeypatch.setattr(versions, "_publish", lambda *a: (_ for _ in ()).throw(RuntimeError("stopped")))
+    with pytest.raises(RuntimeError, match="stopped"):
+        versions.replace(spark.createDataFrame([("a", 2)], "day string, n int"), path, "day", ["a"])
+    assert _rows(versions.read(spark, path)) == [("a", 1)]
+
+
+def test_only_asked_partitions_are_scanned(spark, scratch):
+    path = f"{scratch}/table"
+    versions.replace(spark.createDataFrame([("a", 1), ("b", 2)], "day string, n int"), path, "day", [])
+    files = versions.read(spark, path, ["a"]).inputFiles()
+    assert files and all("_part=a/" in f for f in files)
+
+
+def test_local_paths_with_and_without_scheme():
+    assert [_filesystem(p)[1] for p in ("/tmp", "file:/tmp", "file:///tmp")] == ["/tmp"] * 3
