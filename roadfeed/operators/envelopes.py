@@ -18,8 +18,10 @@ from roadfeed.operators.scan import running_max_before
 INCIDENT = "incident"
 FORECAST = "forecast"
 
+STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 # A JSON number, literal or string with nothing around it but white space.
-SCALAR = r'^\s*(?:-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?|true|false|null|"(?:[^"\\]|\\.)*")\s*$'
+SCALAR = rf"^\s*(?:-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?|true|false|null|{STRING})\s*$"
+STRAY = r"[}\]]\s*[^\s,}\]]"
 
 
 def complete_json(body: Column, v: Column) -> Column:
@@ -28,14 +30,13 @@ def complete_json(body: Column, v: Column) -> Column:
     The parser stops after the first value.  A scalar must therefore fill the body;
     text behind an object or array shows either at the body's end or as a bracket
     followed by neither a comma nor another closing bracket.  Such a bracket may
-    also stand inside a string, so only those bodies are parsed again, as the one
-    element of an array.
+    also stand inside a string, so those bodies are looked at again without theirs.
     """
-    alone = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    bare = F.regexp_replace(body, STRING, "")
     return v.isNotNull() & (
         F.when(~body.rlike(r"^\s*[{\[]"), body.rlike(SCALAR))
         .when(~body.rlike(r"[}\]]\s*$"), F.lit(False))
-        .when(body.rlike(r"[}\]]\s*[^\s,}\]]"), J.has(alone, "$[0]") & ~J.has(alone, "$[1]"))
+        .when(body.rlike(STRAY), ~bare.rlike(STRAY))
         .otherwise(F.lit(True))
     )
 
