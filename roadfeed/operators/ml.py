@@ -1,9 +1,8 @@
 """Learning jobs: hotspot centres per region and a clearance-time model.
 
 Hotspots run Lloyd's k-means for every region at once: each iteration joins
-the points with their region's k centres (k rows per region), assigns each
-point to the nearest, and averages per (region, cluster) -- two aggregations,
-no per-region driver loop.  Centres are checkpointed each iteration.
+the points with their region's list of k centres, assigns each point to the
+nearest, and averages per (region, cluster) -- no per-region driver loop.  Centres are checkpointed each iteration.
 
 The clearance model is a Spark ML pipeline (indexers, one-hot encoding,
 vector assembly, gradient-boosted trees) trained on cleared incidents, with
@@ -15,68 +14,69 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from roadfeed.functions.geo import haversine_km
+from roadfeed.functions.geo import EARTH_RADIUS_KM
 from roadfeed.session import work_root
 
 
-def kmeans_per_group(
-    points: DataFrame, group: str, k: int = 5, max_iter: int = 50, tol_km: float = 0.01
-) -> DataFrame:
+def _unit_vector(lon: Column, lat: Column) -> Column:
+    lon, lat = F.radians(lon), F.radians(lat)
+    return F.array(F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
+
+
+def _dot(a: Column, b: Column) -> Column:
+    return a[0] * b[0] + a[1] * b[1] + a[2] * b[2]
+
+
+def kmeans_per_group(points: DataFrame, group: str, k: int = 5, tol_km: float = 0.01) -> DataFrame:
     """k-means on (lon, lat) within each ``group``; distance is great-circle.
 
     Initial centres are the k points with the smallest hash of their id, a
     deterministic spread-out choice; the ``row_number() <= k`` filter lets
     Spark keep a partial top-k per task before the shuffle, so a region with
-    most of the points does not funnel them into one task.  Iterates until no centre moves more
-    than ``tol_km`` or ``max_iter`` is reached.  Returns
+    most of the points does not funnel them into one task.
+
+    Points are unit vectors: the nearest centre is the one with the largest dot
+    product, and a cluster's mean direction is its best centre by the same
+    measure.  No step can make the clustering worse, so the centres settle; the
+    loop ends when none moves more than ``tol_km``.  Each point is compared with
+    its group's centres in its own row.  Returns
     ``group, cluster, lon, lat, n_points, iterations``.
     """
     work_root(points.sparkSession)
-    pts = points.select(group, "pid", "lon", "lat").checkpoint()
+    pts = points.select(group, "pid", _unit_vector(F.col("lon"), F.col("lat")).alias("v")).checkpoint()
     w = Window.partitionBy(group).orderBy(F.xxhash64("pid"), "pid")
     centres = (
-        pts.withColumn("__rn", F.row_number().over(w))
-        .where(F.col("__rn") <= k)
-        .select(group, (F.col("__rn") - 1).alias("cluster"), F.col("lon").alias("c_lon"), F.col("lat").alias("c_lat"))
-        .checkpoint()
+        pts.withColumn("cluster", F.row_number().over(w) - 1).where(F.col("cluster") < k)
+        .select(group, "cluster", F.col("v").alias("c")).checkpoint()
     )
-    iterations = 0
-    for iterations in range(1, max_iter + 1):
-        d = haversine_km(F.col("lon"), F.col("lat"), F.col("c_lon"), F.col("c_lat"))
-        nearest = (
-            pts.join(centres.select(group, "cluster", "c_lon", "c_lat"), group)
-            .withColumn("__d", d)
-            .groupBy(group, "pid", "lon", "lat")
-            .agg(F.min(F.struct("__d", "cluster")).alias("m"))
-            .select(group, "lon", "lat", F.col("m.cluster").alias("cluster"))
-        )
-        moved = nearest.groupBy(group, "cluster").agg(
-            F.avg("lon").alias("n_lon"), F.avg("lat").alias("n_lat"), F.count(F.lit(1)).alias("n_points")
-        )
-        new = (
-            centres.select(group, "cluster", "c_lon", "c_lat")
-            .join(moved, [group, "cluster"], "left")
-            .select(
-                group, "cluster",
-                F.coalesce("n_lon", "c_lon").alias("c_lon"), F.coalesce("n_lat", "c_lat").alias("c_lat"),
-                F.coalesce("n_points", F.lit(0)).alias("n_points"),
-                haversine_km(F.col("c_lon"), F.col("c_lat"), F.coalesce("n_lon", "c_lon"), F.coalesce("n_lat", "c_lat"))
-                .alias("__shift"),
-            )
-            .checkpoint()
+    iterations, shift = 0, float("inf")
+    while shift is not None and shift > tol_km:
+        iterations += 1
+        options = centres.groupBy(group).agg(F.collect_list(F.struct("cluster", "c")).alias("options"))
+        scored = F.transform("options", lambda o: F.struct(_dot(F.col("v"), o["c"]).alias("near"), (-o["cluster"]).alias("cluster")))
+        means = (
+            pts.join(options, group).select(group, "v", (-F.array_max(scored)["cluster"]).alias("cluster"))
+            .groupBy(group, "cluster")
+            .agg(F.array(*[F.avg(F.col("v")[i]) for i in range(3)]).alias("m"), F.count(F.lit(1)).alias("n_points"))
         )
-        shift = new.agg(F.max("__shift")).first()[0]
-        centres = new.drop("__shift")
-        if shift is None or shift <= tol_km:
-            break
+        length = F.sqrt(_dot(F.col("m"), F.col("m")))
+        moved = F.when(length > 0, F.transform("m", lambda x: x / length))
+        new = centres.select(group, "cluster", "c").join(means, [group, "cluster"], "left").select(
+            group, "cluster", F.coalesce(moved, "c").alias("c"), F.coalesce("n_points", F.lit(0)).alias("n_points"),
+            F.col("c").alias("old"),
+        ).checkpoint()
+        away = F.transform(F.arrays_zip("c", "old"), lambda p: (p["c"] - p["old"]) * (p["c"] - p["old"]))
+        shift = new.agg(F.max(EARTH_RADIUS_KM * F.sqrt(away[0] + away[1] + away[2]))).first()[0]
+        centres = new.drop("old")
+    c = F.col("c")
     return centres.select(
-        group, F.col("cluster").cast("int").alias("cluster"), F.col("c_lon").alias("lon"),
-        F.col("c_lat").alias("lat"), F.col("n_points").cast("bigint").alias("n_points"),
-        F.lit(iterations).alias("iterations"),
+        group, F.col("cluster").cast("int").alias("cluster"), F.degrees(F.atan2(c[1], c[0])).alias("lon"),
+        F.degrees(F.asin(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), c[2])))).alias("lat"),
+        F.col("n_points").cast("bigint").alias("n_points"), F.lit(iterations).alias("iterations"),
     )
 
 

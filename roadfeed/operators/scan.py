@@ -3,13 +3,14 @@
 A running aggregate over one global ordering (for example "the newest fetch
 among everything landed before this envelope") would put every row into a
 single window partition.  Instead the ordering key is cut into a bounded
-number of fixed-width ranges: each range computes its running value with a
+number of ranges with about as many rows each: each range computes its running value with a
 window partitioned by range, the per-range totals (one row per range, so a
 proven size bound) are prefix-combined and broadcast, and the two are merged.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -24,12 +25,13 @@ def running_max_before(
 
     ``order_col`` must be an integral column with unique values.
     """
-    bounds = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
+    cuts = df.approxQuantile(order_col, [i / ranges for i in range(1, ranges)], 0.25 / ranges)
+    if not cuts:
         return df.withColumn(out_col, F.lit(None).cast(df.schema[value_col].dataType))
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    width = max(1, -(-(hi - lo + 1) // ranges))
-    ranged = df.withColumn("__range", ((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long"))
+    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    ranged = Bucketizer(splits=splits, inputCol="__order", outputCol="__range").transform(
+        df.withColumn("__order", F.col(order_col).cast("double"))
+    ).drop("__order")
 
     per_range = ranged.groupBy("__range").agg(F.max(value_col).alias("__range_max"))
     prefix = per_range.select(

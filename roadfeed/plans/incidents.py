@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from roadfeed.functions import json as J
 from roadfeed.functions.time import utc_hour
+from roadfeed.operators import envelopes as E
 from roadfeed.operators import incident_analytics as A
 from roadfeed.operators import incidents as I
 from roadfeed.operators.graph import connected_components
 from roadfeed.operators.ml import kmeans_per_group
 from roadfeed.operators.spatial import boxes_with_bounds
+from roadfeed.session import run_folder
+from roadfeed.sinks.tables import quarantine, strict
 from roadfeed.sources import tables
 
 
@@ -24,9 +27,18 @@ def parsed_incidents(spark: SparkSession, root: str) -> DataFrame:
     return I.parse_incidents(tables.incident_envelopes(spark, root))
 
 
-def incident_envelope_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Each distinct incident envelope with its acceptance and first failing reason."""
-    return I.rejects(parsed_incidents(spark, root))
+def incident_envelope_rejects(
+    spark: SparkSession, root: str, rejects_path: str | None = None, strict_mode: bool = False
+) -> DataFrame:
+    """Each distinct incident envelope with its acceptance and first failing reason.
+
+    Rejected ones are also written to the table at ``rejects_path``; in strict mode the
+    first of them fails the job.
+    """
+    parsed = parsed_incidents(spark, root)
+    parsed = strict(parsed) if strict_mode else parsed
+    quarantine(parsed, E.INCIDENT, "region", rejects_path or run_folder(spark, "incident_rejects"))
+    return I.rejects(parsed)
 
 
 def http_date_minute(spark: SparkSession, root: str) -> DataFrame:

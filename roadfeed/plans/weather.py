@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadfeed.operators import cities as C
+from roadfeed.operators import envelopes as E
 from roadfeed.operators import weather as W
 from roadfeed.operators import weather_analytics as WA
 from roadfeed.plans.incidents import incident_rows, rows_and_kept
+from roadfeed.session import run_folder
+from roadfeed.sinks.tables import quarantine, strict
 from roadfeed.sources import tables
 
 
@@ -22,9 +25,18 @@ def kept_forecasts(spark: SparkSession, root: str) -> DataFrame:
     return W.kept_forecasts(parsed_forecasts(spark, root))
 
 
-def forecast_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Each distinct forecast envelope with its acceptance and first failing reason."""
-    return W.rejects(parsed_forecasts(spark, root))
+def forecast_rejects(
+    spark: SparkSession, root: str, rejects_path: str | None = None, strict_mode: bool = False
+) -> DataFrame:
+    """Each distinct forecast envelope with its acceptance and first failing reason.
+
+    Rejected ones are also written to the table at ``rejects_path``; in strict mode the
+    first of them fails the job.
+    """
+    parsed = parsed_forecasts(spark, root)
+    parsed = strict(parsed) if strict_mode else parsed
+    quarantine(parsed, E.FORECAST, "city", rejects_path or run_folder(spark, "forecast_rejects"))
+    return W.rejects(parsed)
 
 
 def forecast_replace_by_key(spark: SparkSession, root: str) -> DataFrame:

@@ -19,12 +19,12 @@ import os
 import time
 import urllib.error
 import urllib.request
-import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from roadfeed.functions.text import FORECAST_KEY_PATTERN, INCIDENT_KEY_PATTERN, KEY_PLACEHOLDER, REDACTED
@@ -69,21 +69,31 @@ def _redact(text: str | None, key: str | None) -> str | None:
     return text.replace(key, REDACTED) if key else text
 
 
-def _landing_id(fetched_at: datetime, target: str, attempt: int) -> int:
-    """Time-ordered id: milliseconds since the epoch, then 22 bits from the target."""
-    ms = int(fetched_at.timestamp() * 1000)
-    return (ms << 22) | ((zlib.crc32(target.encode("utf-8")) * 4 + attempt) & 0x3FFFFF)
+MOST_TASKS = 1 << 10
+
+
+def landing_ids(task: int) -> Callable[[datetime], int]:
+    """Ids that grow with time and never repeat: milliseconds since the epoch, 12 bits
+    that count within one (running on into the next when they are used up), the task."""
+    last = 0
+
+    def new(fetched_at: datetime) -> int:
+        nonlocal last
+        last = max(last + 1, int(fetched_at.timestamp() * 1000) << 12)
+        return last << 10 | task
+
+    return new
 
 
 def send_with_retries(
     transport: Transport, url: str, retries: int, backoff_seconds: float
-) -> tuple[Response, datetime, int]:
+) -> tuple[Response, datetime]:
     attempt = 0
     while True:
         fetched_at = datetime.now(timezone.utc)
         resp = transport(url)
         if attempt >= retries or not (resp.status is None or resp.status in RETRY_STATUSES):
-            return resp, fetched_at, attempt
+            return resp, fetched_at
         attempt += 1
         time.sleep(backoff_seconds * attempt)
 
@@ -103,6 +113,8 @@ def fetch(
     placeholders).  Incident envelopes carry ``region`` and ``http_date``;
     forecast envelopes carry ``city``.
     """
+    if not 0 < concurrency <= MOST_TASKS:
+        raise ValueError(f"concurrency must be between 1 and {MOST_TASKS}")
     factory = transport_factory or http_transport
     incident = feed == "incident"
     schema = (
@@ -113,16 +125,19 @@ def fetch(
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = factory()
-        key = os.environ.get(key_env, "")
+        key = os.environ.get(key_env)
+        if not key:
+            raise ValueError(f"no request is sent: {key_env} is not set on this executor")
+        new_id = landing_ids(TaskContext.get().partitionId())
         for pdf in batches:
             out = []
             for target, path, params in zip(pdf["target"], pdf["path"], pdf["params"]):
                 url = path if params is None else f"{path}?{params}"
-                resp, fetched_at, attempt = send_with_retries(
+                resp, fetched_at = send_with_retries(
                     transport, url.replace(KEY_PLACEHOLDER, key), retries, backoff_seconds
                 )
                 row = {
-                    "envelope_id": _landing_id(fetched_at, target, attempt),
+                    "envelope_id": new_id(fetched_at),
                     ("region" if incident else "city"): target,
                     "fetched_at": pd.Timestamp(fetched_at),
                     "status": resp.status,

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from roadfeed.operators import cities as C
@@ -13,6 +14,7 @@ def _flaky_factory():
     # A made-up service: the first call per URL fails with 503, the second answers;
     # one box always times out.  The key below is made up for the test.
     calls = {}
+    os.environ["ROADFEED_TEST_KEY"] = "sekret123"
 
     def send(url: str) -> Response:
         calls[url] = calls.get(url, 0) + 1
@@ -26,7 +28,6 @@ def _flaky_factory():
 
 
 def test_fetch_retries_and_never_lands_the_key(spark, scratch):
-    os.environ["ROADFEED_TEST_KEY"] = "sekret123"  # made up for the test
     boxes = spark.createDataFrame([("r1", "1,2,3,4"), ("r2", "TIMEOUT")], "region string, bbox string")
     cities = spark.createDataFrame([], "city_name string, lon double, lat double")
     reqs = C.requests(boxes, cities, "https://t.example", "https://f.example").where("feed = 'incident'")
@@ -49,3 +50,18 @@ def test_forecast_requests_are_latitude_first(spark):
     assert C.requests(spark.createDataFrame([("r", "1,2,3,4")], "region string, bbox string"), cities,
                       "https://t.example", "https://f.example").where(F.col("feed") == "incident").first().params \
         == "projection=EPSG4326&expandCluster=true&key={KEY}"
+
+
+def test_ids_grow_and_never_repeat():
+    from datetime import datetime, timezone
+
+    now = datetime(2026, 10, 19, tzinfo=timezone.utc)
+    makers = [fetch.landing_ids(task) for task in range(4)]
+    ids = [[new(now) for _ in range(25_000)] for new in makers]
+    assert len(set().union(*ids)) == 100_000 and all(x == sorted(x) for x in ids) and max(map(max, ids)) < 2**63
+
+
+def test_nothing_is_sent_without_a_key(spark):
+    requests = spark.createDataFrame([("r", "https://t.example", None)], "target string, path string, params string")
+    with pytest.raises(Exception, match="no request is sent"):
+        fetch.fetch(requests, "incident", "ROADFEED_UNSET_KEY", _flaky_factory, concurrency=1).collect()

@@ -131,3 +131,12 @@ def test_rendering_reuses_the_snapshot_partitioning(spark, small):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange hashpartitioning") == 1
         assert plan.count("parseJson") == 1
+
+
+def test_rejects_are_written_and_strict_mode_fails(spark, small, scratch):
+    from roadfeed.plans import incidents
+
+    rejected = incidents.incident_envelope_rejects(spark, small, f"{scratch}/rejects").where("not accepted").count()
+    assert rejected == spark.read.parquet(f"{scratch}/rejects").count() > 0
+    with pytest.raises(Exception, match="rejected envelope"):
+        incidents.incident_envelope_rejects(spark, small, f"{scratch}/strict", strict_mode=True)
