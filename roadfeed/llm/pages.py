@@ -4,8 +4,8 @@ Pages of one host come from one template.  Their trees are aligned by simple tre
 matching and merged into the host's *wrapper*, which remembers for every node the
 smallest and largest hash of its text and how many pages have it: a node with the same
 text on several pages is constant and belongs to the template, every other one is a slot
-whose text is content.  A page's
-text is then what stands in the content slots of its aligned tree.
+whose text is content.  A page's text is then what stands in the content slots of its
+aligned tree.
 
 Markup that states its purpose goes first: an ``article`` or ``main`` element is the
 content whether or not it varies, and menus, footers, adverts, forms, reader comments
@@ -58,7 +58,6 @@ _NEVER_NAMED = re.compile(
 _HEADER_NAMED = re.compile(r"(?:^|[^a-z])(?:header|masthead)(?![a-z])", re.I)
 _CONTENT_NAMED = re.compile(r"(?:^|[^a-z])(?:main|articlebody|article-body)(?![a-z])", re.I)
 
-# What a node's place says: c = declared content, n = never content, h = a header, "" = nothing.
 
 
 class Node:
@@ -74,7 +73,7 @@ class Page(NamedTuple):
 
 
 def _purpose(tag: str, attributes: str) -> tuple[str, str]:
-    """What an element is for, and its names."""
+    """What an element is for (c: content, n: never content, h: a header, or nothing), and its names."""
     named = " ".join(x.strip("\"'") for x in _NAMED.findall(attributes)) if "=" in attributes else ""
     if tag in _NEVER or named and _NEVER_NAMED.search(named):
         return "n", named
