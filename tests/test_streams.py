@@ -1,13 +1,16 @@
 """Streaming jobs equal their batch counterparts for any split and restart."""
 
+import datetime as dt
 import os
 import shutil
 
 import pyarrow.parquet as pq
 
-from roadfeed.sinks import versions
+import envelopes as E
+import pytest
 from roadfeed.plans import incidents as PI
 from roadfeed.plans import weather as PW
+from roadfeed.sinks import versions
 from roadfeed.sources import tables
 from roadfeed.streaming import derived as D
 from roadfeed.streaming import incidents as SI
@@ -100,3 +103,31 @@ def test_relanded_file_changes_nothing(spark, odd, scratch):
     key = ["region", "date", "cluster_pos", "incident_pos"]
     assert len(before) == len(after) == len(PI.incident_rows(spark, odd).collect())
     assert _sorted(before, key).drop(columns=["location"]).equals(_sorted(after, key).drop(columns=["location"]))
+
+
+def _windows(spark, work):
+    return versions.read(spark, f"{work}/windows").count()
+
+
+def test_stop_before_the_derived_update_and_an_emptied_snapshot(spark, scratch):
+    """A replayed batch still updates the windows; a later empty response clears them."""
+    update = D.category_window_updater(f"{scratch}/windows")
+    stops = [True]
+
+    def stop_once(*changed):
+        if stops and stops.pop():
+            raise RuntimeError("stopped")
+        update(*changed)
+
+    sink = SI.IncidentSnapshotSink(f"{scratch}/objects", f"{scratch}/kept", f"{scratch}/rejects", stop_once)
+    full = E.incidents(spark, [(1, "r", E.T0, 200, E.WORKED_DATE, E.WORKED_INCIDENT_BODY)])
+    with pytest.raises(RuntimeError, match="stopped"):
+        sink(full, 0)
+    sink(full, 0)
+    assert _windows(spark, scratch) == 2
+    # made up for the test: the same minute answered again, now without any incident in its cluster
+    body = {"tm": {"@id": "m2", "poi": [{"id": "c", "cpoi": []}]}}
+    later = E.incidents(spark, [(2, "r", E.T0 + dt.timedelta(seconds=5), 200, E.WORKED_DATE, body)])
+    sink(later, 1)
+    assert SI.rows_of(versions.read(spark, f"{scratch}/kept")).count() == 0
+    assert _windows(spark, scratch) == 0
