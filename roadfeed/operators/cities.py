@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadfeed.functions import json as J
 from roadfeed.functions import text as T
 from roadfeed.functions.geo import valid_coordinate
+from roadfeed.operators import weather as W
 
 
 def scan(cities: DataFrame) -> DataFrame:
@@ -87,19 +88,20 @@ def requests(boxes: DataFrame, cities: DataFrame, base_t: str, base_f: str) -> D
     return incident.unionByName(forecast)
 
 
-def fanout(accepted_forecasts: DataFrame, cities: DataFrame) -> DataFrame:
+def fanout(parsed: DataFrame, cities: DataFrame) -> DataFrame:
     """Pair each accepted forecast with the city rows it was requested for.
 
     The distinct city rows are the small side; Spark broadcasts them when its
     size estimate is under the broadcast threshold and otherwise plans a
     sort-merge join, where AQE splits the busiest city's skewed partition.
     """
-    env = accepted_forecasts.select(
+    env = W.accepted_once(parsed.select(
         "envelope_id",
         "city",
+        "accepted",
         J.number(J.node(F.col("v"), "$.latitude")).alias("body_lat"),
         J.number(J.node(F.col("v"), "$.longitude")).alias("body_lon"),
-    )
+    ))
     city_rows = cities.select(
         F.col("city_name").alias("city"), F.col("lon").alias("city_lon"), F.col("lat").alias("city_lat")
     ).distinct()

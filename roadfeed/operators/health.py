@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from roadfeed.functions import json as J
 from roadfeed.functions.time import utc_day
-from roadfeed.operators.incidents import field
+from roadfeed.operators import weather as W
+from roadfeed.operators.incidents import INCIDENT_PLACE, field
 
 
 def status_summary(parsed: DataFrame, feed: str, target: str) -> DataFrame:
@@ -68,27 +69,26 @@ def _wrong_fields(get, fields: list[tuple[str, str]]) -> Column:
     return F.array_compact(F.array(*[F.when(_wrong(get(p), k), F.lit(p)) for p, k in fields]))
 
 
-def incident_type_warnings(incident_rows_raw: DataFrame) -> DataFrame:
-    """``incident_rows_raw`` has ``envelope_id`` and the cast element ``inc``."""
+def incident_type_warnings(incidents: DataFrame) -> DataFrame:
+    """``incidents`` has the envelope id, both positions and the cast element ``inc``;
+    repeated landings are removed once only the few wrong fields are left."""
     def get(path: str) -> Column:
         return field(F.col("inc"), path)
 
     return (
-        incident_rows_raw.select(
-            "envelope_id", F.explode(_wrong_fields(get, INCIDENT_FIELD_TYPES)).alias("field")
-        )
+        incidents.select(*INCIDENT_PLACE, F.explode(_wrong_fields(get, INCIDENT_FIELD_TYPES)).alias("field"))
+        .distinct()
         .groupBy("envelope_id", "field")
         .agg(F.count(F.lit(1)).alias("n_values"))
         .select(F.lit("incident").alias("feed"), "envelope_id", "field", "n_values")
     )
 
 
-def forecast_type_warnings(accepted: DataFrame) -> DataFrame:
+def forecast_type_warnings(parsed: DataFrame) -> DataFrame:
+    wrong = _wrong_fields(lambda p: J.node(F.col("v"), f"$.{p}"), FORECAST_FIELD_TYPES)
     return (
-        accepted.select(
-            "envelope_id",
-            F.explode(_wrong_fields(lambda p: J.node(F.col("v"), f"$.{p}"), FORECAST_FIELD_TYPES)).alias("field"),
-        )
+        W.accepted_once(parsed.select("envelope_id", "accepted", wrong.alias("fields")))
+        .select("envelope_id", F.explode("fields").alias("field"))
         .groupBy("envelope_id", "field")
         .agg(F.count(F.lit(1)).alias("n_values"))
         .select(F.lit("forecast").alias("feed"), "envelope_id", "field", "n_values")

@@ -127,15 +127,14 @@ def rejects(parsed: DataFrame) -> DataFrame:
     return parsed.select("envelope_id", "region", "accepted", "reason").dropDuplicates(["envelope_id"])
 
 
-def accepted_once(parsed: DataFrame) -> DataFrame:
-    """Accepted envelopes, each envelope_id once (repeated landings removed).
+def accepted_bodies(parsed: DataFrame) -> DataFrame:
+    """The envelopes with the clusters of rejected ones emptied, repeated landings included.
 
-    The acceptance filter is applied after deduplication on purpose: a filter
-    on a column derived from the parsed body, placed below a shuffle, would be
-    pushed through the projections and re-evaluate the parse once per
-    use.  Above the aggregate it stays a plain column filter.
+    Emptied instead of filtered: a filter on a column derived from the body would
+    be pushed below the projections and parse it again.  Repeated landings are
+    removed from each result by its own narrow key, so no shuffle carries bodies.
     """
-    return parsed.dropDuplicates(["envelope_id"]).where("accepted")
+    return parsed.withColumn("clusters", F.when(F.col("accepted"), F.col("clusters")))
 
 
 def replace_by_key(parsed: DataFrame) -> DataFrame:
@@ -171,7 +170,8 @@ def kept_envelopes(parsed: DataFrame) -> DataFrame:
 def clusters(envs: DataFrame) -> DataFrame:
     """One row per ``poi`` entry that has key ``cpoi``; ``cluster_pos`` counts every entry."""
     keep = [c for c in envs.columns if c != "clusters"]
-    return envs.select(*keep, F.posexplode("clusters").alias("cluster_pos", "cluster")).where(
+    # The outer form makes Spark add no emptiness filter, which would parse the body again.
+    return envs.select(*keep, F.posexplode_outer("clusters").alias("cluster_pos", "cluster")).where(
         F.col("cluster.has_cpoi")
     )
 
@@ -182,14 +182,16 @@ def cluster_rows(envs: DataFrame) -> DataFrame:
         "cluster_pos",
         J.text(F.col("cluster.id")).alias("cluster_id"),
         F.coalesce(F.size("cluster.incs"), F.lit(0)).cast("int").alias("n_incidents"),
-    )
+    ).dropDuplicates(["envelope_id", "cluster_pos"])
 
 
 def incidents(envs: DataFrame) -> DataFrame:
     """One row per element of every cluster's ``cpoi``: column ``inc`` holds the cast element."""
     c = clusters(envs)
     keep = [x for x in c.columns if x != "cluster"]
-    return c.select(*keep, F.posexplode("cluster.incs").alias("incident_pos", "inc"))
+    return c.select(*keep, F.posexplode_outer("cluster.incs").alias("incident_pos", "inc")).where(
+        F.col("incident_pos").isNotNull()
+    )
 
 
 def _field(name: str) -> Column:
@@ -226,8 +228,24 @@ def incident_rows(kept: DataFrame) -> DataFrame:
 
     ``kept`` is the output of :func:`kept_envelopes` (or any parsed envelopes).
     """
+    return _published(incidents(kept))
+
+
+def snapshot_entries(kept: DataFrame) -> DataFrame:
+    """The rows of :func:`incident_rows`, and rows without ``incident_pos`` for the
+    entries and snapshots that hold no incident: one pass yields rows and snapshots."""
+    entries = kept.select(
+        "region", "snapshot", "traffic_model_id", F.posexplode_outer("clusters").alias("cluster_pos", "cluster")
+    )
+    return _published(entries.select(
+        "region", "snapshot", "traffic_model_id", "cluster_pos",
+        F.posexplode_outer(F.when(F.col("cluster.has_cpoi"), F.col("cluster.incs"))).alias("incident_pos", "inc"),
+    ))
+
+
+def _published(incs: DataFrame) -> DataFrame:
     cols = incident_columns(F.col("inc"))
-    return incidents(kept).select(
+    return incs.select(
         "region",
         "traffic_model_id",
         cols["incedent_id"].alias("incedent_id"),
@@ -238,6 +256,9 @@ def incident_rows(kept: DataFrame) -> DataFrame:
     )
 
 
+INCIDENT_PLACE = ["envelope_id", "cluster_pos", "incident_pos"]
+
+
 def flatten(accepted: DataFrame) -> DataFrame:
     return incidents(accepted).select(
         "envelope_id",
@@ -245,15 +266,15 @@ def flatten(accepted: DataFrame) -> DataFrame:
         "incident_pos",
         J.text(_field("id")).alias("incident_id"),
         "traffic_model_id",
-    )
+    ).dropDuplicates(INCIDENT_PLACE)
 
 
 def decoded(accepted: DataFrame, what: str) -> DataFrame:
     decode = codes.category if what == "category" else codes.magnitude
     code = "ic" if what == "category" else "ty"
     return incidents(accepted).select(
-        "envelope_id", "cluster_pos", "incident_pos", decode(_field(code)).alias(what)
-    )
+        *INCIDENT_PLACE, decode(_field(code)).alias(what)
+    ).dropDuplicates(INCIDENT_PLACE)
 
 
 def points(accepted: DataFrame, compat: bool = False) -> DataFrame:
@@ -261,29 +282,31 @@ def points(accepted: DataFrame, compat: bool = False) -> DataFrame:
     loc = point(x, y)
     text = point_python_text(x, y) if compat else point_json(loc)
     return incidents(accepted).select(
-        "envelope_id", "cluster_pos", "incident_pos", loc.alias("location"), text.alias("location_json")
-    )
+        *INCIDENT_PLACE, loc.alias("location"), text.alias("location_json")
+    ).dropDuplicates(INCIDENT_PLACE)
 
 
 def optional_field_profile(accepted: DataFrame) -> DataFrame:
     """How often each optional key is absent, JSON null, empty text or a value.
 
-    One global aggregation with map-side partial sums, then an 8-row unpivot.
+    Each incident is reduced to one word per key before repeated landings are
+    removed; then one global aggregation and an 8-row unpivot.
     """
-    inc = incidents(accepted).select("inc")
-    aggs = []
-    for k in OPTIONAL_KEYS:
-        x = _field(k)
-        absent = x.isNull()
-        null = J.is_json_null(x)
-        empty = J.is_text(x) & (F.try_variant_get(x, "$", "string") == F.lit(""))
-        aggs += [
-            F.sum(absent.cast("long")).alias(f"{k}__absent"),
-            F.sum((~absent & null).cast("long")).alias(f"{k}__null"),
-            F.sum((~absent & ~null & F.coalesce(empty, F.lit(False))).cast("long")).alias(f"{k}__empty"),
-            F.count(F.lit(1)).alias(f"{k}__total"),
-        ]
-    totals = inc.agg(*aggs)
+    def kind(x: Column) -> Column:
+        return (
+            F.when(x.isNull(), F.lit("absent"))
+            .when(J.is_json_null(x), F.lit("null"))
+            .when(J.is_text(x) & (F.try_variant_get(x, "$", "string") == F.lit("")), F.lit("empty"))
+            .otherwise(F.lit("value"))
+        )
+
+    kinds = incidents(accepted).select(
+        *INCIDENT_PLACE, *[kind(_field(k)).alias(k) for k in OPTIONAL_KEYS]
+    ).dropDuplicates(INCIDENT_PLACE)
+    totals = kinds.agg(*[
+        F.count_if(F.col(k) == what).alias(f"{k}__{what}") if what != "total" else F.count(k).alias(f"{k}__total")
+        for k in OPTIONAL_KEYS for what in ("absent", "null", "empty", "total")
+    ])
     stack = ", ".join(
         f"'{k}', `{k}__absent`, `{k}__null`, `{k}__empty`, `{k}__total`" for k in OPTIONAL_KEYS
     )

@@ -84,8 +84,10 @@ def rejects(parsed: DataFrame) -> DataFrame:
 
 
 def accepted_once(parsed: DataFrame) -> DataFrame:
-    """Accepted forecasts, each envelope_id once; filtered after the dedup so
-    the parse is not pushed below the shuffle (see the incident flow)."""
+    """Accepted forecasts, each envelope_id once.
+
+    Select the columns needed first: this shuffles them.  The filter comes after
+    the shuffle, as below it the body would be parsed again."""
     return parsed.dropDuplicates(["envelope_id"]).where("accepted")
 
 

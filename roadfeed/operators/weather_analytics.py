@@ -89,24 +89,19 @@ def hourly_fill(current: DataFrame) -> DataFrame:
     """One value per city and hour, carrying the last observation forward.
 
     Observations are first reduced to the latest per (city, hour); the
-    forward fill then runs over hourly rows, whose number per city is the
-    hours spanned, independent of how often the city is polled.
+    each is then repeated until the hour before the city's next one.
     """
     per_hour = current.groupBy("city", utc_hour(F.col("minute")).alias("hour")).agg(
         F.max(F.struct("minute", "temp", "summary")).alias("obs")
     )
-    spans = per_hour.groupBy("city").agg(F.min("hour").alias("h0"), F.max("hour").alias("h1"))
-    hours = spans.select(
-        "city", F.explode(F.sequence("h0", "h1", F.expr("INTERVAL 1 HOUR"))).alias("hour")
-    )
-    w = Window.partitionBy("city").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
-    filled = hours.join(per_hour, ["city", "hour"], "left").select(
-        "city", "hour", F.col("obs").isNull().alias("filled"),
-        F.last("obs", ignorenulls=True).over(w).alias("obs"),
-    )
-    return filled.select(
+    one = F.expr("INTERVAL 1 HOUR")
+    following = F.lead("hour").over(Window.partitionBy("city").orderBy("hour"))
+    held = per_hour.withColumn("until", F.coalesce(following - one, F.col("hour")))
+    return held.select(
+        "city", "obs", F.col("hour").alias("seen"), F.explode(F.sequence("hour", "until", one)).alias("hour")
+    ).select(
         "city", "hour", F.col("obs.minute").alias("obs_minute"), F.col("obs.temp").alias("temp"),
-        F.col("obs.summary").alias("summary"), "filled",
+        F.col("obs.summary").alias("summary"), (F.col("hour") > F.col("seen")).alias("filled"),
     )
 
 

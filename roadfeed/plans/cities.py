@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadfeed.operators import cities as C
-from roadfeed.operators import weather as W
 from roadfeed.plans.weather import parsed_forecasts
 from roadfeed.sources import tables
 
@@ -46,4 +45,4 @@ def request_columns(
 
 def city_fanout(spark: SparkSession, root: str) -> DataFrame:
     """Each accepted forecast paired with the city rows it was requested for, with a coordinate check."""
-    return C.fanout(W.accepted_once(parsed_forecasts(spark, root)), tables.cities(spark, root))
+    return C.fanout(parsed_forecasts(spark, root), tables.cities(spark, root))

@@ -227,7 +227,7 @@ def weather_snapshot_job(
     if strict_mode:
         parsed = strict(parsed)
     quarantine(parsed, E.FORECAST, "city", f"{out_root}/_rejects/forecast")
-    C.fanout(W.accepted_once(parsed), tables.cities(spark, root)).write.mode("overwrite").parquet(
+    C.fanout(parsed, tables.cities(spark, root)).write.mode("overwrite").parquet(
         f"{out_root}/_fanout"
     )
     kept = W.kept_forecasts(parsed).checkpoint()

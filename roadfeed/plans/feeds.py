@@ -51,9 +51,8 @@ def fetch_status_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def body_type_warnings(spark: SparkSession, root: str) -> DataFrame:
     """Per accepted envelope and field, values of the wrong JSON type."""
-    inc = I.incidents(I.accepted_once(parsed_incidents(spark, root)))
-    fc = W.accepted_once(parsed_forecasts(spark, root))
-    return H.incident_type_warnings(inc).unionByName(H.forecast_type_warnings(fc))
+    inc = I.incidents(I.accepted_bodies(parsed_incidents(spark, root)))
+    return H.incident_type_warnings(inc).unionByName(H.forecast_type_warnings(parsed_forecasts(spark, root)))
 
 
 def object_keys(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ from roadfeed.operators import incidents as I
 from roadfeed.operators.graph import connected_components
 from roadfeed.operators.ml import kmeans_per_group
 from roadfeed.operators.spatial import boxes_with_bounds
-from roadfeed.session import run_folder
+from roadfeed.session import run_folder, written
 from roadfeed.sinks.tables import quarantine, strict
 from roadfeed.sources import tables
 
@@ -53,32 +53,32 @@ def incident_replace_by_key(spark: SparkSession, root: str) -> DataFrame:
 
 def cluster_filter(spark: SparkSession, root: str) -> DataFrame:
     """The cluster entries of accepted responses with their incident counts."""
-    return I.cluster_rows(I.accepted_once(parsed_incidents(spark, root)))
+    return I.cluster_rows(I.accepted_bodies(parsed_incidents(spark, root)))
 
 
 def incident_flatten(spark: SparkSession, root: str) -> DataFrame:
     """One row per incident of every cluster of every accepted response."""
-    return I.flatten(I.accepted_once(parsed_incidents(spark, root)))
+    return I.flatten(I.accepted_bodies(parsed_incidents(spark, root)))
 
 
 def category_decode(spark: SparkSession, root: str) -> DataFrame:
     """The category label of every flattened incident."""
-    return I.decoded(I.accepted_once(parsed_incidents(spark, root)), "category")
+    return I.decoded(I.accepted_bodies(parsed_incidents(spark, root)), "category")
 
 
 def magnitude_decode(spark: SparkSession, root: str) -> DataFrame:
     """The magnitude label of every flattened incident."""
-    return I.decoded(I.accepted_once(parsed_incidents(spark, root)), "magnitude")
+    return I.decoded(I.accepted_bodies(parsed_incidents(spark, root)), "magnitude")
 
 
 def incident_point(spark: SparkSession, root: str) -> DataFrame:
     """The GeoJSON-shaped point of every flattened incident, as a struct and as JSON text."""
-    return I.points(I.accepted_once(parsed_incidents(spark, root)))
+    return I.points(I.accepted_bodies(parsed_incidents(spark, root)))
 
 
 def incident_optional_fields(spark: SparkSession, root: str) -> DataFrame:
     """How often each optional incident key is absent, null, empty or a value."""
-    return I.optional_field_profile(I.accepted_once(parsed_incidents(spark, root)))
+    return I.optional_field_profile(I.accepted_bodies(parsed_incidents(spark, root)))
 
 
 def kept_incidents(spark: SparkSession, root: str) -> DataFrame:
@@ -95,9 +95,13 @@ def incident_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rows_and_kept(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """The published rows and the kept snapshot keys, sharing one parse."""
-    parsed = parsed_incidents(spark, root)
-    return I.incident_rows(I.kept_envelopes(parsed)), I.replace_by_key(parsed)
+    """The published rows and the kept snapshots (``region``, ``snapshot``).
+
+    The bodies are parsed once; both results read the narrow rows written by that pass.
+    """
+    entries = written(I.snapshot_entries(kept_incidents(spark, root)), "snapshot_entries")
+    kept = entries.select("region", F.col("date").alias("snapshot")).distinct()
+    return entries.where(F.col("incident_pos").isNotNull()), kept
 
 
 def incident_lifecycle(spark: SparkSession, root: str) -> DataFrame:
@@ -171,7 +175,7 @@ def incident_history_scd2(spark: SparkSession, root: str) -> DataFrame:
 
 def incident_outside_box(spark: SparkSession, root: str) -> DataFrame:
     """Incidents whose position lies outside their region's bounding box."""
-    inc = I.incidents(I.accepted_once(parsed_incidents(spark, root)))
+    inc = I.incidents(I.accepted_bodies(parsed_incidents(spark, root)))
     pts = inc.select(
         "region",
         "envelope_id",

@@ -10,7 +10,7 @@ from roadfeed.operators import envelopes as E
 from roadfeed.operators import weather as W
 from roadfeed.operators import weather_analytics as WA
 from roadfeed.plans.incidents import incident_rows, rows_and_kept
-from roadfeed.session import run_folder
+from roadfeed.session import run_folder, written
 from roadfeed.sinks.tables import quarantine, strict
 from roadfeed.sources import tables
 
@@ -101,7 +101,8 @@ def weather_daily_local(spark: SparkSession, root: str) -> DataFrame:
 
 def temperature_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Observations more than three standard deviations from their city's mean."""
-    return WA.temperature_anomalies(weather_current(spark, root))
+    temperatures = weather_current(spark, root).select("city", "minute", "temp")
+    return WA.temperature_anomalies(written(temperatures, "temperatures"))  # read twice, parsed once
 
 
 def weather_rolling_24h(spark: SparkSession, root: str) -> DataFrame:

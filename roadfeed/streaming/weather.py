@@ -62,7 +62,7 @@ class WeatherSink:
         ).dropDuplicates(["envelope_id"]).where(F.col("reason").isNotNull())
         versions.replace(rejected, self.rejects_path, "batch_id", [str(batch_id)])
         if self.cities is not None:
-            fan = C.fanout(W.accepted_once(parsed), self.cities).withColumn("batch_id", F.lit(batch_id))
+            fan = C.fanout(parsed, self.cities).withColumn("batch_id", F.lit(batch_id))
             versions.replace(fan, f"{self.state_path}_fanout", "batch_id", [str(batch_id)])
         winners = state.new_winners(spark, forecast_candidates(parsed).checkpoint(), KEYS, self.state_path).checkpoint()
         current = winners.select(

@@ -59,7 +59,7 @@ def test_worked_example(spark):
     assert (b.category, b.magnitude, b.description, b.length, b.delay) == (
         "Invalid Category", "Undefined", None, None, None)
     assert a.date.replace(tzinfo=None).isoformat() == "2020-01-06T14:35:00"
-    clusters = I.cluster_rows(I.accepted_once(I.parse_incidents(env))).orderBy("cluster_pos").collect()
+    clusters = I.cluster_rows(I.accepted_bodies(I.parse_incidents(env))).orderBy("cluster_pos").collect()
     assert [(c.cluster_pos, c.cluster_id, c.n_incidents) for c in clusters] == [(0, "cluster", 2), (2, "empty", 0)]
 
 
@@ -103,7 +103,7 @@ def test_later_response_replaces_even_when_empty(spark):
 
 def test_flatten_law_and_split_law(spark, odd):
     parsed = P.parsed_incidents(spark, odd)
-    acc = I.accepted_once(parsed)
+    acc = I.accepted_bodies(parsed)
     total = I.cluster_rows(acc).agg(F.sum("n_incidents")).first()[0]
     assert I.flatten(acc).count() == total
     rej = I.rejects(parsed)
@@ -140,3 +140,25 @@ def test_rejects_are_written_and_strict_mode_fails(spark, small, scratch):
     assert rejected == spark.read.parquet(f"{scratch}/rejects").count() > 0
     with pytest.raises(Exception, match="rejected envelope"):
         incidents.incident_envelope_rejects(spark, small, f"{scratch}/strict", strict_mode=True)
+
+
+def test_removing_repeated_landings_shuffles_no_bodies(spark, small):
+    from roadfeed.plans import cities, feeds
+
+    per_incident = [P.cluster_filter, P.incident_flatten, P.category_decode, P.magnitude_decode, P.incident_point,
+                    P.incident_optional_fields, P.incident_outside_box]
+    for query in [*per_incident, cities.city_fanout, feeds.body_type_warnings]:
+        plan = query(spark, small)._jdf.queryExecution()
+        assert plan.executedPlan().toString().count("parseJson") == (2 if query is feeds.body_type_warnings else 1)
+        tree = plan.sparkPlan().toString() + plan.executedPlan().toString()
+        aggregates = [line for line in tree.splitlines() if "Aggregate(" in line]
+        assert aggregates and not any("first(clusters" in line or "first(v#" in line for line in aggregates)
+
+
+def test_rows_and_snapshots_come_from_one_pass(spark, odd):
+    rows, kept = P.rows_and_kept(spark, odd)
+    assert rows.exceptAll(P.incident_rows(spark, odd)).isEmpty() and rows.count() == P.incident_rows(spark, odd).count()
+    chosen = P.incident_replace_by_key(spark, odd).select("region", "snapshot")
+    assert kept.exceptAll(chosen).isEmpty() and chosen.exceptAll(kept).isEmpty()
+    for query in (P.snapshot_diff, P.daily_region_incident_counts, P.eta_accuracy, P.approx_distinct_incidents):
+        assert "parseJson" not in query(spark, odd)._jdf.queryExecution().executedPlan().toString()
