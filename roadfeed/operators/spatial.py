@@ -5,15 +5,14 @@ Both joins bucket space into grid cells and join on cell keys:
 * ``points_in_boxes``: each box is exploded into the few cells it overlaps,
   points are keyed by their cell, and containment is checked after an
   equi-join.
-* ``nearest``: points look for candidates in the square ring of cells around
-  their own; a point is settled once its best great-circle distance is below
-  a proven lower bound for everything outside the searched square.  Unsettled
-  points retry with a doubled radius, so every answer is exact and each
-  round's candidate set stays local.
+* ``nearest``: points look for sites in the eight cells around them; those
+  without one close enough retry with larger cells, so every answer is exact
+  and a point never probes more than eight cells a round.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 
 from pyspark.sql import Column, DataFrame
@@ -63,82 +62,71 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, cell: float = BOX_CELL_
     )
 
 
-def _lower_bound_km(lon: Column, lat: Column, cell: float, r: int) -> Column:
-    """Smallest possible distance from the point to any place outside the
-    (2r+1)^2 cells around its own cell."""
-    cy = F.floor(lat / cell)
-    cx = F.floor(lon / cell)
-    lat_gap = F.least(lat - (cy - r) * cell, (cy + r + 1) * cell - lat)
-    lat_bound = F.radians(F.greatest(lat_gap, F.lit(0.0))) * EARTH_RADIUS_KM
-    lon_gap = F.least(lon - (cx - r) * cell, (cx + r + 1) * cell - lon)
-    lon_gap = F.least(F.greatest(lon_gap, F.lit(0.0)), F.lit(90.0))
-    lon_bound = F.asin(F.cos(F.radians(lat)) * F.sin(F.radians(lon_gap))) * EARTH_RADIUS_KM
-    if (2 * r + 1) * cell >= 360.0:
-        lon_bound = F.lit(float("inf"))
-    if (2 * r + 1) * cell >= 180.0:
-        lat_bound = F.lit(float("inf"))
-    return F.least(lat_bound, lon_bound)
-
-
-def nearest(
-    points: DataFrame, sites: DataFrame, cell: float = 1.0, start_radius: int = 1
-) -> DataFrame:
-    """For each distinct point (``lon``, ``lat``) the nearest site.
+def _axes(lon: Column, lat: Column) -> list[Column]:
+    """The place as a point of the unit sphere, where neither poles nor the date line need care."""
+    across = F.cos(F.radians(lat))
+    return [across * F.cos(F.radians(lon)), across * F.sin(F.radians(lon)), F.sin(F.radians(lat))]
+
+
+def reach_km(size: float) -> float:
+    """The great-circle distance whose straight line is half a cell of ``size``."""
+    return 2 * EARTH_RADIUS_KM * math.asin(min(1.0, size / 4))
+
+
+def size_for(km: float) -> float:
+    """The cell size whose reach is ``km``, a trifle more for rounding."""
+    return 4 * math.sin(km / (2 * EARTH_RADIUS_KM)) * (1 + 1e-6)
+
+
+def cell(lon: Column, lat: Column, size: float) -> Column:
+    """The cube of edge ``size`` (in sphere radii) that holds the place."""
+    return F.struct(*[F.floor(x / size).alias(n) for x, n in zip(_axes(lon, lat), "xyz")])
+
+
+def corner(lon: Column, lat: Column, size: float) -> Column:
+    """The lowest of the eight cells that hold everything within :func:`reach_km` of the place."""
+    return F.struct(*[F.floor(x / size - 0.5).alias(n) for x, n in zip(_axes(lon, lat), "xyz")])
+
+
+def cells_from(low: Column) -> Column:
+    """The eight cells that start at a :func:`corner`."""
+    return F.array(*[
+        F.struct(*[(low[n] + step).alias(n) for n, step in zip("xyz", steps)])
+        for steps in itertools.product((0, 1), repeat=3)
+    ])
+
+
+def nearest(points: DataFrame, sites: DataFrame, size: float = 1 / 32) -> DataFrame:
+    """For each distinct point (``lon``, ``lat``, not null) the nearest site.
 
     ``sites`` has ``name``, ``lon``, ``lat`` (valid coordinates).  Returns
     ``lon, lat, name, distance_km``; ties go to the smallest name.
 
-    Probing happens per distinct point *cell*: each cell lists the sites in
-    the square of cells around it, and every point is compared only with its
-    cell's candidates.  A point is settled when its best distance beats the
-    lower bound for anything outside the square; the others retry with twice
-    the radius.
+    Every point is compared with the sites of the eight cells around it, which hold
+    all sites within half a cell.  A point whose best distance is below that is
+    settled; the others retry with cells four times as large.
     """
     work_root(points.sparkSession)
-    pts = (
-        points.select("lon", "lat").distinct()
-        .select("lon", "lat", F.floor(F.col("lon") / cell).alias("pcx"), F.floor(F.col("lat") / cell).alias("pcy"))
-        .checkpoint()
-    )
-    n_cols = int(math.ceil(360.0 / cell))
-    site_cells = sites.select(
-        "name", F.col("lon").alias("s_lon"), F.col("lat").alias("s_lat"),
-        (F.pmod(F.floor(F.col("lon") / cell) + F.lit(n_cols // 2), F.lit(n_cols)) - F.lit(n_cols // 2)).alias("cx"),
-        F.floor(F.col("lat") / cell).alias("cy"),
-    )
+    pending = points.select("lon", "lat").where("lon is not null and lat is not null").distinct().checkpoint()
     settled: DataFrame | None = None
-    r = start_radius
-    pending = pts
     while True:
-        exhaustive = (2 * r + 1) * cell >= 360.0
-        offsets = F.sequence(F.lit(-r), F.lit(r))
-        probe = (
-            pending.select("pcx", "pcy").distinct()
-            .select("pcx", "pcy", F.explode(offsets).alias("dx"))
-            .select("pcx", "pcy", "dx", F.explode(offsets).alias("dy"))
-            .select(
-                "pcx", "pcy",
-                (F.pmod(F.col("pcx") + F.col("dx") + F.lit(n_cols // 2), F.lit(n_cols)) - F.lit(n_cols // 2))
-                .alias("cx"),
-                (F.col("pcy") + F.col("dy")).alias("cy"),
-            )
-            .distinct()
-        )
-        candidates = probe.join(site_cells, ["cx", "cy"]).select("pcx", "pcy", "name", "s_lon", "s_lat")
-        cand = pending.join(candidates, ["pcx", "pcy"]).select(
-            "lon", "lat", "pcx", "pcy", "name",
-            haversine_km(F.col("lon"), F.col("lat"), F.col("s_lon"), F.col("s_lat")).alias("distance_km"),
-        )
-        best = cand.groupBy("lon", "lat").agg(F.min(F.struct("distance_km", "name")).alias("b")).select(
-            "lon", "lat", F.col("b.name").alias("name"), F.col("b.distance_km").alias("distance_km")
+        lon, lat = F.col("lon"), F.col("lat")
+        placed = pending.select("lon", "lat", corner(lon, lat, size).alias("low"))
+        there = sites.select("name", lon.alias("s_lon"), lat.alias("s_lat"), cell(lon, lat, size).alias("cell"))
+        near = placed.select("low").distinct().select("low", F.explode(cells_from(F.col("low"))).alias("cell"))
+        best = (
+            placed.join(near.join(there, "cell").drop("cell"), "low")
+            .select("lon", "lat", F.struct(
+                haversine_km(lon, lat, F.col("s_lon"), F.col("s_lat")).alias("distance_km"), "name").alias("b"))
+            .groupBy("lon", "lat").agg(F.min("b").alias("b"))
+            .select("lon", "lat", "b.name", "b.distance_km")
         )
-        bound = _lower_bound_km(F.col("lon"), F.col("lat"), cell, r)
-        done = best.where((F.col("distance_km") < bound) | F.lit(exhaustive))
+        everywhere = size >= 4  # half a cell spans the sphere
+        done = best if everywhere else best.where(F.col("distance_km") < reach_km(size) * (1 - 1e-9)).checkpoint()
         settled = done if settled is None else settled.unionByName(done)
-        if exhaustive:
-            break
-        pending = pending.join(done.select("lon", "lat"), ["lon", "lat"], "left_anti").checkpoint()
-        if pending.limit(1).count() == 0:
-            break
-        r *= 2
-    return settled
+        if everywhere:
+            return settled
+        pending = pending.join(done, ["lon", "lat"], "left_anti").checkpoint()
+        if pending.isEmpty():
+            return settled
+        size *= 4

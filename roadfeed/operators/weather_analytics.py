@@ -167,7 +167,18 @@ def weather_asof(rows: DataFrame, sites: DataFrame, current: DataFrame, window_m
     )
     near = nearest(base, sites).withColumnRenamed("name", "city")
     with_city = base.join(near, ["lon", "lat"])
-    keys = with_city.select("city", "date").distinct()
+    matched = latest_observations(with_city.select("city", "date"), current, window_minutes)
+    return with_city.join(matched, ["city", "date"], "left").select(
+        "region", "date", "cluster_pos", "incident_pos", "city", "distance_km",
+        F.col("o.minute").alias("obs_minute"), F.col("o.temp").alias("temp"),
+        F.col("o.summary").alias("summary"), F.col("o.precip_intensity").alias("precip_intensity"),
+    )
+
+
+def latest_observations(wanted: DataFrame, current: DataFrame, window_minutes: int = 90) -> DataFrame:
+    """For each distinct (``city``, ``date``) the city's latest observation ``o`` within
+    ``window_minutes`` before ``date``; pairs without one are left out."""
+    keys = wanted.distinct()
     span = window_minutes * 60
     probe = keys.select(
         "city", "date",
@@ -178,22 +189,17 @@ def weather_asof(rows: DataFrame, sites: DataFrame, current: DataFrame, window_m
         ).alias("__bucket"),
     )
     obs = current.select(
-        "city", "minute", "temp", "summary", "precip_intensity",
+        "city", "minute", "temp", "summary", "precip_intensity", "precip_type",
         F.floor(F.unix_seconds("minute") / HOUR).alias("__bucket"),
     )
-    matched = (
+    return (
         probe.join(obs, ["city", "__bucket"])
         .where(
             (F.col("minute") <= F.col("date"))
             & (F.col("minute") >= F.col("date") - F.expr(f"INTERVAL {window_minutes} MINUTES"))
         )
         .groupBy("city", "date")
-        .agg(F.max(F.struct("minute", "temp", "summary", "precip_intensity")).alias("o"))
-    )
-    return with_city.join(matched, ["city", "date"], "left").select(
-        "region", "date", "cluster_pos", "incident_pos", "city", "distance_km",
-        F.col("o.minute").alias("obs_minute"), F.col("o.temp").alias("temp"),
-        F.col("o.summary").alias("summary"), F.col("o.precip_intensity").alias("precip_intensity"),
+        .agg(F.max(F.struct("minute", "temp", "summary", "precip_intensity", "precip_type")).alias("o"))
     )
 
 
