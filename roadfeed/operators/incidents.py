@@ -232,18 +232,20 @@ def incident_rows(kept: DataFrame) -> DataFrame:
 
 
 def snapshot_entries(kept: DataFrame) -> DataFrame:
-    """The rows of :func:`incident_rows`, and rows without ``incident_pos`` for the
-    entries and snapshots that hold no incident: one pass yields rows and snapshots."""
+    """The rows of :func:`incident_rows` with their response, and rows without
+    ``incident_pos`` for the entries and snapshots that hold no incident: one pass
+    yields rows and snapshots."""
+    response = ["region", "snapshot", "traffic_model_id", "fetched_at", "envelope_id"]
     entries = kept.select(
-        "region", "snapshot", "traffic_model_id", F.posexplode_outer("clusters").alias("cluster_pos", "cluster")
+        *response, F.posexplode_outer("clusters").alias("cluster_pos", "cluster")
+    )
+    incs = F.posexplode_outer(F.when(F.col("cluster.has_cpoi"), F.col("cluster.incs")))
+    return _published(
+        entries.select(*response, "cluster_pos", incs.alias("incident_pos", "inc")), "fetched_at", "envelope_id"
     )
-    return _published(entries.select(
-        "region", "snapshot", "traffic_model_id", "cluster_pos",
-        F.posexplode_outer(F.when(F.col("cluster.has_cpoi"), F.col("cluster.incs"))).alias("incident_pos", "inc"),
-    ))
 
 
-def _published(incs: DataFrame) -> DataFrame:
+def _published(incs: DataFrame, *more: str) -> DataFrame:
     cols = incident_columns(F.col("inc"))
     return incs.select(
         "region",
@@ -253,6 +255,7 @@ def _published(incs: DataFrame) -> DataFrame:
         *[cols[k].alias(k) for k in INCIDENT_COLUMNS[3:]],
         "cluster_pos",
         "incident_pos",
+        *more,
     )
 
 

@@ -131,7 +131,12 @@ def body_point() -> Column:
 
 
 def current(kept: DataFrame, compat: bool = False) -> DataFrame:
-    """The observation fields of every kept forecast.
+    """The observation fields of every kept forecast (see :func:`observation`)."""
+    return kept.select("city", "minute", *observation(compat))
+
+
+def observation(compat: bool = False) -> list[Column]:
+    """The published fields of a parsed forecast.
 
     ``compat`` produces the earlier published format: ``precip_type`` and
     ``precip_intensity_error`` always null and the point as latitude-first
@@ -147,15 +152,13 @@ def current(kept: DataFrame, compat: bool = False) -> DataFrame:
         if compat and name in COMPAT_NULL_FIELDS:
             col = F.lit(None).cast("string" if name == "precip_type" else "double")
         measures.append(col.alias(name))
-    return kept.select(
-        "city",
-        "minute",
-        "ts",
+    return [
+        F.col("ts"),
         J.string_only(_top("timezone")).alias("timezone"),
         loc.alias("location"),
         J.string_only(_cur("summary")).alias("summary"),
         *measures,
-    )
+    ]
 
 
 def points(kept: DataFrame) -> DataFrame:
@@ -165,13 +168,17 @@ def points(kept: DataFrame) -> DataFrame:
     )
 
 
+def local_minute(ts: Column, tz: str) -> Column:
+    """The wall-clock minute of epoch seconds in a zone, as if it were UTC."""
+    return epoch_minute(F.unix_seconds(wall_clock(epoch_timestamp(ts), tz)))
+
+
 def epoch_minutes(kept: DataFrame, tz: str = "UTC") -> DataFrame:
-    ts = epoch_timestamp(F.col("ts"))
     return kept.select(
         "envelope_id",
         "ts",
         F.col("minute").alias("minute_utc"),
-        utc_text(epoch_minute(F.unix_seconds(wall_clock(ts, tz)))).alias("minute_text"),
+        utc_text(local_minute(F.col("ts"), tz)).alias("minute_text"),
     )
 
 

@@ -11,7 +11,7 @@ import hashlib
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roadfeed.functions import json as J
@@ -106,32 +106,39 @@ def incident_backfill(
     return rep.select("region", "snapshot", "n_rows")
 
 
+def text_objects(reader: DataFrameReader) -> DataFrameReader:
+    """Settings for reading written objects: UTC, and a malformed record fails the read."""
+    return (
+        reader.option("mode", "FAILFAST")
+        .option("timeZone", "UTC")
+        # Object names hold colons, which the checksumming local filesystem
+        # cannot open; these options only change how file:// paths are read.
+        .option("fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
+        .option("fs.file.impl.disable.cache", "true")
+    )
+
+
 def read_incident_objects(spark: SparkSession, out_root: str, day: str | None = None) -> DataFrame:
-    """Read written snapshot objects with the fixed schema; a malformed line fails the read."""
+    """Read written snapshot objects with the fixed schema, their region and object key."""
     reader = (
-        spark.read.schema(INCIDENT_CSV_SCHEMA)
+        text_objects(spark.read.schema(INCIDENT_CSV_SCHEMA))
         .option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
-        .option("mode", "FAILFAST")
-        .option("timeZone", "UTC")
         .option("enforceSchema", False)
-        # Object names hold colons, which the checksumming local filesystem
-        # cannot open; these options only change how file:// paths are read.
-        .option("fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
-        .option("fs.file.impl.disable.cache", "true")
     )
     if day is not None:
         reader = reader.option("pathGlobFilter", f"{day}T*.csv.gz")
     df = reader.csv(f"{out_root.rstrip('/')}/{INCIDENT_OBJECT_GLOB}")
     region = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/traffic/incident_details/[^/]+$", 1)
-    return df.select(region.alias("region"), *[F.col(c) for c in df.columns])
+    key = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+/traffic/incident_details/[^/]+)$", 1)
+    return df.select(region.alias("region"), F.url_decode(key).alias("object_key"), *[F.col(c) for c in df.columns])
 
 
 def warehouse_load(spark: SparkSession, out_root: str, table: str, location: str) -> tuple[DataFrame, dict]:
     """Append every written snapshot object to a catalog table; returns the
     table and the load report (rows appended, files read)."""
-    df = read_incident_objects(spark, out_root)
+    df = read_incident_objects(spark, out_root).drop("object_key")
     obs = Observation("warehouse_load")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows_loaded"))
     observed.write.mode("append").option("path", location).saveAsTable(table)
@@ -314,3 +321,19 @@ def incident_history_scd2(spark: SparkSession, root: str) -> DataFrame:
     return merge.history_table(spark, table).select(
         "region", "incedent_id", "valid_from", "valid_to", "category", "magnitude", "description", "road"
     )
+
+
+def incident_history_merge(spark: SparkSession, root: str, batches: tuple[int, ...] = (2, 0, 1)) -> DataFrame:
+    """Merge all responses into a fresh version history, batch by batch, and return the versions.
+
+    A batch holds the envelope ids with one remainder, so older snapshots keep arriving
+    after newer ones; ``batches`` gives the remainders in their order.
+    """
+    table = run_folder(spark, "merged_history")
+    envelopes = tables.incident_envelopes(spark, root)
+    for remainder in batches:
+        part = envelopes.where(F.pmod("envelope_id", F.lit(len(batches))) == remainder)
+        merge.merge_history_responses(spark, part, table)
+    return merge.history_table(spark, table).select(
+        "region", "incedent_id", "valid_from", "valid_to", "category", "magnitude", "description", "road"
+    )

@@ -101,7 +101,7 @@ def rows_and_kept(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]
     """
     entries = written(I.snapshot_entries(kept_incidents(spark, root)), "snapshot_entries")
     kept = entries.select("region", F.col("date").alias("snapshot")).distinct()
-    return entries.where(F.col("incident_pos").isNotNull()), kept
+    return entries.where(F.col("incident_pos").isNotNull()).drop("fetched_at", "envelope_id"), kept
 
 
 def incident_lifecycle(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql.window import Window
 
 from roadfeed.functions.time import utc_day
 from roadfeed.operators import incident_analytics as A
-from roadfeed.session import work_root
+from roadfeed.operators import incidents as I
+from roadfeed.session import work_root, written
 from roadfeed.sinks import versions
 from roadfeed.streaming import state
 
@@ -178,3 +179,24 @@ def merge_history(spark: SparkSession, rows: DataFrame, kept: DataFrame, table:
 
 def history_table(spark: SparkSession, table: str) -> DataFrame:
     return versions.read(spark, f"{table}/versions").drop("bucket")
+
+
+def merge_history_responses(spark: SparkSession, envelopes: DataFrame, table: str) -> None:
+    """Merge landed incident envelopes, in batches of any order, into the history at ``table``.
+
+    Beside the history it remembers which response holds each (region, snapshot).  Only
+    responses that win their key are merged; they withdraw what the key held before, also
+    when they list no incidents.  The memory is updated last, so a batch repeated after a
+    stop is merged in full, and one repeated after its end changes nothing.
+    """
+    entries = written(I.snapshot_entries(I.kept_envelopes(I.parse_incidents(envelopes))), "history_batch")
+    snapshot = F.col("date").alias("snapshot")
+    responses = entries.select("region", snapshot, utc_day(F.col("date")).alias("day"), "fetched_at", "envelope_id").distinct()
+    held = f"{table}/responses"
+    winners = written(state.new_winners(spark, responses, ["region", "snapshot"], held), "history_winners")
+    if winners.isEmpty():
+        return
+    rows = entries.where(F.col("incident_pos").isNotNull()).drop("fetched_at", "envelope_id")
+    won = winners.select("region", F.col("snapshot").alias("date"))
+    merge_history(spark, rows.join(won, ["region", "date"], "left_semi"), winners, table)
+    state.merge(spark, winners, ["region", "snapshot"], held)

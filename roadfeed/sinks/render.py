@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadfeed.functions import json as J
-from roadfeed.functions.geo import point, point_json
+from roadfeed.functions.geo import point, point_json, point_python_text
 from roadfeed.functions.time import utc_text
 from roadfeed.operators import incidents as I
 from roadfeed.operators import weather as W
@@ -56,17 +56,17 @@ def _incident_rows_outer(kept: DataFrame) -> DataFrame:
     """One row per incident of each kept response, plus one row with NULL
     ``k`` for a response without incidents (so empty snapshots survive)."""
     return kept.select(
-        "region", "snapshot", "traffic_model_id",
+        "region", "snapshot", "envelope_id", "traffic_model_id",
         F.posexplode_outer(flat_incidents(F.col("clusters"))).alias("k", "x"),
     ).select(
-        "region", "snapshot", "traffic_model_id", "k",
+        "region", "snapshot", "envelope_id", "traffic_model_id", "k",
         F.col("x.cluster_pos").cast("int").alias("cluster_pos"),
         F.col("x.incident_pos").cast("int").alias("incident_pos"),
         F.col("x.inc").alias("inc"),
     )
 
 
-def _regroup(rows: DataFrame, value: Column, name: str) -> DataFrame:
+def _regroup(rows: DataFrame, value: Column, name: str, *more: Column) -> DataFrame:
     """Per (region, snapshot), the non-NULL ``value``s ordered by ``k``.
 
     ``rows`` come from kept responses, already partitioned by (region,
@@ -77,31 +77,36 @@ def _regroup(rows: DataFrame, value: Column, name: str) -> DataFrame:
         F.transform(
             F.array_sort(F.collect_list(F.when(F.col("k").isNotNull(), F.struct(F.col("k"), value.alias("v"))))),
             lambda x: x.getField("v"),
-        ).alias(name)
+        ).alias(name),
+        *more,
     )
 
 
-def incident_csv_objects(kept: DataFrame) -> DataFrame:
-    """``region, snapshot, content, n_rows``: the CSV object of every kept response.
+def incident_csv_objects(kept: DataFrame, compat: bool = False) -> DataFrame:
+    """``region, snapshot, envelope_id, content, n_rows``: the CSV object of every kept response.
+
+    ``compat`` writes locations in the earlier single-quoted form.
 
     Fields are computed in one projection and quoted from those columns in
     the next (whole-stage code generation, each field evaluated once).
     """
     rows = _incident_rows_outer(kept)
     cols = I.incident_columns(F.col("inc"))
+    place = cols["location"].getField("coordinates")
     fields = [
         F.col("traffic_model_id"),
         cols["incedent_id"],
         utc_text(F.col("snapshot")),
-        point_json(cols["location"]),
+        point_python_text(place[0], place[1]) if compat else point_json(cols["location"]),
         *[cols[k] for k in I.INCIDENT_COLUMNS[4:]],
     ]
-    staged = rows.select("region", "snapshot", "k", *[f.cast("string").alias(f"f{i}") for i, f in enumerate(fields)])
+    staged = rows.select("region", "snapshot", "envelope_id", "k", *[f.cast("string").alias(f"f{i}") for i, f in enumerate(fields)])
     line = F.concat_ws(",", *[csv_field(F.col(f"f{i}")) for i in range(len(fields))])
-    grouped = _regroup(staged, line, "lines")
+    grouped = _regroup(staged, line, "lines", F.max("envelope_id").alias("envelope_id"))
     return grouped.select(
         "region",
         "snapshot",
+        "envelope_id",
         F.concat(
             F.lit(INCIDENT_HEADER + CRLF),
             F.array_join(F.transform("lines", lambda x: F.concat(x, F.lit(CRLF))), ""),

@@ -45,7 +45,7 @@ def snapshot_candidates(parsed: DataFrame) -> DataFrame:
     kept = I.kept_envelopes(parsed)
     keys = ["region", "snapshot"]
     return (
-        kept.select("region", "snapshot", "fetched_at", "envelope_id")
+        kept.select("region", "snapshot", "fetched_at")
         .join(render.incident_snapshot_records(kept), keys)
         .join(render.incident_csv_objects(kept), keys)
         .select(
