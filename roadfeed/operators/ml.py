@@ -12,7 +12,7 @@ a deterministic hash split so held-out accuracy can be reported.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,6 +82,7 @@ def kmeans_per_group(points: DataFrame, group: str, k: int = 5, tol_km: float =
 
 FEATURES_CAT = ["category", "magnitude", "road"]
 FEATURES_NUM = ["lon", "lat", "hour_of_day", "day_of_week", "temp", "precip_intensity", "first_delay"]
+HASHED_NAMES = 512
 
 
 def clearance_model(examples: DataFrame, test_fraction_pct: int = 20, seed: int = 7) -> DataFrame:
@@ -98,15 +99,11 @@ def clearance_model(examples: DataFrame, test_fraction_pct: int = 20, seed: int
     is_test = F.pmod(F.xxhash64("region", "incedent_id"), F.lit(100)) < test_fraction_pct
     train = ex.where(~is_test)
     test = ex.where(is_test)
-    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in FEATURES_CAT]
-    stages.append(
-        OneHotEncoder(inputCols=[f"{c}_ix" for c in FEATURES_CAT], outputCols=[f"{c}_oh" for c in FEATURES_CAT],
-                      handleInvalid="keep")
-    )
-    stages.append(
-        VectorAssembler(inputCols=[f"{c}_oh" for c in FEATURES_CAT] + FEATURES_NUM, outputCol="features",
-                        handleInvalid="keep")
-    )
+    # Hashed, as the road names are as many as the data has: no vocabulary is gathered.
+    stages = [
+        FeatureHasher(inputCols=FEATURES_CAT, outputCol="names", numFeatures=HASHED_NAMES),
+        VectorAssembler(inputCols=["names", *FEATURES_NUM], outputCol="features", handleInvalid="keep"),
+    ]
     stages.append(GBTRegressor(featuresCol="features", labelCol="duration_minutes", maxIter=30, maxDepth=4, seed=seed))
     model = Pipeline(stages=stages).fit(train)
     mean = train.agg(F.avg("duration_minutes")).first()[0] or 0.0

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadfeed.functions.time import utc_day
 from roadfeed.operators import cities as C
 from roadfeed.operators import envelopes as E
 from roadfeed.operators import weather as W
@@ -172,10 +173,10 @@ def clearance_time_model(spark: SparkSession, root: str) -> DataFrame:
             "region", "incedent_id", F.col("f.date").alias("date"), F.col("f.cluster_pos").alias("cluster_pos"),
             F.col("f.incident_pos").alias("incident_pos"), "f.category", "f.magnitude", "f.road", "f.lon", "f.lat",
             F.col("f.delay").cast("double").alias("first_delay"),
-            F.hour(F.col("f.date")).cast("double").alias("hour_of_day"),
-            F.dayofweek(F.col("f.date")).cast("double").alias("day_of_week"),
+            F.pmod(F.floor(F.unix_seconds("f.date") / 3600), F.lit(24)).cast("double").alias("hour_of_day"),
+            F.dayofweek(utc_day(F.col("f.date"))).cast("double").alias("day_of_week"),
             ((F.unix_seconds("cleared_at") - F.unix_seconds("first_seen")) / 60.0).alias("duration_minutes"),
         )
         .join(wx, ["region", "date", "cluster_pos", "incident_pos"], "left")
     )
-    return clearance_model(ex)
+    return clearance_model(written(ex, "clearance_examples"))  # read by every fitting pass
