@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -24,13 +26,37 @@ END_ID = 1
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def load_encoding(ranks_file: str):
+END_OF_TEXT = "<|endoftext|>"  # one id wherever a text spells it, the one after the last rank
+# The rules above step back through white space, which fails on a run of a million.  A run
+# is one piece but for its last character, which goes with what follows; the class is
+# Unicode white space, without the separators that Python adds to it.
+_LONG_SPACE = re.compile(rf"([^\S\x1c-\x1f]{{10000,}}(?=[^\S\x1c-\x1f]|{re.escape(END_OF_TEXT)}|\Z))")
+
+
+class Vocabulary(NamedTuple):
+    text: object  # encodes by the published rules
+    space: object  # encodes a run of white space whole
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of ``text`` as little-endian unsigned 32-bit numbers."""
+        parts = _LONG_SPACE.split(text)
+        ids = [
+            self.space.encode_to_numpy(part) if i % 2 else self.text.encode_to_numpy(part, allowed_special="all")
+            for i, part in enumerate(parts)
+        ]
+        return np.concatenate(ids).astype("<u4")
+
+
+def load_vocabulary(ranks_file: str) -> Vocabulary:
     """The byte-level vocabulary of a file of base64 tokens and their ranks."""
     import tiktoken
 
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return Vocabulary(
+        tiktoken.Encoding("text", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)}),
+        tiktoken.Encoding("space", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={}),
+    )
 
 
 def piece_lengths(tokens: int, longest: int = SEQUENCE_TOKENS) -> list[int]:
@@ -49,11 +75,11 @@ def pack(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding, end = load_encoding(ranks_file), np.array([end_id], "<u4").tobytes()
+        vocabulary, end = load_vocabulary(ranks_file), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
             for doc, text in zip(batch["id"], batch["text"]):
-                ids, start = encoding.encode_to_numpy(text or "").astype("<u4").tobytes() + end, 0
+                ids, start = vocabulary.encode(text or "").tobytes() + end, 0
                 for length in piece_lengths(len(ids) // 4, sequence_tokens):
                     rows.append((doc, start, length, ids[4 * start : 4 * (start + length)], len(ids) // 4, length.bit_length() - 1))
                     start += length

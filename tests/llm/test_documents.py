@@ -121,7 +121,6 @@ def test_packed_ids_equal_encoding_whole_texts(docs, tokenizers):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(f"{tokenizers}/byte_bpe_50k.json")
-    tokenizer.encode_special_tokens = True
     pieces = packing.pack(docs, f"{tokenizers}/byte_bpe_50k.tiktoken", sequence_tokens=64).collect()
     assert all(p.length & (p.length - 1) == 0 and p.length <= 64 and len(p.ids) == 4 * p.length == 4 << p.bucket for p in pieces)
     assert len({p.sequence_id for p in pieces}) == len(pieces)
@@ -135,6 +134,17 @@ def test_packed_ids_equal_encoding_whole_texts(docs, tokenizers):
         assert ids.tolist() == (tokenizer.encode(text or "", add_special_tokens=False).ids + [1]) * copies
 
 
+@pytest.mark.parametrize("text", [
+    " " * 1_200_000 + "x", "a" + "\n" * 1_200_000, "a" * 1_200_000, "q" + " " * 20_000 + "<|endoftext|> y<|endoftext|>",
+    "\x1c" * 20_000 + " " * 20_000 + "\x1d" + "\x85" * 20_000 + "9",
+])
+def test_ids_of_very_long_runs_and_of_the_end_mark(text, tokenizers):
+    from tokenizers import Tokenizer
+
+    want = Tokenizer.from_file(f"{tokenizers}/byte_bpe_50k.json").encode(text, add_special_tokens=False).ids
+    assert packing.load_vocabulary(f"{tokenizers}/byte_bpe_50k.tiktoken").encode(text).tolist() == want
+
+
 def test_secrets_behind_the_index(docs):
     found = docs.select("doc_id", secrets.secret_spans(F.col("text"), secrets.BASE_RULES).alias("spans")).collect()
     for r in found:
