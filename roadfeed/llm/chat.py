@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -94,15 +95,17 @@ def format_conversations(turns: DataFrame, tokenizer_file: str, id_col: str = "c
     whole = turns.groupBy(F.col(f"`{id_col}`").alias("id")).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
     @F.pandas_udf(FORMATTED)
-    def encode(roles: pd.Series, texts: pd.Series) -> pd.DataFrame:
-        tokenizer, rows = load_tokenizer(tokenizer_file), []
-        for conversation in zip(roles, texts):
-            text, learned = render(list(zip(*conversation)))
-            encoding = tokenizer.encode(text, add_special_tokens=False)
-            starts, ends = np.array(encoding.offsets, np.int32).reshape(-1, 2).T
-            loss = [{"first": a, "last": b} for a, b in token_ranges(learned, starts, ends)]
-            rows.append((text, encoding.ids, starts, ends, loss))
-        return pd.DataFrame(rows, columns=["formatted", "ids", "starts", "ends", "loss"])
+    def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        tokenizer = load_tokenizer(tokenizer_file)
+        for roles, texts in batches:
+            rows = []
+            for conversation in zip(roles, texts):
+                text, learned = render(list(zip(*conversation)))
+                encoding = tokenizer.encode(text, add_special_tokens=False)
+                starts, ends = np.array(encoding.offsets, np.int32).reshape(-1, 2).T
+                loss = [{"first": a, "last": b} for a, b in token_ranges(learned, starts, ends)]
+                rows.append((text, encoding.ids, starts, ends, loss))
+            yield pd.DataFrame(rows, columns=["formatted", "ids", "starts", "ends", "loss"])
 
     return whole.select("id", encode("turns.role", "turns.text").alias("made")).select("id", "made.*")
 

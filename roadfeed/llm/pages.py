@@ -13,8 +13,9 @@ and the like never are.
 
 Wrappers are merged inside each batch of pages, then by host and salt, then by host, so
 a host with most of the pages costs one small wrapper per batch.  Repeated siblings
-(paragraphs, list items, table rows) share one node, which keeps wrappers as small as the
-template they describe.
+(paragraphs, list items, table rows, and any others from the sixteenth on) share one node,
+and names with digits, such as ``post-123``, do not tell nodes apart.  That keeps wrappers
+as small as the template they describe.
 """
 
 from __future__ import annotations
@@ -35,13 +36,16 @@ from roadfeed.session import written
 
 SALTS = 32
 DEEPEST = 60  # elements nested deeper count as part of the one at this depth
+MOST_ALIKE = 16  # siblings with one label that have nodes of their own; later ones share the last
 
 _TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(?:script|style|title|textarea|template|svg|iframe|select)\b(?P<raw>)|<[!?][^>]*>
+    r"""<!--.*?(?:-->|(?P<open>\Z))|<(?:script|style|title|textarea|template|svg|iframe|select)\b(?P<raw>)|<[!?][^>]*>
     |<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)>""",
     re.S | re.X | re.I,
 )
 _RAW_NAME = re.compile(r"<([a-z]+)", re.I)
+_HIDES_REST = re.compile(r"<!--|<(?:script|style|title|textarea|template|svg|iframe|select)\b", re.I)
+_NUMBERED = re.compile(r"\S*\d\S*")
 _BLOCK = frozenset(
     "html body div section article main aside nav header footer ul ol li dl dt dd table thead tbody tfoot tr td th caption "
     "h1 h2 h3 h4 h5 h6 p pre blockquote figure figcaption form fieldset address details summary center button noscript dialog".split()
@@ -59,7 +63,6 @@ _HEADER_NAMED = re.compile(r"(?:^|[^a-z])(?:header|masthead)(?![a-z])", re.I)
 _CONTENT_NAMED = re.compile(r"(?:^|[^a-z])(?:main|articlebody|article-body)(?![a-z])", re.I)
 
 
-
 class Node:
     __slots__ = ("label", "children", "number")
 
@@ -94,13 +97,17 @@ def parse_page(html: str) -> Page:
             blocks.append((open_nodes[-1][0], text))
         pending.clear()
 
-    at = 0
+    # No tag ends behind the last ">", so none is looked for there.
+    at, last = 0, html.rfind(">") + 1
     while at < len(html):
-        token = _TOKEN.search(html, at)
+        token = _TOKEN.search(html, at, last) if at < last else None
         if not token:
-            pending.append(html[at:])
+            hidden = _HIDES_REST.search(html, at)
+            pending.append(html[at : hidden.start() if hidden else len(html)])
             break
         pending.append(html[at : token.start()])
+        if token["open"] is not None:
+            break
         at = token.end()
         if token["raw"] is not None:
             name = _RAW_NAME.match(token[0])[1]
@@ -133,12 +140,16 @@ def parse_page(html: str) -> Page:
             open_nodes.append([open_nodes[-1][0], tag, 0])
             continue
         above = open_nodes[-1]
-        label = f"{purpose}:{tag} {' '.join(named.split())}".strip()
+        label = f"{purpose}:{tag} {' '.join(_NUMBERED.sub('', named).split())}".strip()
         siblings = above[0].children
         start = 0 if tag in _REPEATED else max(0, above[2] - 1) if named else above[2]
         place = next((i for i in range(start, len(siblings)) if siblings[i].label == label), len(siblings))
         if place == len(siblings):
-            siblings.append(Node(label))
+            alike = [i for i, s in enumerate(siblings) if s.label == label]
+            if len(alike) < MOST_ALIKE:
+                siblings.append(Node(label))
+            else:
+                place = alike[-1]
         above[2] = max(above[2], place + 1)
         open_nodes.append([siblings[place], tag, 0])
     flush()

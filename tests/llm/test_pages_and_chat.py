@@ -47,6 +47,22 @@ def test_wrappers_merge_in_any_order():
         assert all(len(pages.match_trees(pages.tree(s.shape), root)) == len(pages._walk(pages.tree(s.shape))) for s in shapes)
 
 
+def test_pages_of_many_blocks_have_small_trees():
+    many = range(3000)
+    for html in ("".join(f"<div>{i}</div>" for i in many), "".join(f"<li id='comment-{i}'>{i}" for i in many), "".join(f"<div id=a{i}>{i}</div>" for i in many)):
+        page = pages.parse_page(html)
+        assert page.shape.count("\n") <= pages.MOST_ALIKE
+        assert [text for _, text in page.blocks] == [str(i) for i in many]
+
+
+@pytest.mark.parametrize("html, text", [
+    ("a<p>b" + "<a " * 200_000, "a b" + ("<a " * 200_000).strip()), ("a" + "<a \"" * 200_000, "a" + ("<a \"" * 200_000).strip()),
+    ("a<!-- <p>b", "a"), ("a<p>b<!-- c", "a b"), ("a<p>b<script c", "a b"), ("a < b", "a < b"), ("a<script>b</script>c<style>d", "ac"),
+])
+def test_unfinished_markup(html, text):
+    assert " ".join(t for _, t in pages.parse_page(html).blocks) == text
+
+
 def test_chunked_framing():
     for size in (0, 1, 5, 16, 17, 1000):
         payload = bytes(i % 251 for i in range(size))
