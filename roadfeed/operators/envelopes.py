@@ -18,32 +18,37 @@ from roadfeed.operators.scan import running_max_before
 INCIDENT = "incident"
 FORECAST = "forecast"
 
-STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-# A JSON number, literal or string with nothing around it but white space.
-SCALAR = rf"^\s*(?:-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?|true|false|null|{STRING})\s*$"
-STRAY = r"[}\]]\s*[^\s,}\]]"
+END = "end of the landed body"
+STRING = r'"[^"\\\x00-\x1f]*+(?:\\[^\x00-\x1f][^"\\\x00-\x1f]*+)*+"'
+
+
+def _one_value(body: Column) -> Column:
+    """The body is one value with nothing but white space around it.
+
+    Put into a list in front of a mark, it must leave the mark in second place.
+    """
+    listed = F.concat(F.lit("["), body, F.lit(f',"{END}"]'))
+    return F.coalesce(F.get_json_object(listed, "$[1]") == END, F.lit(False))
 
 
 def complete_json(body: Column, v: Column) -> Column:
-    """The body is one complete JSON value.
+    """The body is one complete JSON value; the parser behind ``v`` stops after the first."""
+    return v.isNotNull() & _one_value(body)
 
-    The parser stops after the first value.  A scalar must therefore fill the body;
-    text behind an object or array shows either at the body's end or as a bracket
-    followed by neither a comma nor another closing bracket.  Such a bracket may
-    also stand inside a string, so those bodies are looked at again without theirs.
+
+def repeats_keys(body: Column, v: Column) -> Column:
+    """The body is JSON, but ``v`` is NULL because some object in it repeats a key.
+
+    ``_one_value`` also takes single quotes and control characters in strings,
+    which leave a quote behind when all proper strings are removed.
     """
-    bare = F.regexp_replace(body, STRING, "")
-    return v.isNotNull() & (
-        F.when(~body.rlike(r"^\s*[{\[]"), body.rlike(SCALAR))
-        .when(~body.rlike(r"[}\]]\s*$"), F.lit(False))
-        .when(body.rlike(STRAY), ~bare.rlike(STRAY))
-        .otherwise(F.lit(True))
-    )
+    return v.isNull() & _one_value(body) & ~F.regexp_replace(body, STRING, "").rlike("[\"']")
 
 
 def body_state(body: Column, v: Column) -> Column:
     return (
         F.when(body.isNull(), F.lit("null"))
+        .when(repeats_keys(body, v), F.when(body.rlike(r"^\s*\{"), F.lit("object")).otherwise(F.lit("other")))
         .when(~complete_json(body, v), F.lit("not_json"))
         .when(J.is_object(v), F.lit("object"))
         .otherwise(F.lit("other"))
@@ -54,14 +59,13 @@ def decode_bodies(env: DataFrame, feed: str) -> DataFrame:
     """Classify each distinct envelope's body: null, not_json, object or other."""
     v = J.parse(F.col("body"))
     state = body_state(F.col("body"), v)
+    keys = F.when(v.isNull(), F.size(F.array_distinct(F.json_object_keys("body")))).otherwise(F.size(F.try_variant_get(v, "$", "map<string,variant>")))
     return (
         env.select(
             F.lit(feed).alias("feed"),
             "envelope_id",
             state.alias("body_state"),
-            F.when(state == "object", F.size(F.try_variant_get(v, "$", "map<string,variant>")))
-            .cast("int")
-            .alias("top_keys"),
+            F.when(state == "object", keys).cast("int").alias("top_keys"),
             F.char_length("body").cast("int").alias("body_chars"),
         )
         .dropDuplicates(["feed", "envelope_id"])

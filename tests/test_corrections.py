@@ -15,12 +15,20 @@ def test_body_states(spark):
     want = {
         '{"a": 1}': "object", " [1, 2] ": "other", "429 Too Many Requests": "not_json", '{"a":1} {"b":2}': "not_json", "429": "other", '"a\\"b"': "other",
         '"a" b': "not_json", '{"a": "} x"}': "object", '{"a": [1]} x': "not_json", "-1.5e3": "other", "null": "other", "": "not_json", "[1] 2]": "not_json",
+        '{"a":1},{"b":2}': "not_json", '1] 2, [3': "not_json", '{"a":1': "not_json", '{"a":1,"a":2}': "object", '[{"a":1,"a":2}]': "other",
+        '{"a":1,"a":2} x': "not_json", "{'a':1}": "not_json", '{"a":"1\n2"}': "not_json", '{"a":"it\'s \\\\","a":"\\""}': "object", "[1,]": "not_json",
     }
     rows = spark.createDataFrame([(b,) for b in want], "body string")
     got = rows.select("body", E.body_state(F.col("body"), J.parse(F.col("body")))).collect()
     assert dict(map(tuple, got)) == want
 
 
+def test_repeated_keys_count_once(spark):
+    bodies = ['{"a":1,"a":2,"b":{"c":3}}', '{"a":1,"b":2}', "{}", "[]"]
+    rows = spark.createDataFrame(list(enumerate(bodies)), "envelope_id long, body string")
+    assert {r.envelope_id: r.top_keys for r in E.decode_bodies(rows, "incident").collect()} == {0: 2, 1: 2, 2: 0, 3: None}
+
+
 def test_copies_differ_when_a_value_moves_to_another_column(spark):
     env = spark.createDataFrame([(1, "Main", None), (1, None, "Main"), (2, None, "x"), (2, None, "x")], "envelope_id long, a string, b string")
     assert {r.envelope_id: r.identical for r in E.envelope_duplicates(env, "incident").collect()} == {1: False, 2: True}
