@@ -69,12 +69,13 @@ def _redact(text: str | None, key: str | None) -> str | None:
     return text.replace(key, REDACTED) if key else text
 
 
-MOST_TASKS = 1 << 10
+MOST_TASKS = 1 << 9  # for each feed
 
 
 def landing_ids(task: int) -> Callable[[datetime], int]:
     """Ids that grow with time and never repeat: milliseconds since the epoch, 12 bits
-    that count within one (running on into the next when they are used up), the task."""
+    that count within one (running on into the next when they are used up), the task.
+    Tasks that run at the same time, of either feed, need different numbers below 1,024."""
     last = 0
 
     def new(fetched_at: datetime) -> int:
@@ -87,13 +88,14 @@ def landing_ids(task: int) -> Callable[[datetime], int]:
 
 def send_with_retries(
     transport: Transport, url: str, retries: int, backoff_seconds: float
-) -> tuple[Response, datetime]:
+) -> tuple[Response, datetime, int]:
+    """The last response, when its request was sent, and how many were sent."""
     attempt = 0
     while True:
         fetched_at = datetime.now(timezone.utc)
         resp = transport(url)
         if attempt >= retries or not (resp.status is None or resp.status in RETRY_STATUSES):
-            return resp, fetched_at
+            return resp, fetched_at, attempt + 1
         attempt += 1
         time.sleep(backoff_seconds * attempt)
 
@@ -111,16 +113,17 @@ def fetch(
 
     ``requests`` has ``target``, ``path`` and ``params`` (with ``{KEY}``
     placeholders).  Incident envelopes carry ``region`` and ``http_date``;
-    forecast envelopes carry ``city``.
+    forecast envelopes carry ``city``.  ``path`` and ``attempts`` tell which request
+    an envelope answers and how often it was sent.
     """
     if not 0 < concurrency <= MOST_TASKS:
         raise ValueError(f"concurrency must be between 1 and {MOST_TASKS}")
     factory = transport_factory or http_transport
     incident = feed == "incident"
     schema = (
-        "envelope_id bigint, region string, fetched_at timestamp, status int, error string, http_date string, body string"
+        "envelope_id bigint, region string, fetched_at timestamp, status int, error string, http_date string, body string, path string, attempts int"
         if incident
-        else "envelope_id bigint, city string, fetched_at timestamp, status int, error string, body string"
+        else "envelope_id bigint, city string, fetched_at timestamp, status int, error string, body string, path string, attempts int"
     )
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -128,12 +131,12 @@ def fetch(
         key = os.environ.get(key_env)
         if not key:
             raise ValueError(f"no request is sent: {key_env} is not set on this executor")
-        new_id = landing_ids(TaskContext.get().partitionId())
+        new_id = landing_ids(2 * TaskContext.get().partitionId() + incident)
         for pdf in batches:
             out = []
             for target, path, params in zip(pdf["target"], pdf["path"], pdf["params"]):
                 url = path if params is None else f"{path}?{params}"
-                resp, fetched_at = send_with_retries(
+                resp, fetched_at, attempts = send_with_retries(
                     transport, url.replace(KEY_PLACEHOLDER, key), retries, backoff_seconds
                 )
                 row = {
@@ -143,6 +146,8 @@ def fetch(
                     "status": resp.status,
                     "error": _redact(resp.error, key),
                     "body": resp.body,
+                    "path": path,
+                    "attempts": attempts,
                 }
                 if incident:
                     row["http_date"] = resp.date

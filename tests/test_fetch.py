@@ -1,11 +1,14 @@
 """Executor-side fetch through an injected transport (no network)."""
 
+import json
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from roadfeed.operators import cities as C
+from roadfeed.operators.weather import CURRENT_REQUIRED
+from roadfeed.plans import fetching
 from roadfeed.sources import fetch
 from roadfeed.sources.fetch import Response
 
@@ -65,3 +68,35 @@ def test_nothing_is_sent_without_a_key(spark):
     requests = spark.createDataFrame([("r", "https://t.example", None)], "target string, path string, params string")
     with pytest.raises(Exception, match="no request is sent"):
         fetch.fetch(requests, "incident", "ROADFEED_UNSET_KEY", _flaky_factory, concurrency=1).collect()
+
+
+def _two_feeds():
+    # A made-up service and made-up keys: every place answers on its second request, "0,0" and "down" never.
+    calls = {}
+    os.environ[fetching.INCIDENT_KEY] = os.environ[fetching.FORECAST_KEY] = "sekret123"
+    weather = {"latitude": 1, "longitude": 2, "timezone": "UTC", "currently": dict.fromkeys(CURRENT_REQUIRED, 1_577_836_800)}
+
+    def send(url: str) -> Response:
+        calls[url] = calls.get(url, 0) + 1
+        if calls[url] == 1 or url.endswith("/0.0,0.0") or "/down/" in url:
+            return Response(503, None, None, f"503 Server Error for url: {url}")
+        body = {"tm": {"@id": "m", "poi": []}} if "incidentDetails" in url else weather
+        return Response(200, json.dumps(body), "Wed, 01 Jan 2020 00:00:42 GMT")
+
+    return send
+
+
+def test_polling_run_reports_every_request(spark, scratch):
+    root, out = f"{scratch}/tables", f"{scratch}/objects"
+    spark.createDataFrame([("r1", "1,2,3,4"), ("r2", "down")], "region string, bbox string").write.parquet(f"{root}/boxes.parquet")
+    cities = [("New Town", 2.0, 1.0), ("New Town", 2.5, 1.0), ("Nowhere", 0.0, 0.0), ("Unplaced", None, 1.0)]
+    spark.createDataFrame(cities, "city_name string, lon double, lat double").write.parquet(f"{root}/cities.parquet")
+    rows = fetching.polling_run(spark, root, out, _two_feeds, backoff_seconds=0.0).collect()
+    region, city = "r1/traffic/incident_details/2020-01-01T00:00:00.csv.gz", "traffic/weather/New_Town/current/2020-01-01T00:00:00.json.gz"
+    assert {(r.feed, r.target, r.place): (r.attempts, r.status, r.object_key) for r in rows} == {
+        ("incident", "r1", "1,2,3,4"): (2, 200, region), ("incident", "r2", "down"): (3, 503, None),
+        ("forecast", "New Town", "1.0,2.0"): (2, 200, city), ("forecast", "New Town", "1.0,2.5"): (2, 200, city),
+        ("forecast", "Nowhere", "0.0,0.0"): (3, 503, None),
+    }
+    assert len({r.envelope_id for r in rows}) == len(rows) == 5
+    assert all(os.path.exists(f"{out}/{key}") for key in (region, city))
