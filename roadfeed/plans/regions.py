@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadfeed.operators import cities as C
+from roadfeed.operators import delay_forecast as D
 from roadfeed.operators import regions as R
 from roadfeed.operators import weather as W
 from roadfeed.operators import weather_analytics as WA
 from roadfeed.operators.cascades import cascades
 from roadfeed.plans.incidents import incident_rows, parsed_incidents, rows_and_kept
-from roadfeed.session import written
+from roadfeed.session import run_folder, written
 from roadfeed.sources import tables
 
 
@@ -53,3 +55,29 @@ def weather_traffic_impact(spark: SparkSession, root: str) -> DataFrame:
 def incident_cascades(spark: SparkSession, root: str, radius_km: float = 2.0) -> DataFrame:
     """Which incidents followed from an earlier one nearby, back to the one that started it."""
     return cascades(incident_rows(spark, root), radius_km)
+
+
+def region_delay_forecast(spark: SparkSession, root: str, out: str | None = None, test_days: int = 7) -> DataFrame:
+    """Each region's delay in the hours of the last days, as forecast an hour ahead.
+
+    The model learns from the days before.  It is saved in ``out``/model, and its mean
+    absolute error with that of each region's earlier mean in ``out``/error.
+    """
+    out = out or run_folder(spark, "delay_forecast")
+    rows, kept = rows_and_kept(spark, root)
+    cities = region_cities(spark, root)
+    hours = written(D.with_features(D.hourly_delay(rows, kept), cities, W.current(forecasts_of(spark, root, cities))), "delay_hours")
+    day = 24 * D.HOUR
+    first = ((hours.agg(F.max("hour")).first()[0] or 0) // day - test_days + 1) * day
+    before = hours.where(F.col("hour") < first)
+    examples = before.where("usual > 0")  # hours whose region has a past
+    model = None if examples.isEmpty() else D.fit(examples)
+    if model:
+        model.save(f"{out}/model")
+    found = written(D.forecast(model, hours.where(F.col("hour") >= first)), "delay_forecasts")
+    means = before.groupBy("region").agg(F.avg("actual").alias("mean"))
+    found.join(means, "region", "left").agg(
+        F.count(F.lit(1)).alias("n_hours"), F.avg(F.abs(F.col("predicted") - F.col("actual"))).alias("error"),
+        F.avg(F.abs(F.coalesce("mean", F.lit(0.0)) - F.col("actual"))).alias("error_of_mean"),
+    ).write.parquet(f"{out}/error")
+    return found
