@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from roadfeed.session import written
 
-SAMPLE_ROWS = 2_000  # labelled rows, about, that the text model is fitted on
+SAMPLE_ROWS = 2_000  # labelled rows, about, that the text model is fitted on, shared equally by the languages
+LANGUAGE_ROWS = 20  # rows of each language, about, however many languages there are; all of them where it has fewer
 SAMPLE_CHARS = 20_000  # characters of each that it reads
 BUCKETS = 1 << 16
 TEMPER = 0.1
@@ -53,11 +54,12 @@ def _buckets(text: bytes) -> np.ndarray:
 
 
 def fit(docs: DataFrame, text_col: str = "text", label_col: str = "lang", sample_rows: int = SAMPLE_ROWS) -> TextModel:
-    """Trigram frequencies by language over a bounded sample of labelled rows."""
-    labelled = docs.select(F.col(f"`{label_col}`").alias("label"), F.substring(F.col(f"`{text_col}`"), 1, SAMPLE_CHARS).alias("text"))
-    share = min(1.0, sample_rows / max(1, docs.count()))
-    sample = labelled.dropna().sample(share, seed=1).limit(2 * sample_rows).toPandas()
-    languages = sorted(set(sample["label"]))
+    """Trigram frequencies of every language that labels a text, over a bounded sample of each."""
+    labelled = docs.select(F.col(f"`{label_col}`").alias("label"), F.substring(F.col(f"`{text_col}`"), 1, SAMPLE_CHARS).alias("text")).dropna()
+    rows = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
+    languages = sorted(rows)
+    each = max(LANGUAGE_ROWS, sample_rows / max(1, len(rows)))
+    sample = labelled.sampleBy("label", {x: min(1.0, each / n) for x, n in rows.items()}, seed=1).toPandas()
     counts = np.full((BUCKETS, len(languages) + 1), 0.5)
     for label, text in zip(sample["label"], sample["text"]):
         counts[:, languages.index(label)] += np.bincount(_buckets(text.encode()), minlength=BUCKETS)
@@ -86,7 +88,7 @@ def _verdict(model, text: Column, declared: Column, suffix: Column, prior: Colum
         known = model.value
         out = []
         for text, said, suffix, prior in zip(texts, declared, suffixes, priors):
-            score = text_evidence(known, text) + _said(known, said and said[:2].lower(), DECLARED_RIGHT)
+            score = text_evidence(known, text) + _said(known, said if said in known.languages else said and said[:2].lower(), DECLARED_RIGHT)
             score = score + _said(known, SUFFIX_LANGUAGE.get(suffix), SUFFIX_RIGHT)
             if prior is not None:
                 score = score + np.log(prior)

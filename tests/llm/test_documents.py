@@ -170,6 +170,14 @@ def test_language_from_held_out_text(spark, medium):
     assert (found["lang"] == found["language"]).mean() > 0.97
 
 
+def test_a_rare_language_is_known_in_a_large_table(spark):
+    """Made-up texts: three Greek ones among 30,000 in English."""
+    many = spark.range(30_000).select(F.concat(F.lit("the road is closed at exit "), "id").alias("text"), F.lit("en").alias("lang"), F.lit("a").alias("source"))
+    rare = spark.createDataFrame([(f"ο δρόμος είναι κλειστός στην έξοδο {i} και η κυκλοφορία είναι αργή", "el", "b") for i in range(3)], many.schema)
+    found = language.identify_documents(many.union(rare)).where("row.lang = 'el'").collect()
+    assert [(r.language, r.accepted) for r in found] == [("el", True)] * 3
+
+
 def test_language_evidence_decides_short_texts_and_blank_ones_are_rejected(spark, medium):
     model = language.fit(spark.read.parquet(f"{medium}/documents.parquet"))
     rows = spark.createDataFrame(
