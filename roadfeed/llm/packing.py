@@ -19,6 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
@@ -86,9 +87,11 @@ def pack(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str
             yield pd.DataFrame(rows, columns=["id", "start", "length", "ids", "doc_tokens", "bucket"]).astype({"id": batch["id"].dtype})
 
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    pieces = rows.mapInPandas(cut, f"id {kind}, start long, length long, ids binary, doc_tokens long, bucket int")
-    return pieces.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
+    kind = rows.schema["id"].dataType
+    # Numbers travel as text: pandas holds a column of them with nulls as floats, which round large ids.
+    carried = "string" if isinstance(kind, NumericType) else kind.simpleString()
+    pieces = rows.withColumn("id", F.col("id").cast(carried)).mapInPandas(cut, f"id {carried}, start long, length long, ids binary, doc_tokens long, bucket int")
+    return pieces.withColumns({"id": F.col("id").cast(kind), "sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:

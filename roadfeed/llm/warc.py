@@ -96,13 +96,14 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYT
 
     def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            of = lambda x: None if pd.isna(x) else int(x)
             yield pd.DataFrame({"value": [
-                r for page, url, payload, response in zip(batch["page_id"], batch["url"], batch["payload"], batch["response"])
-                for r in page_records(of(page), url, bytes(payload), None if of(response) == of(page) else of(response), segment_bytes)
+                r for page, url, payload, refers_to in zip(batch["page_id"], batch["url"], batch["payload"], batch["refers_to"])
+                for r in page_records(page, url, bytes(payload), refers_to, segment_bytes)
             ]}, dtype=object)
 
-    linked = rows.join(repeated, "content", "left").select("page_id", "url", "payload", "response")
+    # Ids travel as text: pandas holds a column of numbers with nulls as floats, which round large ids.
+    refers_to = F.when(~F.col("response").eqNullSafe(F.col("page_id")), F.col("response"))
+    linked = rows.join(repeated, "content", "left").select(F.col("page_id").cast("string"), "url", "payload", refers_to.cast("string").alias("refers_to"))
     (
         linked.mapInPandas(records, "value binary").select(F.col("value").cast("string"))
         .write.option("lineSep", "\r\n\r\n").option("compression", "gzip").option("maxRecordsPerFile", FILE_RECORDS).text(path)

@@ -134,6 +134,12 @@ def test_packed_ids_equal_encoding_whole_texts(docs, tokenizers):
         assert ids.tolist() == (tokenizer.encode(text or "", add_special_tokens=False).ids + [1]) * copies
 
 
+def test_large_ids_are_packed_exactly(spark, tokenizers):
+    ids = [2**53 + 1, None, 2**53 + 3]
+    rows = spark.createDataFrame([(i, "") for i in ids], "doc_id long, text string").coalesce(1)
+    assert {r.id for r in packing.pack(rows, f"{tokenizers}/byte_bpe_50k.tiktoken").collect()} == set(ids)
+
+
 @pytest.mark.parametrize("text", [
     " " * 1_200_000 + "x", "a" + "\n" * 1_200_000, "a" * 1_200_000, "q" + " " * 20_000 + "<|endoftext|> y<|endoftext|>",
     "\x1c" * 20_000 + " " * 20_000 + "\x1d" + "\x85" * 20_000 + "9",

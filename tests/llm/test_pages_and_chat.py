@@ -88,6 +88,14 @@ def test_archive_round_trip(spark, archived):
     }
 
 
+def test_large_page_ids_are_archived_exactly(spark, scratch):
+    big = 2**53 + 1
+    rows = [(big, "http://a", "same"), (big - 2, "http://b", "same"), (big + 2, "http://c", "other"), (None, "http://d", "none")]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), f"{scratch}/w")
+    got = {(r.page_id, r.record_type, r.refers_to) for r in warc.archived_pages(spark, f"{scratch}/w").collect()}
+    assert got == {(big, "response", None), (big - 2, "revisit", big), (big + 2, "response", None), (None, "response", None)}
+
+
 def test_lost_segment_is_reported(spark, scratch):
     records = list(warc.page_records(1, "http://a", b"x" * 5000, None, 1000))
     del records[2]
