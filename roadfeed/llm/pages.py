@@ -52,6 +52,7 @@ _BLOCK = frozenset(
 )
 _REPEATED = frozenset("li dt dd tr h1 h2 h3 h4 h5 h6 p pre blockquote figure".split())
 _ENDS = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
+_VOID = frozenset("area base basefont bgsound col embed frame img input keygen link meta param source track wbr".split())  # have no end tag
 _NEVER = frozenset("nav footer aside form button dialog head".split())
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 # Words in class names, ids and roles that say an element is not part of the article.
@@ -128,6 +129,8 @@ def parse_page(html: str) -> Page:
         if tag in ("br", "hr"):
             flush()
             continue
+        if tag in _VOID:
+            continue
         purpose, named = _purpose(tag, token["attributes"])
         if tag not in _BLOCK and purpose != "n" and open_nodes[-1][1] != tag:
             continue

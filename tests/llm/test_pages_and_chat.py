@@ -23,6 +23,7 @@ PAGES = [
     (6, "http://c.org", ""),
     (7, "http://d.org", "no markup < here"),
     (8, "http://a.org/2", "<article>unclosed <form><input>Send</form><p>still text"),
+    (9, "http://e.org", "<article><img class='banner' src=x><h1>Big</h1><input class=search><p>Pic<img class=social-icon>ture</p></article>"),
 ]
 
 
@@ -31,7 +32,7 @@ def test_main_text(spark):
     got = {r.row.page_id: r.text for r in pages.main_text(rows).collect()}
     assert got == {
         1: "One & only First part. Second.", 2: "Story one. More.", 3: "Story two.", 4: "Third Story é.",
-        5: "", 6: "", 7: "no markup < here", 8: "unclosed still text",
+        5: "", 6: "", 7: "no markup < here", 8: "unclosed still text", 9: "Big Picture",
     }
 
 
