@@ -1,30 +1,27 @@
 """Main text of web pages by wrapper induction.
 
 Pages of one host come from one template.  Their trees are aligned by simple tree
-matching and merged into the host's *wrapper*, which remembers for every node the
-smallest and largest hash of its text and how many pages have it: a node with the same
-text on several pages is constant and belongs to the template, every other one is a slot
-whose text is content.  A page's text is then what stands in the content slots of its
-aligned tree.
+matching and merged into the host's *wrapper*.  Every text is then counted at its node of
+the wrapper: one that nearly all pages with text at that node have in common belongs to
+the template, every other one is content.  Pages with the same texts count once, so copies
+of an article do not make it a template.
 
-Markup that states its purpose goes first: an ``article`` or ``main`` element is the
-content whether or not it varies, and menus, footers, adverts, forms, reader comments
-and the like never are.
+Markup that states its purpose goes first: an ``article`` or ``main`` element is where the
+content stands, and menus, footers, adverts, forms, reader comments and the like never
+are content.
 
 Wrappers are merged inside each batch of pages, then by host and salt, then by host, so
 a host with most of the pages costs one small wrapper per batch.  Repeated siblings
 (paragraphs, list items, table rows, and any others from the sixteenth on) share one node,
 and names with digits, such as ``post-123``, do not tell nodes apart.  That keeps wrappers
-as small as the template they describe.
+as small as the template they describe; texts are told apart by their hashes, not by nodes.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator
 from html import unescape
-from operator import add
 from typing import NamedTuple
 
 import pandas as pd
@@ -35,8 +32,9 @@ from pyspark.sql import functions as F
 from roadfeed.session import written
 
 SALTS = 32
-DEEPEST = 60  # elements nested deeper count as part of the one at this depth
+DEEPEST = 60  # elements nested deeper share the node of the one at this depth
 MOST_ALIKE = 16  # siblings with one label that have nodes of their own; later ones share the last
+TEMPLATE_SHARE = 0.9  # of the pages with text at a node, those that have a template's text there
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|(?P<open>\Z))|<(?:script|style|title|textarea|template|svg|iframe|select)\b(?P<raw>)|<[!?][^>]*>
@@ -74,6 +72,7 @@ class Node:
 class Page(NamedTuple):
     shape: str  # one line per node in reading order: depth and label
     blocks: list[tuple[int, str]]  # node number and text, in reading order
+    places: list[str]  # what each block stands in, as ``_purpose`` has it
 
 
 def _purpose(tag: str, attributes: str) -> tuple[str, str]:
@@ -86,16 +85,23 @@ def _purpose(tag: str, attributes: str) -> tuple[str, str]:
     return "h" if tag == "header" or named and _HEADER_NAMED.search(named) else "", named
 
 
+def _place(above: str, own: str) -> str:
+    """What the text of an element stands in, given what the element itself stands in."""
+    return above if not own or own == "h" and above == "c" else own
+
+
 def parse_page(html: str) -> Page:
     """The page's tree of block elements, and its texts with white space folded."""
     root = Node("#")
-    open_nodes: list[list] = [[root, "#", 0]]  # node, tag, children passed
+    open_nodes: list[list] = [[root, "#", 0, ""]]  # node, tag, children passed, place
     blocks: list[tuple[Node, str]] = []
+    places: list[str] = []
     pending: list[str] = []
 
     def flush() -> None:
         if pending and (text := " ".join(unescape("".join(pending)).split())):
             blocks.append((open_nodes[-1][0], text))
+            places.append(open_nodes[-1][3])
         pending.clear()
 
     # No tag ends behind the last ">", so none is looked for there.
@@ -139,10 +145,11 @@ def parse_page(html: str) -> Page:
             ends = _ENDS.get(tag, {"p"})
             while open_nodes[-1][1] in ends:
                 open_nodes.pop()
+        above = open_nodes[-1]
+        standing = _place(above[3], purpose)
         if len(open_nodes) > DEEPEST:
-            open_nodes.append([open_nodes[-1][0], tag, 0])
+            open_nodes.append([above[0], tag, 0, standing])
             continue
-        above = open_nodes[-1]
         label = f"{purpose}:{tag} {' '.join(_NUMBERED.sub('', named).split())}".strip()
         siblings = above[0].children
         start = 0 if tag in _REPEATED else max(0, above[2] - 1) if named else above[2]
@@ -154,7 +161,7 @@ def parse_page(html: str) -> Page:
             else:
                 place = alike[-1]
         above[2] = max(above[2], place + 1)
-        open_nodes.append([siblings[place], tag, 0])
+        open_nodes.append([siblings[place], tag, 0, standing])
     flush()
     lines, stack = [], [(root, 0)]
     while stack:
@@ -162,7 +169,7 @@ def parse_page(html: str) -> Page:
         node.number = len(lines)
         lines.append(f"{depth} {node.label}")
         stack += [(c, depth + 1) for c in reversed(node.children)]
-    return Page("\n".join(lines), [(node.number, text) for node, text in blocks])
+    return Page("\n".join(lines), [(node.number, text) for node, text in blocks], places)
 
 
 def tree(shape: str) -> Node:
@@ -203,51 +210,37 @@ def match_trees(a: Node, b: Node) -> list[tuple[Node, Node]]:
 
 
 class Wrapper(NamedTuple):
-    """A host's tree, with the smallest and largest text hash of each node and its number of pages."""
+    """A host's tree."""
 
     shape: str
-    low: list[int]
-    high: list[int]
-    pages: list[int]
 
 
 def page_wrapper(page: Page) -> Wrapper:
     """The wrapper of a single page."""
-    texts: dict[int, list[str]] = defaultdict(list)
-    for number, text in page.blocks:
-        texts[number].append(text)
-    hashes = [xxhash.xxh64_intdigest(" ".join(texts[i])) >> 1 if i in texts else 0 for i in range(page.shape.count("\n") + 1)]
-    return Wrapper(page.shape, hashes, hashes, [1] * len(hashes))
+    return Wrapper(page.shape)
 
 
 def merge_wrappers(a: Wrapper, b: Wrapper) -> Wrapper:
     """One wrapper for the pages of both."""
     if a.shape == b.shape:
-        return Wrapper(a.shape, list(map(min, a.low, b.low)), list(map(max, a.high, b.high)), list(map(add, a.pages, b.pages)))
+        return a
     first, second = tree(a.shape), tree(b.shape)
     partner = {y: x for x, y in match_trees(first, second)}
-    values = {x: (a.low[x.number], a.high[x.number], a.pages[x.number]) for x in _walk(first)}
     for y in _walk(second):
-        low, high, pages = b.low[y.number], b.high[y.number], b.pages[y.number]
         if y in partner:
-            x = partner[y]
-            values[x] = min(values[x][0], low), max(values[x][1], high), values[x][2] + pages
-            after = 0
+            x, after = partner[y], 0
             for child in y.children:  # nodes that only the second tree has go behind their aligned neighbour
                 if child in partner:
                     after = x.children.index(partner[child]) + 1
                 else:
                     x.children.insert(after, child)
                     after += 1
-        else:
-            values[y] = low, high, pages
-    lines, kept, stack = [], [], [(first, 0)]
+    lines, stack = [], [(first, 0)]
     while stack:
         node, depth = stack.pop()
         lines.append(f"{depth} {node.label}")
-        kept.append(values[node])
         stack += [(c, depth + 1) for c in reversed(node.children)]
-    return Wrapper("\n".join(lines), *map(list, zip(*kept)))
+    return Wrapper("\n".join(lines))
 
 
 def _walk(node: Node) -> list[Node]:
@@ -258,19 +251,25 @@ def _walk(node: Node) -> list[Node]:
     return out
 
 
-def content_nodes(shape: str, wrapper: str, constant: Sequence[bool]) -> set[int]:
-    """The nodes of a page's tree whose text is content, given the host's tree and its constant nodes."""
-    fixed = {a.number for a, b in match_trees(tree(shape), tree(wrapper)) if constant[b.number]}
-    place: dict[int, str] = {}
-    stack = [(tree(shape), "")]
-    while stack:
-        node, above = stack.pop()
-        own = node.label.partition(":")[0] if ":" in node.label else ""
-        place[node.number] = above if not own or own == "h" and above == "c" else own
-        stack += [(c, place[node.number]) for c in node.children]
-    declared = {n for n, p in place.items() if p == "c"}
-    free = {n for n, p in place.items() if p == ""}
-    return declared or (free - fixed) or free
+class Aligner:
+    """Finds the nodes of pages in their hosts' wrappers, once for each pair of trees."""
+
+    def __init__(self):
+        self.known: dict[tuple[str, str], dict[int, int]] = {}
+
+    def texts(self, page: Page, wrapper: str) -> list[tuple[str, int, int]]:
+        """Text, wrapper node (-1: none) and text hash of the blocks that may be content."""
+        key = page.shape, wrapper
+        if key not in self.known:
+            self.known[key] = {a.number: b.number for a, b in match_trees(tree(page.shape), tree(wrapper))}
+        nodes = self.known[key]
+        place = "c" if "c" in page.places else ""
+        return [(text, -1 if place else nodes.get(n, -1), xxhash.xxh64_intdigest(text) >> 1) for (n, text), p in zip(page.blocks, page.places) if p == place]
+
+
+def content(texts: list[tuple[str, int, int]], template: Collection[str]) -> str:
+    """The texts that are not the template's; a page of nothing else keeps them."""
+    return " ".join([text for text, node, digest in texts if f"{node} {digest}" not in template] or [text for text, _, _ in texts])
 
 
 def _host(url: str | None) -> str:
@@ -278,34 +277,53 @@ def _host(url: str | None) -> str:
     return found[1].lower() if found else ""
 
 
-WRAPPER = "host string, salt int, shape string, low array<long>, high array<long>, pages array<long>"
+WRAPPER = "host string, salt int, shape string"
 
 
 def _merged(rows: Iterator[tuple], salt: int = 0) -> pd.DataFrame:
     wrappers: dict[str, Wrapper] = {}
     for host, wrapper in rows:
         wrappers[host] = merge_wrappers(wrappers[host], wrapper) if host in wrappers else wrapper
-    return pd.DataFrame([(h, salt, *w) for h, w in wrappers.items()], columns=["host", "salt", "shape", "low", "high", "pages"])
+    return pd.DataFrame([(h, salt, *w) for h, w in wrappers.items()], columns=["host", "salt", "shape"])
 
 
 def induce_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """One wrapper per host of ``pages``: ``host, shape, low, high, pages``."""
+    """One wrapper per host of ``pages``: ``host, shape``."""
 
     def by_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for n, batch in enumerate(batches):
             rows = ((_host(url), page_wrapper(parse_page(html or ""))) for url, html in zip(batch["url"], batch["html"]))
             out = _merged(rows)
-            out["salt"] = [xxhash.xxh32_intdigest(f"{n} {shape} {low}") % SALTS for shape, low in zip(out["shape"], out["low"])]
+            out["salt"] = [xxhash.xxh32_intdigest(f"{n} {shape}") % SALTS for shape in out["shape"]]
             yield out
 
     def together(group: pd.DataFrame) -> pd.DataFrame:
-        columns = (group[c] for c in ("host", "shape", "low", "high", "pages"))
-        return _merged((host, Wrapper(shape, *map(list, counts))) for host, shape, *counts in zip(*columns))
+        return _merged((host, Wrapper(shape)) for host, shape in zip(group["host"], group["shape"]))
 
     rows = pages.select(F.col(f"`{url_col}`").alias("url"), F.col(f"`{html_col}`").alias("html")).mapInPandas(by_batch, WRAPPER)
     return rows.groupBy("host", "salt").applyInPandas(together, WRAPPER).groupBy("host").applyInPandas(together, WRAPPER).drop("salt")
 
 
+def template_texts(pages: DataFrame) -> DataFrame:
+    """``host, template``: the template's texts, each as wrapper node and text hash, of ``host, html, shape``."""
+
+    def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            aligner, rows = Aligner(), []
+            for host, html, shape in zip(batch["host"], batch["html"], batch["shape"]):
+                texts = aligner.texts(parse_page(html or ""), shape)
+                page = xxhash.xxh64_intdigest("\n".join(text for text, _, _ in texts)) >> 1
+                found = {(node, digest) for _, node, digest in texts if node >= 0}
+                rows += [(host, node, digest, page) for node, digest in found | {(node, 0) for node, _ in found}]  # 0: any text
+            yield pd.DataFrame(rows, columns=["host", "node", "digest", "page"])
+
+    each = pages.mapInPandas(placed, "host string, node int, digest long, page long")
+    counts = written(each.groupBy("host", "node", "digest").agg(F.countDistinct("page").alias("pages")).where("pages > 1"), "page_text_counts")
+    any_text = counts.where("digest = 0").select("host", "node", F.col("pages").alias("of"))
+    shared = counts.where("digest <> 0").join(any_text, ["host", "node"]).where(F.col("pages") >= TEMPLATE_SHARE * F.col("of"))
+    return shared.groupBy("host").agg(F.collect_list(F.concat_ws(" ", "node", "digest")).alias("template"))
+
+
 def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Each row of ``pages`` as ``row`` (without its html) with its main ``text``.
 
@@ -315,23 +333,17 @@ def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") ->
     wrappers = written(induce_wrappers(pages, url_col, html_col), "page_wrappers")
 
     @F.pandas_udf("string")
-    def extract(htmls: pd.Series, shapes: pd.Series, constants: pd.Series) -> pd.Series:
-        known: dict[tuple[str, str, bytes], set[int]] = {}
-        out = []
-        for html, shape, constant in zip(htmls, shapes, constants):
-            page = parse_page(html or "")
-            key = page.shape, shape, constant.tobytes()
-            if key not in known:
-                known[key] = content_nodes(page.shape, shape, constant)
-            out.append(" ".join(text for number, text in page.blocks if number in known[key]))
-        return pd.Series(out, dtype=object)
+    def extract(htmls: pd.Series, shapes: pd.Series, templates: pd.Series) -> pd.Series:
+        aligner = Aligner()
+        rows = zip(htmls, shapes, templates)
+        return pd.Series([content(aligner.texts(parse_page(html or ""), shape), set(template)) for html, shape, template in rows], dtype=object)
 
     kept = [F.col(f"`{c}`") for c in pages.columns if c != html_col]
     host = F.lower(F.regexp_extract(F.coalesce(F.col(f"`{url_col}`"), F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1))
     rows = pages.select(F.struct(*kept).alias("row"), F.col(f"`{html_col}`").alias("html"), host.alias("host"))
-    constant = F.transform("pages", lambda n, i: (n > 1) & (F.get("low", i) == F.get("high", i)))
-    known = wrappers.select("host", "shape", constant.alias("constant"))
-    return rows.join(known, "host", "left").select("row", extract("html", "shape", "constant").alias("text"))
+    templates = template_texts(rows.join(wrappers, "host").select("host", "html", "shape"))
+    known = written(wrappers.join(templates, "host", "left").select("host", "shape", F.coalesce("template", F.array().cast("array<string>")).alias("template")), "page_templates")
+    return rows.join(known, "host", "left").select("row", extract("html", "shape", "template").alias("text"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

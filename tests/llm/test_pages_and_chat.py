@@ -36,6 +36,18 @@ def test_main_text(spark):
     }
 
 
+def _texts(spark, htmls):
+    rows = spark.createDataFrame([(i, "http://x.org", html) for i, html in enumerate(htmls)], "page_id long, url string, html string")
+    return [r.text for r in sorted(pages.main_text(rows).collect(), key=lambda r: r.row.page_id)]
+
+
+def test_template_texts_beside_changing_ones_and_deep_elements(spark):
+    deep = "<div>" * 80
+    assert _texts(spark, [f"<p>Story {i}.<p>All rights reserved.<p>More {i}.{deep}<nav>Menu {i}</nav>" for i in range(3)]) == [f"Story {i}. More {i}." for i in range(3)]
+    assert _texts(spark, [f"Intro {i}{deep}<article>Story {i}.</article>" for i in range(3)]) == [f"Story {i}." for i in range(3)]
+    assert _texts(spark, ["".join(f"<div>{i} {n}</div>" for n in range(20)) + "<div>Imprint</div>" for i in range(2)]) == [" ".join(f"{i} {n}" for n in range(20)) for i in range(2)]
+
+
 def test_wrappers_merge_in_any_order():
     shapes = [pages.page_wrapper(pages.parse_page(html or "")) for _, url, html in PAGES if url and "b.org" in url]
     rng = random.Random(1)
