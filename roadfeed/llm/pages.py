@@ -264,7 +264,7 @@ class Aligner:
             self.known[key] = {a.number: b.number for a, b in match_trees(tree(page.shape), tree(wrapper))}
         nodes = self.known[key]
         place = "c" if "c" in page.places else ""
-        return [(text, -1 if place else nodes.get(n, -1), xxhash.xxh64_intdigest(text) >> 1) for (n, text), p in zip(page.blocks, page.places) if p == place]
+        return [(text, nodes.get(n, -1), xxhash.xxh64_intdigest(text) >> 1) for (n, text), p in zip(page.blocks, page.places) if p == place]
 
 
 def content(texts: list[tuple[str, int, int]], template: Collection[str]) -> str:

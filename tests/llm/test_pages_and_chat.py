@@ -48,6 +48,14 @@ def test_template_texts_beside_changing_ones_and_deep_elements(spark):
     assert _texts(spark, ["".join(f"<div>{i} {n}</div>" for n in range(20)) + "<div>Imprint</div>" for i in range(2)]) == [" ".join(f"{i} {n}" for n in range(20)) for i in range(2)]
 
 
+def test_template_texts_inside_an_article(spark):
+    page = "<div class=ad>Ad {0}</div><article><p>We moved to a new address.</p><h1>Title {1}</h1><p>Story {1}.</p></article>"
+    assert _texts(spark, [page.format(i, i) for i in range(3)]) == [f"Title {i} Story {i}." for i in range(3)]
+    # Copies of one article are one page, whatever stands around them.
+    copies = [page.format(i, "one") for i in range(3)]
+    assert _texts(spark, copies) == ["We moved to a new address. Title one Story one."] * 3
+
+
 def test_wrappers_merge_in_any_order():
     shapes = [pages.page_wrapper(pages.parse_page(html or "")) for _, url, html in PAGES if url and "b.org" in url]
     rng = random.Random(1)
