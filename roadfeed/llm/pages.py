@@ -51,11 +51,11 @@ _BLOCK = frozenset(
 _REPEATED = frozenset("li dt dd tr h1 h2 h3 h4 h5 h6 p pre blockquote figure".split())
 _ENDS = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
 _VOID = frozenset("area base basefont bgsound col embed frame img input keygen link meta param source track wbr".split())  # have no end tag
-_NEVER = frozenset("nav footer aside form button dialog head".split())
+_NEVER = frozenset("nav footer aside button dialog head".split())
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 # Words in class names, ids and roles that say an element is not part of the article.
 _NEVER_NAMED = re.compile(
-    r"(?:^|[^a-z])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|menu|nav|navbar|navigation|sidebar|complementary|footer|contentinfo|cookies?|consent|"
+    r"(?:^|[^a-z])(?<!has[-_])(?<!with[-_])(?<!no[-_])(?<!without[-_])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|menu|nav|navbar|navigation|sidebar|complementary|footer|contentinfo|cookies?|consent|"
     r"notices?|comments?|disqus|popup|modal|breadcrumbs?|share|sharing|social|related|newsletter|subscribe|search)(?![a-z])", re.I
 )
 _HEADER_NAMED = re.compile(r"(?:^|[^a-z])(?:header|masthead)(?![a-z])", re.I)
@@ -76,18 +76,26 @@ class Page(NamedTuple):
 
 
 def _purpose(tag: str, attributes: str) -> tuple[str, str]:
-    """What an element is for (c: content, n: never content, h: a header, or nothing), and its names."""
+    """What an element is for (c: content, n: never content, h: a header, f: a form, or nothing), and its names."""
     named = " ".join(x.strip("\"'") for x in _NAMED.findall(attributes)) if "=" in attributes else ""
+    if tag in ("html", "body", "main"):  # their names tell of the page, such as "with-sidebar"
+        return "c" if tag == "main" else "", named
     if tag in _NEVER or named and _NEVER_NAMED.search(named):
         return "n", named
-    if tag in ("article", "main") or named and _CONTENT_NAMED.search(named):
+    if tag == "form":
+        return "f", named
+    if tag == "article" or named and _CONTENT_NAMED.search(named):
         return "c", named
     return "h" if tag == "header" or named and _HEADER_NAMED.search(named) else "", named
 
 
 def _place(above: str, own: str) -> str:
-    """What the text of an element stands in, given what the element itself stands in."""
-    return above if not own or own == "h" and above == "c" else own
+    """What the text of an element stands in, given what the element itself stands in.
+
+    Nothing inside an element that is never content is content, such as a reader comment
+    marked as an article.  A form may hold a whole page, so an article in one is.
+    """
+    return above if not own or above == "n" or own == "h" and above == "c" else own
 
 
 def parse_page(html: str) -> Page:
@@ -146,7 +154,8 @@ def parse_page(html: str) -> Page:
             while open_nodes[-1][1] in ends:
                 open_nodes.pop()
         above = open_nodes[-1]
-        standing = _place(above[3], purpose)
+        # No menu, comment or the like can hold a main element: a name around it that says so is wrong.
+        standing = "c" if tag == "main" else _place(above[3], purpose)
         if len(open_nodes) > DEEPEST:
             open_nodes.append([above[0], tag, 0, standing])
             continue

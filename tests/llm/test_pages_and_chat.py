@@ -56,6 +56,15 @@ def test_template_texts_inside_an_article(spark):
     assert _texts(spark, copies) == ["We moved to a new address. Title one Story one."] * 3
 
 
+def test_articles_inside_other_elements(spark):
+    """Made-up reader comments and teasers marked as articles are not content."""
+    story = "<article><p>Story {0}.</p><div class=comments><article><p>Nice {0}</p></article></div></article><aside><article>Teaser {0}</article></aside>"
+    assert _texts(spark, [story.format(i) for i in range(2)]) == ["Story 0.", "Story 1."]
+    assert _texts(spark, ["<body class=with-sidebar><form>Login<article>Story.</article></form>"]) == ["Story."]
+    assert _texts(spark, ["<div class=has-sidebar><article>Story.</article></div>"]) == ["Story."]
+    assert _texts(spark, ["<div class=search><main>Story.</main></div>"]) == ["Story."]
+
+
 def test_wrappers_merge_in_any_order():
     shapes = [pages.page_wrapper(pages.parse_page(html or "")) for _, url, html in PAGES if url and "b.org" in url]
     rng = random.Random(1)
