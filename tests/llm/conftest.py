@@ -1,10 +1,7 @@
 import os
-import sys
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
-
 # Made-up documents: odd, empty, repeated and nearly equal ones.
 LONG = " ".join(f"word{i % 97} of{i % 13}" for i in range(900))
 DOCS = [

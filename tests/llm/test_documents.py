@@ -4,13 +4,13 @@ import json
 import random
 from collections import Counter
 
-import brute
 import numpy as np
 import pytest
-from conftest import DOCS
 from pyspark.sql import functions as F
 
 from roadfeed.llm import decontaminate, exact_dedup, language, licenses, packing, secrets, simhash
+from tests.llm import plain
+from tests.llm.conftest import DOCS
 
 
 def test_license_names_match_word_for_word(docs):
@@ -19,7 +19,7 @@ def test_license_names_match_word_for_word(docs):
         (r.doc_id, r.n_words, len(r.names), min((s.start for s in r.names), default=None), max((s.start for s in r.names), default=None),
          ",".join(sorted({s.label for s in r.names}))) for r in found
     )
-    assert got == Counter((i, *brute.license_names(t)) for i, t, _ in DOCS)
+    assert got == Counter((i, *plain.license_names(t)) for i, t, _ in DOCS)
 
 
 def test_edited_license_notice_is_one_span(spark):
@@ -38,7 +38,7 @@ def test_benchmark_windows_are_found_in_any_number_of_blocks(spark, docs, block_
     items = spark.createDataFrame(ITEMS, "item_id string, text string")
     found = decontaminate.contamination(docs, items, block_words=block_words).collect()
     got = Counter((r.row.doc_id, r.n_words, sum(s.end - s.start for s in r.spans), tuple(r["items"])) for r in found)
-    want = brute.contamination([t for _, t, _ in DOCS], ITEMS)
+    want = plain.contamination([t for _, t, _ in DOCS], ITEMS)
     assert got == Counter((i, w, h, tuple(items)) for (i, _, _), (w, h, items) in zip(DOCS, want))
     clean = decontaminate.clean_documents(docs, items)
     assert clean.columns == docs.columns
@@ -85,8 +85,8 @@ def test_unique_rows_keep_their_columns(docs):
 
 
 def test_fingerprints_and_groups(docs):
-    known = [(i if i is not None else 10**9, brute.fingerprint(t)) for i, t, _ in DOCS]
-    want = [(i, p, c) for (i, p), c in zip(known, brute.near_components(known))]
+    known = [(i if i is not None else 10**9, plain.fingerprint(t)) for i, t, _ in DOCS]
+    want = [(i, p, c) for (i, p), c in zip(known, plain.near_components(known))]
     found = simhash.near_duplicates(docs.fillna({"doc_id": 10**9})).collect()
     assert Counter((r.id, r.print % 2**64, r.component) for r in found) == Counter(want)
     left = simhash.unique_documents(docs)
@@ -112,7 +112,7 @@ def test_no_near_fingerprint_is_missed(spark, shard_rows):
 
     for a, b in links:
         parent[top(a)] = top(b)
-    want = brute.near_components([(i, p) for i, p in enumerate(p % 2**64 for p in signed)])
+    want = plain.near_components([(i, p) for i, p in enumerate(p % 2**64 for p in signed)])
     first = {}
     assert [first.setdefault(top(p), i) for i, p in enumerate(signed)] == want
 
@@ -156,7 +156,7 @@ def test_secrets_behind_the_index(docs):
     for r in found:
         text = [t for i, t, _ in DOCS if i == r.doc_id][0]
         kinds = Counter(s.kind for s in r.spans)
-        assert (kinds["assign"], kinds["access"], kinds["hex"]) == brute.secrets(text)[:3]
+        assert (kinds["assign"], kinds["access"], kinds["hex"]) == plain.secrets(text)[:3]
 
 
 def test_trigram_queries():
