@@ -25,9 +25,10 @@ def running_max_before(
 
     ``order_col`` must be an integral column with unique values.
     """
-    cuts = df.approxQuantile(order_col, [i / ranges for i in range(1, ranges)], 0.25 / ranges)
-    if not cuts:
-        return df.withColumn(out_col, F.lit(None).cast(df.schema[value_col].dataType))
+    cuts = ranges > 1 and df.approxQuantile(order_col, [i / ranges for i in range(1, ranges)], 0.25 / ranges)
+    if not cuts:  # one range asked for, or no rows
+        everything = Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(out_col, F.max(value_col).over(everything))
     splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
     ranged = Bucketizer(splits=splits, inputCol="__order", outputCol="__range").transform(
         df.withColumn("__order", F.col(order_col).cast("double"))
