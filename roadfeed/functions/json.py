@@ -12,13 +12,19 @@ the typed readers below first check the JSON type of the leaf.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # schema_of_variant() names of JSON numbers; JSON has no other numeric kinds.
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the session read objects that repeat a key, taking its last value as JSON readers
+    do; by default Spark refuses the whole text.  Spark looks at the setting when a query runs."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse(body: Column) -> Column:
     """Body text to VARIANT; NULL when the text is not JSON."""
     return F.try_parse_json(body)

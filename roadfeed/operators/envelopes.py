@@ -19,7 +19,6 @@ INCIDENT = "incident"
 FORECAST = "forecast"
 
 END = "end of the landed body"
-STRING = r'"[^"\\\x00-\x1f]*+(?:\\[^\x00-\x1f][^"\\\x00-\x1f]*+)*+"'
 
 
 def _one_value(body: Column) -> Column:
@@ -36,19 +35,9 @@ def complete_json(body: Column, v: Column) -> Column:
     return v.isNotNull() & _one_value(body)
 
 
-def repeats_keys(body: Column, v: Column) -> Column:
-    """The body is JSON, but ``v`` is NULL because some object in it repeats a key.
-
-    ``_one_value`` also takes single quotes and control characters in strings,
-    which leave a quote behind when all proper strings are removed.
-    """
-    return v.isNull() & _one_value(body) & ~F.regexp_replace(body, STRING, "").rlike("[\"']")
-
-
 def body_state(body: Column, v: Column) -> Column:
     return (
         F.when(body.isNull(), F.lit("null"))
-        .when(repeats_keys(body, v), F.when(body.rlike(r"^\s*\{"), F.lit("object")).otherwise(F.lit("other")))
         .when(~complete_json(body, v), F.lit("not_json"))
         .when(J.is_object(v), F.lit("object"))
         .otherwise(F.lit("other"))
@@ -57,15 +46,15 @@ def body_state(body: Column, v: Column) -> Column:
 
 def decode_bodies(env: DataFrame, feed: str) -> DataFrame:
     """Classify each distinct envelope's body: null, not_json, object or other."""
-    v = J.parse(F.col("body"))
-    state = body_state(F.col("body"), v)
-    keys = F.when(v.isNull(), F.size(F.array_distinct(F.json_object_keys("body")))).otherwise(F.size(F.try_variant_get(v, "$", "map<string,variant>")))
+    J.accept_repeated_keys(env.sparkSession)
+    v = F.col("v")
+    parsed = env.withColumn("v", J.parse(F.col("body"))).withColumn("state", body_state(F.col("body"), v))
     return (
-        env.select(
+        parsed.select(
             F.lit(feed).alias("feed"),
             "envelope_id",
-            state.alias("body_state"),
-            F.when(state == "object", keys).cast("int").alias("top_keys"),
+            F.col("state").alias("body_state"),
+            F.when(F.col("state") == "object", F.size(F.try_variant_get(v, "$", "map<string,variant>"))).cast("int").alias("top_keys"),
             F.char_length("body").cast("int").alias("body_chars"),
         )
         .dropDuplicates(["feed", "envelope_id"])

@@ -105,6 +105,7 @@ def reject_reason(
 def parse_incidents(env: DataFrame) -> DataFrame:
     """Adds ``clusters`` (decomposed body), ``traffic_model_id``, ``reason``,
     ``accepted`` and ``snapshot``; drops the text body."""
+    J.accept_repeated_keys(env.sparkSession)
     staged = (
         env.withColumn("v", J.parse(F.col("body")))
         .withColumn("tm", F.try_variant_get(F.col("v"), "$.tm", "struct<`@id`:variant>"))

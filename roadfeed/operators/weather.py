@@ -20,6 +20,7 @@ from pyspark.sql.window import Window
 
 from roadfeed.functions import json as J
 from roadfeed.functions.geo import latitude_first_json, point
+from roadfeed.functions.text import weather_object_key
 from roadfeed.functions.time import epoch_minute, epoch_timestamp, utc_text, wall_clock
 from roadfeed.operators.envelopes import complete_json
 
@@ -69,6 +70,7 @@ def reject_reason(v: Column, body: Column, status: Column) -> Column:
 
 def parse_forecasts(env: DataFrame) -> DataFrame:
     """Adds ``v``, ``reason``, ``accepted``, ``ts`` (integral currently.time) and ``minute``."""
+    J.accept_repeated_keys(env.sparkSession)
     return (
         env.withColumn("v", J.parse(F.col("body")))
         .withColumn("reason", reject_reason(F.col("v"), F.col("body"), F.col("status")))
@@ -191,12 +193,18 @@ def alert_array(a: Column) -> Column:
     return F.when(J.is_object(a), F.array(a)).otherwise(J.as_array(a))
 
 
-def alert_count(a: Column) -> Column:
-    return F.coalesce(F.size(alert_array(a)), F.lit(0)).cast("int")
+def live_alerts(v: Column) -> Column:
+    """The non-null alerts of a forecast body, in position order."""
+    return F.filter(alert_array(J.node(v, "$.alerts")), lambda x: ~J.is_json_null(x))
+
+
+def alert_count(v: Column) -> Column:
+    """How many alerts a forecast body carries, as many as :func:`alerts` has rows for it."""
+    return F.coalesce(F.size(live_alerts(v)), F.lit(0)).cast("int")
 
 
 def routing(kept: DataFrame, compat: bool = False) -> DataFrame:
-    n = F.lit(0) if compat else alert_count(_alerts_node())
+    n = F.lit(0) if compat else alert_count(F.col("v"))
     return kept.select(
         "city",
         "minute",
@@ -206,6 +214,19 @@ def routing(kept: DataFrame, compat: bool = False) -> DataFrame:
     )
 
 
+def overruled_alerts(parsed: DataFrame) -> DataFrame:
+    """Keys whose kept forecast has no alerts while another accepted one of the same key has some."""
+    forecasts = parsed.select(
+        "city", "minute", "fetched_at", "envelope_id", (alert_count(F.col("v")) > 0).alias("alerted"),
+        (F.col("accepted") & F.col("ts").isNotNull()).alias("ok"),
+    )
+    told = F.when(F.col("ok"), F.struct("fetched_at", "envelope_id", "alerted"))
+    keys = forecasts.groupBy("city", "minute").agg(F.max(told).alias("kept"), F.bool_or(F.col("ok") & F.col("alerted")).alias("ever"))
+    return keys.where(F.col("ever") & ~F.col("kept.alerted")).select(
+        "city", "minute", weather_object_key(F.col("city"), F.lit("alerts"), F.col("minute")).alias("object_key"), "kept.envelope_id"
+    )
+
+
 def json_lines(kept: DataFrame) -> DataFrame:
     """Alerts as JSON Lines in position order ('0', '1', ..., '10' after '2')."""
     arr = alert_array(_alerts_node())
@@ -242,11 +263,6 @@ def alert_fields(a: Column, top_lon: Column, top_lat: Column) -> dict[str, Colum
     }
 
 
-def live_alerts(v: Column) -> Column:
-    """The non-null alerts of a forecast body, in position order."""
-    return F.filter(alert_array(J.node(v, "$.alerts")), lambda x: ~J.is_json_null(x))
-
-
 def alerts(kept: DataFrame) -> DataFrame:
     """One row per alert of each kept forecast (JSON null array elements skipped)."""
     exploded = kept.select(

@@ -17,9 +17,8 @@ from roadfeed.operators import weather as W
 from roadfeed.plans.exports import read_incident_objects, text_objects
 from roadfeed.plans.incidents import kept_incidents
 from roadfeed.plans.weather import kept_forecasts
-from roadfeed.session import run_folder
-from roadfeed.sinks import objects, render, versions
-from roadfeed.streaming import state
+from roadfeed.session import run_folder, written
+from roadfeed.sinks import changes, objects, render
 
 ZONE = "America/New_York"
 OBSERVATION_SCHEMA = "ts bigint, location string, summary string, temp double"
@@ -88,8 +87,10 @@ def import_archive(spark: SparkSession, archive: str, table: str) -> DataFrame:
     """
     out = []
     for name, records in zip(("incidents", "weather"), archive_records(spark, archive)):
-        state.upsert(spark, records, ["object_key"], f"{table}/{name}")
-        out.append(versions.read(spark, f"{table}/{name}").select(*IMPORTED))
+        records = written(records, "archive_records")
+        changes.replace_groups(records, records, ["object_key"], f"{table}/{name}")
+        found = changes.groups(spark, f"{table}/{name}", ["object_key"])
+        out.append((records if found is None else found).select(*IMPORTED))
     return out[0].unionByName(out[1])
 
 

@@ -21,7 +21,7 @@ from roadfeed.operators import cities as C
 from roadfeed.operators import envelopes as E
 from roadfeed.operators import incidents as I
 from roadfeed.operators import weather as W
-from roadfeed.plans.incidents import rows_and_kept
+from roadfeed.plans.incidents import rows_and_kept, snapshot_entries
 from roadfeed.session import job_folder, run_folder, work_root
 from roadfeed.sinks import merge, objects, render
 from roadfeed.sinks.tables import path_exists, quarantine, replace_partitions, strict
@@ -199,7 +199,7 @@ def export_weather_objects(kept: DataFrame, out_root: str, report_path: str) ->
         F.lit(1).alias("n_records"),
     )
     lines = render.alert_lines(F.col("v"))
-    alerts = kept.where(W.alert_count(J.node(F.col("v"), "$.alerts")) > 0).select(
+    alerts = kept.where(W.alert_count(F.col("v")) > 0).select(
         "city",
         F.lit("alerts").alias("kind"),
         "minute",
@@ -316,8 +316,7 @@ def weather_latest_upsert(spark: SparkSession, root: str) -> DataFrame:
 def incident_history_scd2(spark: SparkSession, root: str) -> DataFrame:
     """Merge every kept snapshot into a fresh version history and return the versions."""
     table = run_folder(spark, "incident_history")
-    rows, kept = rows_and_kept(spark, root)
-    merge.merge_history(spark, rows, kept, table)
+    merge.merge_history(spark, snapshot_entries(spark, root), table)
     return merge.history_table(spark, table).select(
         "region", "incedent_id", "valid_from", "valid_to", "category", "magnitude", "description", "road"
     )

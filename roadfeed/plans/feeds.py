@@ -68,7 +68,7 @@ def object_keys(spark: SparkSession, root: str) -> DataFrame:
     kinds = kept.select(
         "city", "minute",
         F.explode(
-            F.when(W.alert_count(J.node(F.col("v"), "$.alerts")) > 0, F.array(F.lit("current"), F.lit("alerts")))
+            F.when(W.alert_count(F.col("v")) > 0, F.array(F.lit("current"), F.lit("alerts")))
             .otherwise(F.array(F.lit("current")))
         ).alias("kind"),
     )

@@ -94,12 +94,17 @@ def incident_rows(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- analytics
 
 
+def snapshot_entries(spark: SparkSession, root: str) -> DataFrame:
+    """All entries of the kept snapshots, written once."""
+    return written(I.snapshot_entries(kept_incidents(spark, root)), "snapshot_entries")
+
+
 def rows_and_kept(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """The published rows and the kept snapshots (``region``, ``snapshot``).
 
     The bodies are parsed once; both results read the narrow rows written by that pass.
     """
-    entries = written(I.snapshot_entries(kept_incidents(spark, root)), "snapshot_entries")
+    entries = snapshot_entries(spark, root)
     kept = entries.select("region", F.col("date").alias("snapshot")).distinct()
     return entries.where(F.col("incident_pos").isNotNull()).drop("fetched_at", "envelope_id"), kept
 

@@ -490,7 +490,7 @@ SELECT city, minute, CAST(n AS INTEGER) AS n_alerts, n > 0 AS has_alerts,
   CASE WHEN n > 0 THEN 'current,alerts' ELSE 'current' END AS kinds
 FROM (
   SELECT city, minute,
-    CASE json_type(js, '$.alerts') WHEN 'OBJECT' THEN 1 WHEN 'ARRAY' THEN json_array_length(js, '$.alerts')
+    CASE json_type(js, '$.alerts') WHEN 'OBJECT' THEN 1 WHEN 'ARRAY' THEN len(list_filter(json_extract(js, '$.alerts[*]'), lambda a: json_type(a) <> 'NULL'))
          ELSE 0 END AS n
   FROM kept
 )
@@ -549,7 +549,7 @@ SELECT (SELECT count(*) FROM rows) AS rows_loaded, (SELECT count(*) FROM kept) A
 _WEATHER_OBJECTS = _KEPT_FORECASTS_CTE + """
 , alerts AS (
   SELECT city, minute,
-    CASE json_type(js, '$.alerts') WHEN 'OBJECT' THEN 1 WHEN 'ARRAY' THEN json_array_length(js, '$.alerts')
+    CASE json_type(js, '$.alerts') WHEN 'OBJECT' THEN 1 WHEN 'ARRAY' THEN len(list_filter(json_extract(js, '$.alerts[*]'), lambda a: json_type(a) <> 'NULL'))
          ELSE 0 END AS n_alerts,
     CASE json_type(js, '$.alerts') WHEN 'OBJECT' THEN 1
          WHEN 'ARRAY' THEN len(list_filter(json_extract(js, '$.alerts[*]'), lambda a: json_type(a) <> 'NULL'))

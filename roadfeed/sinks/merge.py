@@ -3,8 +3,8 @@
 Each table stores, per key, values that combine with a commutative,
 idempotent reduction (min, max, max of an ordered struct), so merging
 batches in any order -- or merging the same batch twice -- gives the same
-table as one merge of everything.  Merges rewrite only the hash buckets
-their keys fall in.
+table as one merge of everything.  A merge appends its batch's values and
+reads nothing but the parts its keys fall in (see :mod:`roadfeed.sinks.changes`).
 """
 
 from __future__ import annotations
@@ -16,9 +16,8 @@ from pyspark.sql.window import Window
 from roadfeed.functions.time import utc_day
 from roadfeed.operators import incident_analytics as A
 from roadfeed.operators import incidents as I
-from roadfeed.session import work_root, written
-from roadfeed.sinks import versions
-from roadfeed.streaming import state
+from roadfeed.session import written
+from roadfeed.sinks import changes
 
 
 def _last(*fields: str) -> Column:
@@ -31,50 +30,36 @@ def _last(*fields: str) -> Column:
 INCIDENT_KEYS = ["region", "incedent_id"]
 
 
+def _sightings(rows: DataFrame, first: Column, last: Column, values: Column) -> DataFrame:
+    return rows.groupBy(*INCIDENT_KEYS).agg(
+        F.min(first).alias("first_seen"), F.max(last).alias("last_seen"), F.max(values).alias("last")
+    )
+
+
 def merge_incidents(spark: SparkSession, rows: DataFrame, kept: DataFrame, table: str) -> None:
     """Merge a batch of kept snapshots (``kept``) and their rows into the
-    incident table at ``table`` (two parts: incidents and the region's
-    snapshot index)."""
-    work_root(spark)
-    batch = (
-        rows.where(F.col("incedent_id").isNotNull())
-        .groupBy(*INCIDENT_KEYS)
-        .agg(
-            F.min("date").alias("first_seen"),
-            F.max("date").alias("last_seen"),
-            F.max(_last("category", "magnitude", "delay")).alias("last"),
-        )
+    incident table at ``table`` (two parts: incidents and the regions' snapshots)."""
+    batch = _sightings(
+        rows.where(F.col("incedent_id").isNotNull()), F.col("date"), F.col("date"), _last("category", "magnitude", "delay")
     )
-    inc_path = f"{table}/incidents"
-    table_rows = versions.read(spark, inc_path)
-    if table_rows is not None:
-        old = table_rows.drop("bucket").join(batch.select(*INCIDENT_KEYS), INCIDENT_KEYS, "left_semi")
-        batch = (
-            old.unionByName(batch)
-            .groupBy(*INCIDENT_KEYS)
-            .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
-                 F.max("last").alias("last"))
-        )
-    state.upsert(spark, batch, INCIDENT_KEYS, inc_path)
-
-    snaps = kept.select("region", "snapshot", utc_day(F.col("snapshot")).alias("day"))
-    snap_path = f"{table}/snapshots"
-    days = versions.values(snaps, "day")
-    old = versions.read(spark, snap_path, days)
-    if old is not None:
-        snaps = old.unionByName(snaps)
-    versions.replace(snaps.distinct(), snap_path, "day", days)
+    changes.append(batch, f"{table}/incidents", changes.bucket(INCIDENT_KEYS))
+    changes.append(kept.select("region", "snapshot").distinct(), f"{table}/snapshots", utc_day(F.col("snapshot")))
 
 
 def incident_table(spark: SparkSession, table: str) -> DataFrame:
     """The incident table: state 'active' when the incident is in its region's
     latest snapshot, else 'cleared' at the region's next snapshot after it."""
-    snaps = versions.read(spark, f"{table}/snapshots")
+    seen, snaps = changes.read(spark, f"{table}/incidents"), changes.read(spark, f"{table}/snapshots")
+    if seen is None:
+        return spark.createDataFrame(
+            [], "region string, incedent_id string, state string, first_seen timestamp, last_seen timestamp, "
+            "cleared_at timestamp, category string, magnitude string, delay bigint"
+        )
     w = Window.partitionBy("region").orderBy("snapshot")
-    nxt = snaps.select(
+    nxt = snaps.distinct().select(
         "region", F.col("snapshot").alias("last_seen"), F.lead("snapshot").over(w).alias("cleared_at")
     )
-    inc = versions.read(spark, f"{table}/incidents").drop("bucket")
+    inc = _sightings(seen, F.col("first_seen"), F.col("last_seen"), F.col("last"))
     return inc.join(nxt, ["region", "last_seen"], "left").select(
         "region",
         "incedent_id",
@@ -89,114 +74,81 @@ def incident_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 LATEST_FIELDS = ["minute", "ts", "summary", "temp", "wind_speed", "precip_intensity"]
+LATEST_SCHEMA = (
+    "city string, minute timestamp, ts bigint, summary string, temp double, wind_speed double, precip_intensity double"
+)
 
 
 def merge_latest_weather(spark: SparkSession, current: DataFrame, table: str) -> None:
     """Keep per city the observation with the greatest minute; older
     observations arriving later never overwrite a newer one."""
     batch = current.groupBy("city").agg(F.max(F.struct(*LATEST_FIELDS)).alias("r"))
-    table_rows = versions.read(spark, table)
-    if table_rows is not None:
-        old = table_rows.drop("bucket").join(batch.select("city"), "city", "left_semi")
-        batch = old.unionByName(batch).groupBy("city").agg(F.max("r").alias("r"))
-    state.upsert(spark, batch, ["city"], table)
+    changes.append(batch, table, changes.bucket(["city"]))
 
 
 def latest_weather_table(spark: SparkSession, table: str) -> DataFrame:
-    return versions.read(spark, table).select("city", *[F.col(f"r.{c}").alias(c) for c in LATEST_FIELDS])
+    rows = changes.read(spark, table)
+    if rows is None:
+        return spark.createDataFrame([], LATEST_SCHEMA)
+    return rows.groupBy("city").agg(F.max("r").alias("r")).select("city", *[F.col(f"r.{c}").alias(c) for c in LATEST_FIELDS])
 
 
 HISTORY_ATTRS = ["category", "magnitude", "description", "road"]
-
-
-def merge_history(spark: SparkSession, rows: DataFrame, kept: DataFrame, table: str) -> None:
-    """Merge a batch of kept snapshots into the version history at ``table``.
-
-    The table keeps one point per (region, incedent_id, snapshot) partitioned
-    by day, the regions' snapshot index, and the versions.  A batch replaces
-    the points of its snapshots, then recomputes the versions of exactly the
-    incidents it can affect -- those in the batch, those whose points it
-    replaced, and those of its regions whose clearing time a new snapshot may
-    move -- and swaps them into the version table.  Any batch order gives the
-    same history as one merge of everything.
+HISTORY_SCHEMA = (
+    "region string, incedent_id string, valid_from timestamp, valid_to timestamp, category string, magnitude string, "
+    "description string, road string"
+)
+SNAPSHOT_KEYS = ["region", "date"]
+RESPONSE_ORDER = ["fetched_at", "envelope_id"]
+
+
+def merge_history(spark: SparkSession, entries: DataFrame, table: str) -> None:
+    """Merge a batch of snapshot entries (see ``operators.incidents``) into the history at ``table``.
+
+    The table keeps what each (region, snapshot) held by its newest response, and the
+    versions of each incident, both in parts by region.  A batch appends its snapshots and
+    recomputes the versions of exactly the incidents that it can affect: those it lists,
+    those of the responses it replaces, and those last seen in the snapshot before one of
+    its own, which may clear them earlier.  Batches of any order give the history of one
+    merge of everything; merging a batch again changes nothing.
     """
-    work_root(spark)
-    points_path, snaps_path, versions_path = f"{table}/points", f"{table}/snapshots", f"{table}/versions"
-    new_points = A.one_per_snapshot(rows).select(
-        "region", "incedent_id", "date", *HISTORY_ATTRS, utc_day(F.col("date")).alias("day")
+    points_path, region = f"{table}/points", changes.bucket(["region"])
+    points = A.one_per_snapshot(entries).groupBy(*SNAPSHOT_KEYS).agg(
+        F.collect_list(F.struct("incedent_id", *HISTORY_ATTRS)).alias("incidents")
     )
-    batch_snaps = kept.select("region", F.col("snapshot").alias("date"), utc_day(F.col("snapshot")).alias("day"))
-    replaced = None
-    days = versions.values(batch_snaps, "day")
-    old_days = versions.read(spark, points_path, days)
-    if old_days is not None:
-        replaced = old_days.join(batch_snaps, ["region", "date", "day"], "left_semi").select(
-            "region", "incedent_id"
-        ).checkpoint()
-        kept_old = old_days.join(batch_snaps, ["region", "date", "day"], "left_anti")
-        new_points = kept_old.unionByName(new_points.select(*kept_old.columns))
-    versions.replace(new_points, points_path, "day", days)
-
-    snaps = batch_snaps.select("region", F.col("date").alias("snapshot"), "day")
-    old_index = versions.read(spark, snaps_path)
-    old_next = None
-    if old_index is not None:
-        old_next = A.snapshot_sequence(old_index.select("region", "snapshot")).select(
-            "region", F.col("date").alias("last_seen"), F.col("next_date").alias("old_next")
-        ).checkpoint()
-        snaps = versions.read(spark, snaps_path, days).unionByName(snaps)
-    versions.replace(snaps.distinct(), snaps_path, "day", days)
-
-    points = versions.read(spark, points_path)
-    all_snaps = versions.read(spark, snaps_path)
-    seq = A.snapshot_sequence(all_snaps.select("region", "snapshot"))
-    touched = rows.where(F.col("incedent_id").isNotNull()).select("region", "incedent_id")
-    if replaced is not None:
-        touched = touched.unionByName(replaced)
-    if old_next is not None:
-        # incidents whose clearing snapshot (the region's first snapshot after
-        # their last sighting) differs between the old and the new index
-        last = points.groupBy("region", "incedent_id").agg(F.max("date").alias("last_seen"))
-        new_next = seq.select("region", F.col("date").alias("last_seen"), F.col("next_date").alias("new_next"))
-        moved = (
-            last.join(old_next, ["region", "last_seen"], "left")
-            .join(new_next, ["region", "last_seen"], "left")
-            .where(~F.col("old_next").eqNullSafe(F.col("new_next")))
-        )
-        touched = touched.unionByName(moved.select("region", "incedent_id"))
-    touched = touched.distinct().checkpoint()
-
-    their_points = points.join(touched, ["region", "incedent_id"], "left_semi").withColumn(
-        "cluster_pos", F.lit(0)).withColumn("incident_pos", F.lit(0))
-    clearing = (
-        their_points.groupBy("region", "incedent_id").agg(F.max("date").alias("last_seen"))
-        .join(seq.select("region", F.col("date").alias("last_seen"), F.col("next_date").alias("cleared_at")),
-              ["region", "last_seen"], "left")
+    responses = entries.select(*SNAPSHOT_KEYS, *RESPONSE_ORDER).distinct()
+    batch = written(responses.join(points, SNAPSHOT_KEYS, "left"), "history_batch")
+    earlier = changes.read(spark, points_path, batch, region)
+    changes.append(batch, points_path, region)
+    regions = batch.select("region").distinct()
+    kept = written(
+        changes.newest(changes.read(spark, points_path, batch, region).join(regions, "region", "left_semi"), SNAPSHOT_KEYS, RESPONSE_ORDER),
+        "history_points",
+    )
+    sequence = A.snapshot_sequence(kept.select("region", F.col("date").alias("snapshot")))
+    mine = batch.select(*SNAPSHOT_KEYS)
+    before = sequence.join(mine, SNAPSHOT_KEYS, "left_semi").select("region", F.col("prev_date").alias("date"))
+    listed = kept.join(mine.union(before).distinct(), SNAPSHOT_KEYS, "left_semi").select("region", "incidents")
+    listed = listed.unionByName(batch.select("region", "incidents"))
+    if earlier is not None:
+        listed = listed.unionByName(earlier.join(mine, SNAPSHOT_KEYS, "left_semi").select("region", "incidents"))
+    touched = written(listed.select("region", F.explode("incidents.incedent_id").alias("incedent_id")).distinct(), "history_touched")
+
+    theirs = kept.select(*SNAPSHOT_KEYS, F.inline("incidents")).join(touched, INCIDENT_KEYS, "left_semi").withColumns(
+        {"cluster_pos": F.lit(0), "incident_pos": F.lit(0)}
     )
-    history = A.history_versions(their_points, clearing)
-    state.delete_and_insert(spark, touched, history, ["region", "incedent_id"], versions_path)
+    clearing = theirs.groupBy(*INCIDENT_KEYS).agg(F.max("date").alias("date")).join(
+        sequence.select(*SNAPSHOT_KEYS, F.col("next_date").alias("cleared_at")), SNAPSHOT_KEYS, "left"
+    )
+    changes.replace_groups(A.history_versions(theirs, clearing), touched, INCIDENT_KEYS, f"{table}/versions", region)
 
 
 def history_table(spark: SparkSession, table: str) -> DataFrame:
-    return versions.read(spark, f"{table}/versions").drop("bucket")
+    found = changes.groups(spark, f"{table}/versions", INCIDENT_KEYS)
+    return spark.createDataFrame([], HISTORY_SCHEMA) if found is None else found
 
 
 def merge_history_responses(spark: SparkSession, envelopes: DataFrame, table: str) -> None:
-    """Merge landed incident envelopes, in batches of any order, into the history at ``table``.
-
-    Beside the history it remembers which response holds each (region, snapshot).  Only
-    responses that win their key are merged; they withdraw what the key held before, also
-    when they list no incidents.  The memory is updated last, so a batch repeated after a
-    stop is merged in full, and one repeated after its end changes nothing.
-    """
-    entries = written(I.snapshot_entries(I.kept_envelopes(I.parse_incidents(envelopes))), "history_batch")
-    snapshot = F.col("date").alias("snapshot")
-    responses = entries.select("region", snapshot, utc_day(F.col("date")).alias("day"), "fetched_at", "envelope_id").distinct()
-    held = f"{table}/responses"
-    winners = written(state.new_winners(spark, responses, ["region", "snapshot"], held), "history_winners")
-    if winners.isEmpty():
-        return
-    rows = entries.where(F.col("incident_pos").isNotNull()).drop("fetched_at", "envelope_id")
-    won = winners.select("region", F.col("snapshot").alias("date"))
-    merge_history(spark, rows.join(won, ["region", "date"], "left_semi"), winners, table)
-    state.merge(spark, winners, ["region", "snapshot"], held)
+    """Merge landed incident envelopes, in batches of any order, into the history at ``table``."""
+    kept = I.kept_envelopes(I.parse_incidents(envelopes))
+    merge_history(spark, written(I.snapshot_entries(kept), "history_entries"), table)

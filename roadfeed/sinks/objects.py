@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-REPORT_SCHEMA_SUFFIX = "object_key string, n_bytes bigint"
+from roadfeed.sinks.tables import qualified
 
 
 def _filesystem(root: str):
@@ -63,6 +63,7 @@ def export(df: DataFrame, root: str, report_path: str) -> DataFrame:
     compressed size), persisted at ``report_path`` so the export runs once.
     """
     keep = [c for c in df.columns if c != "content"]
+    root = qualified(df.sparkSession, root)  # without a scheme, each task would take its own machine's disk
     report_schema = ", ".join(
         f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name in keep
     ) + ", n_bytes bigint"
@@ -78,6 +79,27 @@ def export(df: DataFrame, root: str, report_path: str) -> DataFrame:
     return df.sparkSession.read.parquet(report_path)
 
 
+def remove_own(keys: DataFrame, root: str) -> None:
+    """Remove the objects at ``root`` that ``object_key`` names, if they are there.
+
+    Only for objects that the calling job wrote itself in the same run.
+    """
+    root = qualified(keys.sparkSession, root)
+
+    def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs as pafs
+
+        fs, base = _filesystem(root)
+        for batch in batches:
+            for key in batch["object_key"]:
+                path = f"{base.rstrip('/')}/{key}"
+                if fs.get_file_info(path).type == pafs.FileType.File:
+                    fs.delete_file(path)
+            yield pd.DataFrame({"n": [len(batch)]})
+
+    keys.mapInPandas(remove, "n long").agg({"n": "sum"}).collect()
+
+
 def list_objects(spark: SparkSession, root: str, prefix: str = "") -> list[str]:
     """Keys under ``root`` (driver-side listing, for checks and small reports)."""
     from pyarrow import fs as pafs

@@ -52,7 +52,18 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> N
     )
 
 
+def _stored(spark, path: str):
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
 def path_exists(spark, path: str) -> bool:
     """True when ``path`` exists in the storage that Spark reads it from."""
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+    storage, target = _stored(spark, path)
+    return storage.exists(target)
+
+
+def qualified(spark, path: str) -> str:
+    """``path`` with the scheme of the storage that Spark reads it from, for readers that don't know Spark's default."""
+    storage, target = _stored(spark, path)
+    return storage.makeQualified(target).toString()

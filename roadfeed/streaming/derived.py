@@ -3,11 +3,11 @@
 * envelope dedup: built-in streaming deduplication on (feed, envelope_id)
   into an append-only file sink (exactly-once through the checkpoint).
 * first sightings and alert dedup: streaming aggregations whose updated keys
-  are upserted into a bucketed table; the aggregates (a minimum over an
-  ordered struct) do not depend on arrival order.
+  are appended to a table; the aggregates (a minimum over an ordered struct)
+  do not depend on arrival order, and readers take the minimum again.
 * category windows and road sessions: recomputed, per micro-batch, only for
-  the days or roads whose kept snapshots changed, from the kept-snapshot
-  state table of the incident stream, so late responses update them.
+  the windows or roads whose kept snapshots changed, so late responses update
+  them.  Roads have a narrow table of their own events; no text is read again.
 """
 
 from __future__ import annotations
@@ -20,11 +20,10 @@ from roadfeed.functions import json as J
 from roadfeed.functions.time import utc_floor
 from roadfeed.operators import incidents as I
 from roadfeed.operators import weather as W
-from roadfeed.session import run_folder
-from roadfeed.sinks import versions
+from roadfeed.session import run_folder, written
+from roadfeed.sinks import changes
 from roadfeed.sources import tables
-from roadfeed.streaming import state
-from roadfeed.streaming.incidents import envelope_stream, rows_of, run_incident_stream
+from roadfeed.streaming.incidents import KEYS, ORDER, envelope_stream, rows_of, run_incident_stream
 
 WINDOW_SECONDS = 15 * 60
 SESSION_GAP_SECONDS = 30 * 60
@@ -70,9 +69,9 @@ def stream_envelope_dedup(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------- keyed minimum streams
 
 
-def _upsert_batches(path: str, keys: list[str]):
+def _append_batches(path: str, keys: list[str]):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        state.upsert(batch.sparkSession, batch, keys, path)
+        changes.append(batch, path, changes.bucket(keys))
 
     return handle
 
@@ -87,13 +86,10 @@ def first_sightings(spark: SparkSession, source: str, work: str, once: bool = Tr
     ).where(F.col("incident_id").isNotNull())
     agg = flat.groupBy("region", "incident_id").agg(
         F.min(F.struct("snapshot", (-F.col("envelope_id")).alias("neg_id"))).alias("m")
-    ).select(
-        "region", "incident_id", F.col("m.snapshot").alias("first_seen"),
-        (-F.col("m.neg_id")).alias("first_envelope_id"),
     )
     writer = (
         agg.writeStream.outputMode("update")
-        .foreachBatch(_upsert_batches(f"{work}/first_seen", ["region", "incident_id"]))
+        .foreachBatch(_append_batches(f"{work}/first_seen", ["region", "incident_id"]))
         .option("checkpointLocation", f"{work}/checkpoint")
     )
     return _start(writer, once)
@@ -103,7 +99,12 @@ def stream_new_incidents(spark: SparkSession, root: str) -> DataFrame:
     """One streamed run of first sightings; returns one row per incident."""
     work = run_folder(spark, "new_incidents")
     first_sightings(spark, tables.table_path(root, "incident_envelopes"), work)
-    return versions.read(spark, f"{work}/first_seen").drop("bucket")
+    seen = changes.read(spark, f"{work}/first_seen")
+    if seen is None:
+        return spark.createDataFrame([], "region string, incident_id string, first_seen timestamp, first_envelope_id bigint")
+    return seen.groupBy("region", "incident_id").agg(F.min("m").alias("m")).select(
+        "region", "incident_id", F.col("m.snapshot").alias("first_seen"), (-F.col("m.neg_id")).alias("first_envelope_id")
+    )
 
 
 def first_alerts(spark: SparkSession, source: str, work: str, once: bool = True):
@@ -113,10 +114,10 @@ def first_alerts(spark: SparkSession, source: str, work: str, once: bool = True)
     alerts = W.alerts(parsed.withColumn("v", F.when(ok, F.col("v")))).where(F.col("uri").isNotNull())
     agg = alerts.groupBy("city", "uri").agg(
         F.min(F.struct("minute", "envelope_id", "alert_pos", "title", "expires")).alias("m")
-    ).select("city", "uri", "m.title", "m.expires", F.col("m.minute").alias("first_seen"))
+    )
     writer = (
         agg.writeStream.outputMode("update")
-        .foreachBatch(_upsert_batches(f"{work}/alerts", ["city", "uri"]))
+        .foreachBatch(_append_batches(f"{work}/alerts", ["city", "uri"]))
         .option("checkpointLocation", f"{work}/checkpoint")
     )
     return _start(writer, once)
@@ -126,22 +127,21 @@ def stream_alert_dedup(spark: SparkSession, root: str) -> DataFrame:
     """One streamed run of alert deduplication; returns one row per city and alert."""
     work = run_folder(spark, "alert_dedup")
     first_alerts(spark, tables.table_path(root, "forecast_envelopes"), work)
-    return versions.read(spark, f"{work}/alerts").drop("bucket")
+    seen = changes.read(spark, f"{work}/alerts")
+    if seen is None:
+        return spark.createDataFrame([], "city string, uri string, title string, expires timestamp, first_seen timestamp")
+    return seen.groupBy("city", "uri").agg(F.min("m").alias("m")).select(
+        "city", "uri", "m.title", "m.expires", F.col("m.minute").alias("first_seen")
+    )
 
 
 # ------------------------------------------- outputs over kept snapshots
 
 
-def _days(candidates: DataFrame, replaced: DataFrame | None) -> DataFrame:
-    d = candidates.select("day")
-    return (d.unionByName(replaced.select("day")) if replaced is not None else d).distinct()
-
-
 def category_windows_for(rows: DataFrame) -> DataFrame:
     """Distinct incidents per 15-minute window and category of the given rows."""
-    start = utc_floor(F.col("date"), WINDOW_SECONDS)
     return (
-        rows.withColumn("window_start", start)
+        rows.withColumn("window_start", utc_floor(F.col("date"), WINDOW_SECONDS))
         .groupBy("window_start", "category")
         .agg(F.countDistinct("region", "incedent_id").alias("n_incidents"))
         .select(
@@ -154,15 +154,17 @@ def category_windows_for(rows: DataFrame) -> DataFrame:
 
 
 def category_window_updater(out_path: str):
-    """Recompute the windows of every day whose kept snapshots changed."""
-
-    def update(spark: SparkSession, candidates: DataFrame, replaced: DataFrame | None, state_path: str) -> None:
-        days = versions.values(_days(candidates, replaced), "day")
-        rows = rows_of(versions.read(spark, state_path, days))
-        out = category_windows_for(rows).withColumn(
-            "day", F.date_from_unix_date(F.floor(F.unix_seconds("window_start") / 86400).cast("int"))
-        )
-        versions.replace(out, out_path, "day", days)
+    """Recompute the windows whose kept snapshots changed."""
+
+    def update(spark: SparkSession, winners: DataFrame, replaced: DataFrame | None, state_path: str) -> None:
+        start = utc_floor(F.col("snapshot"), WINDOW_SECONDS).alias("window_start")
+        windows = winners.select(start).distinct()
+        kept = winners.select(*KEYS, *ORDER, "rows")
+        stored = changes.read(spark, state_path, winners, F.col("day"))
+        if stored is not None:
+            near = stored.select(*kept.columns, start).join(windows, "window_start", "left_semi").drop("window_start")
+            kept = changes.newest(near.unionByName(kept), KEYS, ORDER)
+        changes.replace_groups(category_windows_for(rows_of(kept)), windows, ["window_start"], out_path)
 
     return update
 
@@ -174,12 +176,12 @@ def stream_category_windows(spark: SparkSession, root: str) -> DataFrame:
         spark, tables.table_path(root, "incident_envelopes"), work, f"{work}/objects",
         on_change=category_window_updater(f"{work}/windows"),
     )
-    windows = versions.read(spark, f"{work}/windows")
+    windows = changes.groups(spark, f"{work}/windows", ["window_start"])
     if windows is None:
         return spark.createDataFrame(
             [], "window_start timestamp, window_end timestamp, category string, n_incidents bigint"
         )
-    return windows.drop("day")
+    return windows
 
 
 def sessions_for(rows: DataFrame) -> DataFrame:
@@ -202,16 +204,38 @@ def sessions_for(rows: DataFrame) -> DataFrame:
     ).drop("__sid")
 
 
-def road_session_updater(out_path: str):
-    """Recompute the sessions of every road whose events may have changed."""
+EVENT_KEYS = ["road", "region", "date"]
+
+
+def _delays(snapshots: DataFrame) -> DataFrame:
+    """The worst delay of each road in each snapshot."""
+    rows = snapshots.select(*ORDER, F.explode("rows").alias("r")).select(*ORDER, "r.road", "r.region", "r.date", "r.delay")
+    delayed = rows.where(F.col("road").isNotNull() & (F.col("delay") > 0))
+    return delayed.groupBy(*EVENT_KEYS, *ORDER).agg(F.max("delay").alias("delay"))
+
+
+def road_session_updater(events_path: str, out_path: str):
+    """Recompute the sessions of every road whose events changed.
+
+    The delays of each road lie in a table of their own, in parts by road, so a batch
+    reads the parts of its roads and never a snapshot.  A road that a newer response no
+    longer lists gets an event without delay there.
+    """
 
-    def update(spark: SparkSession, candidates: DataFrame, replaced: DataFrame | None, state_path: str) -> None:
-        touched = candidates.select(F.explode("rows.road").alias("road"))
+    def update(spark: SparkSession, winners: DataFrame, replaced: DataFrame | None, state_path: str) -> None:
+        events, road = _delays(winners), changes.bucket(["road"])
         if replaced is not None:
-            touched = touched.unionByName(replaced.select(F.explode("rows.road").alias("road")))
-        roads = touched.where(F.col("road").isNotNull()).distinct().checkpoint()
-        rows = rows_of(versions.read(spark, state_path)).join(roads, "road", "left_semi")
-        state.delete_and_insert(spark, roads, sessions_for(rows), ["road"], out_path)
+            newer = winners.select("region", F.col("snapshot").alias("date"), *ORDER)
+            gone = _delays(replaced).select(*EVENT_KEYS).join(newer, ["region", "date"])
+            gone = gone.join(events.select(*EVENT_KEYS), EVENT_KEYS, "left_anti")
+            events = events.unionByName(gone.withColumn("delay", F.lit(None).cast("bigint")), allowMissingColumns=True)
+        events = written(events, "road_events")
+        changes.append(events, events_path, road)
+        roads, known = events.select("road").distinct(), changes.read(spark, events_path, events, road)
+        if known is None:  # no road was ever delayed
+            return
+        theirs = changes.newest(known.join(roads, "road", "left_semi"), EVENT_KEYS, ORDER)
+        changes.replace_groups(sessions_for(theirs), roads, ["road"], out_path)
 
     return update
 
@@ -221,11 +245,11 @@ def stream_road_sessions(spark: SparkSession, root: str) -> DataFrame:
     work = run_folder(spark, "road_sessions")
     run_incident_stream(
         spark, tables.table_path(root, "incident_envelopes"), work, f"{work}/objects",
-        on_change=road_session_updater(f"{work}/sessions"),
+        on_change=road_session_updater(f"{work}/road_events", f"{work}/sessions"),
     )
-    sessions = versions.read(spark, f"{work}/sessions")
+    sessions = changes.groups(spark, f"{work}/sessions", ["road"])
     if sessions is None:
         return spark.createDataFrame(
             [], "road string, session_start timestamp, session_end timestamp, n_snapshots bigint, max_delay bigint"
         )
-    return sessions.drop("bucket")
+    return sessions

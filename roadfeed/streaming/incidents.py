@@ -2,12 +2,11 @@
 
 ``readStream`` over the landed envelope files feeds ``foreachBatch``; each
 micro-batch validates its envelopes, quarantines rejects, and merges the
-batch's best response per (region, snapshot minute) into the kept-snapshot
-state table (see :mod:`roadfeed.streaming.state`).  Only keys whose winner
+batch's best response per (region, snapshot minute) into the kept-snapshot table (see :mod:`roadfeed.sinks.changes`).  Only keys whose winner
 changed get their object rewritten, so a late response replaces an object
 exactly when it is the latest by (fetched_at, envelope_id).  Progress lives
 in the query checkpoint; after a stop, the next run resumes where it left
-off; a replayed batch changes no state but redoes what depends on it.
+off.
 """
 
 from __future__ import annotations
@@ -19,12 +18,12 @@ from roadfeed.functions.text import incident_object_key
 from roadfeed.functions.time import utc_day
 from roadfeed.operators import envelopes as E
 from roadfeed.operators import incidents as I
-from roadfeed.sinks import objects, render, versions
-from roadfeed.session import work_root
+from roadfeed.session import run_folder, work_root, written
+from roadfeed.sinks import changes, objects, render
 from roadfeed.sources.tables import INCIDENT_ENVELOPE_SCHEMA, table_path
-from roadfeed.streaming import state
 
 KEYS = ["region", "snapshot"]
+ORDER = ["fetched_at", "envelope_id"]
 
 
 def envelope_stream(spark: SparkSession, source: str, schema: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -62,8 +61,34 @@ def snapshot_candidates(parsed: DataFrame) -> DataFrame:
     )
 
 
+def beating(spark: SparkSession, candidates: DataFrame, keys: list[str], path: str) -> tuple[DataFrame, DataFrame | None]:
+    """The candidates that are newer than what the table at ``path`` holds for their key,
+    and the stored rows that they replace (None before the first change)."""
+    stored = changes.read(spark, path, candidates, F.col("day"))
+    if stored is None:
+        return candidates, None
+    stored = written(changes.newest(stored.join(candidates.select(*keys), keys, "left_semi"), keys, ORDER), "stored")
+    held = stored.select(*keys, F.struct(*ORDER).alias("held"))
+    newer = F.col("held").isNull() | (F.struct(*ORDER) > F.col("held"))
+    winners = written(candidates.join(held, keys, "left").where(newer).drop("held"), "winners")
+    return winners, stored.join(winners.select(*keys), keys, "left_semi")
+
+
+def keep_rejects(parsed: DataFrame, feed: str, target: str, path: str) -> None:
+    """Add the batch's rejected envelopes; a repeated batch adds equal rows again."""
+    rejected = parsed.select(
+        "envelope_id", target, "fetched_at", "status", "reason", E.redacted_error(feed, F.col("error")).alias("error")
+    ).dropDuplicates(["envelope_id"]).where(F.col("reason").isNotNull())
+    changes.append(rejected, path, utc_day(F.col("fetched_at")))
+
+
 class IncidentSnapshotSink:
-    """``foreachBatch`` handler keeping objects and the kept-snapshot table current."""
+    """``foreachBatch`` handler keeping objects and the kept-snapshot table current.
+
+    ``on_change(spark, winners, replaced, state_path)`` updates what depends on the kept
+    snapshots.  The table changes last, so a batch stopped before that is done in full
+    when it is repeated.
+    """
 
     def __init__(self, out_root: str, state_path: str, rejects_path: str, on_change=None):
         self.out_root = out_root
@@ -74,40 +99,24 @@ class IncidentSnapshotSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         parsed = I.parse_incidents(batch)
-        rejected = parsed.select(
-            "envelope_id", "region", "fetched_at", "status", "reason",
-            E.redacted_error(E.INCIDENT, F.col("error")).alias("error"),
-            F.lit(batch_id).alias("batch_id"),
-        ).dropDuplicates(["envelope_id"]).where(F.col("reason").isNotNull())
-        versions.replace(rejected, self.rejects_path, "batch_id", [str(batch_id)])
-        candidates = snapshot_candidates(parsed).checkpoint()
-        winners = state.new_winners(spark, candidates, KEYS, self.state_path).checkpoint()
+        keep_rejects(parsed, E.INCIDENT, "region", self.rejects_path)
+        candidates = written(snapshot_candidates(parsed), "candidates")
+        winners, replaced = beating(spark, candidates, KEYS, self.state_path)
         objects.export(
-            winners.select("region", "snapshot", "object_key", "content"),
-            self.out_root,
-            f"{self.state_path}_reports/batch={batch_id}",
+            winners.select("region", "snapshot", "object_key", "content"), self.out_root, run_folder(spark, "stream_report")
         )
-        replaced = None
-        if self.on_change is not None:
-            replaced = self._replaced(spark, candidates, batch_id)
-        state.merge(spark, winners.drop("object_key", "content"), KEYS, self.state_path)
+        winners = winners.drop("object_key", "content")
         if self.on_change is not None:
-            self.on_change(spark, candidates.drop("object_key", "content"), replaced, self.state_path)
+            self.on_change(spark, winners, replaced, self.state_path)
+        changes.append(winners, self.state_path, F.col("day"))
 
-    def _replaced(self, spark: SparkSession, candidates: DataFrame, batch_id: int) -> DataFrame | None:
-        """The stored snapshots that the batch may replace.
 
-        They are written down before the state changes: when a batch is replayed after a
-        stop, what depends on them is still brought up to date.
-        """
-        stored = state.stored_rows(spark, candidates.select(*KEYS, "day"), KEYS, self.state_path)
-        if stored is None:
-            return None
-        path, part = f"{self.state_path}_replaced", [str(batch_id)]
-        stored = stored.withColumn("batch_id", F.lit(batch_id))
-        earlier = versions.read(spark, path, part)
-        versions.replace(stored if earlier is None else earlier.unionByName(stored), path, "batch_id", part)
-        return versions.read(spark, path, part)
+def kept_rows(spark: SparkSession, state_path: str) -> DataFrame:
+    """Published incident rows of the newest response of each key."""
+    kept = changes.read(spark, state_path)
+    if kept is None:  # nothing was accepted yet
+        kept = snapshot_candidates(I.parse_incidents(spark.createDataFrame([], INCIDENT_ENVELOPE_SCHEMA)))
+    return rows_of(changes.newest(kept.select(*KEYS, *ORDER, "rows"), KEYS, ORDER))
 
 
 def rows_of(state_table: DataFrame) -> DataFrame:
@@ -139,8 +148,6 @@ def run_incident_stream(
 
 def incident_stream(spark: SparkSession, root: str) -> DataFrame:
     """One run over all landed incident envelopes; returns the published rows."""
-    from roadfeed.session import run_folder
-
     work = run_folder(spark, "incident_stream")
     run_incident_stream(spark, table_path(root, "incident_envelopes"), work, f"{work}/objects")
-    return rows_of(versions.read(spark, f"{work}/kept_snapshots"))
+    return kept_rows(spark, f"{work}/kept_snapshots")

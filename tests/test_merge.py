@@ -34,15 +34,14 @@ def test_latest_weather_never_goes_back(spark, medium, scratch):
 
 def test_history_merge_any_order_equals_batch(spark, medium, scratch):
     rows, kept = PI.rows_and_kept(spark, medium)
+    entries = PI.snapshot_entries(spark, medium)
     cuts = [F.lit(d).cast("timestamp") for d in ("2026-10-24", "2026-11-01")]
     parts = [
-        (rows.where(F.col("date") >= cuts[1]), kept.where(F.col("snapshot") >= cuts[1])),
-        (rows.where(F.col("date") < cuts[0]), kept.where(F.col("snapshot") < cuts[0])),
-        (rows.where((F.col("date") >= cuts[0]) & (F.col("date") < cuts[1])),
-         kept.where((F.col("snapshot") >= cuts[0]) & (F.col("snapshot") < cuts[1]))),
+        entries.where(F.col("date") >= cuts[1]), entries.where(F.col("date") < cuts[0]),
+        entries.where((F.col("date") >= cuts[0]) & (F.col("date") < cuts[1])),
     ]
-    for r, k in parts + parts[:1]:
-        merge.merge_history(spark, r, k, scratch)
+    for part in parts + parts[:1]:
+        merge.merge_history(spark, part, scratch)
     got = merge.history_table(spark, scratch).toPandas()
     exp = A.history_versions(rows, A.current_state(rows, kept)).toPandas()[list(got.columns)]
     key = ["region", "incedent_id", "valid_from"]
