@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadfeed.functions.text import incident_object_key, weather_object_key
@@ -40,6 +40,18 @@ def fetch_forecasts(spark: SparkSession, root: str, landing: str | None = None,
     return fetch.land(envelopes, landing or run_folder(spark, "forecast_landing"))
 
 
+def request_report(parsed: DataFrame, feed: str, *more: str) -> DataFrame:
+    """What was asked, how often and with which result, for fetched and parsed envelopes of a feed."""
+    if feed == "incident":
+        target, place, key = "region", "/s3/(.*)/7/-1/json$", incident_object_key(F.col("region"), F.col("snapshot"))
+    else:
+        target, place, key = "city", "([^/]*)$", weather_object_key(F.col("city"), F.lit("current"), F.col("minute"))
+    return parsed.select(
+        *more, F.lit(feed).alias("feed"), F.col(target).alias("target"), F.regexp_extract("path", place, 1).alias("place"),
+        "attempts", "status", "envelope_id", F.when(F.col("accepted"), key).alias("object_key"),
+    )
+
+
 def polling_run(spark: SparkSession, root: str, out_root: str | None = None,
                 transport: Callable[[], fetch.Transport] | None = None, **options) -> DataFrame:
     """One scheduled run of both feeds: send every request, land the responses, write their objects.
@@ -57,16 +69,9 @@ def polling_run(spark: SparkSession, root: str, out_root: str | None = None,
         envelopes = fetch.fetch(requests.where(F.col("feed") == feed), feed, key, transport, **options)
         return fetch.land(envelopes, run_folder(spark, f"{feed}_landing"))
 
-    def report(parsed: DataFrame, feed: str, target: str, place: str, object_key: Column) -> DataFrame:
-        return parsed.select(
-            F.lit(feed).alias("feed"), F.col(target).alias("target"), F.regexp_extract("path", place, 1).alias("place"), "attempts", "status",
-            "envelope_id", F.when(F.col("accepted"), object_key).alias("object_key"),
-        )
-
+    fetch.require_keys(spark, [INCIDENT_KEY, FORECAST_KEY], transport)
     incidents = I.parse_incidents(landed("incident", INCIDENT_KEY))
     exports.export_incident_snapshots(I.kept_envelopes(incidents), out_root, run_folder(spark, "polling_incident_report"))
     forecasts = W.parse_forecasts(landed("forecast", FORECAST_KEY))
     exports.export_weather_objects(W.kept_forecasts(forecasts), out_root, run_folder(spark, "polling_weather_report"))
-    return report(incidents, "incident", "region", "/s3/(.*)/7/-1/json$", incident_object_key(F.col("region"), F.col("snapshot"))).unionByName(
-        report(forecasts, "forecast", "city", "([^/]*)$", weather_object_key(F.col("city"), F.lit("current"), F.col("minute")))
-    )
+    return request_report(incidents, "incident").unionByName(request_report(forecasts, "forecast"))

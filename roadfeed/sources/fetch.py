@@ -3,8 +3,8 @@
 Requests are rows (see :func:`roadfeed.operators.cities.requests`); the
 number of partitions bounds how many requests run at once.  Each task sends
 its requests one by one through a *transport* -- a callable taking the full
-URL and returning a :class:`Response` -- with a timeout and retries on
-throttling, server errors and timeouts.  The API key is read on the executor
+URL and returning a :class:`Response` -- with a timeout, and again until it is
+answered with status 200 or has no retries left.  The API key is read on the executor
 from an environment variable, substituted into the URL only when sending,
 and removed from any error text before a row is produced, so it never
 reaches a column, a log line or the landing table.
@@ -22,15 +22,14 @@ import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import partial
 
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from roadfeed.functions.text import FORECAST_KEY_PATTERN, INCIDENT_KEY_PATTERN, KEY_PLACEHOLDER, REDACTED
 
-RETRY_STATUSES = {429, 500, 502, 503, 504}
-
 
 @dataclass
 class Response:
@@ -46,7 +45,7 @@ Transport = Callable[[str], Response]
 def http_transport(timeout: float = 10.0) -> Transport:
     """Plain HTTPS GET with a timeout; HTTP errors become responses, not exceptions."""
 
-    def send(url: str) -> Response:
+    def send(url: str, poll_at: datetime | None = None) -> Response:
         try:
             with urllib.request.urlopen(url, timeout=timeout) as r:
                 return Response(r.status, r.read().decode("utf-8"), r.headers.get("Date"))
@@ -94,12 +93,30 @@ def send_with_retries(
     while True:
         fetched_at = datetime.now(timezone.utc)
         resp = transport(url)
-        if attempt >= retries or not (resp.status is None or resp.status in RETRY_STATUSES):
+        if attempt >= retries or resp.status == 200:
             return resp, fetched_at, attempt + 1
         attempt += 1
         time.sleep(backoff_seconds * attempt)
 
 
+def require_keys(
+    spark: SparkSession, names: list[str], transport_factory: Callable[[], Transport] | None = None, tasks: int = 8
+) -> None:
+    """Fail before any request is sent when an executor lacks one of the keys.
+
+    A transport is made first, as a factory may be what provides them.
+    """
+
+    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if transport_factory:
+            transport_factory()
+        if missing := [name for name in names if not os.environ.get(name)]:
+            raise ValueError(f"no request is sent: {', '.join(missing)} not set on this executor")
+        yield from batches
+
+    spark.range(0, tasks, 1, tasks).mapInPandas(check, "id long").count()
+
+
 def fetch(
     requests: DataFrame,
     feed: str,
@@ -114,7 +131,8 @@ def fetch(
     ``requests`` has ``target``, ``path`` and ``params`` (with ``{KEY}``
     placeholders).  Incident envelopes carry ``region`` and ``http_date``;
     forecast envelopes carry ``city``.  ``path`` and ``attempts`` tell which request
-    an envelope answers and how often it was sent.
+    an envelope answers and how often it was sent.  Where the requests have a ``poll_at``,
+    the envelopes keep it and the transport is given it as well.
     """
     if not 0 < concurrency <= MOST_TASKS:
         raise ValueError(f"concurrency must be between 1 and {MOST_TASKS}")
@@ -125,6 +143,9 @@ def fetch(
         if incident
         else "envelope_id bigint, city string, fetched_at timestamp, status int, error string, body string, path string, attempts int"
     )
+    polled = "poll_at" in requests.columns
+    if polled:
+        schema += ", poll_at timestamp"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = factory()
@@ -134,10 +155,12 @@ def fetch(
         new_id = landing_ids(2 * TaskContext.get().partitionId() + incident)
         for pdf in batches:
             out = []
-            for target, path, params in zip(pdf["target"], pdf["path"], pdf["params"]):
+            times = pdf["poll_at"].dt.tz_localize("UTC") if polled else [None] * len(pdf)
+            for target, path, params, poll_at in zip(pdf["target"], pdf["path"], pdf["params"], times):
                 url = path if params is None else f"{path}?{params}"
                 resp, fetched_at, attempts = send_with_retries(
-                    transport, url.replace(KEY_PLACEHOLDER, key), retries, backoff_seconds
+                    partial(transport, poll_at=poll_at) if polled else transport,
+                    url.replace(KEY_PLACEHOLDER, key), retries, backoff_seconds,
                 )
                 row = {
                     "envelope_id": new_id(fetched_at),
@@ -148,6 +171,7 @@ def fetch(
                     "body": resp.body,
                     "path": path,
                     "attempts": attempts,
+                    "poll_at": poll_at,
                 }
                 if incident:
                     row["http_date"] = resp.date

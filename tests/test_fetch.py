@@ -2,6 +2,7 @@
 
 import json
 import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from roadfeed.operators.weather import CURRENT_REQUIRED
 from roadfeed.plans import fetching
 from roadfeed.sources import fetch
 from roadfeed.sources.fetch import Response
+from roadfeed.streaming import polling
 
 
 def _flaky_factory():
@@ -100,3 +102,40 @@ def test_polling_run_reports_every_request(spark, scratch):
     }
     assert len({r.envelope_id for r in rows}) == len(rows) == 5
     assert all(os.path.exists(f"{out}/{key}") for key in (region, city))
+
+
+def test_polling_stream_resumes_where_it_stopped(spark, scratch):
+    """No poll is skipped or sent twice, whether a run ends or breaks off."""
+    root, work, sent = f"{scratch}/tables", f"{scratch}/work", f"{scratch}/sent"
+    os.makedirs(sent)
+    spark.createDataFrame([("r1", "1,2,3,4")], "region string, bbox string").write.parquet(f"{root}/boxes.parquet")
+    spark.createDataFrame([("Rye", 2.0, 1.0)], "city_name string, lon double, lat double").write.parquet(f"{root}/cities.parquet")
+
+    def service():  # notes each request in a file of its own; retries would be noted as well
+        answer = _two_feeds()
+
+        def send(url, poll_at):
+            answer(url)
+            with open(f"{sent}/{int('incidentDetails' not in url)}-{poll_at:%H%M}-{uuid.uuid4().hex}", "w"):
+                return answer(url)
+
+        return send
+
+    poll = lambda end: polling.run_polling_stream(
+        spark, root, work, f"{scratch}/objects", "2026-11-02T10:50:00", end, service, backoff_seconds=0.0, retries=0
+    )
+    poll("2026-11-02T10:55:00")
+    stop, polling.WeatherSink.__call__ = polling.WeatherSink.__call__, lambda *a: 1 / 0
+    with pytest.raises(Exception, match="division by zero"):
+        poll("2026-11-02T11:05:00")
+    polling.WeatherSink.__call__ = stop
+    poll("2026-11-02T11:05:00")
+    poll("2026-11-02T11:05:00")
+    assert sorted(name[:6] for name in os.listdir(sent)) == ["0-1050", "0-1055", "0-1100", "1-1100"]
+    rows = polling.polled_requests(spark, work).collect()
+    assert sorted((r.feed, f"{r.poll_at:%H%M}") for r in rows) == [("forecast", "1100"), ("incident", "1050"), ("incident", "1055"), ("incident", "1100")]
+
+
+def test_no_request_is_sent_without_both_keys(spark):
+    with pytest.raises(Exception, match="NO_SUCH_KEY not set"):
+        fetch.require_keys(spark, ["PATH", "NO_SUCH_KEY"])
