@@ -6,9 +6,12 @@ the wrapper: one that nearly all pages with text at that node have in common bel
 the template, every other one is content.  Pages with the same texts count once, so copies
 of an article do not make it a template.
 
-Markup that states its purpose goes first: an ``article`` or ``main`` element is where the
-content stands, and menus, footers, adverts, forms, reader comments and the like never
-are content.
+Where markup states its purpose, that counts as well: an ``article`` or ``main`` element is
+where the content stands, and menus, footers, adverts, forms, reader comments and the like
+never are content.  Where no markup says where the content stands, the wrapper does: the
+slot that holds most words over all pages of the host is the content, and the slots beside
+it, such as menus whose words change from page to page, are not.  Headings of an article
+always stay.
 
 Wrappers are merged inside each batch of pages, then by host and salt, then by host, so
 a host with most of the pages costs one small wrapper per batch.  Repeated siblings
@@ -21,6 +24,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Collection, Iterator
+from functools import cache
 from html import unescape
 from typing import NamedTuple
 
@@ -35,6 +39,9 @@ SALTS = 32
 DEEPEST = 60  # elements nested deeper share the node of the one at this depth
 MOST_ALIKE = 16  # siblings with one label that have nodes of their own; later ones share the last
 TEMPLATE_SHARE = 0.9  # of the pages with text at a node, those that have a template's text there
+ARTICLE_PAGES = 3  # distinct pages that must share a text before it is a template's inside an article
+SLOT_PAGES = 3  # distinct pages that show where the content of a host without telling markup stands
+SLOT_SHARE = 0.5  # of an element's words, those that its content slot holds
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|(?P<open>\Z))|<(?:script|style|title|textarea|template|svg|iframe|select)\b(?P<raw>)|<[!?][^>]*>
@@ -53,13 +60,29 @@ _ENDS = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "t
 _VOID = frozenset("area base basefont bgsound col embed frame img input keygen link meta param source track wbr".split())  # have no end tag
 _NEVER = frozenset("nav footer aside button dialog head".split())
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
-# Words in class names, ids and roles that say an element is not part of the article.
-_NEVER_NAMED = re.compile(
-    r"(?:^|[^a-z])(?<!has[-_])(?<!with[-_])(?<!no[-_])(?<!without[-_])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|menu|nav|navbar|navigation|sidebar|complementary|footer|contentinfo|cookies?|consent|"
-    r"notices?|comments?|disqus|popup|modal|breadcrumbs?|share|sharing|social|related|newsletter|subscribe|search)(?![a-z])", re.I
+# Words in class names, ids and roles that say an element is not part of the article, and
+# words that may stand beside them in one name: ``ad-box`` is an advert, ``related-work`` is not.
+_NEVER_NAMED = frozenset(
+    "ad ads advert adverts advertisement advertising banner sponsor sponsors sponsored promo promos promotion menu nav navbar navigation "
+    "sidebar complementary footer contentinfo cookie cookies consent notice notices comment comments disqus popup modal breadcrumb "
+    "breadcrumbs share sharing social related newsletter subscribe search".split()
 )
-_HEADER_NAMED = re.compile(r"(?:^|[^a-z])(?:header|masthead)(?![a-z])", re.I)
+_BESIDE = frozenset(
+    "area articles bar block bottom box buttons center column container content form global group header icon icons inner item items left "
+    "links list main outer overlay page panel policy posts primary right secondary section site slot stories thread top unit widget wrap "
+    "wrapper".split()
+)
+_HEADER_NAMED = frozenset("header masthead".split())
 _CONTENT_NAMED = re.compile(r"(?:^|[^a-z])(?:main|articlebody|article-body)(?![a-z])", re.I)
+_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_HEADING = re.compile(r"\d+ \S?:h[1-6]\b")
+
+
+@cache
+def _says(name: str, telling: frozenset) -> bool:
+    """A class name, id or role holds a telling word and nothing that gives it another sense."""
+    parts = {w.lower() for w in _WORDS.findall(name)}
+    return bool(parts & telling) and parts <= telling | _BESIDE
 
 
 class Node:
@@ -80,13 +103,13 @@ def _purpose(tag: str, attributes: str) -> tuple[str, str]:
     named = " ".join(x.strip("\"'") for x in _NAMED.findall(attributes)) if "=" in attributes else ""
     if tag in ("html", "body", "main"):  # their names tell of the page, such as "with-sidebar"
         return "c" if tag == "main" else "", named
-    if tag in _NEVER or named and _NEVER_NAMED.search(named):
+    if tag in _NEVER or any(_says(name, _NEVER_NAMED) for name in named.split()):
         return "n", named
     if tag == "form":
         return "f", named
     if tag == "article" or named and _CONTENT_NAMED.search(named):
         return "c", named
-    return "h" if tag == "header" or named and _HEADER_NAMED.search(named) else "", named
+    return "h" if tag == "header" or any(_says(name, _HEADER_NAMED) for name in named.split()) else "", named
 
 
 def _place(above: str, own: str) -> str:
@@ -266,14 +289,42 @@ class Aligner:
     def __init__(self):
         self.known: dict[tuple[str, str], dict[int, int]] = {}
 
-    def texts(self, page: Page, wrapper: str) -> list[tuple[str, int, int]]:
-        """Text, wrapper node (-1: none) and text hash of the blocks that may be content."""
+    def texts(self, page: Page, wrapper: str, slot: tuple[int, int] | None = None) -> list[tuple[str, int, int]]:
+        """Text, wrapper node (-1: none) and text hash of the blocks that may be content.
+
+        ``slot`` has the first and the last node of the host's content; it counts for pages
+        whose markup doesn't tell.
+        """
         key = page.shape, wrapper
         if key not in self.known:
             self.known[key] = {a.number: b.number for a, b in match_trees(tree(page.shape), tree(wrapper))}
         nodes = self.known[key]
         place = "c" if "c" in page.places else ""
-        return [(text, nodes.get(n, -1), xxhash.xxh64_intdigest(text) >> 1) for (n, text), p in zip(page.blocks, page.places) if p == place]
+        kept = [(text, n, xxhash.xxh64_intdigest(text) >> 1) for (n, text), p in zip(page.blocks, page.places) if p == place]
+        if place:
+            headings = {n for n, line in enumerate(page.shape.split("\n")) if _HEADING.match(line)}
+            return [(text, -1 if n in headings else nodes.get(n, -1), digest) for text, n, digest in kept]
+        found = [(text, nodes.get(n, -1), digest) for text, n, digest in kept]
+        return slot and [t for t in found if slot[0] <= t[1] <= slot[1]] or found
+
+
+def content_slot(shape: str, words: dict[int, int]) -> tuple[int, int]:
+    """The first and the last node of the subtree that holds the content, given each node's words over all pages.
+
+    From the root on, it is the child that holds most of its parent's words; an element
+    with headings of its own, or only paragraphs and the like, is not divided.
+    """
+    def size(node: Node) -> int:
+        return sum(words.get(n.number, 0) for n in _walk(node))
+
+    slot = tree(shape)
+    while not any(re.search(r":h[1-6]\b", c.label) for c in slot.children):
+        slots = [c for c in slot.children if c.label.partition(":")[2].partition(" ")[0] not in _REPEATED]
+        largest = max(slots, key=size, default=None)
+        if largest is None or size(largest) <= SLOT_SHARE * size(slot):
+            break
+        slot = largest
+    return slot.number, _walk(slot)[-1].number
 
 
 def content(texts: list[tuple[str, int, int]], template: Collection[str]) -> str:
@@ -313,24 +364,51 @@ def induce_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "htm
     return rows.groupBy("host", "salt").applyInPandas(together, WRAPPER).groupBy("host").applyInPandas(together, WRAPPER).drop("salt")
 
 
-def template_texts(pages: DataFrame) -> DataFrame:
-    """``host, template``: the template's texts, each as wrapper node and text hash, of ``host, html, shape``."""
+def templates(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """What the pages of a host (``host, html, shape``) have in common: ``host, template, first, last``.
+
+    ``template`` lists the template's texts, each as wrapper node and text hash; ``first``
+    and ``last`` bound the content slot, null where too few pages show it.
+    """
 
     def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             aligner, rows = Aligner(), []
             for host, html, shape in zip(batch["host"], batch["html"], batch["shape"]):
-                texts = aligner.texts(parse_page(html or ""), shape)
+                parsed = parse_page(html or "")
+                texts, declared = aligner.texts(parsed, shape), "c" in parsed.places
                 page = xxhash.xxh64_intdigest("\n".join(text for text, _, _ in texts)) >> 1
-                found = {(node, digest) for _, node, digest in texts if node >= 0}
-                rows += [(host, node, digest, page) for node, digest in found | {(node, 0) for node, _ in found}]  # 0: any text
-            yield pd.DataFrame(rows, columns=["host", "node", "digest", "page"])
-
-    each = pages.mapInPandas(placed, "host string, node int, digest long, page long")
-    counts = written(each.groupBy("host", "node", "digest").agg(F.countDistinct("page").alias("pages")).where("pages > 1"), "page_text_counts")
+                sizes: dict[int, int] = {}
+                for text, node, _ in texts:
+                    sizes[node] = sizes.get(node, 0) + text.count(" ") + 1
+                rows += [(host, node, digest, page, 0, declared) for node, digest in {(node, digest) for _, node, digest in texts if node >= 0}]
+                rows += [(host, node, 0, page, size, declared) for node, size in sizes.items() if node >= 0]  # 0: any text
+            yield pd.DataFrame(rows, columns=["host", "node", "digest", "page", "words", "declared"])
+
+    each = pages.mapInPandas(placed, "host string, node int, digest long, page long, words long, declared boolean")
+    counts = written(
+        each.groupBy("host", "node", "digest").agg(
+            F.countDistinct("page").alias("pages"), F.sum("words").alias("words"), F.bool_or("declared").alias("declared")
+        ).where("pages > 1 or digest = 0"),
+        "page_text_counts",
+    )
     any_text = counts.where("digest = 0").select("host", "node", F.col("pages").alias("of"))
-    shared = counts.where("digest <> 0").join(any_text, ["host", "node"]).where(F.col("pages") >= TEMPLATE_SHARE * F.col("of"))
-    return shared.groupBy("host").agg(F.collect_list(F.concat_ws(" ", "node", "digest")).alias("template"))
+    least = F.when(F.col("declared"), ARTICLE_PAGES).otherwise(2)
+    shared = counts.where("digest <> 0").join(any_text, ["host", "node"]).where(
+        (F.col("pages") >= TEMPLATE_SHARE * F.col("of")) & (F.col("pages") >= least)
+    )
+    texts = shared.groupBy("host").agg(F.collect_list(F.concat_ws(" ", "node", "digest")).alias("template"))
+    # One entry per node of the wrapper, so a host's map is as small as its template.
+    sizes = counts.where("digest = 0").groupBy("host").agg(
+        F.map_from_entries(F.collect_list(F.struct("node", "words"))).alias("words"), F.max("pages").alias("pages")
+    ).where(F.col("pages") >= SLOT_PAGES)
+
+    @F.pandas_udf("first int, last int")
+    def slots(shapes: pd.Series, words: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([content_slot(shape, dict(w)) for shape, w in zip(shapes, words)], columns=["first", "last"])
+
+    found = wrappers.join(sizes, "host").select("host", slots("shape", "words").alias("slot")).select("host", "slot.*")
+    return found.join(texts, "host", "full")
 
 
 def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -342,17 +420,24 @@ def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") ->
     wrappers = written(induce_wrappers(pages, url_col, html_col), "page_wrappers")
 
     @F.pandas_udf("string")
-    def extract(htmls: pd.Series, shapes: pd.Series, templates: pd.Series) -> pd.Series:
-        aligner = Aligner()
-        rows = zip(htmls, shapes, templates)
-        return pd.Series([content(aligner.texts(parse_page(html or ""), shape), set(template)) for html, shape, template in rows], dtype=object)
+    def extract(htmls: pd.Series, shapes: pd.Series, templates: pd.Series, first: pd.Series, last: pd.Series) -> pd.Series:
+        aligner, texts = Aligner(), []
+        for html, shape, template, *slot in zip(htmls, shapes, templates, first, last):
+            texts.append(content(aligner.texts(parse_page(html or ""), shape, slot if slot[0] >= 0 else None), set(template)))
+        return pd.Series(texts, dtype=object)
 
     kept = [F.col(f"`{c}`") for c in pages.columns if c != html_col]
     host = F.lower(F.regexp_extract(F.coalesce(F.col(f"`{url_col}`"), F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1))
     rows = pages.select(F.struct(*kept).alias("row"), F.col(f"`{html_col}`").alias("html"), host.alias("host"))
-    templates = template_texts(rows.join(wrappers, "host").select("host", "html", "shape"))
-    known = written(wrappers.join(templates, "host", "left").select("host", "shape", F.coalesce("template", F.array().cast("array<string>")).alias("template")), "page_templates")
-    return rows.join(known, "host", "left").select("row", extract("html", "shape", "template").alias("text"))
+    common = templates(rows.join(wrappers, "host").select("host", "html", "shape"), wrappers)
+    known = written(
+        wrappers.join(common, "host", "left").select(
+            "host", "shape", F.coalesce("template", F.array().cast("array<string>")).alias("template"),
+            *[F.coalesce(c, F.lit(-1)).alias(c) for c in ("first", "last")],
+        ),
+        "page_templates",
+    )
+    return rows.join(known, "host", "left").select("row", extract("html", "shape", "template", "first", "last").alias("text"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

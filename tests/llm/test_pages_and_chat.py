@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from roadfeed.llm import chat, pages, warc
 
@@ -65,6 +66,25 @@ def test_articles_inside_other_elements(spark):
     assert _texts(spark, ["<div class=search><main>Story.</main></div>"]) == ["Story."]
 
 
+def test_headings_and_sections_stay(spark):
+    page = "<article><h1>Story {0}</h1><h2>Summary</h2><p>Text {0}.</p><section class=related-work><p>Others {0}.</p></section><p class='notice-period'>A month {0}.</p><div class=related-posts>More</div></article>"
+    assert _texts(spark, [page.format(i) for i in range(4)]) == [f"Story {i} Summary Text {i}. Others {i}. A month {i}." for i in range(4)]
+    two = [f"<article><p>Story {i}.</p><div>See below.</div></article>" for i in range(2)]
+    assert _texts(spark, two) == [f"Story {i}. See below." for i in range(2)]
+
+
+def test_wrappers_find_the_content_without_telling_markup(spark, data_dir):
+    """With tags and names that tell replaced, menus and adverts still go on hosts with three pages or more."""
+    rows = spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet").where("html is not null")
+    host = F.regexp_extract("url", "://([^/]*)", 1)
+    hosts = rows.groupBy(host.alias("host")).agg(F.countDistinct("html").alias("n")).where("n >= 3")
+    rows = rows.withColumn("host", host).join(hosts, "host", "left_semi")
+    plain = rows.withColumn("html", F.regexp_replace(F.regexp_replace("html", "<(/?)(nav|article|footer|aside|header|main)\\b", "<$1div"), ' class="[^"]*"', ""))
+    told, found = ({r.row.page_id: r.text for r in pages.main_text(x).collect()} for x in (rows, plain))
+    same = sum(told[i] == found[i] for i in told)
+    assert len(told) > 100 and same >= 0.95 * len(told), (same, len(told))
+
+
 def test_wrappers_merge_in_any_order():
     shapes = [pages.page_wrapper(pages.parse_page(html or "")) for _, url, html in PAGES if url and "b.org" in url]
     rng = random.Random(1)
