@@ -16,6 +16,7 @@ counts as no language and is rejected.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -27,8 +28,8 @@ from roadfeed.session import written
 
 SAMPLE_ROWS = 2_000  # labelled rows, about, that the text model is fitted on, shared equally by the languages
 LANGUAGE_ROWS = 20  # rows of each language, about, however many languages there are; all of them where it has fewer
-SAMPLE_CHARS = 20_000  # characters of each that it reads
-BUCKETS = 1 << 16
+BUCKET_BITS = 16  # of the trigram hash
+MODEL_BITS = 22  # of the model's size: with more than 64 languages, each has fewer buckets
 TEMPER = 0.1
 DECLARED_RIGHT = 0.9
 SUFFIX_RIGHT = 0.7
@@ -47,31 +48,45 @@ class TextModel(NamedTuple):
     log_odds: np.ndarray  # trigram bucket x language, against the uniform model
 
 
-def _buckets(text: bytes) -> np.ndarray:
+def _buckets(text: bytes, bits: int) -> np.ndarray:
     """Numbers of the byte trigrams of ``text`` in lower case, with a space at either end."""
     x = np.frombuffer(b" " + text.lower() + b" ", np.uint8).astype(np.uint32)
-    return (x[:-2] * 0x9E3779B1 + x[1:-1] * 0x85EBCA6B + x[2:] * 0xC2B2AE35) >> 16
+    return (x[:-2] * 0x9E3779B1 + x[1:-1] * 0x85EBCA6B + x[2:] * 0xC2B2AE35) >> np.uint32(32 - bits)
 
 
 def fit(docs: DataFrame, text_col: str = "text", label_col: str = "lang", sample_rows: int = SAMPLE_ROWS) -> TextModel:
-    """Trigram frequencies of every language that labels a text, over a bounded sample of each."""
-    labelled = docs.select(F.col(f"`{label_col}`").alias("label"), F.substring(F.col(f"`{text_col}`"), 1, SAMPLE_CHARS).alias("text")).dropna()
+    """Trigram frequencies of every language that labels a text, over a bounded sample of each.
+
+    The sampled texts are read whole, and counted by tasks that have a language each.
+    """
+    labelled = docs.select(F.col(f"`{label_col}`").alias("label"), F.col(f"`{text_col}`").alias("text")).dropna()
     rows = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     languages = sorted(rows)
     each = max(LANGUAGE_ROWS, sample_rows / max(1, len(rows)))
-    sample = labelled.sampleBy("label", {x: min(1.0, each / n) for x, n in rows.items()}, seed=1).toPandas()
-    counts = np.full((BUCKETS, len(languages) + 1), 0.5)
-    for label, text in zip(sample["label"], sample["text"]):
-        counts[:, languages.index(label)] += np.bincount(_buckets(text.encode()), minlength=BUCKETS)
+    bits = max(8, min(BUCKET_BITS, MODEL_BITS - len(rows).bit_length()))
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: dict[str, np.ndarray] = {}
+        for batch in batches:
+            for label, text in zip(batch["label"], batch["text"]):
+                numbers = np.bincount(_buckets(text.encode("utf-8", "replace"), bits), minlength=1 << bits)
+                found[label] = found.get(label, 0) + numbers
+        yield pd.DataFrame({"label": list(found), "n": [n.astype("<i8").tobytes() for n in found.values()]})
+
+    sample = labelled.sampleBy("label", {x: min(1.0, each / n) for x, n in rows.items()}, seed=1)
+    counts = np.full((1 << bits, len(languages) + 1), 0.5, np.float32)
+    for row in sample.repartition("label").mapInPandas(count, "label string, n binary").toLocalIterator():
+        counts[:, languages.index(row["label"])] += np.frombuffer(row["n"], "<i8")
     counts[:, -1] = 1
-    return TextModel([*languages, NONE], np.log(counts / counts.sum(axis=0) * BUCKETS).astype(np.float32))
+    return TextModel([*languages, NONE], np.log(counts / counts.sum(axis=0, dtype=np.float64) * len(counts)).astype(np.float32))
 
 
 def text_evidence(model: TextModel, text: str | None) -> np.ndarray:
     """Tempered log likelihood of each language; all zero for an empty text."""
     if not text:
         return np.zeros(len(model.languages))
-    return TEMPER * model.log_odds[_buckets(text.encode("utf-8", "replace"))].sum(axis=0, dtype=np.float64)
+    bits = len(model.log_odds).bit_length() - 1
+    return TEMPER * model.log_odds[_buckets(text.encode("utf-8", "replace"), bits)].sum(axis=0, dtype=np.float64)
 
 
 def _said(model: TextModel, language: str | None, right: float) -> np.ndarray | float:
@@ -124,7 +139,7 @@ def identify(rows: DataFrame, model: TextModel, text: Column, declared: Column |
 
     ``host`` may be a host name or any other name of a source.  A row is accepted
     when a language won and is likelier than all others together; null, empty
-    and blank texts are not.
+    and blank texts are not.  Texts may be of any length; repeated rows are judged alike.
     """
     none = F.lit(None).cast("string")
     known = rows.sparkSession.sparkContext.broadcast(model)

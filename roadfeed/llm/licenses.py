@@ -4,8 +4,10 @@ Each known wording (a *template*) is a short list of words.  All rolling word
 pairs of all documents are joined to the pairs of the templates.  A matching pair
 votes for the diagonal ``document position - template position``: a verbatim
 occurrence puts all its votes on one diagonal, an edited one spreads them over
-neighbouring diagonals, which are merged.  A span counts when enough of the
-template's pairs voted for it; names must match completely.
+neighbouring diagonals, which are merged.  A span is then verified: enough different
+places of the template must be in it, each counted once however often its words are
+repeated, and names must match completely.  Merging only close neighbours bounds a
+span's length by its template's.
 
 The join also compares the words themselves, so equal hashes alone never count.
 The templates are a fixed small table and are broadcast; only matches are
@@ -38,7 +40,7 @@ TEMPLATES = (
     Template("mpl", "this source code form is subject to the terms of the mozilla public license", False),
     Template("cc", "this work is licensed under a creative commons attribution", False),
 )
-SLACK = 3  # diagonals this close belong to one edited notice
+SLACK = 3  # words that an edited notice may have more or fewer before one of its parts
 COVERAGE = 0.6  # share of a notice's word pairs that must be there
 
 
@@ -62,7 +64,8 @@ def license_spans(docs: DataFrame, text_col: str = "text", templates: tuple[Temp
 
     ``spans`` lists ``(label, name, start, words, coverage)``: the first word,
     how many words the span has, and the share of the template found in it.
-    Null and empty texts have no words and no spans.
+    Null and empty texts have no words and no spans; repeated rows have results of
+    their own, and texts may be of any length.
     """
     kept = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
     texts = docs.select(
@@ -80,18 +83,21 @@ def license_spans(docs: DataFrame, text_col: str = "text", templates: tuple[Temp
     )
     template = ["template", "label", "name", "size"]
     votes = hits.groupBy("key", *template, "diagonal").agg(
-        F.first("row").alias("row"), F.first("n_words").alias("n_words"), F.count("template").alias("votes"),
+        F.first("row").alias("row"), F.first("n_words").alias("n_words"), F.collect_set("at").alias("found"),
         F.min("place").alias("first"), F.max("place").alias("last"),
     )
-    along = Window.partitionBy("key", "template").orderBy("diagonal")
-    apart = F.col("diagonal") - F.lag("diagonal").over(along) > F.when(F.col("name"), 0).otherwise(SLACK)
+    # Names stand so far apart on this scale that no two of them are merged.
+    spot = F.col("diagonal") * F.when(F.col("name"), 2 * SLACK + 1).otherwise(1)
+    along = Window.partitionBy("key", "template").orderBy("spot")
+    near, nearest = along.rangeBetween(-SLACK, SLACK), along.rangeBetween(-2 * SLACK, 2 * SLACK)
     merged = (
-        votes.withColumn("opens", F.coalesce(apart, F.lit(True)).cast("int"))
-        .withColumn("span", F.sum("opens").over(along))
-        .groupBy("key", *template, "span")
-        .agg(F.first("row").alias("row"), F.first("n_words").alias("n_words"), F.sum("votes").alias("votes"),
-             F.min("first").alias("first"), F.max("last").alias("last"))
-        .withColumn("coverage", F.least(F.when(F.col("template").isNotNull(), 1.0), F.col("votes") / (F.col("size") - 1)))
+        votes.withColumn("spot", spot)
+        .withColumns({"found": F.array_distinct(F.flatten(F.collect_list("found").over(near))),
+                      "first": F.min("first").over(near), "last": F.max("last").over(near)})
+        .withColumn("coverage", F.size("found") / (F.col("size") - 1))
+        # Each diagonal of a span gathers its neighbours; the one that finds most stands for it.
+        .withColumn("best", F.max(F.struct("coverage", -F.col("spot"))).over(nearest))
+        .where(F.col("template").isNull() | (F.col("best") == F.struct("coverage", -F.col("spot"))))
     )
     enough = F.col("template").isNotNull() & (F.col("coverage") >= F.when(F.col("name"), 1.0).otherwise(COVERAGE))
     span = F.struct("label", "name", (F.col("first") - 1).cast("long").alias("start"), (F.col("last") - F.col("first") + 2).cast("long").alias("words"), "coverage")

@@ -30,6 +30,22 @@ def test_edited_license_notice_is_one_span(spark):
     assert (span.label, span.start, span.words) == ("bsd", 5, len(notice) + 1) and 0.8 < span.coverage < 1
 
 
+def test_repeated_phrases_are_no_notice(spark):
+    notice = next(t.words for t in licenses.TEMPLATES if t.label == "cc")
+    texts = ["creative commons and " * 5, "creative commons and " * 50_000, "creative commons and " * 20 + notice]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "n int, text string")
+    found = {r.row.n: r.spans for r in licenses.license_spans(rows).collect()}
+    assert (found[0], found[1]) == ([], [])
+    [span] = found[2]
+    assert (span.label, span.coverage) == ("cc", 1.0) and span.words <= len(notice.split()) + 2 * licenses.SLACK
+
+
+def test_many_languages_have_a_small_model(spark):
+    rows = spark.range(6000).selectExpr("concat('l', id % 3000) lang", "concat('text ', id % 3000) text")
+    model = language.fit(rows)
+    assert len(model.languages) == 3001 and model.log_odds.nbytes < 32 << 20
+
+
 ITEMS = [("a", "the quick brown fox jumps over the lazy dog and runs"), ("b", "short item"), ("c", None), ("d", "?!"), ("a", "no id here")]
 
 
