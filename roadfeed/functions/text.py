@@ -77,12 +77,13 @@ def redact_forecast_error(error: Column) -> Column:
 def _normalise_name(s: str | None) -> str | None:
     if s is None:
         return None
-    return " ".join(unicodedata.normalize("NFC", s).lower().split())
+    folded = unicodedata.normalize("NFC", s).casefold()  # folding can take composed characters apart
+    return " ".join(unicodedata.normalize("NFC", folded).split())
 
 
 @F.pandas_udf(StringType())
 def normalised_name(names: pd.Series) -> pd.Series:
-    """Unicode NFC, lower case, trimmed, inner white-space runs made one space.
+    """Case-folded, in Unicode NFC, trimmed, inner white-space runs made one space.
 
     Spark has no Unicode normalisation function, so this small vectorised
     helper runs in Python; it touches only the (small) city list.

@@ -9,14 +9,12 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from roadfeed.functions import json as J
 from roadfeed.functions.text import incident_object_key, weather_object_key
-from roadfeed.functions.time import utc_day
 from roadfeed.operators import cities as C
 from roadfeed.operators import envelopes as E
 from roadfeed.operators import incidents as I
@@ -24,7 +22,7 @@ from roadfeed.operators import weather as W
 from roadfeed.plans.incidents import rows_and_kept, snapshot_entries
 from roadfeed.session import job_folder, run_folder, work_root
 from roadfeed.sinks import merge, objects, render
-from roadfeed.sinks.tables import path_exists, quarantine, replace_partitions, strict
+from roadfeed.sinks.tables import path_exists, quarantine, strict
 from roadfeed.sources import tables
 
 INCIDENT_CSV_SCHEMA = (
@@ -135,22 +133,22 @@ def read_incident_objects(spark: SparkSession, out_root: str, day: str | None =
     return df.select(region.alias("region"), F.url_decode(key).alias("object_key"), *[F.col(c) for c in df.columns])
 
 
-def warehouse_load(spark: SparkSession, out_root: str, table: str, location: str) -> tuple[DataFrame, dict]:
+def warehouse_load(spark: SparkSession, out_root: str, table: str, location: str) -> tuple[DataFrame, int]:
     """Append every written snapshot object to a catalog table; returns the
-    table and the load report (rows appended, files read)."""
+    table and the number of rows appended."""
     df = read_incident_objects(spark, out_root).drop("object_key")
     obs = Observation("warehouse_load")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows_loaded"))
     observed.write.mode("append").option("path", location).saveAsTable(table)
-    report = {"rows_loaded": obs.get["rows_loaded"], "files_loaded": len(df.inputFiles())}
-    return spark.table(table), report
+    return spark.table(table), obs.get["rows_loaded"]
 
 
 def _load_run(spark: SparkSession, root: str) -> tuple[DataFrame, dict]:
     out_root = run_folder(spark, "warehouse_objects")
-    incident_csv_export(spark, root, out_root)
+    files = incident_csv_export(spark, root, out_root).count()  # the report is written already
     name = f"incident_snapshots_{uuid.uuid4().hex[:12]}"
-    return warehouse_load(spark, out_root, name, run_folder(spark, "warehouse_table"))
+    table, rows = warehouse_load(spark, out_root, name, run_folder(spark, "warehouse_table"))
+    return table, {"rows_loaded": rows, "files_loaded": files}
 
 
 def incident_warehouse_load(spark: SparkSession, root: str) -> DataFrame:
@@ -168,21 +166,15 @@ def load_row_count(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_compaction(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Rewrite one day of snapshot objects as a columnar table partitioned by
-    region and day; only that day's partitions are replaced."""
+    day and region; the whole day is replaced, also where a region has no rows now."""
     out_root = objects_root(spark, root)
-    incident_csv_export(spark, root, out_root)
-    df = read_incident_objects(spark, out_root, day)
-    rows = df.select(
-        "region", utc_day(F.col("date")).alias("day"), "date", "incedent_id", "category", "magnitude",
-        "location", "description", "delay", "length", "road",
-    ).where(F.col("day") == F.lit(day).cast("date"))
-    table_path = job_folder(spark, f"compacted/{_digest(root)}")
-    replace_partitions(rows, table_path, ["region", "day"])
-    out = spark.read.schema(rows.schema).parquet(table_path).where(F.col("day") == F.lit(day).cast("date"))
-    return out.select(
-        "region", "day", "date", "incedent_id", "category", "magnitude", "location", "description",
-        "delay", "length", "road",
-    )
+    start = _ts(f"{day}T00:00:00")
+    incident_backfill(spark, root, start.isoformat()[:19], (start + timedelta(days=1)).isoformat()[:19], out_root)
+    columns = ["date", "incedent_id", "category", "magnitude", "location", "description", "delay", "length", "road"]
+    rows = read_incident_objects(spark, out_root, day).select("region", *columns)
+    path = f"{job_folder(spark, f'compacted/{_digest(root)}')}/day={day}"
+    rows.write.mode("overwrite").partitionBy("region").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select("region", F.lit(day).cast("date").alias("day"), *columns)
 
 
 # -------------------------------------------------------------------- weather

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadfeed.functions import json as J
 from roadfeed.functions.text import incident_object_key, weather_object_key
+from roadfeed.operators import body_schema as S
 from roadfeed.operators import envelopes as E
 from roadfeed.operators import health as H
 from roadfeed.operators import incidents as I
@@ -80,3 +80,10 @@ def object_keys(spark: SparkSession, root: str) -> DataFrame:
         weather_object_key(F.col("city"), F.col("kind"), F.col("minute")).alias("object_key"),
     )
     return inc.unionByName(fc)
+
+
+def feed_schema_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every key and value type that either feed has sent in a successful response, and since when."""
+    return S.value_types(tables.incident_envelopes(spark, root), E.INCIDENT).unionByName(
+        S.value_types(tables.forecast_envelopes(spark, root), E.FORECAST)
+    )

@@ -18,7 +18,7 @@ from roadfeed.operators.graph import connected_components
 from roadfeed.operators.ml import kmeans_per_group
 from roadfeed.operators.spatial import boxes_with_bounds
 from roadfeed.session import run_folder, written
-from roadfeed.sinks.tables import quarantine, strict
+from roadfeed.sinks.tables import checked, quarantine, strict
 from roadfeed.sources import tables
 
 
@@ -36,7 +36,7 @@ def incident_envelope_rejects(
     first of them fails the job.
     """
     parsed = parsed_incidents(spark, root)
-    parsed = strict(parsed) if strict_mode else parsed
+    parsed = checked(strict(parsed) if strict_mode else parsed, E.INCIDENT, "region")
     quarantine(parsed, E.INCIDENT, "region", rejects_path or run_folder(spark, "incident_rejects"))
     return I.rejects(parsed)
 

@@ -991,7 +991,7 @@ _WHITE_SPACE = (
 CITY_NAME_GROUPS_SQL = f"""
 WITH n AS (
   SELECT city_name, lon, lat,
-    trim(regexp_replace(lower(nfc_normalize(city_name)), '{_WHITE_SPACE}', ' ', 'g')) AS norm_name
+    trim(regexp_replace(replace(replace(lower(nfc_normalize(city_name)), 'ß', 'ss'), 'ς', 'σ'), '{_WHITE_SPACE}', ' ', 'g')) AS norm_name
   FROM cities
 )
 SELECT norm_name, count(*) AS n_rows, count(DISTINCT city_name) AS n_variants,

@@ -12,7 +12,7 @@ from roadfeed.operators import weather as W
 from roadfeed.operators import weather_analytics as WA
 from roadfeed.plans.incidents import incident_rows, rows_and_kept
 from roadfeed.session import run_folder, written
-from roadfeed.sinks.tables import quarantine, strict
+from roadfeed.sinks.tables import checked, quarantine, strict
 from roadfeed.sources import tables
 
 
@@ -35,7 +35,7 @@ def forecast_rejects(
     first of them fails the job.
     """
     parsed = parsed_forecasts(spark, root)
-    parsed = strict(parsed) if strict_mode else parsed
+    parsed = checked(strict(parsed) if strict_mode else parsed, E.FORECAST, "city")
     quarantine(parsed, E.FORECAST, "city", rejects_path or run_folder(spark, "forecast_rejects"))
     return W.rejects(parsed)
 

@@ -1,4 +1,4 @@
-"""Table sinks: reject quarantine, keyed merges and partition replacement."""
+"""Reject tables and strict mode, and where paths are stored."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadfeed.functions.time import utc_day
 from roadfeed.operators.envelopes import redacted_error
+from roadfeed.session import written
 
 
 def strict(parsed: DataFrame) -> DataFrame:
@@ -17,6 +18,12 @@ def strict(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.assert_true(F.col("accepted"), msg).isNull())
 
 
+def checked(parsed: DataFrame, feed: str, target: str) -> DataFrame:
+    """What a reject table and a reject report need of parsed envelopes, written by one pass over the bodies."""
+    error = redacted_error(feed, F.col("error")).alias("error")
+    return written(parsed.select("envelope_id", target, "fetched_at", "status", error, "accepted", "reason"), f"{feed}_checked")
+
+
 def quarantine(parsed: DataFrame, feed: str, target: str, path: str) -> DataFrame:
     """Write rejected envelopes with their reason (API keys removed from error
     text), partitioned by fetch day; rewriting a day replaces only that day."""
@@ -42,16 +49,6 @@ def quarantine(parsed: DataFrame, feed: str, target: str, path: str) -> DataFram
     return rejected.sparkSession.read.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Overwrite only the partitions present in ``df``."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
-
-
 def _stored(spark, path: str):
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
