@@ -71,7 +71,8 @@ def fit(docs: DataFrame, text_col: str = "text", label_col: str = "lang", sample
             for label, text in zip(batch["label"], batch["text"]):
                 numbers = np.bincount(_buckets(text.encode("utf-8", "replace"), bits), minlength=1 << bits)
                 found[label] = found.get(label, 0) + numbers
-        yield pd.DataFrame({"label": list(found), "n": [n.astype("<i8").tobytes() for n in found.values()]})
+        if found:  # Arrow can't take an empty column of bytes from pandas
+            yield pd.DataFrame({"label": list(found), "n": [n.astype("<i8").tobytes() for n in found.values()]})
 
     sample = labelled.sampleBy("label", {x: min(1.0, each / n) for x, n in rows.items()}, seed=1)
     counts = np.full((1 << bits, len(languages) + 1), 0.5, np.float32)

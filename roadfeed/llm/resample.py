@@ -80,7 +80,8 @@ def frequent_features(rows: DataFrame, text_col: str, longest: int, head: int =
         for i, counter in enumerate(seen):
             top = counter.most_common(head)
             features = [f if i == 0 else b" ".join(f) for f, _ in top]
-            yield pd.DataFrame({"size": i + 1, "feature": features, "n": [n for _, n in top]})
+            if top:  # Arrow can't take an empty column of bytes from pandas
+                yield pd.DataFrame({"size": i + 1, "feature": features, "n": [n for _, n in top]})
 
     counted = _texts(rows, text_col).mapInPandas(count, "size int, feature binary, n long")
     totals = written(counted.groupBy("size", "feature").agg(F.sum("n").alias("n")), "frequent_features")

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from roadfeed.llm import decontaminate, exact_dedup, language, licenses, packing, secrets, simhash
+from roadfeed.llm import decontaminate, exact_dedup, language, licenses, packing, resample, secrets, simhash
 from tests.llm import plain
 from tests.llm.conftest import DOCS
 
@@ -40,6 +40,16 @@ def test_repeated_phrases_are_no_notice(spark):
     assert (span.label, span.coverage) == ("cc", 1.0) and span.words <= len(notice.split()) + 2 * licenses.SLACK
 
 
+def test_tasks_without_rows(spark):
+    rows = spark.createDataFrame([("en", "one two three")] * 3, "lang string, text string").repartition(9)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # would merge the empty tasks
+    try:
+        assert language.fit(rows).languages == ["en", "none"]
+        assert resample.frequent_features(rows, "text", 2).pairs.keys() == {(b"one", b"two"), (b"two", b"three")}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
 def test_many_languages_have_a_small_model(spark):
     rows = spark.range(6000).selectExpr("concat('l', id % 3000) lang", "concat('text ', id % 3000) text")
     model = language.fit(rows)
