@@ -13,7 +13,6 @@ which ``parse`` takes back.
 
 from __future__ import annotations
 
-import os
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -23,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadfeed.llm.packing import load_vocabulary
+
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 LEARNED_ROLE = "assistant"
 FORMATTED = "formatted string, ids array<int>, starts array<int>, ends array<int>, loss array<struct<first:int,last:int>>"
@@ -63,15 +64,14 @@ def parse(formatted: str) -> list[tuple[str, str]]:
     return turns
 
 
-def load_tokenizer(tokenizer_file: str):
-    """The byte-level vocabulary with the control strings as extra special tokens."""
-    from tokenizers import Tokenizer, processors
+def character_offsets(text: str, token_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The characters where each token starts and ends, from the tokens' lengths in bytes.
 
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker on each core
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.post_processor = processors.ByteLevel(trim_offsets=False)
-    tokenizer.add_special_tokens([TURN, TEXT, END])
-    return tokenizer
+    Tokens that share the bytes of one character all cover it.
+    """
+    ends = np.cumsum(token_bytes)
+    begun = np.cumsum((np.frombuffer(text.encode(), np.uint8) & 0xC0) != 0x80)  # characters begun up to each byte
+    return (begun[ends - token_bytes] - 1).astype(np.int32), begun[ends - 1].astype(np.int32)
 
 
 def token_ranges(learned: list[tuple[int, int]], starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
@@ -81,7 +81,7 @@ def token_ranges(learned: list[tuple[int, int]], starts: np.ndarray, ends: np.nd
     return [(a, b) for a, b in zip(first.tolist(), last.tolist()) if a < b]
 
 
-def format_conversations(turns: DataFrame, tokenizer_file: str, id_col: str = "conv_id", turn_col: str = "turn",
+def format_conversations(turns: DataFrame, ranks_file: str, id_col: str = "conv_id", turn_col: str = "turn",
                          role_col: str = "role", text_col: str = "text") -> DataFrame:
     """One row per conversation: ``id, formatted, ids, starts, ends, loss``.
 
@@ -96,15 +96,16 @@ def format_conversations(turns: DataFrame, tokenizer_file: str, id_col: str = "c
 
     @F.pandas_udf(FORMATTED)
     def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        tokenizer = load_tokenizer(tokenizer_file)
+        vocabulary = load_vocabulary(ranks_file, (TURN, TEXT, END))
+        token_bytes = vocabulary.byte_lengths()
         for roles, texts in batches:
             rows = []
             for conversation in zip(roles, texts):
                 text, learned = render(list(zip(*conversation)))
-                encoding = tokenizer.encode(text, add_special_tokens=False)
-                starts, ends = np.array(encoding.offsets, np.int32).reshape(-1, 2).T
+                ids = vocabulary.encode(text)
+                starts, ends = character_offsets(text, token_bytes[ids])
                 loss = [{"first": a, "last": b} for a, b in token_ranges(learned, starts, ends)]
-                rows.append((text, encoding.ids, starts, ends, loss))
+                rows.append((text, ids.astype(np.int32), starts, ends, loss))
             yield pd.DataFrame(rows, columns=["formatted", "ids", "starts", "ends", "loss"])
 
     return whole.select("id", encode("turns.role", "turns.text").alias("made")).select("id", "made.*")

@@ -98,22 +98,31 @@ def _said(model: TextModel, language: str | None, right: float) -> np.ndarray |
     return np.log([right if x == language else others for x in model.languages])
 
 
-def _verdict(model, text: Column, declared: Column, suffix: Column, prior: Column) -> Column:
+def _text_scores(model, text: Column) -> Column:
+    """``text_evidence`` of a text; null where it has no word."""
+    @F.pandas_udf("array<double>")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series([text_evidence(model.value, t) if t and t.strip() else None for t in texts], dtype=object)
+
+    return score(text)
+
+
+def _verdict(model, scores: Column, declared: Column, suffix: Column, prior: Column) -> Column:
     @F.pandas_udf("language string, confidence double")
     def fuse(texts: pd.Series, declared: pd.Series, suffixes: pd.Series, priors: pd.Series) -> pd.DataFrame:
         known = model.value
         out = []
         for text, said, suffix, prior in zip(texts, declared, suffixes, priors):
-            score = text_evidence(known, text) + _said(known, said if said in known.languages else said and said[:2].lower(), DECLARED_RIGHT)
-            score = score + _said(known, SUFFIX_LANGUAGE.get(suffix), SUFFIX_RIGHT)
+            score = (0.0 if text is None else text) + _said(known, said if said in known.languages else said and said[:2].lower(), DECLARED_RIGHT)
+            score = score + _said(known, SUFFIX_LANGUAGE.get(suffix), SUFFIX_RIGHT) + np.zeros(len(known.languages))
             if prior is not None:
                 score = score + np.log(prior)
             chance = np.exp(score - score.max())
             best = int(chance.argmax())
-            out.append((known.languages[best] if text and text.strip() else NONE, float(chance[best] / chance.sum())))
+            out.append((NONE if text is None else known.languages[best], float(chance[best] / chance.sum())))
         return pd.DataFrame(out, columns=["language", "confidence"])
 
-    return fuse(text, declared, suffix, prior)
+    return fuse(scores, declared, suffix, prior)
 
 
 def _host_priors(judged: DataFrame, languages: list[str]) -> DataFrame:
@@ -135,21 +144,25 @@ def _host_priors(judged: DataFrame, languages: list[str]) -> DataFrame:
     )
 
 
-def identify(rows: DataFrame, model: TextModel, text: Column, declared: Column | None = None, host: Column | None = None) -> DataFrame:
+def identify(rows: DataFrame, model: TextModel, text: Column, declared: Column | None = None, host: Column | None = None,
+             keep: list[str] | None = None) -> DataFrame:
     """Each row of ``rows`` as ``row`` with ``language, confidence, accepted``.
 
-    ``host`` may be a host name or any other name of a source.  A row is accepted
-    when a language won and is likelier than all others together; null, empty
-    and blank texts are not.  Texts may be of any length; repeated rows are judged alike.
+    ``row`` holds the columns ``keep``, or all.  ``host`` may be a host name or any other
+    name of a source.  A row is accepted when a language won and is likelier than all others
+    together; null, empty and blank texts are not.  Texts may be of any length; repeated rows
+    are judged alike.  Each text is scored once: the scores are written with the rows and
+    read both for the host priors and for the verdict.
     """
     none = F.lit(None).cast("string")
     known = rows.sparkSession.sparkContext.broadcast(model)
     host = F.lower(none if host is None else host)
-    evidence = rows.select(
-        F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("row"), text.alias("text"), (none if declared is None else declared).alias("declared"),
+    evidence = written(rows.select(
+        F.struct(*[F.col(f"`{c}`") for c in (rows.columns if keep is None else keep)]).alias("row"), _text_scores(known, text).alias("scores"),
+        (none if declared is None else declared).alias("declared"),
         host.alias("host"), F.regexp_extract(host, r"([^.]+\.[^.]+)$", 1).alias("domain"), F.regexp_extract(host, r"\.([a-z]{2})$", 1).alias("suffix"),
-    )
-    judge = lambda prior: _verdict(known, F.col("text"), F.col("declared"), F.col("suffix"), prior).alias("verdict")
+    ), "language_scores")
+    judge = lambda prior: _verdict(known, F.col("scores"), F.col("declared"), F.col("suffix"), prior).alias("verdict")
     alone = evidence.select("host", "domain", judge(F.lit(None).cast("array<double>")))
     judged = evidence.join(written(_host_priors(alone, model.languages), "host_priors"), "host", "left").select("row", judge(F.col("prior")))
     return judged.select(
@@ -157,14 +170,14 @@ def identify(rows: DataFrame, model: TextModel, text: Column, declared: Column |
     )
 
 
-def identify_documents(docs: DataFrame) -> DataFrame:
+def identify_documents(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """``identify`` for documents: ``lang`` is what they declare and ``source`` where they come from."""
-    return identify(docs, fit(docs), F.col("text"), F.col("lang"), F.col("source"))
+    return identify(docs, fit(docs), F.col("text"), F.col("lang"), F.col("source"), keep)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, and whether it is accepted as being in one."""
-    found = identify_documents(spark.read.parquet(f"{folder}/documents.parquet"))
+    found = identify_documents(spark.read.parquet(f"{folder}/documents.parquet"), ["doc_id", "lang"])
     return found.select(F.col("row.doc_id").alias("doc_id"), F.col("row.lang").alias("declared"), "language", F.round("confidence", 6).alias("confidence"), "accepted")
 
 
@@ -178,5 +191,5 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     visible = F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1>|<[^>]*>|&[#\w]+;", " ")
     declared = F.nullif(F.regexp_extract("html", r"(?i)<html[^>]*\blang=[\"']?([a-z]+)", 1), F.lit(""))
     host = F.nullif(F.regexp_extract("url", r"^[a-zA-Z]+://([^/:?#]+)", 1), F.lit(""))
-    found = identify(pages, model, visible, declared, host)
+    found = identify(pages, model, visible, declared, host, ["page_id", "url"])
     return found.select(F.col("row.page_id").alias("page_id"), F.col("row.url").alias("url"), "language", F.round("confidence", 6).alias("confidence"), "accepted")

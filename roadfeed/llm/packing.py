@@ -28,35 +28,51 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 
 END_OF_TEXT = "<|endoftext|>"  # one id wherever a text spells it, the one after the last rank
-# The rules above step back through white space, which fails on a run of a million.  A run
-# is one piece but for its last character, which goes with what follows; the class is
-# Unicode white space, without the separators that Python adds to it.
-_LONG_SPACE = re.compile(rf"([^\S\x1c-\x1f]{{10000,}}(?=[^\S\x1c-\x1f]|{re.escape(END_OF_TEXT)}|\Z))")
+
+
+def _long_space(marks: list[str]) -> re.Pattern:
+    """Long runs of white space, each to be encoded by itself.
+
+    The rules above step back through white space, which fails on a run of a million.  A run
+    is one piece but for its last character, which goes with what follows unless that is one
+    of ``marks``; the class is Unicode white space, without the separators that Python adds to it.
+    """
+    return re.compile(rf"([^\S\x1c-\x1f]{{10000,}}(?=[^\S\x1c-\x1f]|{'|'.join(map(re.escape, marks))}|\Z))")
 
 
 class Vocabulary(NamedTuple):
     text: object  # encodes by the published rules
     space: object  # encodes a run of white space whole
+    long_space: re.Pattern
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of ``text`` as little-endian unsigned 32-bit numbers."""
-        parts = _LONG_SPACE.split(text)
+        parts = self.long_space.split(text)
         ids = [
             self.space.encode_to_numpy(part) if i % 2 else self.text.encode_to_numpy(part, allowed_special="all")
             for i, part in enumerate(parts)
         ]
         return np.concatenate(ids).astype("<u4")
 
+    def byte_lengths(self) -> np.ndarray:
+        """The length in bytes of each id's token."""
+        return np.array([len(self.text.decode_single_token_bytes(i)) for i in range(self.text.n_vocab)])
 
-def load_vocabulary(ranks_file: str) -> Vocabulary:
-    """The byte-level vocabulary of a file of base64 tokens and their ranks."""
+
+def load_vocabulary(ranks_file: str, marks: tuple[str, ...] = ()) -> Vocabulary:
+    """The byte-level vocabulary of a file of base64 tokens and their ranks.
+
+    ``marks`` are further strings that have one id each, after that of ``END_OF_TEXT``.
+    """
     import tiktoken
 
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    whole = {mark: len(ranks) + i for i, mark in enumerate([END_OF_TEXT, *marks])}
     return Vocabulary(
-        tiktoken.Encoding("text", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)}),
+        tiktoken.Encoding("text", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=whole),
         tiktoken.Encoding("space", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={}),
+        _long_space(list(whole)),
     )
 
 

@@ -187,33 +187,35 @@ def _with_end(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame | None]:
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS,
                     radius: int = RADIUS) -> DataFrame:
-    """One row per row of ``docs``: ``id, mark, print, component``.
-
-    ``component`` is the smallest id that links lead to; ``mark`` hashes the
-    text and tells rows of one id apart.  A null text counts as empty; empty
-    texts share fingerprint zero and are linked like any others.  Null ids are
-    passed over when the smallest id is chosen.
+    """One row per row of ``docs``: ``id, mark, print, component, group``.
+
+    ``component`` is the smallest id that links lead to; ids may be of any
+    orderable type.  ``mark`` hashes the text and tells rows of one id apart.
+    ``group`` is the smallest fingerprint that links lead to: groups stay apart
+    even when different texts bear the same id.  A null text counts as empty;
+    empty texts share fingerprint zero and are linked like any others.  Null ids
+    are passed over when the smallest id is chosen.
     """
     text = F.col(f"`{text_col}`")
     prints = written(
-        docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.xxhash64(text).alias("mark"), _fingerprints(text, shingle_words).alias("print")),
+        docs.select(F.col(f"`{id_col}`").alias("id"), F.xxhash64(text).alias("mark"), _fingerprints(text, shingle_words).alias("print")),
         "fingerprints",
     )
     classes = written(prints.groupBy("print").agg(F.min("id").alias("id")), "fingerprint_classes")
     groups = connected_components(classes.select(F.col("print").alias("id")), links(classes, radius))
     grouped = classes.join(groups.withColumnRenamed("id", "print").withColumnRenamed("component", "group"), "print")
     smallest = grouped.groupBy("group").agg(F.min("id").alias("component"))
-    found = grouped.join(smallest, "group").select("print", "component")
-    return prints.join(found, "print").select("id", "mark", "print", "component")
+    found = grouped.join(smallest, "group").select("print", "component", "group")
+    return prints.join(found, "print").select("id", "mark", "print", "component", "group")
 
 
 def unique_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS,
                      radius: int = RADIUS) -> DataFrame:
     """The rows of ``docs`` without near duplicates: the smallest id of each group stays."""
     groups = near_duplicates(docs, id_col, text_col, shingle_words, radius)
-    first = groups.groupBy("component").agg(F.min(F.struct("id", "mark")).alias("first"))
+    first = groups.groupBy("group").agg(F.min(F.struct("id", "mark")).alias("first"))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    rows = docs.select(row, F.col(f"`{id_col}`").cast("long").alias("id"), F.xxhash64(F.col(f"`{text_col}`")).alias("mark"))
+    rows = docs.select(row, F.col(f"`{id_col}`").alias("id"), F.xxhash64(F.col(f"`{text_col}`")).alias("mark"))
     same = F.col("first.id").eqNullSafe(F.col("id")) & (F.col("first.mark") == F.col("mark"))
     return rows.join(first, same, "left_semi").dropDuplicates(["id", "mark"]).select("row.*")
 

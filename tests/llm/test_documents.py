@@ -119,6 +119,14 @@ def test_fingerprints_and_groups(docs):
     assert left.columns == docs.columns and left.count() == len({c for _, _, c in want})
 
 
+def test_near_duplicates_with_text_ids_and_one_id_for_different_texts(spark):
+    rows = [("a", "one two three four five six"), ("b", "one two three four five six"), ("a", "quite another text of some length"), ("c", None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id string, text string")
+    assert {(r.id, r.component) for r in simhash.near_duplicates(docs).collect()} == {("a", "a"), ("b", "a"), ("c", "c"), (None, "c")}
+    left = [r.text or "" for r in simhash.unique_documents(docs).collect()]
+    assert sorted(left) == ["", rows[0][1], rows[2][1]]
+
+
 @pytest.mark.parametrize("shard_rows", [simhash.SHARD_ROWS, 40])
 def test_no_near_fingerprint_is_missed(spark, shard_rows):
     """Random fingerprints and dense clusters around some, also when shards are cut into pieces."""

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from roadfeed.llm import chat, pages, warc
+from roadfeed.llm import chat, packing, pages, warc
 
 HEAD = "<html><head><title>t</title><style>p{}</style></head><body><div class='top menu'><a>Home</a></div>"
 
@@ -169,10 +169,26 @@ def test_escapes_are_reversible():
 def test_mask_covers_the_assistants_texts_exactly(spark, tokenizers):
     turns = [(c, t, ("system", "user", "assistant", "assistant")[(c + t) % 4], TEXTS[(c * t + t) % len(TEXTS)]) for c in range(12) for t in range(c)]
     frame = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").repartition(4)
-    made = chat.format_conversations(frame, f"{tokenizers}/byte_bpe_50k.json").collect()
+    made = chat.format_conversations(frame, f"{tokenizers}/byte_bpe_50k.tiktoken").collect()
     assert len(made) == 11
     for r in made:
         want = [(role, text or "") for c, _, role, text in turns if c == r.id]
         assert chat.parse(r.formatted) == want
         learned = chat.learned_text(r.formatted, np.array(r.starts), np.array(r.ends), [tuple(x) for x in r.loss])
         assert learned == "".join(text for role, text in want if role == "assistant")
+
+
+@pytest.mark.parametrize("text", [*filter(None, TEXTS), "naïve 日本語 👩‍👩‍👧 x" * 50, " " * 30_000])
+def test_ids_and_offsets_equal_the_tokenizer_librarys(text, tokenizers):
+    from tokenizers import Tokenizer, processors
+
+    library = Tokenizer.from_file(f"{tokenizers}/byte_bpe_50k.json")
+    library.post_processor = processors.ByteLevel(trim_offsets=False)
+    library.add_special_tokens([chat.TURN, chat.TEXT, chat.END])
+    whole = chat.render([("user", text), ("assistant", text)]).text
+    want = library.encode(whole, add_special_tokens=False)
+    vocabulary = packing.load_vocabulary(f"{tokenizers}/byte_bpe_50k.tiktoken", (chat.TURN, chat.TEXT, chat.END))
+    ids = vocabulary.encode(whole)
+    assert ids.tolist() == want.ids
+    starts, ends = chat.character_offsets(whole, vocabulary.byte_lengths()[ids])
+    assert list(zip(starts.tolist(), ends.tolist())) == want.offsets
