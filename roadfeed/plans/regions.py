@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadfeed.operators import cities as C
 from roadfeed.operators import delay_forecast as D
 from roadfeed.operators import regions as R
+from roadfeed.operators import roads
 from roadfeed.operators import weather as W
 from roadfeed.operators import weather_analytics as WA
 from roadfeed.operators.cascades import cascades
@@ -57,6 +58,20 @@ def incident_cascades(spark: SparkSession, root: str, radius_km: float = 2.0) ->
     return cascades(incident_rows(spark, root), radius_km)
 
 
+def recurring_congestion(spark: SparkSession, root: str) -> DataFrame:
+    """The roads that are delayed at the same local weekday and hour, week after week."""
+    rows, kept = rows_and_kept(spark, root)
+    cities = region_cities(spark, root)
+    zones = roads.region_zones(tables.boxes(spark, root), cities, W.current(forecasts_of(spark, root, cities)))
+    return roads.recurring_congestion(rows, kept, written(zones, "region_zones"))
+
+
+def roadworks_impact(spark: SparkSession, root: str, radius_km: float = 5.0) -> DataFrame:
+    """How much each road works or closure raised the delay around it, against the day before."""
+    rows, kept = rows_and_kept(spark, root)
+    return roads.works_impact(rows, kept, radius_km)
+
+
 def region_delay_forecast(spark: SparkSession, root: str, out: str | None = None, test_days: int = 7) -> DataFrame:
     """Each region's delay in the hours of the last days, as forecast an hour ahead.
 

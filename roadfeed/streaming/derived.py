@@ -8,6 +8,8 @@
 * category windows and road sessions: recomputed, per micro-batch, only for
   the windows or roads whose kept snapshots changed, so late responses update
   them.  Roads have a narrow table of their own events; no text is read again.
+* delay surges: each snapshot's total delay goes to a narrow table; readers take the
+  newest total of each and find the surges, so late responses correct them.
 """
 
 from __future__ import annotations
@@ -17,9 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from roadfeed.functions import json as J
-from roadfeed.functions.time import utc_floor
+from roadfeed.functions.time import utc_day, utc_floor
 from roadfeed.operators import incidents as I
 from roadfeed.operators import weather as W
+from roadfeed.operators.roads import delay_surges
 from roadfeed.session import run_folder, written
 from roadfeed.sinks import changes
 from roadfeed.sources import tables
@@ -253,3 +256,32 @@ def stream_road_sessions(spark: SparkSession, root: str) -> DataFrame:
             [], "road string, session_start timestamp, session_end timestamp, n_snapshots bigint, max_delay bigint"
         )
     return sessions
+
+
+def delay_total_updater(path: str):
+    """Add the total delay of every snapshot that changed."""
+
+    def update(spark: SparkSession, winners: DataFrame, replaced: DataFrame | None, state_path: str) -> None:
+        total = F.aggregate("rows", F.lit(0).cast("bigint"), lambda a, r: a + F.coalesce(r["delay"], F.lit(0)))
+        totals = winners.select("region", F.col("snapshot").alias("date"), *ORDER, total.alias("total"))
+        changes.append(totals, path, utc_day(F.col("date")))
+
+    return update
+
+
+def current_surges(spark: SparkSession, path: str, factor: float = 2.0, window_days: int = 7) -> DataFrame:
+    """The surges in the totals that :func:`delay_total_updater` keeps at ``path``."""
+    totals = changes.read(spark, path)
+    if totals is None:
+        totals = spark.createDataFrame([], "region string, date timestamp, fetched_at timestamp, envelope_id bigint, total bigint")
+    return delay_surges(changes.newest(totals, ["region", "date"], ORDER), factor, window_days)
+
+
+def stream_delay_surges(spark: SparkSession, root: str) -> DataFrame:
+    """One streamed run of total delays; returns the surges."""
+    work = run_folder(spark, "delay_surges")
+    run_incident_stream(
+        spark, tables.table_path(root, "incident_envelopes"), work, f"{work}/objects",
+        on_change=delay_total_updater(f"{work}/delay_totals"),
+    )
+    return current_surges(spark, f"{work}/delay_totals")
