@@ -22,6 +22,7 @@ from roadfeed.operators import weather as W
 from roadfeed.plans.incidents import rows_and_kept, snapshot_entries
 from roadfeed.session import job_folder, run_folder, work_root
 from roadfeed.sinks import merge, objects, render
+from roadfeed.sinks.audit import audit
 from roadfeed.sinks.tables import path_exists, quarantine, strict
 from roadfeed.sources import tables
 
@@ -51,19 +52,35 @@ def _ts(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
 
 
+def due_objects(incident_envelopes: DataFrame, forecast_envelopes: DataFrame) -> DataFrame:
+    """``object_key, content`` of every object that the exports of both feeds write."""
+    snapshots = incident_objects(I.kept_envelopes(I.parse_incidents(incident_envelopes)))
+    forecasts = weather_objects(W.kept_forecasts(W.parse_forecasts(forecast_envelopes)))
+    return snapshots.select("object_key", "content").unionByName(forecasts.select("object_key", "content"))
+
+
+def archive_audit(spark: SparkSession, root: str, store: str) -> DataFrame:
+    """The objects at ``store`` that are missing, left over, unreadable or outdated by the landed responses."""
+    return audit(due_objects(tables.incident_envelopes(spark, root), tables.forecast_envelopes(spark, root)), store)
+
+
 # ------------------------------------------------------------------ incidents
 
 
-def export_incident_snapshots(kept: DataFrame, out_root: str, report_path: str) -> DataFrame:
-    """One gzip CSV object per kept snapshot, header-only when it holds no incidents."""
-    df = render.incident_csv_objects(kept).select(
+def incident_objects(kept: DataFrame) -> DataFrame:
+    """The name and content of each kept snapshot's object."""
+    return render.incident_csv_objects(kept).select(
         "region",
         "snapshot",
         incident_object_key(F.col("region"), F.col("snapshot")).alias("object_key"),
         "content",
         "n_rows",
     )
-    return objects.export(df, out_root, report_path).select("region", "snapshot", "object_key", "n_rows")
+
+
+def export_incident_snapshots(kept: DataFrame, out_root: str, report_path: str) -> DataFrame:
+    """One gzip CSV object per kept snapshot, header-only when it holds no incidents."""
+    return objects.export(incident_objects(kept), out_root, report_path).select("region", "snapshot", "object_key", "n_rows")
 
 
 def incident_csv_export(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
@@ -180,9 +197,9 @@ def snapshot_compaction(spark: SparkSession, root: str, day: str = DEFAULT_DAY)
 # -------------------------------------------------------------------- weather
 
 
-def export_weather_objects(kept: DataFrame, out_root: str, report_path: str) -> DataFrame:
-    """A current object per kept forecast and an alerts object (JSON Lines)
-    for those that carry alerts."""
+def weather_objects(kept: DataFrame) -> DataFrame:
+    """The name and content of a current object per kept forecast, and of an alerts
+    object (JSON Lines) for those that carry alerts."""
     current = kept.select(
         "city",
         F.lit("current").alias("kind"),
@@ -198,10 +215,14 @@ def export_weather_objects(kept: DataFrame, out_root: str, report_path: str) ->
         F.array_join(lines, "\n").alias("content"),
         F.size(lines).alias("n_records"),
     )
-    both = current.unionByName(alerts).withColumn(
+    return current.unionByName(alerts).withColumn(
         "object_key", weather_object_key(F.col("city"), F.col("kind"), F.col("minute"))
     )
-    rep = objects.export(both, out_root, report_path)
+
+
+def export_weather_objects(kept: DataFrame, out_root: str, report_path: str) -> DataFrame:
+    """Write the objects of kept forecasts and return one report row per object."""
+    rep = objects.export(weather_objects(kept), out_root, report_path)
     return rep.select("city", "kind", "minute", "object_key", F.col("n_records").cast("int").alias("n_records"))
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadfeed.sinks.tables import qualified
 
 
-def _filesystem(root: str):
+def filesystem(root: str):
     from pyarrow import fs as pafs
 
     # Spark names S3 s3a:// (or s3n://); a path without a scheme, or file:/..., is a local one.
@@ -38,7 +38,7 @@ def _filesystem(root: str):
 
 def write_object(root: str, key: str, content: str) -> int:
     """Gzip ``content`` and put it at ``root/key``, replacing any existing object."""
-    fs, base = _filesystem(root)
+    fs, base = filesystem(root)
     path = f"{base.rstrip('/')}/{key}"
     parent = path.rsplit("/", 1)[0]
     fs.create_dir(parent, recursive=True)
@@ -51,7 +51,7 @@ def write_object(root: str, key: str, content: str) -> int:
 
 
 def read_object(root: str, key: str) -> str:
-    fs, base = _filesystem(root)
+    fs, base = filesystem(root)
     with fs.open_input_stream(f"{base.rstrip('/')}/{key}", compression=None) as f:
         return gzip.decompress(f.read()).decode("utf-8")
 
@@ -89,7 +89,7 @@ def remove_own(keys: DataFrame, root: str) -> None:
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs as pafs
 
-        fs, base = _filesystem(root)
+        fs, base = filesystem(root)
         for batch in batches:
             for key in batch["object_key"]:
                 path = f"{base.rstrip('/')}/{key}"
@@ -104,7 +104,7 @@ def list_objects(spark: SparkSession, root: str, prefix: str = "") -> list[str]:
     """Keys under ``root`` (driver-side listing, for checks and small reports)."""
     from pyarrow import fs as pafs
 
-    fs, base = _filesystem(root)
+    fs, base = filesystem(root)
     sel = pafs.FileSelector(f"{base.rstrip('/')}/{prefix}".rstrip("/"), recursive=True, allow_not_found=True)
     n = len(base.rstrip("/")) + 1
     return sorted(i.path[n:] for i in fs.get_file_info(sel) if i.type == pafs.FileType.File)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roadfeed.functions import text
 from roadfeed.operators import body_schema, envelopes, incidents, weather
-from roadfeed.sinks.objects import _filesystem
+from roadfeed.sinks.objects import filesystem
 from roadfeed.sinks.tables import qualified
 
 
@@ -53,6 +53,6 @@ def test_city_names_are_case_folded(spark):
 def test_object_roots_name_their_storage(spark):
     """A path without a scheme gets that of Spark's storage, so tasks don't take their own disk."""
     assert [qualified(spark, p) for p in ("/a/b", "file:/a/b")] == ["file:/a/b"] * 2
-    assert [_filesystem(p)[1] for p in ("/tmp", "file:/tmp", "file:///tmp")] == ["/tmp"] * 3
-    storage, path = _filesystem("s3a://bucket/feeds?region=eu-west-1")
+    assert [filesystem(p)[1] for p in ("/tmp", "file:/tmp", "file:///tmp")] == ["/tmp"] * 3
+    storage, path = filesystem("s3a://bucket/feeds?region=eu-west-1")
     assert (storage.type_name, path) == ("s3", "bucket/feeds")
