@@ -28,6 +28,7 @@ from roadfeed.sinks import changes
 from roadfeed.sources import tables
 from roadfeed.streaming.incidents import KEYS, ORDER, envelope_stream, rows_of, run_incident_stream
 
+LANDED_ONCE_SCHEMA = "feed string, envelope_id bigint, target string, fetched_at timestamp, status int"
 WINDOW_SECONDS = 15 * 60
 SESSION_GAP_SECONDS = 30 * 60
 
@@ -66,7 +67,7 @@ def stream_envelope_dedup(spark: SparkSession, root: str) -> DataFrame:
     dedup_envelopes(
         spark, tables.table_path(root, "incident_envelopes"), tables.table_path(root, "forecast_envelopes"), work
     )
-    return spark.read.parquet(f"{work}/envelopes")
+    return spark.read.schema(LANDED_ONCE_SCHEMA).parquet(f"{work}/envelopes")  # without any envelope there is no file
 
 
 # ---------------------------------------------------- keyed minimum streams

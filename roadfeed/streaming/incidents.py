@@ -20,6 +20,7 @@ from roadfeed.operators import envelopes as E
 from roadfeed.operators import incidents as I
 from roadfeed.session import run_folder, work_root, written
 from roadfeed.sinks import changes, objects, render
+from roadfeed.sinks.tables import is_file
 from roadfeed.sources.tables import INCIDENT_ENVELOPE_SCHEMA, table_path
 
 KEYS = ["region", "snapshot"]
@@ -28,11 +29,11 @@ ORDER = ["fetched_at", "envelope_id"]
 
 def envelope_stream(spark: SparkSession, source: str, schema: str, files_per_trigger: int | None = None) -> DataFrame:
     """Stream of landed envelope files.  ``source`` is a folder the landing job
-    appends files to, or a single table file (read as one batch)."""
+    appends files to, whatever its name, or a single table file (read as one batch)."""
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if source.rstrip("/").endswith(".parquet"):
+    if is_file(spark, source):  # a stream reads folders only
         parent, name = source.rstrip("/").rsplit("/", 1)
         reader = reader.option("basePath", parent).option("pathGlobFilter", name)
         source = parent

@@ -90,6 +90,26 @@ def test_envelope_dedup_stream(spark, odd):
     assert got.count() == n
 
 
+def test_streams_read_tables_that_are_folders(spark, scratch):
+    """A table of several files is a folder whose name ends like a file's."""
+    incidents = [(i, "r1", E.T0, 200, E.WORKED_DATE, E.WORKED_INCIDENT_BODY) for i in (1, 2, 1)]
+    forecasts = [(i, "Rye", E.T0, 200, E.WORKED_FORECAST_BODY) for i in (1, 3, 3)]
+    for n in range(3):
+        E.incidents(spark, incidents[n:n + 1]).write.mode("append").parquet(f"{scratch}/incident_envelopes.parquet")
+        E.forecasts(spark, forecasts[n:n + 1]).write.mode("append").parquet(f"{scratch}/forecast_envelopes.parquet")
+    once = D.stream_envelope_dedup(spark, scratch)
+    assert sorted((r.feed, r.envelope_id, r.target) for r in once.collect()) == [
+        ("forecast", 1, "Rye"), ("forecast", 3, "Rye"), ("incident", 1, "r1"), ("incident", 2, "r1")]
+    assert sorted(r.incident_id for r in D.stream_new_incidents(spark, scratch).collect()) == ["a", "b"]
+    assert D.stream_alert_dedup(spark, scratch).count() == 1
+
+
+def test_envelope_dedup_without_envelopes(spark, scratch):
+    for name in ("incident_envelopes", "forecast_envelopes"):
+        os.makedirs(f"{scratch}/{name}.parquet")
+    assert D.stream_envelope_dedup(spark, scratch).collect() == []
+
+
 def test_relanded_file_changes_nothing(spark, odd, scratch):
     parts = _split(odd, "incident_envelopes", scratch, 2)
     landing, work = f"{scratch}/landing", f"{scratch}/work"
