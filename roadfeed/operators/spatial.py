@@ -96,6 +96,24 @@ def cells_from(low: Column) -> Column:
     ])
 
 
+def nearest_around(points: DataFrame, sites: DataFrame, size: float) -> DataFrame:
+    """For each distinct point the nearest site of the eight cells around it, null if they hold none.
+
+    The sites around a corner are listed once, and each point is compared with the list
+    in its own row: no task holds or sorts the pairs of points and sites.  The outer join
+    keeps Spark from sending all points to the few tasks that hold the lists.
+    """
+    lon, lat = F.col("lon"), F.col("lat")
+    placed = points.select("lon", "lat", corner(lon, lat, size).alias("low"))
+    there = sites.select(F.struct("name", "lon", "lat").alias("site"), cell(lon, lat, size).alias("cell"))
+    near = placed.select("low").distinct().select("low", F.explode(cells_from(F.col("low"))).alias("cell"))
+    around = near.join(there, "cell").groupBy("low").agg(F.collect_list("site").alias("around"))
+    distances = F.transform("around", lambda s: F.struct(
+        haversine_km(lon, lat, s["lon"], s["lat"]).alias("distance_km"), s["name"].alias("name")))
+    best = placed.join(around, "low", "left").select("lon", "lat", F.array_min(distances).alias("b"))
+    return best.select("lon", "lat", "b.name", "b.distance_km")
+
+
 def nearest(points: DataFrame, sites: DataFrame, size: float = 1 / 32) -> DataFrame:
     """For each distinct point (``lon``, ``lat``, not null) the nearest site.
 
@@ -110,19 +128,10 @@ def nearest(points: DataFrame, sites: DataFrame, size: float = 1 / 32) -> DataFr
     pending = points.select("lon", "lat").where("lon is not null and lat is not null").distinct().checkpoint()
     settled: DataFrame | None = None
     while True:
-        lon, lat = F.col("lon"), F.col("lat")
-        placed = pending.select("lon", "lat", corner(lon, lat, size).alias("low"))
-        there = sites.select("name", lon.alias("s_lon"), lat.alias("s_lat"), cell(lon, lat, size).alias("cell"))
-        near = placed.select("low").distinct().select("low", F.explode(cells_from(F.col("low"))).alias("cell"))
-        best = (
-            placed.join(near.join(there, "cell").drop("cell"), "low")
-            .select("lon", "lat", F.struct(
-                haversine_km(lon, lat, F.col("s_lon"), F.col("s_lat")).alias("distance_km"), "name").alias("b"))
-            .groupBy("lon", "lat").agg(F.min("b").alias("b"))
-            .select("lon", "lat", "b.name", "b.distance_km")
-        )
+        best = nearest_around(pending, sites, size)
         everywhere = size >= 4  # half a cell spans the sphere
-        done = best if everywhere else best.where(F.col("distance_km") < reach_km(size) * (1 - 1e-9)).checkpoint()
+        near = F.col("name").isNotNull() if everywhere else F.col("distance_km") < reach_km(size) * (1 - 1e-9)
+        done = best.where(near).checkpoint()
         settled = done if settled is None else settled.unionByName(done)
         if everywhere:
             return settled
