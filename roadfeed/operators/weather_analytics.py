@@ -19,7 +19,6 @@ from roadfeed.operators.spatial import nearest, points_in_boxes
 from roadfeed.session import work_root
 
 DAY = 86400
-HOUR = 3600
 
 
 def hourly_city(current: DataFrame) -> DataFrame:
@@ -152,9 +151,7 @@ def weather_asof(rows: DataFrame, sites: DataFrame, current: DataFrame, window_m
     """Latest observation of the nearest city within ``window_minutes`` before each incident row.
 
     Nearest cities are found once per distinct incident position; the as-of
-    lookup runs once per distinct (city, snapshot) with candidate
-    observations from the hour buckets the window touches (at most 60 kept
-    observations per city-hour), and is joined back to the rows.
+    lookup runs once per distinct (city, snapshot) and is joined back to the rows.
     """
     lon = F.col("location.coordinates")[0]
     lat = F.col("location.coordinates")[1]
@@ -177,29 +174,28 @@ def weather_asof(rows: DataFrame, sites: DataFrame, current: DataFrame, window_m
 
 def latest_observations(wanted: DataFrame, current: DataFrame, window_minutes: int = 90) -> DataFrame:
     """For each distinct (``city``, ``date``) the city's latest observation ``o`` within
-    ``window_minutes`` before ``date``; pairs without one are left out."""
-    keys = wanted.distinct()
+    ``window_minutes`` before ``date``; pairs without one are left out.
+
+    Dates and observations of a city and day are put in one order, in which the latest
+    observation is carried along, so they are never paired with each other.  An
+    observation shortly before midnight also counts for the next day.
+    """
     span = window_minutes * 60
-    probe = keys.select(
-        "city", "date",
-        F.explode(
-            F.sequence(
-                F.floor((F.unix_seconds("date") - span) / HOUR), F.floor(F.unix_seconds("date") / HOUR)
-            )
-        ).alias("__bucket"),
-    )
-    obs = current.select(
-        "city", "minute", "temp", "summary", "precip_intensity", "precip_type",
-        F.floor(F.unix_seconds("minute") / HOUR).alias("__bucket"),
+    asked = wanted.where(F.col("city").isNotNull()).distinct().select(
+        "city", F.col("date").alias("at"), F.floor(F.unix_seconds("date") / DAY).alias("day"), F.lit(True).alias("asked")
     )
+    seconds = F.unix_seconds("minute")
+    seen = current.select(
+        "city", F.col("minute").alias("at"),
+        F.explode(F.sequence(F.floor(seconds / DAY), F.floor((seconds + span) / DAY))).alias("day"),
+        F.struct("minute", "temp", "summary", "precip_intensity", "precip_type").alias("o"),
+    )
+    so_far = Window.partitionBy("city", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        probe.join(obs, ["city", "__bucket"])
-        .where(
-            (F.col("minute") <= F.col("date"))
-            & (F.col("minute") >= F.col("date") - F.expr(f"INTERVAL {window_minutes} MINUTES"))
-        )
-        .groupBy("city", "date")
-        .agg(F.max(F.struct("minute", "temp", "summary", "precip_intensity", "precip_type")).alias("o"))
+        asked.unionByName(seen, allowMissingColumns=True)
+        .select("city", F.col("at").alias("date"), "asked", F.max("o").over(so_far).alias("o"))
+        .where(F.col("asked") & (F.col("o.minute") >= F.col("date") - F.expr(f"INTERVAL {window_minutes} MINUTES")))
+        .select("city", "date", "o")
     )
 
 

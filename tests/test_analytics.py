@@ -1,5 +1,6 @@
 """Analytics against plain-Python computations over the same incident rows."""
 
+import datetime as dt
 import math
 from collections import defaultdict
 
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 import brute
 from roadfeed.operators import incident_analytics as A
 from roadfeed.operators import cities as C
-from roadfeed.operators.spatial import nearest
+from roadfeed.operators.spatial import nearest, nearest_around
+from roadfeed.operators.weather_analytics import latest_observations
 from roadfeed.plans import incidents as PI
 from roadfeed.plans import weather as PW
 from roadfeed.sources import tables
@@ -108,6 +110,35 @@ def test_nearest_city_is_exact(spark, medium):
     assert len(got) == 5
 
 
+def _plan(df):
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def test_many_sites_around_many_points_are_never_sorted(spark):
+    places = spark.range(300).select((F.col("id") % 20 / 100).alias("lon"), (F.col("id") / 1000).alias("lat"))
+    sites = places.select(F.format_string("s%.3f", "lat").alias("name"), "lon", "lat")
+    around = nearest_around(places, sites, 1 / 32)
+    plan = _plan(around)
+    assert "SortAggregate" not in plan and "LeftOuter" in plan
+    assert {(r.name, r.distance_km) for r in around.collect()} == {(r.name, 0.0) for r in sites.collect()}
+
+
+def test_latest_observations_without_pairs(spark):
+    at = lambda text: dt.datetime.fromisoformat(f"{text}+00:00")
+    seen = [("A", "2026-10-19T23:10", 1.0), ("A", "2026-10-19T23:50", 2.0), ("A", "2026-10-20T00:30", 3.0), ("B", "2026-10-20T00:00", 4.0)]
+    current = spark.createDataFrame(
+        [(c, at(m), t, "Clear", 0.0, None) for c, m, t in seen],
+        "city string, minute timestamp, temp double, summary string, precip_intensity double, precip_type string")
+    dates = {("A", "2026-10-19T23:09"): None, ("A", "2026-10-19T23:10"): 1.0, ("A", "2026-10-20T00:29"): 2.0,
+             ("A", "2026-10-20T02:00"): 3.0, ("A", "2026-10-20T02:01"): None, ("B", "2026-10-20T01:30"): 4.0, (None, "2026-10-20T00:00"): None}
+    wanted = spark.createDataFrame([(c, at(d)) for c, d in dates] * 2, "city string, date timestamp")
+    found = latest_observations(wanted, current)
+    assert "Join" not in _plan(found)
+    assert sorted((r.city, r.date.astimezone(dt.timezone.utc), r.o.temp) for r in found.collect()) == sorted(
+        (c, at(d), t) for (c, d), t in dates.items() if t is not None)
+
+
 def test_regression_matches_numpy(spark, medium):
     by_cat = defaultdict(list)
     for r in _rows(medium):
