@@ -9,19 +9,23 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from roadfeed.functions.text import incident_object_key, weather_object_key
 from roadfeed.functions.time import epoch_timestamp
 from roadfeed.operators import weather as W
-from roadfeed.plans.exports import read_incident_objects, text_objects
+from roadfeed.plans.exports import INCIDENT_CSV_SCHEMA
 from roadfeed.plans.incidents import kept_incidents
 from roadfeed.plans.weather import kept_forecasts
-from roadfeed.session import run_folder, written
+from roadfeed.session import run_folder
 from roadfeed.sinks import changes, objects, render
+from roadfeed.sinks.objects import contents, stored_keys
+from roadfeed.sinks.tables import path_exists
 
 ZONE = "America/New_York"
-OBSERVATION_SCHEMA = "ts bigint, location string, summary string, temp double"
+OBSERVATION_SCHEMA = "ts: bigint, location: string, summary: string, temp: double"
+# A CSV record up to its line end; a quoted field may hold line breaks.
+CSV_RECORD = r'((?:[^"\r\n]++|"[^"]*+(?:"|\z))*+)(?:\r\n|\r|\n|\z)'
+CSV_OPTIONS = {"mode": "FAILFAST", "timeZone": "UTC", "multiLine": "true", "escape": '"'}
 IMPORTED = ["feed", "object_key", "record_no", "observed_at", "longitude", "latitude", "label", "value"]
 
 
@@ -58,24 +62,47 @@ def _coordinate(location: Column, place: int) -> Column:
     return F.regexp_extract(location, r"\[\s*([^,\s]+)\s*,\s*([^\]\s]+)\s*\]", place).try_cast("double")
 
 
+def _failing(value: Column, message: str) -> Column:
+    return F.coalesce(value, F.raise_error(F.concat(F.lit(message), F.col("object_key"))))
+
+
 def archive_records(spark: SparkSession, archive: str) -> tuple[DataFrame, DataFrame]:
-    """The records of an archive's incident and weather objects; a malformed one fails the read."""
-    # Rows of one file are numbered in a row, as such a file is read by a single task.
-    rows = read_incident_objects(spark, archive).withColumn("n", F.monotonically_increasing_id())
-    number = F.col("n") - F.min("n").over(Window.partitionBy("object_key"))
-    incidents = rows.select(
-        F.lit("incident").alias("feed"), "object_key", number.cast("int").alias("record_no"),
-        F.col("date").alias("observed_at"),
-        _coordinate(F.col("location"), 1).alias("longitude"), _coordinate(F.col("location"), 2).alias("latitude"),
-        F.col("category").alias("label"), F.col("delay").cast("double").alias("value"),
+    """``object_key, held`` of an archive's incident and weather objects; a malformed record fails the read.
+
+    ``held`` has an object's records in order.  Tasks list and read the objects, as an
+    archive has a small one for every response: far more files than a table should have.
+    """
+    if not path_exists(spark, archive):
+        raise FileNotFoundError(archive)
+    keys = stored_keys(spark, archive)
+
+    def texts(pattern: str) -> DataFrame:
+        # Dealt like the parts of the table, and in a given number, as few bytes of keys stand for many objects.
+        found = keys.where(F.col("object_key").rlike(pattern))
+        return contents(found.repartition(changes.BUCKETS, changes.bucket(["object_key"])), archive)
+
+    lines = F.filter(F.regexp_extract_all("content", F.lit(CSV_RECORD), F.lit(1)), lambda x: x != "")
+    headed = F.lower(F.replace(F.get("lines", F.lit(0)), F.lit('"'), F.lit(""))) == render.INCIDENT_HEADER.lower()
+    below = _failing(F.when(headed, F.slice("lines", F.lit(2), F.size("lines"))), "other columns in ")
+    rows = F.transform(below, lambda x: F.from_csv(x, INCIDENT_CSV_SCHEMA, CSV_OPTIONS))
+    incidents = texts(r"^[^/]+/traffic/incident_details/[^/._][^/]*$").select("object_key", lines.alias("lines")).select(
+        "object_key",
+        F.transform(rows, lambda r, n: F.struct(
+            F.lit("incident").alias("feed"), n.cast("int").alias("record_no"), r["date"].alias("observed_at"),
+            _coordinate(r["location"], 1).alias("longitude"), _coordinate(r["location"], 2).alias("latitude"),
+            r["category"].alias("label"), r["delay"].cast("double").alias("value"),
+        )).alias("held"),
     )
-    found = text_objects(spark.read.schema(OBSERVATION_SCHEMA)).json(f"{archive}/traffic/weather/*/current")
-    key = F.regexp_extract(F.col("_metadata.file_path"), r"/(traffic/weather/[^/]+/current/[^/]+)$", 1)
-    forecasts = found.select(
-        F.lit("forecast").alias("feed"), F.url_decode(key).alias("object_key"), F.lit(0).alias("record_no"),
-        epoch_timestamp(F.col("ts")).alias("observed_at"),
-        _coordinate(F.col("location"), 2).alias("longitude"), _coordinate(F.col("location"), 1).alias("latitude"),
-        F.col("summary").alias("label"), F.col("temp").alias("value"),
+    written_lines = F.filter(F.split("content", r"\r\n|\r|\n"), lambda x: F.trim(x) != "")
+    found = F.flatten(F.transform(written_lines, lambda x: _failing(
+        F.from_json(x, f"array<struct<{OBSERVATION_SCHEMA}>>", {"mode": "FAILFAST"}), "no record in ")))
+    forecasts = texts(r"^traffic/weather/[^/]+/current/[^/._][^/]*$").select(
+        "object_key",
+        F.transform(found, lambda r, n: F.struct(
+            F.lit("forecast").alias("feed"), n.cast("int").alias("record_no"), epoch_timestamp(r["ts"]).alias("observed_at"),
+            _coordinate(r["location"], 2).alias("longitude"), _coordinate(r["location"], 1).alias("latitude"),
+            r["summary"].alias("label"), r["temp"].alias("value"),
+        )).alias("held"),
     )
     return incidents, forecasts
 
@@ -87,10 +114,9 @@ def import_archive(spark: SparkSession, archive: str, table: str) -> DataFrame:
     """
     out = []
     for name, records in zip(("incidents", "weather"), archive_records(spark, archive)):
-        records = written(records, "archive_records")
-        changes.replace_groups(records, records, ["object_key"], f"{table}/{name}")
+        changes.replace_held(records, ["object_key"], f"{table}/{name}")
         found = changes.groups(spark, f"{table}/{name}", ["object_key"])
-        out.append((records if found is None else found).select(*IMPORTED))
+        out.append((records.select("object_key", F.inline("held")) if found is None else found).select(*IMPORTED))
     return out[0].unionByName(out[1])
 
 

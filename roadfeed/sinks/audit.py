@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadfeed.functions.text import INCIDENT_OBJECT_DIR, WEATHER_OBJECT_DIR
-from roadfeed.sinks.objects import filesystem
+from roadfeed.sinks.objects import filesystem, stored_keys
 from roadfeed.sinks.tables import qualified
 
 RECORDS = "n bigint, digest string"
@@ -57,36 +57,9 @@ def _due(objects: DataFrame) -> DataFrame:
     return objects.select("object_key", summarise("object_key", "content").alias("due"))
 
 
-def _folders(fs, base: str, folder: str) -> Iterator[str]:
-    """Folders to list one by one: each region's and each city's."""
-    from pyarrow import fs as pafs
-
-    shared = {"", "traffic", WEATHER_OBJECT_DIR.rstrip("/")}
-    for found in fs.get_file_info(pafs.FileSelector(f"{base}/{folder}".rstrip("/"), allow_not_found=True)):
-        if found.type == pafs.FileType.Directory:
-            name = found.path[len(base) + 1 :]
-            yield from _folders(fs, base, name) if name in shared else [name]
-
-
 def _stored(spark: SparkSession, store: str) -> DataFrame:
     root = qualified(spark, store)
 
-    def folders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _ in batches:
-            fs, base = filesystem(root)
-            for folder in _folders(fs, base.rstrip("/"), ""):
-                yield pd.DataFrame({"folder": [folder]})
-
-    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyarrow import fs as pafs
-
-        fs, base = filesystem(root)
-        base = base.rstrip("/")
-        for batch in batches:
-            for folder in batch["folder"]:
-                found = fs.get_file_info(pafs.FileSelector(f"{base}/{folder}", recursive=True))
-                yield pd.DataFrame({"object_key": [i.path[len(base) + 1 :] for i in found if i.type == pafs.FileType.File]}, dtype=object)
-
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fs, base = filesystem(root)
         for batch in batches:
@@ -101,8 +74,7 @@ def _stored(spark: SparkSession, store: str) -> DataFrame:
                 rows.append((key, n, digest))
             yield pd.DataFrame(rows, columns=["object_key", "n", "digest"]).astype({"n": "Int64"})
 
-    listed = spark.range(1).mapInPandas(folders, "folder string").repartition("folder").mapInPandas(keys, "object_key string")
-    whole = listed.where(_feed().isNotNull() & ~F.col("object_key").endswith(".tmp"))  # unfinished writes are no objects
+    whole = stored_keys(spark, store).where(_feed().isNotNull() & ~F.col("object_key").endswith(".tmp"))  # unfinished writes are no objects
     return whole.repartition("object_key").mapInPandas(read, f"object_key string, {RECORDS}").select(
         "object_key", F.struct("n", "digest").alias("stored")
     )

@@ -55,8 +55,12 @@ def replace_groups(rows: DataFrame, changed: DataFrame, keys: list[str], path: s
     """Make ``rows`` all that the keys in ``changed`` hold; a key without rows becomes empty."""
     rest = [c for c in rows.columns if c not in keys]
     held = rows.groupBy(*keys).agg(F.collect_list(F.struct(*rest)).alias("held"))
-    changes = changed.select(*keys).distinct().join(held, keys, "left").withColumn("changed_at", F.lit(time.time_ns()))
-    append(changes, path, bucket(keys) if by is None else by)
+    replace_held(changed.select(*keys).distinct().join(held, keys, "left"), keys, path, by)
+
+
+def replace_held(groups: DataFrame, keys: list[str], path: str, by: Column | None = None) -> None:
+    """:func:`replace_groups` for groups whose rows already are an array, ``held``, beside their key."""
+    append(groups.withColumn("changed_at", F.lit(time.time_ns())), path, bucket(keys) if by is None else by)
 
 
 def groups(spark: SparkSession, path: str, keys: list[str]) -> DataFrame | None:

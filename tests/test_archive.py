@@ -2,12 +2,14 @@
 
 import json
 
+import pytest
+
 from roadfeed.operators import incident_analytics as A
 from roadfeed.plans import archive
 from roadfeed.plans import exports as X
 from roadfeed.plans import incidents as PI
 from roadfeed.plans import weather as PW
-from roadfeed.sinks import merge, objects
+from roadfeed.sinks import merge, objects, render
 from tests import envelopes as E
 
 
@@ -46,6 +48,26 @@ def test_archive_text_forms(spark, scratch):
     assert observation["location"] == '{"coordinates":[40.75,-74.25],"type":"Point"}' and observation["precip_type"] is None
 
 
+def test_import_of_changed_and_malformed_objects(spark, scratch):
+    # made-up objects: a quoted line break, an object that loses its only record, a damaged row
+    header = render.INCIDENT_HEADER + "\r\n"
+    row = "m,{},2020-01-06T14:35:00,\"{{'type': 'Point', 'coordinates': [-74.25, 40.5]}}\",Jam,Minor,\"a \"\"b\"\",\r\nc\",,,,,850,{},I-95\r\n"
+    key = "r1/traffic/incident_details/2020-01-06T14:{}:00.csv.gz"
+    objects.write_object(f"{scratch}/in", key.format(35), header + row.format("i1", 60) + row.format("i2", ""))
+    objects.write_object(f"{scratch}/in", key.format(40), header + row.format("i1", 60))
+    imported = lambda: sorted(
+        (r.object_key[-15:-10], r.record_no, r.longitude, r.label, r.value)
+        for r in archive.import_archive(spark, f"{scratch}/in", f"{scratch}/tables").collect())
+    first = [("14:35", 0, -74.25, "Jam", 60.0), ("14:35", 1, -74.25, "Jam", None)]
+    assert imported() == [*first, ("14:40", 0, -74.25, "Jam", 60.0)]
+    objects.write_object(f"{scratch}/in", key.format(40), header)
+    assert imported() == first
+    for damaged in (header + "m,i1,2020\r\n", header + row.format("i1", "soon"), "a,b\r\n1,2\r\n"):
+        objects.write_object(f"{scratch}/in", key.format(40), damaged)
+        with pytest.raises(Exception, match="MALFORMED|other columns"):
+            imported()
+
+
 def versions_of(df):
     return sorted(map(tuple, df.select("region", "incedent_id", "valid_from", "valid_to", "category", "road").collect()), key=str)
 
